@@ -110,6 +110,8 @@ def _rows(sheet: Element, shared: list[str]) -> Iterator[tuple[int, dict]]:
                 value = _text(inline)
             elif cell_type == "s" and value is not None:
                 value = shared[int(value)]
+            elif cell_type == "b" and value is not None:
+                value = "true" if value == "1" else "false"
             if value is not None:
                 cells[column] = (value, _KINDS.get(cell_type, "other"))
         if cells:
