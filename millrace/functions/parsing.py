@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from millrace.functions.columns import ColumnOrName, col
 from millrace.functions.numbers import finite
@@ -26,6 +27,26 @@ ISO_ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 MIXED_DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy", "dd.MM.yyyy", "yyyy/MM/dd")
 
 
+def parse_as(text: ColumnOrName, data_type: T.DataType) -> Column:
+    """Read text as a Spark type, with the reader below that suits it."""
+    match data_type:
+        case T.StringType():
+            return col(text)
+        case T.IntegralType():
+            return parse_integer(text, data_type.simpleString())
+        case T.DoubleType():
+            return parse_double(text)
+        case T.DecimalType():
+            return parse_decimal(text, data_type.precision, data_type.scale)
+        case T.BooleanType():
+            return parse_boolean(text)
+        case T.DateType():
+            return parse_date(text)
+        case T.TimestampNTZType():
+            return parse_timestamp(text)
+    raise ValueError(f"text cannot be read as {data_type.simpleString()}")
+
+
 def parse_integer(text: ColumnOrName, data_type: str = "bigint") -> Column:
     """Read optionally signed digits that fit the integer type."""
     return _cast_if_shaped(text, INTEGER, data_type)

@@ -1,5 +1,6 @@
 """Row conditions for filters and checks. None of them is ever null."""
 
+import datetime as dt
 from collections.abc import Collection, Sequence
 from typing import Any
 
@@ -38,6 +39,19 @@ def in_range(
     return _unless_null(value, all_of(bounds), allow_null or not bounds)
 
 
+def in_period(
+    time: ColumnOrName, start: dt.date | None, end: dt.date | None, *, include_end: bool = True
+) -> Column:
+    """Tell whether a time lies from ``start`` through ``end``, or up to it; either may be open.
+
+    A datetime bound is exact. An included date covers its whole day.
+    """
+    if end is None or (include_end and isinstance(end, dt.datetime)):
+        return in_range(time, start, end)
+    limit = F.date_add(literal(end), 1) if include_end else literal(end)
+    return in_range(time, start) & col(time).isNotNull() & (col(time) < limit)
+
+
 def is_allowed(value: ColumnOrName, allowed: Collection, *, allow_null: bool = False) -> Column:
     """Tell whether a value is exactly one of those listed."""
     listed = [item for item in allowed if item is not None]

@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import Names, as_list, col, cols, record
 from millrace.functions.numbers import Bins, is_finite, share, total
 from millrace.functions.predicates import all_present
-from millrace.operators.frames import as_rows, nans_to_nulls, require_columns, small_table
+from millrace.operators.frames import (
+    as_rows,
+    nans_to_nulls,
+    require_columns,
+    small_table,
+    summary_rows,
+)
 from millrace.operators.joins import lookup_join
-from millrace.operators.quantiles import quantiles, trimmed_mean
+from millrace.operators.quantiles import quantile_values, quantiles, trimmed_mean
 
 STANDARD_REDUCTIONS: Mapping[str, Callable[[Column], Column]] = {
     "count": F.count,
@@ -138,26 +144,22 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     require_columns(df, columns)
     numbers = {name: F.when(is_finite(name), col(name).cast("double")) for name in columns}
-    moments = df.agg(
-        F.array(
-            *[
-                record(
-                    measure=name,
-                    value_count=F.count(number),
-                    total=total(number),
-                    mean=F.avg(number),
-                    minimum=F.min(number),
-                    maximum=F.max(number),
-                    value_range=F.max(number) - F.min(number),
-                    std_dev=F.stddev_pop(number),
-                )
-                for name, number in numbers.items()
-            ]
-        ).alias("measures")
-    ).select(F.inline("measures"))
-    stacked = as_rows(df, [record(measure=name, number=value) for name, value in numbers.items()])
-    medians = quantiles(stacked, "number", {"median": 0.5}, "measure", method="higher")
-    return moments.join(medians, "measure", "left")
+    medians = quantile_values(df, {name: (x, 0.5) for name, x in numbers.items()}, "higher")
+    measures = [
+        record(
+            measure=name,
+            value_count=F.count(number),
+            total=total(number),
+            mean=F.avg(number),
+            minimum=F.min(number),
+            maximum=F.max(number),
+            value_range=F.max(number) - F.min(number),
+            std_dev=F.stddev_pop(number),
+            median=F.lit(medians[name]).cast("double"),
+        )
+        for name, number in numbers.items()
+    ]
+    return summary_rows(df, measures)
 
 
 def _resolve(reduction: Reduction) -> ColumnReduction | TableReduction:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import lookup_join
-from millrace.storage import checkpoint
+from millrace.storage import checkpoint, written_out
 
 # A chain with at most this many links is walked inside one row.
 SHORT_CHAIN = 256
@@ -67,7 +67,7 @@ def _leap(links: DataFrame, start: str, limit: int | None) -> DataFrame:
         ahead = reached.join(leaps, node).select(
             "chain", F.col("next").alias("node"), (F.col("step") + stride).alias("step")
         )
-        reached = checkpoint(reached.union(ahead).groupBy(node).agg(F.min("step").alias("step")))
+        reached = written_out(reached.union(ahead).groupBy(node).agg(F.min("step").alias("step")))
         stride *= 2
         unfinished = reached.where(F.col("step") == stride).select("chain")
         if (limit and stride >= limit) or unfinished.isEmpty():
@@ -75,4 +75,4 @@ def _leap(links: DataFrame, start: str, limit: int | None) -> DataFrame:
         leaps = lookup_join(leaps, unfinished, "chain", "left_semi")
         onward = leaps.select("chain", F.col("node").alias("next"), F.col("next").alias("beyond"))
         doubled = lookup_join(leaps, onward, ["chain", "next"], "inner")
-        leaps = checkpoint(doubled.select(*node, F.col("beyond").alias("next")))
+        leaps = written_out(doubled.select(*node, F.col("beyond").alias("next")))

@@ -56,6 +56,16 @@ def latest(states: DataFrame, keys: Names, version: str) -> DataFrame:
     return states.groupBy(*cols(keys)).agg(*newest).select(*cols(states.columns))
 
 
+def merge_duplicates(df: DataFrame, keys: Names, position: str) -> DataFrame:
+    """Merge each key's rows into one that has every column's first value that is not null."""
+    require_columns(df, [*as_list(keys), position])
+    firsts = [
+        F.min_by(col(name), F.when(col(name).isNotNull(), col(position))).alias(name)
+        for name in other_columns(df, *as_list(keys), position)
+    ]
+    return df.groupBy(*cols(keys)).agg(*firsts)
+
+
 def mark_duplicates(
     df: DataFrame, keys: Names, position: str, first: str = "is_first", last: str = "is_last"
 ) -> DataFrame:

@@ -6,8 +6,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from millrace.functions.columns import all_of, col, literal
-from millrace.functions.predicates import in_range
+from millrace.functions.columns import literal
+from millrace.functions.predicates import in_period, in_range
 from millrace.operators.frames import is_floating, require_columns
 
 
@@ -27,21 +27,9 @@ def time_slice(
     *,
     include_end: bool = True,
 ) -> DataFrame:
-    """Keep the rows from ``start`` through ``end``, or up to it; either may be left open.
-
-    A datetime bound is exact. An included date covers its whole day.
-    """
+    """Keep the rows of a period; see :func:`millrace.functions.predicates.in_period`."""
     require_columns(df, column)
-    if end is not None and include_end and not isinstance(end, dt.datetime):
-        end = None if end == dt.date.max else end + dt.timedelta(days=1)
-        include_end = False
-    time = col(column)
-    bounds = []
-    if start is not None:
-        bounds.append(time >= literal(start))
-    if end is not None:
-        bounds.append(time <= literal(end) if include_end else time < literal(end))
-    return df.where(all_of(bounds))
+    return df.where(in_period(column, start, end, include_end=include_end))
 
 
 def filter_sql(

@@ -116,5 +116,10 @@ def flatten_structs(df: DataFrame, separator: str = ".") -> DataFrame:
 
 
 def as_rows(df: DataFrame, records: Iterable[Column], keep: Names = ()) -> DataFrame:
-    """Spread each row into one row per struct; this lays out a one-row aggregate as a report."""
+    """Spread each row into one row per struct, beside the columns to ``keep``."""
     return df.select(*map(col, as_list(keep)), F.inline(F.array(*records)))
+
+
+def summary_rows(df: DataFrame, records: Iterable[Column]) -> DataFrame:
+    """Compute structs of aggregates over all of ``df`` in one pass, and give each a row."""
+    return df.agg(F.array(*records).alias("records")).select(F.inline("records"))

@@ -99,11 +99,20 @@ def as_of_day_join(
     window that the calendar bounds, and facts find their pair by equality. ``pairs`` may be a
     table that has all those pairs and is cheaper to read than ``facts``.
     """
+    pair = [*as_list(on), day]
+    asked = (facts if pairs is None else pairs).select(*cols(pair)).distinct()
+    return lookup_join(facts, as_of_day_merge(asked, versions, on, day, opened, "inner"), pair, how)
+
+
+def as_of_day_merge(
+    days: DataFrame, versions: DataFrame, on: Names, day: str, opened: str, how: str = "left"
+) -> DataFrame:
+    """Do :func:`as_of_day_join` in a single shuffle, for a table with one row per key and day."""
+    if how not in ("left", "inner"):
+        raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
     keys = as_list(on)
     version = F.struct(*cols(other_columns(versions, *keys))).alias("_version")
-    pairs = facts if pairs is None else pairs
-    asked = pairs.select(*cols(keys), col(day)).distinct().withColumn("_asked", F.lit(True))
-    openings = versions.where(col(opened).isNotNull()).select(
+    openings = versions.where(all_present([*keys, opened])).select(
         *cols(keys), col(opened).alias(day), F.lit(False).alias("_asked"), version
     )
     so_far = (
@@ -112,12 +121,13 @@ def as_of_day_join(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     answers = (
-        openings.unionByName(asked, allowMissingColumns=True)
+        openings.unionByName(days.withColumn("_asked", F.lit(True)), allowMissingColumns=True)
         .withColumn("_version", F.last("_version", ignorenulls=True).over(so_far))
-        .where(F.col("_asked") & F.col("_version").isNotNull())
-        .select(*cols(keys), col(day), "_version.*")
+        .where("_asked")
     )
-    return lookup_join(facts, answers, [*keys, day], how)
+    if how == "inner":
+        answers = answers.where(F.isnotnull("_version"))
+    return answers.select(*cols(days.columns), "_version.*")
 
 
 def valid_at_join(

@@ -1,20 +1,21 @@
 """Group the records that describe one thing, following shared keys through chains of any length.
 
-Rows that share a key are each linked to the least of them, never to one another, so a key shared
-by millions of rows costs as many links. The groups are the connected components of those links,
-found with the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce and
-Beyond" (2014). It needs a number of passes logarithmic in the longest chain.
+Rows that share a key each point to the least of them, never to one another, so a key shared by
+millions of rows costs as many links. Only rows that point to several such leaders tie groups
+together. Those ties are resolved with the alternating star algorithm of Kiveris et al., "Connected
+Components in MapReduce and Beyond" (2014), in a number of passes logarithmic in the longest chain.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import col, record
+from millrace.functions.columns import aliased, col, record
 from millrace.operators.frames import as_rows
 from millrace.operators.joins import lookup_join
-from millrace.storage import checkpoint
+from millrace.storage import checkpoint, written_out
 
 
 def group_linked_rows(
@@ -25,35 +26,37 @@ def group_linked_rows(
     Two rows are linked if they agree in any one of the ``keys``; null keys never link. ``row_id``
     is a unique integer.
     """
-    rows = checkpoint(
-        df.select(col(row_id).alias("node"), *[key.alias(f"key_{n}") for n, key in enumerate(keys)])
+    named = {f"key_{index}": key for index, key in enumerate(keys)}
+    rows = checkpoint(df.select(col(row_id).alias("row"), *aliased(named)))
+    pointers = reduce(DataFrame.union, [_leaders(rows, key) for key in named])
+    linked = checkpoint(pointers.groupBy("row").agg(F.collect_set("leader").alias("leaders")))
+    least_leader = F.array_min("leaders").alias("node")
+    merged = connected_components(linked.select(F.explode("leaders"), least_leader))
+    members = lookup_join(linked.select("row", least_leader), merged, "node").select(
+        F.col("row").alias(row_id), F.coalesce("root", "node").alias(survivor)
     )
-    links = None
-    for key in rows.columns[1:]:
-        least = rows.groupBy(key).agg(F.min("node").alias("root"), F.count("*").alias("rows"))
-        shared = least.where(F.col("rows") > 1)
-        star = lookup_join(rows, shared, key, "inner").select("node", "root")
-        links = star if links is None else links.union(star)
-    members = connected_components(links)
-    sizes = members.groupBy("root").agg((F.count("*") + 1).alias(size))
-    grouped = df.join(members.withColumnRenamed("node", row_id), row_id, "left")
-    grouped = grouped.withColumn("root", F.coalesce("root", col(row_id)))
-    return (
-        lookup_join(grouped, sizes, "root")
-        .withColumn(size, F.coalesce(col(size), F.lit(1)))
-        .withColumnRenamed("root", survivor)
+    sizes = members.groupBy(col(survivor)).agg(F.count("*").alias(size))
+    grouped = df.join(lookup_join(members, sizes, survivor), row_id, "left")
+    return grouped.withColumns(
+        {survivor: F.coalesce(col(survivor), col(row_id)), size: F.coalesce(col(size), F.lit(1))}
     )
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every linked ``node`` but the least of its component that least node as ``root``."""
-    one, other = map(col, links.columns)
-    edges = checkpoint(_descending(links.select(one.alias("node"), other.alias("root"))))
+    edges = written_out(_descending(links.toDF("node", "root")))
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = written_out(_small_star(_large_star(edges)))
     return edges
 
 
+def _leaders(rows: DataFrame, key: str) -> DataFrame:
+    """Point each row that shares its key to the least row with that key."""
+    groups = rows.groupBy(key).agg(F.min("row").alias("leader"), F.count("*").alias("rows"))
+    shared = groups.where(F.col("rows") > 1)
+    return lookup_join(rows.where(F.isnotnull(key)), shared, key, "inner").select("row", "leader")
+
+
 def _descending(edges: DataFrame) -> DataFrame:
     """Point each distinct edge from its greater end to its lesser one."""
     ends = [F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")]

@@ -60,21 +60,24 @@ def classify_inserts(target: DataFrame, batch: DataFrame, keys: Names, position:
     return lookup_join(batch, firsts, keys).withColumn("action", action).drop("_first", "_existing")
 
 
-def changed_rows(
-    batch: DataFrame, current: DataFrame, keys: Names, tracked: Sequence[str]
-) -> DataFrame:
-    """Keep the batch rows whose key is in ``current`` with other values; null equals only null."""
-    values = F.struct(*cols(tracked))
-    known = current.select(*cols(keys), values.alias("_known"))
-    return lookup_join(batch, known, keys, "left_semi", where=values != F.col("_known"))
-
-
 def new_or_changed(
     batch: DataFrame, current: DataFrame, keys: Names, tracked: Sequence[str]
 ) -> DataFrame:
-    """Keep the batch rows that ``current`` lacks or has with other values, in a single join."""
-    compared = [*as_list(keys), *tracked]
-    return lookup_join(batch, current.select(*cols(compared)), compared, "left_anti", match_nulls=True)
+    """Keep the batch rows that ``current`` lacks or has with other values; null equals only null.
+
+    Adds the ``action``, inserted or updated, and the tracked ``changed_columns``.
+    """
+    known = F.col("_known")
+    paired = lookup_join(
+        batch, current.select(*cols(keys), F.struct(*cols(tracked)).alias("_known")), keys
+    )
+    differing = [F.when(~col(name).eqNullSafe(known[name]), name) for name in tracked]
+    findings = {
+        "action": F.when(known.isNull(), "inserted").otherwise("updated"),
+        "changed_columns": F.array_compact(F.array(*differing)),
+    }
+    changed = paired.where(~known.eqNullSafe(F.struct(*cols(tracked))))
+    return changed.withColumns(findings).drop("_known")
 
 
 def fold_states(

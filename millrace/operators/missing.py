@@ -33,6 +33,8 @@ def handle_missing(
     The strategies are ``drop``, ``mean``, ``median``, ``mode`` (the least value wins a tie), a
     :class:`Constant` or its text form ``constant:VALUE``, and ``ffill``, ``bfill`` and
     ``interpolate``, which need ``order_by``. A column without any value stays as it is.
+
+    Each statistic reads the table again, so checkpoint one that is costly to compute.
     """
     require_columns(df, list(strategies))
     df = nans_to_nulls(df, list(strategies))

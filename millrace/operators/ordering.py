@@ -25,6 +25,11 @@ INDEX = "_index"
 _INDEX_MASK = (1 << 33) - 1
 
 
+def index_in_partition() -> Column:
+    """Count the rows of each partition from 0."""
+    return F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK)
+
+
 def sorted_slices(df: DataFrame, order_by: Order, by: Names = ()) -> DataFrame:
     """Sort a table into slices and add each row's ``GROUP``, ``SLICE`` and ``INDEX`` in it.
 
@@ -36,7 +41,7 @@ def sorted_slices(df: DataFrame, order_by: Order, by: Names = ()) -> DataFrame:
     places = {
         GROUP: F.struct(*(cols(by) or [F.lit(0)])),
         SLICE: F.spark_partition_id(),
-        INDEX: F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK),
+        INDEX: index_in_partition(),
     }
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     return checkpoint(ranged.withColumns(places))

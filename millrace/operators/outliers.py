@@ -36,10 +36,11 @@ def fences(q1: Column, q3: Column, factor: float | Column = 1.5) -> tuple[Column
 
 
 def within_fences(df: DataFrame, column: str, factor: float = 1.5) -> DataFrame:
-    """Keep the rows between the exact interquartile fences; adds ``lower_fence``, ``upper_fence``."""
+    """Keep the rows between the exact ``lower_fence`` and ``upper_fence``, and add both."""
     require_columns(df, column)
     measured = df.where(is_finite(column))
-    q1, q3 = (F.lit(q).cast("double") for q in quantile_values(measured, column, [0.25, 0.75]))
+    quartiles = quantile_values(measured, {"q1": (column, 0.25), "q3": (column, 0.75)})
+    q1, q3 = (F.lit(value).cast("double") for value in quartiles.values())
     lower, upper = fences(q1, q3, factor)
     return measured.where(col(column).between(lower, upper)).withColumns(
         {"lower_fence": lower, "upper_fence": upper}

@@ -1,20 +1,38 @@
 """Exact order statistics: quantiles, trimmed means and quantile scores.
 
 Spark's exact ``percentile`` merges all distinct values of a group into one buffer in one task.
-Here values are counted, the counts are ranked by a distributed running total, and the statistic
-is read off the ranks. Memory use does not depend on the size of a group.
+For a whole column, a sketch first narrows the search to a few values. For groups, values are
+counted, the counts are ranked by a distributed running total, and the statistic is read off the
+ranks. Either way, memory use does not depend on the number of rows.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import ColumnOrName, Names, any_of, col, cols, count_true, record
+from millrace.functions.columns import (
+    ColumnOrName,
+    Names,
+    aliased,
+    any_of,
+    col,
+    cols,
+    count_true,
+    record,
+)
 from millrace.functions.numbers import nan_to_null
 from millrace.operators.frames import as_rows
 from millrace.operators.ordering import with_running_total
 
+# The sketch is off by at most 1 / SKETCH_ACCURACY in rank. A bracket reaches three times as far to
+# each side of its quantile, and is searched in one task only if that is at most MAX_BRACKET rows.
+SKETCH_ACCURACY = 10_000
+MAX_BRACKET = 1_000_000
+_REACH = 3 / SKETCH_ACCURACY
+
 
 def value_ranks(
     df: DataFrame,
@@ -28,7 +46,7 @@ def value_ranks(
     counted from 0, of the group's ``total``.
     """
     counts = (
-        df.select(*cols(by), nan_to_null(col(number).cast("double")).alias("value"))
+        df.select(*cols(by), _as_double(number).alias("value"))
         .where(F.col("value").isNotNull())
         .groupBy(*cols(by), "value")
         .agg(F.count("*").alias("copies"))
@@ -36,35 +54,6 @@ def value_ranks(
     return with_running_total(counts, "copies", "value", by, wanted)
 
 
-def near_quantiles(probabilities: Sequence[float]) -> Callable[[Column, Column, Column], Column]:
-    """Tell :func:`value_ranks` to rank only the stretches that hold the given quantiles."""
-    return lambda start, end, total: any_of(
-        ((total - 1) * p).between(start - 1, end) for p in probabilities
-    )
-
-
-def quantile_of_ranks(probability: float, method: str = "linear") -> Column:
-    """Aggregate over :func:`value_ranks`: the value at position ``probability * (total - 1)``.
-
-    Between two positions, ``linear`` interpolates and ``higher`` takes the later one.
-    """
-    if not 0 <= probability <= 1:
-        raise ValueError(f"a probability lies from 0 to 1, unlike {probability}")
-    if method not in ("linear", "higher"):
-        raise ValueError(f"method must be 'linear' or 'higher', not {method!r}")
-
-    def value_at(index: Column) -> Column:
-        fills = (F.col("below") <= index) & (index < F.col("below") + F.col("copies"))
-        return F.max(F.when(fills, F.col("value")))
-
-    position = (F.col("total") - 1) * float(probability)
-    low, high = value_at(F.floor(position)), value_at(F.ceil(position))
-    if method == "higher":
-        return high
-    step = F.max(position - F.floor(position))
-    return F.when(low == high, low).otherwise(low * (1 - step) + high * step)
-
-
 def quantiles(
     df: DataFrame,
     number: ColumnOrName,
@@ -73,23 +62,57 @@ def quantiles(
     method: str = "linear",
 ) -> DataFrame:
     """Return one row per group with values, holding each named, exact quantile."""
-    ranks = value_ranks(df, number, by, near_quantiles(list(probabilities.values())))
+    ranks = value_ranks(df, number, by, _near_quantiles(list(probabilities.values())))
     return ranks.groupBy(*cols(by)).agg(
-        *[quantile_of_ranks(p, method).alias(name) for name, p in probabilities.items()]
+        *[_quantile_of_ranks(p, method).alias(name) for name, p in probabilities.items()]
     )
 
 
 def quantile_values(
-    df: DataFrame, number: ColumnOrName, probabilities: Sequence[float]
-) -> list[float | None]:
-    """Compute exact, interpolated quantiles of a whole column; None if it has no values."""
-    named = {f"q{index}": p for index, p in enumerate(probabilities)}
-    return list(quantiles(df, number, named).first())
+    df: DataFrame,
+    wanted: Mapping[str, tuple[ColumnOrName, float]],
+    method: str = "linear",
+    max_bracket: int = MAX_BRACKET,
+) -> dict[str, float | None]:
+    """Compute exact quantiles, each given as a column and a probability; None without values.
+
+    A first scan brackets each quantile. In the second, all values outside a bracket are made equal,
+    which leaves the quantile as it is and very few distinct values to rank. No row is shuffled.
+    """
+    if not wanted:
+        return {}
+    numbers = {f"x{index}": _as_double(x) for index, (x, _) in enumerate(wanted.values())}
+    probabilities = dict(zip(numbers, [probability for _, probability in wanted.values()]))
+    for probability in probabilities.values():
+        _check_quantile(probability, method)
+    whole = df.select(*aliased(numbers))
+    sketches = whole.agg(*[_sketch(name, p).alias(name) for name, p in probabilities.items()])
+    brackets = {name: _Bracket.of(*found) for name, found in sketches.first().asDict().items()}
+    narrowed = whole.withColumns({name: brackets[name].narrow(F.col(name)) for name in numbers})
+
+    def by_ranks(rows: DataFrame, name: str) -> DataFrame:
+        return quantiles(rows, name, {name: probabilities[name]}, method=method)
+
+    def exact(name: str) -> Column:
+        rows, probability = brackets[name].rows, probabilities[name]
+        if rows * 3 * _REACH > max_bracket:
+            return by_ranks(narrowed, name).scalar()
+        if method == "linear" or not rows:
+            return F.percentile(name, probability)
+        middle_of_row = (math.ceil((rows - 1) * probability) + 0.5) / rows
+        return F.expr(f"percentile_disc({middle_of_row!r}D) WITHIN GROUP (ORDER BY {name})")
+
+    def checked(name: str, value: float | None) -> float | None:
+        inside = value is None or brackets[name].low <= value <= brackets[name].high
+        return value if inside else by_ranks(whole, name).first()[0]
+
+    _, *found = narrowed.agg(F.count("*"), *map(exact, numbers)).first()
+    return dict(zip(wanted, map(checked, numbers, found), strict=True))
 
 
 def median_value(df: DataFrame, number: ColumnOrName) -> Column:
     """Compute a column's exact, interpolated median and return it as a literal."""
-    return F.lit(quantile_values(df, number, [0.5])[0]).cast("double")
+    return F.lit(quantile_values(df, {"median": (number, 0.5)})["median"]).cast("double")
 
 
 def trimmed_mean(
@@ -124,8 +147,65 @@ def with_quantile_scores(df: DataFrame, measures: Mapping[str, Column], levels:
     cuts = dict(ranks.groupBy("measure").agg(F.array_compact(F.array(*thresholds))).collect())
 
     def score(name: str) -> Column:
-        number = nan_to_null(measures[name].cast("double"))
+        number = _as_double(measures[name])
         reached = count_true(number >= cut for cut in cuts.get(name, []))
         return F.when(number.isNotNull(), 1 + reached)
 
     return df.withColumns({name: score(name) for name in measures})
+
+
+def _near_quantiles(probabilities: Sequence[float]) -> Callable[[Column, Column, Column], Column]:
+    """Tell :func:`value_ranks` to rank only the stretches that hold the given quantiles."""
+    return lambda start, end, total: any_of(
+        ((total - 1) * p).between(start - 1, end) for p in probabilities
+    )
+
+
+def _quantile_of_ranks(probability: float, method: str = "linear") -> Column:
+    """Aggregate over :func:`value_ranks`: the value at position ``probability * (total - 1)``.
+
+    Between two positions, ``linear`` interpolates and ``higher`` takes the later one.
+    """
+    _check_quantile(probability, method)
+
+    def value_at(index: Column) -> Column:
+        fills = (F.col("below") <= index) & (index < F.col("below") + F.col("copies"))
+        return F.max(F.when(fills, F.col("value")))
+
+    position = (F.col("total") - 1) * float(probability)
+    low, high = value_at(F.floor(position)), value_at(F.ceil(position))
+    if method == "higher":
+        return high
+    step = F.max(position - F.floor(position))
+    return F.when(low == high, low).otherwise(low * (1 - step) + high * step)
+
+
+def _check_quantile(probability: float, method: str) -> None:
+    if not 0 <= probability <= 1:
+        raise ValueError(f"a probability lies from 0 to 1, unlike {probability}")
+    if method not in ("linear", "higher"):
+        raise ValueError(f"method must be 'linear' or 'higher', not {method!r}")
+
+
+def _as_double(number: ColumnOrName) -> Column:
+    return nan_to_null(col(number).cast("double"))
+
+
+def _sketch(number: str, probability: float) -> Column:
+    ends = [max(probability - _REACH, 0.0), min(probability + _REACH, 1.0)]
+    return F.struct(F.count(number), F.percentile_approx(number, ends, SKETCH_ACCURACY))
+
+
+class _Bracket(NamedTuple):
+    rows: int
+    low: float = -math.inf
+    high: float = math.inf
+
+    @classmethod
+    def of(cls, rows: int, ends: list[float] | None) -> "_Bracket":
+        # With few rows, the ends might not reach the neighbour needed for interpolation.
+        return cls(rows, *ends) if rows > SKETCH_ACCURACY else cls(rows)
+
+    def narrow(self, number: Column) -> Column:
+        outside = F.when(number < self.low, -math.inf).when(number > self.high, math.inf)
+        return outside.otherwise(number)

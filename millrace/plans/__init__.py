@@ -5,10 +5,17 @@ writes goes below ``output_dir``; without one, it goes to a fresh folder below t
 ``spark.checkpoint.dir``. Jobs that keep state between runs need the same ``output_dir`` each time.
 """
 
-from millrace.plans.cleaning.crm import crm_typed_load, near_duplicate_customers, rfm_segments
+from millrace.plans.cleaning.crm import (
+    crm_conversion_losses,
+    crm_typed_load,
+    merge_duplicate_customers,
+    near_duplicate_customers,
+    rfm_segments,
+)
 from millrace.plans.cleaning.customers import (
     clean_customers,
     cleaning_step_impact,
+    customer_audit_log,
     customer_error_triage,
     standardize_text_columns,
 )
@@ -21,7 +28,7 @@ from millrace.plans.cleaning.orders import (
     outliers_iqr,
     outliers_zscore,
 )
-from millrace.plans.cleaning.products import clean_products
+from millrace.plans.cleaning.products import clean_products, fill_catalog_gaps
 from millrace.plans.cleaning.sales import clean_sales
 from millrace.plans.documents.events import (
     approx_trailing_visitors,
@@ -35,8 +42,13 @@ from millrace.plans.extracts.database import (
     active_users_export,
     daily_extract_summary,
     database_query_extract,
+    sql_report,
+)
+from millrace.plans.extracts.incremental import (
+    missed_orders_backfill,
+    orders_watermark_extract,
+    payments_watermark_extract,
 )
-from millrace.plans.extracts.incremental import orders_watermark_extract, payments_watermark_extract
 from millrace.plans.extracts.multi_source import multi_source_extract
 from millrace.plans.extracts.user_catalog import user_catalog_merge, user_catalog_statistics
 from millrace.plans.files.deliveries import (
@@ -46,6 +58,7 @@ from millrace.plans.files.deliveries import (
 )
 from millrace.plans.files.landing import csv_bad_line_report, file_manifest
 from millrace.plans.files.sales import (
+    dated_sales_scan,
     file_schema_check,
     file_watermark_filter,
     json_files_scan,
@@ -55,6 +68,7 @@ from millrace.plans.files.sales import (
 )
 from millrace.plans.files.suppliers import supplier_catalog_scan
 from millrace.plans.loading.bulk import (
+    customer_snapshot_changes,
     customers_insert_if_absent,
     warehouse_customer_load,
     warehouse_order_load,
@@ -72,12 +86,18 @@ from millrace.plans.loading.facts import fact_feedback_load, fact_orders_load
 from millrace.plans.marts.dashboards import (
     customer_order_totals,
     low_stock_alert,
+    revenue_as_loaded,
     revenue_by_city,
     sales_leaderboards,
     segment_revenue,
     top_cities,
 )
-from millrace.plans.marts.kpis import daily_delivery_kpis, daily_product_kpis, daily_web_kpis
+from millrace.plans.marts.kpis import (
+    daily_delivery_kpis,
+    daily_mart_refresh,
+    daily_product_kpis,
+    daily_web_kpis,
+)
 from millrace.plans.marts.orders import daily_analytics_upsert, trailing_kpis
 from millrace.plans.reshaping.features import encode_categories, transform_orders
 from millrace.plans.reshaping.layouts import (
@@ -100,8 +120,11 @@ from millrace.plans.validation.customers import (
     row_quality_scores,
 )
 from millrace.plans.validation.monitoring import (
+    collection_sizes,
     foreign_key_check,
+    quality_alerts,
     quality_history,
+    source_column_stats,
     source_freshness,
 )
 from millrace.plans.validation.orders import (
@@ -116,7 +139,9 @@ from millrace.plans.validation.profiles import (
     descriptive_stats,
     value_distribution,
 )
+from millrace.plans.validation.reconciliation import order_reconciliation
 from millrace.plans.validation.sales import sales_quality_report
+from millrace.plans.validation.scorecard import quality_scorecard
 
 __all__ = [
     "active_users_export",
@@ -130,23 +155,29 @@ __all__ = [
     "clean_products",
     "clean_sales",
     "cleaning_step_impact",
+    "collection_sizes",
     "column_profile",
+    "crm_conversion_losses",
     "crm_typed_load",
     "csv_bad_line_report",
     "csv_header_audit",
     "custom_discount_summary",
+    "customer_audit_log",
     "customer_error_triage",
     "customer_order_totals",
     "customer_quality_metrics",
+    "customer_snapshot_changes",
     "customer_validation_report",
     "customers_insert_if_absent",
     "daily_analytics_upsert",
     "daily_delivery_kpis",
     "daily_extract_summary",
+    "daily_mart_refresh",
     "daily_product_kpis",
     "daily_shop_run",
     "daily_web_kpis",
     "database_query_extract",
+    "dated_sales_scan",
     "deduplicate_orders",
     "delivery_files_union",
     "descriptive_stats",
@@ -167,6 +198,7 @@ __all__ = [
     "file_manifest",
     "file_schema_check",
     "file_watermark_filter",
+    "fill_catalog_gaps",
     "fill_missing_values",
     "foreign_key_check",
     "format_consistency",
@@ -174,12 +206,15 @@ __all__ = [
     "latest_files_scan",
     "load_throughput",
     "low_stock_alert",
+    "merge_duplicate_customers",
+    "missed_orders_backfill",
     "mixed_format_ingest",
     "monthly_orders",
     "multi_source_extract",
     "near_duplicate_customers",
     "order_measures_unpivot",
     "order_quality_assessment",
+    "order_reconciliation",
     "order_rule_report",
     "order_validation_split",
     "ordered_gap_fill",
@@ -190,11 +225,14 @@ __all__ = [
     "outliers_zscore",
     "payment_document_check",
     "payments_watermark_extract",
+    "quality_alerts",
     "quality_history",
+    "quality_scorecard",
     "raw_response_landing",
     "rest_cursor_extract",
     "rest_paged_extract",
     "rest_retry_outcomes",
+    "revenue_as_loaded",
     "revenue_by_city",
     "rfm_segments",
     "row_quality_scores",
@@ -202,7 +240,9 @@ __all__ = [
     "sales_leaderboards",
     "sales_quality_report",
     "segment_revenue",
+    "source_column_stats",
     "source_freshness",
+    "sql_report",
     "standardize_text_columns",
     "supplier_catalog_scan",
     "top_cities",

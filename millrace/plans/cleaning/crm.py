@@ -2,16 +2,17 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import sum_of
+from millrace.functions.columns import record, sum_of
 from millrace.functions.numbers import Bins
 from millrace.functions.parsing import parse_decimal_half_even, parse_mixed_date, parse_whole_number
 from millrace.functions.predicates import all_present, is_email
-from millrace.functions.text import digits_only
+from millrace.functions.text import digits_only, null_if_in, strip
 from millrace.operators.conversion import strip_text_columns
-from millrace.operators.duplicates import deduplicate
+from millrace.operators.duplicates import deduplicate, merge_duplicates
+from millrace.operators.frames import as_rows
 from millrace.operators.linkage import group_linked_rows
 from millrace.operators.quantiles import with_quantile_scores
 from millrace.plans.tables import AS_OF, read_table
@@ -26,23 +27,39 @@ PHONE_DIGITS = 10
 SEGMENTS = Bins((3, 4, 6, 9, 12, 15), ("Lost", "At Risk", "Potential", "Loyal", "Champions"))
 
 
-def typed_customers(dump: DataFrame) -> DataFrame:
-    """Keep the first row per code, then per email, and read its dates and numbers."""
-    tidy = strip_text_columns(dump.drop("created_at")).withColumn("email", F.lower("email"))
-    by_code = deduplicate(tidy.where(F.isnotnull("customer_id")), "customer_id", "row_no")
-    # Customers without an email are not one person, so their code keeps them apart.
-    apart = by_code.withColumn("_apart", F.when(F.isnull("email"), F.col("customer_id")))
-    types = {
+def typed_columns() -> dict[str, Column]:
+    """Read the dump's stripped dates and numbers; a text that does not convert gives null."""
+    return {
         "registration_date": parse_mixed_date("registration_date"),
         "last_purchase_date": parse_mixed_date("last_purchase_date"),
         "total_purchases": parse_whole_number("total_purchases", "int"),
         "total_amount_spent": parse_decimal_half_even("total_amount_spent", 10, 2),
         "age": parse_whole_number("age", "int"),
     }
-    return deduplicate(apart, ["email", "_apart"], "row_no").withColumns(types).drop("row_no", "_apart")
 
 
-def crm_typed_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def typed_customers(dump: DataFrame) -> DataFrame:
+    """Keep the first row per code, then per email, and read its dates and numbers."""
+    by_code = deduplicate(_tidy(dump).where(F.isnotnull("customer_id")), "customer_id", "row_no")
+    # Customers without an email are not one person, so their code keeps them apart.
+    apart = by_code.withColumn("_apart", F.when(F.isnull("email"), F.col("customer_id")))
+    by_email = deduplicate(apart, ["email", "_apart"], "row_no")
+    return by_email.withColumns(typed_columns()).drop("row_no", "_apart")
+
+
+def crm_conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the texts that typing the dump turns into null, with the rows that have each."""
+    lost = [
+        record(column_name=name, text=F.when(typed.isNull(), F.col(name)))
+        for name, typed in typed_columns().items()
+    ]
+    cells = as_rows(_tidy(read_table(spark, data_dir, "crm_customers")), lost).dropna()
+    return cells.groupBy("column_name", "text").agg(F.count("*").alias("row_count"))
+
+
+def crm_typed_load(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Replace the typed customer table, but only if its codes and emails are unique."""
     customers = typed_customers(read_table(spark, data_dir, "crm_customers"))
     store = _typed_store(spark, output_dir)
@@ -101,17 +118,29 @@ def rfm_segments(
 
 def near_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the rows that are one person, linked by a valid email or by name and phone."""
-    dump = read_table(spark, data_dir, "crm_customers")
-    tidy = strip_text_columns(dump, ["first_name", "last_name", "email"])
-    email, digits = F.lower("email"), digits_only("phone")
-    name_and_phone = F.struct(
-        F.lower("first_name"), F.lower("last_name"), F.right(digits, F.lit(PHONE_DIGITS))
-    )
-    is_complete = all_present(["first_name", "last_name"]) & (F.length(digits) >= PHONE_DIGITS)
-    keys = [F.when(is_email(email), email), F.when(is_complete, name_and_phone)]
-    grouped = group_linked_rows(tidy, "row_no", keys, "survivor_row_no", "group_size")
+    grouped = _with_person(read_table(spark, data_dir, "crm_customers"))
     return grouped.select("row_no", "customer_id", "survivor_row_no", "group_size")
 
 
+def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each person's rows into one typed row, closing the first row's gaps from later ones."""
+    grouped = _with_person(_tidy(read_table(spark, data_dir, "crm_customers")))
+    typed = grouped.withColumns(typed_columns())
+    return merge_duplicates(typed, ["survivor_row_no", "group_size"], "row_no")
+
+
+def _tidy(dump: DataFrame) -> DataFrame:
+    return strip_text_columns(dump.drop("created_at")).withColumn("email", F.lower("email"))
+
+
+def _with_person(dump: DataFrame) -> DataFrame:
+    email, *name = (null_if_in(F.lower(strip(c))) for c in ("email", "first_name", "last_name"))
+    digits = digits_only("phone")
+    name_and_phone = F.struct(*name, F.right(digits, F.lit(PHONE_DIGITS)))
+    is_complete = all_present(name) & (F.length(digits) >= PHONE_DIGITS)
+    keys = [F.when(is_email(email), email), F.when(is_complete, name_and_phone)]
+    return group_linked_rows(dump, "row_no", keys, "survivor_row_no", "group_size")
+
+
 def _typed_store(spark: SparkSession, output_dir: str | None) -> LoadStore:
     return LoadStore(spark, f"{output_folder(spark, output_dir)}/crm_typed")

@@ -17,11 +17,11 @@ from millrace.operators.quantiles import median_value
 from millrace.plans.rules import AGE_RANGE, international_phone, normal_email
 from millrace.plans.tables import RUN_DATE, SCHEMAS, flat_file
 from millrace.quality.profile import Step, step_impact
-from millrace.quality.triage import Rule, triage
+from millrace.quality.triage import Rule, Triage, triage
 from millrace.session import run_together
 from millrace.sinks.exports import ExportError, export_csv, export_json
 from millrace.sources.csv_input import CsvInput, read_csv
-from millrace.storage import output_folder
+from millrace.storage import checkpoint, output_folder
 
 # The spellings of each gender, in Latin and Cyrillic script.
 GENDERS = {
@@ -38,7 +38,7 @@ GENDERS = {
 # The steps that decide which customers stay, in the order in which they apply.
 CLEANING_STEPS: dict[str, Step] = {
     "load": nans_to_nulls,
-    "deduplicate": lambda df: deduplicate(df, "customer_id", "line_no"),
+    "deduplicate": lambda df: checkpoint(deduplicate(df, "customer_id", "line_no")),
     "fill": lambda df: handle_missing(df, {"age": "median", "city": Constant("Unknown")}),
     "age_range": lambda df: filter_range(df, "age", *AGE_RANGE),
 }
@@ -92,15 +92,16 @@ def cleaning_step_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return step_impact(customers, CLEANING_STEPS, other_columns(customers, "line_no"))
 
 
-def customer_error_rules(customers: DataFrame) -> list[Rule]:
-    """Return the errors that a customer row can have, with the fixes worth trying."""
+def triaged_customers(customers: DataFrame) -> Triage:
+    """Find the errors that a customer row can have, and make the fixes worth trying."""
     has_at_sign = holds(F.col("email").contains("@"))
-    return [
+    rules = [
         Rule("email_format", "email", has_at_sign & ~is_email("email"), normal_email()),
         Rule("email_invalid", "email", ~has_at_sign),
         Rule("age_outlier", "age", ~in_range("age", *AGE_RANGE, allow_null=True)),
         Rule("age_missing", "age", F.isnull("age"), median_value(customers, "age")),
     ]
+    return triage(customers, rules, tidy={"phone": international_phone()})
 
 
 def customer_error_triage(
@@ -114,8 +115,7 @@ def customer_error_triage(
     """Classify customer errors, fix what can be fixed, quarantine the rest and audit both."""
     folder = f"{output_folder(spark, output_dir)}/customer_triage"
     customers = flat_file(spark, data_dir, "customers_raw", csv)
-    rules = customer_error_rules(customers)
-    result = triage(customers, rules, tidy={"phone": international_phone()}).checkpointed()
+    result = triaged_customers(customers).checkpointed()
     read, passed, held, _ = run_together(
         spark,
         customers.count,
@@ -129,8 +129,16 @@ def customer_error_triage(
     return result.rows.select("line_no", "customer_id", errors, "status", "email", "age", "phone")
 
 
+def customer_audit_log(
+    spark: SparkSession, data_dir: str, *, csv: CsvInput | None = None
+) -> DataFrame:
+    """List every value that the triage's fixes change, so that they can be reviewed or undone."""
+    customers = flat_file(spark, data_dir, "customers_raw", csv)
+    return triaged_customers(customers).changes(["line_no", "customer_id"])
+
+
 def standardize_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each customer's name its standard spellings, split the email and merge a contact line."""
+    """Give each name its standard spellings, split the email and merge a contact line."""
     customers = flat_file(spark, data_dir, "customers_raw")
     return split_column(customers, "email", "@", ["email_user", "email_domain"]).select(
         "line_no",

@@ -3,11 +3,13 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.functions.numbers import clamp
 from millrace.functions.predicates import in_range
 from millrace.functions.text import replace_values, standardize
 from millrace.operators.duplicates import deduplicate
+from millrace.operators.gaps import fill_gaps
 from millrace.operators.missing import Constant, fill_group_median, handle_missing
 from millrace.plans.rules import LEAST_PRICE
 from millrace.plans.tables import RUN_DATE, flat_file
@@ -57,3 +59,12 @@ def clean_products(
     products = cleaned_products(flat_file(spark, data_dir, "products_raw", csv))
     folder = f"{output_folder(spark, output_dir)}/clean_products"
     return export_csv(products, folder, run_date).read()
+
+
+def fill_catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a catalog entry without a price the one that its product was last listed at."""
+    entries = flat_file(spark, data_dir, "products_raw").where(F.isnotnull("product_id"))
+    listed = entries.select("line_no", "product_id", "catalog_date", F.col("price").alias("listed"))
+    order = ["catalog_date", "line_no"]
+    filled = fill_gaps(listed, "listed", order, {"price": "forward"}, by="product_id")
+    return filled.withColumn("is_filled", F.isnull("listed") & F.isnotnull("price")).drop("listed")

@@ -14,7 +14,7 @@ from millrace.plans.rules import LEAST_PRICE
 from millrace.plans.tables import RUN_DATE, flat_file
 from millrace.sinks.exports import export_csv
 from millrace.sources.csv_input import CsvInput
-from millrace.storage import output_folder
+from millrace.storage import checkpoint, output_folder
 
 # The size classes of a sale's total.
 SALE_CLASSES = Bins((0, 100, 500, 10000), ("small", "medium", "large"))
@@ -23,7 +23,7 @@ SALE_CLASSES = Bins((0, 100, 500, 10000), ("small", "medium", "large"))
 def cleaned_sales(sales: DataFrame) -> DataFrame:
     """Keep each dated transaction with a real price once, with its total, month and size class."""
     gaps = {"customer_name": Constant("Guest"), "price": "median", "sale_date": "drop"}
-    filled = handle_missing(deduplicate(sales, "transaction_id", "line_no"), gaps)
+    filled = handle_missing(checkpoint(deduplicate(sales, "transaction_id", "line_no")), gaps)
     total = F.col("price") * F.col("quantity")
     columns = {
         "customer_name": strip("customer_name"),

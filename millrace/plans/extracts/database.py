@@ -9,10 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import money_total, share
-from millrace.operators.filters import time_slice
+from millrace.operators.filters import run_sql, time_slice
 from millrace.operators.frames import small_table
 from millrace.operators.unions import union_by_name
-from millrace.plans.tables import RUN_DATE, current_customers, current_orders, orders_between, read_table
+from millrace.plans.tables import (
+    RUN_DATE,
+    current_customers,
+    current_orders,
+    orders_between,
+    read_table,
+)
 from millrace.quality.metrics import column_gaps
 from millrace.session import run_together
 from millrace.sinks.exports import export_csv, export_json
@@ -32,6 +38,19 @@ ORDER_PARAMETERS = MappingProxyType(
     }
 )
 
+REGULARS_QUERY = """
+SELECT customer_id, email, order_count, total_amount
+FROM {customers}
+JOIN (
+    SELECT customer_id, count(*) AS order_count, sum(total_amount) AS total_amount
+    FROM {orders}
+    GROUP BY customer_id
+    HAVING order_count > :min_orders
+) USING (customer_id)
+WHERE is_active
+"""
+REGULARS_PARAMETERS = MappingProxyType({"min_orders": 5})
+
 
 def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the customers whose newest state is active."""
@@ -108,3 +127,23 @@ def database_query_extract(
     rows = checkpoint(extract(table, columns, condition, parameters))
     export_json(column_gaps(rows), f"{output_folder(spark, output_dir)}/extract_report", run_date)
     return rows
+
+
+def sql_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    query: str = REGULARS_QUERY,
+    parameters: Mapping[str, Any] = REGULARS_PARAMETERS,
+) -> DataFrame:
+    """Run a caller's SQL over the shop's current {customers}, {orders} and {lines}.
+
+    Values go in as ``:name`` parameters. The default query lists the active regular customers.
+    """
+    return run_sql(
+        query,
+        parameters,
+        customers=current_customers(spark, data_dir),
+        orders=current_orders(spark, data_dir),
+        lines=read_table(spark, data_dir, "order_items").distinct(),
+    )

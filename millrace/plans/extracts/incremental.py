@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from millrace.functions import json_values as js
 from millrace.operators.duplicates import latest
 from millrace.operators.filters import time_slice
+from millrace.operators.joins import lacking_key
 from millrace.plans.tables import payloads, read_table
-from millrace.sinks.exports import export_json
+from millrace.sinks.exports import export_json, export_parquet
 from millrace.sources.documents import collection_size, json_objects
 from millrace.sources.incremental import IncrementalExtract
 from millrace.storage import checkpoint, output_folder
@@ -34,17 +35,22 @@ def orders_watermark_extract(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Append, run by run, the orders created since the mark that are not cancelled."""
-    columns = ["order_id", "customer_id", "order_date", "total_amount", "created_at"]
-    states = read_table(spark, data_dir, "shop_orders")
-    extract = IncrementalExtract(spark, _folder(spark, output_dir), "orders", "created_at")
-    for run_time in run_times:
-        visible = time_slice(states, "visible_at", end=run_time).select(
-            *columns, "updated_at", (F.col("status") != "cancelled").alias("stands")
-        )
-        orders = latest(visible, "order_id", "updated_at").where("stands")
-        extract.run(orders.select(*columns), run_time.isoformat())
-    # The marks are one row per run.
-    return extract.rows().join(F.broadcast(extract.runs().select("run_no", "new_mark")), "run_no")
+    extract = _extract_orders(spark, data_dir, run_times, _folder(spark, output_dir))
+    return extract.rows().join(extract.runs().select("run_no", "new_mark"), "run_no")
+
+
+def missed_orders_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_times: Sequence[dt.datetime] = RUN_TIMES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Save the orders that showed up behind the mark, which no incremental run will extract."""
+    folder = _folder(spark, output_dir)
+    extracted = _extract_orders(spark, data_dir, run_times, folder).rows()
+    missed = lacking_key(_orders_at(spark, data_dir, max(run_times)), extracted, "order_id")
+    return export_parquet(missed, f"{folder}/missed_orders", max(run_times).date()).read()
 
 
 def payments_watermark_extract(
@@ -86,5 +92,23 @@ def typed_payments(staged: DataFrame) -> DataFrame:
     return typed.where(F.isnotnull("doc_id"))
 
 
+def _orders_at(spark: SparkSession, data_dir: str, time: dt.datetime) -> DataFrame:
+    """Return the orders, other than cancelled ones, as a reader saw them at a time."""
+    columns = ["order_id", "customer_id", "order_date", "total_amount", "created_at"]
+    visible = time_slice(read_table(spark, data_dir, "shop_orders"), "visible_at", end=time)
+    stands = (F.col("status") != "cancelled").alias("stands")
+    orders = latest(visible.select(*columns, "updated_at", stands), "order_id", "updated_at")
+    return orders.where("stands").select(*columns)
+
+
+def _extract_orders(
+    spark: SparkSession, data_dir: str, run_times: Sequence[dt.datetime], folder: str
+) -> IncrementalExtract:
+    extract = IncrementalExtract(spark, folder, "orders", "created_at")
+    for run_time in run_times:
+        extract.run(_orders_at(spark, data_dir, run_time), run_time.isoformat())
+    return extract
+
+
 def _folder(spark: SparkSession, output_dir: str | None) -> str:
     return f"{output_folder(spark, output_dir)}/incremental"

@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from millrace.operators.frames import empty_table
 from millrace.operators.unions import LINEAGE_SCHEMA, union_by_name, with_lineage
 from millrace.plans.extracts.database import active_customers
+from millrace.plans.files.sales import DAILY_SALES_FILES
 from millrace.plans.services.listings import post_records
 from millrace.plans.tables import RUN_DATE, landed_files, payloads, read_table
 from millrace.sinks.exports import export_json, export_parquet
 from millrace.sources.delimited import read_delimited
-from millrace.sources.files import dated
 from millrace.sources.tolerant import extract_all, outcomes
 from millrace.storage import output_folder
 
 USER_FILES = "users/*/*.csv"
-DAILY_SALES_FILES = "sales/*/sales_%Y%m%d.csv"
 
 
 def multi_source_extract(
@@ -40,20 +39,16 @@ def multi_source_extract(
     def posts() -> DataFrame:
         return post_records(payloads(spark, data_dir, "posts")).drop("request_id", "record_no")
 
-    def sales() -> DataFrame:
-        files = landed_files(spark, data_dir, "sales/**", landing_dir)
-        return read_delimited(dated(files, DAILY_SALES_FILES, run_date)).stacked()
-
-    def users() -> DataFrame:
-        return read_delimited(landed_files(spark, data_dir, USER_FILES, landing_dir)).stacked()
+    def records_of(pattern: str) -> DataFrame:
+        return read_delimited(landed_files(spark, data_dir, pattern, landing_dir)).stacked()
 
     started = dt.datetime.now(dt.UTC).replace(tzinfo=None)
     sources = {
         "postgres": lambda: active_customers(spark, data_dir),
         "mongodb": events,
         "http_api": posts,
-        "ftp": sales,
-        "csv_files": users,
+        "ftp": lambda: records_of(run_date.strftime(DAILY_SALES_FILES)),
+        "csv_files": lambda: records_of(USER_FILES),
     }
     extractions = extract_all(spark, sources)
     landed = [with_lineage(e.rows, e.source, started) for e in extractions if e.rows is not None]

@@ -1,9 +1,6 @@
--- The orders that three runs extract. A run's mark is the greatest creation time seen up to it.
-WITH runs(run_no, run_time) AS (
-    VALUES (1, TIMESTAMP '2024-12-31 20:00'), (2, TIMESTAMP '2025-03-31 20:00'),
-        (3, TIMESTAMP '2025-06-30 20:00')
-), seen AS (
-    SELECT * FROM runs JOIN shop_orders ON visible_at <= run_time
+-- The orders that the runs extract. A run's mark is the greatest creation time seen up to it.
+WITH seen AS (
+    SELECT * FROM extract_runs JOIN shop_orders ON visible_at <= run_time
     QUALIFY row_number() OVER (PARTITION BY run_no, order_id ORDER BY updated_at DESC) = 1
 ), marked AS (
     SELECT *, max(created_at) OVER (ORDER BY run_no) AS new_mark,

@@ -1,26 +1,7 @@
--- The payments that three runs extract. A run's mark is the greatest update time seen before it.
-WITH runs(run_no, run_time) AS (
-    VALUES (1, TIMESTAMP '2024-12-31 20:00'), (2, TIMESTAMP '2025-03-31 20:00'),
-        (3, TIMESTAMP '2025-06-30 20:00')
-), fields AS (
-    SELECT *, list_transform(
-        json_extract(document, [
-            '/_id/$oid', '/payment_id', '/status', '/amount/$numberDecimal',
-            '/payment_date/$date', '/updated_at/$date'
-        ]),
-        lambda found: if(json_type(found) = 'VARCHAR', found ->> '$', NULL)
-    ) AS texts
-    FROM staged_json WHERE source_name = 'payments'
-), seen AS (
-    SELECT run_no, texts[1] AS doc_id, texts[2] AS payment_id,
-        if(json_type(document, '/order_id') LIKE '%BIGINT',
-            try_cast(document ->> '/order_id' AS BIGINT), NULL) AS order_id,
-        try_cast(texts[4] AS DECIMAL(12, 2)) AS amount,
-        make_timestamp(epoch_us(try_cast(texts[5] AS TIMESTAMPTZ))) AS payment_date,
-        texts[3] AS status,
-        make_timestamp(epoch_us(try_cast(texts[6] AS TIMESTAMPTZ))) AS updated_at
-    FROM runs JOIN fields ON received_at <= run_time
-    WHERE doc_id IS NOT NULL
+-- The payments that the runs extract. A run's mark is the greatest update time seen before it.
+WITH seen AS (
+    SELECT * EXCLUDE (run_time, payload_id, received_at)
+    FROM extract_runs JOIN payment_versions ON received_at <= run_time
     QUALIFY row_number() OVER (PARTITION BY run_no, doc_id ORDER BY payload_id DESC) = 1
 )
 SELECT * FROM seen

@@ -2,17 +2,15 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import aliased
-from millrace.functions.parsing import parse_integer, parse_timestamp
 from millrace.plans.files.landing import report_skipped
 from millrace.plans.tables import AS_OF, RUN_DATE, landed_files
 from millrace.quality.files import audit_headers
 from millrace.sinks.exports import export_parquet
 from millrace.sources.archives import decompress
-from millrace.sources.contents import FileContents, cell, is_kept
+from millrace.sources.contents import FileContents, is_kept, typed_cells
 from millrace.sources.delimited import read_delimited
 from millrace.sources.files import newest
 from millrace.storage import output_folder
@@ -20,6 +18,10 @@ from millrace.storage import output_folder
 PLAIN_LOGS = "deliveries/**.csv"
 ALL_LOGS = "deliveries/**.{csv,csv.gz,csv.bz2}"
 
+DELIVERY_SCHEMA = """delivery_id bigint, order_id bigint, courier_id bigint,
+    pickup_time timestamp_ntz, delivery_time timestamp_ntz, status string,
+    delivery_duration_minutes int, note string"""
+
 # The columns that a log must have, and the ways in which couriers write "no value".
 REQUIRED_COLUMNS = (
     "delivery_id",
@@ -35,22 +37,7 @@ NULL_TOKENS = ("", "NA", "N/A", "null")
 
 def typed_deliveries(contents: FileContents) -> DataFrame:
     """Read the records of delivery logs as typed rows, matching columns by header name."""
-
-    def text(name: str) -> Column:
-        return cell(name, NULL_TOKENS)
-
-    columns = {
-        "source_file": F.col("file_path"),
-        "delivery_id": parse_integer(text("delivery_id")),
-        "order_id": parse_integer(text("order_id")),
-        "courier_id": parse_integer(text("courier_id")),
-        "pickup_time": parse_timestamp(text("pickup_time")),
-        "delivery_time": parse_timestamp(text("delivery_time")),
-        "status": text("status"),
-        "delivery_duration_minutes": parse_integer(text("delivery_duration_minutes"), "int"),
-        "note": text("note"),
-    }
-    return contents.records().select(*aliased(columns))
+    return typed_cells(contents.records(), DELIVERY_SCHEMA, NULL_TOKENS)
 
 
 def delivery_logs(

@@ -2,30 +2,34 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import aliased
 from millrace.functions.json_values import json_integer, json_number, json_text
 from millrace.functions.numbers import money_total, to_money
-from millrace.functions.parsing import parse_double, parse_integer
+from millrace.functions.parsing import parse_double
 from millrace.plans.files.landing import report_skipped
 from millrace.plans.tables import RUN_DATE, landed_files
 from millrace.quality.files import check_column_types
 from millrace.sinks.exports import export_parquet
 from millrace.sources.archives import unzip
-from millrace.sources.contents import cell, is_kept
+from millrace.sources.contents import cell, is_kept, typed_cells
 from millrace.sources.delimited import read_delimited
 from millrace.sources.files import file_type
 from millrace.sources.incremental import records_after
 from millrace.sources.json_files import read_json_files
 from millrace.sources.mixed import read_mixed
-from millrace.sources.workbooks import integer_cell, number_cell, read_workbooks, text_cell
+from millrace.sources.workbooks import read_workbooks, typed_sheet_cells
 from millrace.storage import output_folder
 
+DAILY_SALES_FILES = "sales/*/sales_%Y%m%d.csv"
 ARCHIVE_MEMBER = "sales.csv"
 LAST_EXTRACTED = dt.datetime(2025, 6, 25, 12)
 
+SALE_SCHEMA = "transaction_id string, product_name string, quantity bigint, price double"
+DATED_SALE_SCHEMA = f"{SALE_SCHEMA}, sale_date string"
+
 # The names under which a file may carry its time, in order of preference.
 TIME_COLUMNS = ("sale_date", "timestamp", "date", "created_at", "updated_at")
 EXPECTED_TYPES = {
@@ -73,12 +77,7 @@ def zip_archive_scan(
     archives = landed_files(spark, data_dir, "sales/**.zip", landing_dir)
     contents = read_delimited(unzip(archives, ARCHIVE_MEMBER)).checkpointed()
     report_skipped(contents, "sales_archives", output_dir, run_date)
-    return contents.records().select(
-        F.col("file_path").alias("source_file"),
-        "member_name",
-        *_sale_columns(),
-        cell("sale_date").alias("sale_date"),
-    )
+    return typed_cells(contents.records(), DATED_SALE_SCHEMA, keep=["member_name"])
 
 
 def workbook_scan(
@@ -93,16 +92,7 @@ def workbook_scan(
     workbooks = landed_files(spark, data_dir, "sales/**.xlsx", landing_dir)
     contents = read_workbooks(workbooks).checkpointed()
     report_skipped(contents, "sales_workbooks", output_dir, run_date)
-    columns = {
-        "source_file": F.col("file_path"),
-        "sheet_row": F.col("sheet_row"),
-        "transaction_id": text_cell("transaction_id"),
-        "product_name": text_cell("product_name"),
-        "quantity": integer_cell("quantity"),
-        "price": number_cell("price"),
-        "sale_date": text_cell("sale_date"),
-    }
-    return contents.records().select(*aliased(columns))
+    return typed_sheet_cells(contents.records(), DATED_SALE_SCHEMA)
 
 
 def mixed_format_ingest(
@@ -116,7 +106,8 @@ def mixed_format_ingest(
     """Load sales files of all formats into one table, and return each file's outcome."""
     files = landed_files(spark, data_dir, "sales/**", landing_dir)
     contents = read_mixed(files, ARCHIVE_MEMBER).checkpointed()
-    export_parquet(contents.stacked(), f"{output_folder(spark, output_dir)}/sales_records", run_date)
+    folder = f"{output_folder(spark, output_dir)}/sales_records"
+    export_parquet(contents.stacked(), folder, run_date)
     problem = F.col("problem")
     status = F.when(problem.isNull(), "loaded").when(problem == "unsupported", problem)
     price = F.when(is_kept(), to_money(parse_double(cell("price")), 20))
@@ -134,9 +125,23 @@ def file_watermark_filter(
 ) -> DataFrame:
     """Keep the rows of the CSV sales files that are newer than the high-water mark."""
     contents = read_delimited(landed_files(spark, data_dir, "sales/**.csv", landing_dir))
-    return records_after(contents, mark, TIME_COLUMNS).select(
-        F.col("file_path").alias("source_file"), "time_column", "row_time", *_sale_columns()
-    )
+    newer = records_after(contents, mark, TIME_COLUMNS)
+    return typed_cells(newer, SALE_SCHEMA, keep=["time_column", "row_time"])
+
+
+def dated_sales_scan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing_dir: str | None = None,
+    output_dir: str | None = None,
+    run_date: dt.date = RUN_DATE,
+) -> DataFrame:
+    """Read every store's CSV sales file that is named after the run date; report skipped ones."""
+    pattern = run_date.strftime(DAILY_SALES_FILES)
+    contents = read_delimited(landed_files(spark, data_dir, pattern, landing_dir))
+    report_skipped(contents, "daily_sales", output_dir, run_date)
+    return typed_cells(contents.records(), DATED_SALE_SCHEMA)
 
 
 def file_schema_check(
@@ -145,12 +150,3 @@ def file_schema_check(
     """Infer each CSV sales file's column types and compare them with the expected ones."""
     contents = read_delimited(landed_files(spark, data_dir, "sales/**.csv", landing_dir))
     return check_column_types(contents, EXPECTED_TYPES)
-
-
-def _sale_columns() -> list[Column]:
-    return [
-        cell("transaction_id").alias("transaction_id"),
-        cell("product_name").alias("product_name"),
-        parse_integer(cell("quantity")).alias("quantity"),
-        parse_double(cell("price")).alias("price"),
-    ]

@@ -5,15 +5,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import aliased
-from millrace.functions.parsing import parse_boolean, parse_double, parse_integer
 from millrace.plans.files.landing import report_skipped
 from millrace.plans.tables import RUN_DATE, landed_files
-from millrace.sources.contents import cell
+from millrace.sources.contents import typed_cells
 from millrace.sources.delimited import read_delimited, with_delimiter
 from millrace.sources.files import with_text
 
 FALLBACK_ENCODING = "windows-1251"
+CATALOG_SCHEMA = """product_id bigint, product_name string, category string, price double,
+    supplier string, in_stock boolean"""
 
 
 def supplier_catalog_scan(
@@ -25,18 +25,9 @@ def supplier_catalog_scan(
     run_date: dt.date = RUN_DATE,
 ) -> DataFrame:
     """Detect each catalog's encoding and separator and read it; report the files without one."""
-    catalogs = with_text(landed_files(spark, data_dir, "suppliers/**", landing_dir), FALLBACK_ENCODING)
-    contents = read_delimited(with_delimiter(catalogs), F.col("delimiter"), allow_repeated_names=True)
+    catalogs = landed_files(spark, data_dir, "suppliers/**", landing_dir)
+    detected = with_delimiter(with_text(catalogs, FALLBACK_ENCODING))
+    contents = read_delimited(detected, F.col("delimiter"), allow_repeated_names=True)
     report_skipped(contents, "supplier_catalogs", output_dir, run_date)
-    columns = {
-        "source_file": F.col("file_path"),
-        "file_encoding": F.col("file_encoding"),
-        "delimiter": F.col("delimiter_name"),
-        "product_id": parse_integer(cell("product_id")),
-        "product_name": cell("product_name"),
-        "category": cell("category"),
-        "price": parse_double(cell("price")),
-        "supplier": cell("supplier"),
-        "in_stock": parse_boolean(cell("in_stock")),
-    }
-    return contents.records().select(*aliased(columns))
+    findings = ["file_encoding", F.col("delimiter_name").alias("delimiter")]
+    return typed_cells(contents.records(), CATALOG_SCHEMA, keep=findings)

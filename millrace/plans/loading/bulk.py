@@ -12,17 +12,18 @@ from millrace.functions.numbers import to_money
 from millrace.functions.parsing import parse_date
 from millrace.functions.predicates import all_present
 from millrace.operators.frames import conform, small_table
-from millrace.operators.merge import classify_inserts
+from millrace.operators.merge import classify_inserts, new_or_changed
 from millrace.plans.rules import full_name
 from millrace.plans.tables import RUN_DATE, current_customers, flat_file, read_table
 from millrace.session import run_together
 from millrace.sinks.store import Load, LoadStore, load_name
 from millrace.sources.csv_input import CsvInput
 from millrace.storage import checkpoint, output_folder
-from millrace.warehouse.dimensions import SnapshotDimension, with_new_keys
-from millrace.warehouse.versions import Versioning
+from millrace.warehouse.dimensions import SnapshotDimension
+from millrace.warehouse.keys import with_new_keys
+from millrace.warehouse.versions import Versioning, snapshot_at
 
-CUSTOMER_SNAPSHOTS = Versioning(
+SNAPSHOTS = Versioning(
     key="customer_id",
     surrogate_key="version_id",
     tracked=("customer_name", "email", "phone", "address", "city", "country"),
@@ -53,15 +54,27 @@ def warehouse_customer_load(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Stage a customer snapshot at each load time and merge it into a history by load time."""
-    spec = CUSTOMER_SNAPSHOTS
-    states = read_table(spark, data_dir, "shop_customers").withColumn("customer_name", full_name())
     folder = f"{output_folder(spark, output_dir)}/customer_snapshots"
-    dimension = SnapshotDimension(spark, folder, spec)
+    dimension, states = SnapshotDimension(spark, folder, SNAPSHOTS), _states(spark, data_dir)
     for load_time in load_times:
-        dimension.load(states.select(spec.key, *spec.tracked, spec.time), load_time)
+        dimension.load(states, load_time)
     return dimension.read()
 
 
+def customer_snapshot_changes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: dt.datetime = LOAD_TIMES[-2],
+    as_of: dt.datetime = LOAD_TIMES[-1],
+) -> DataFrame:
+    """Preview a load: the customers who are new or changed since an earlier one, and in what."""
+    states = _states(spark, data_dir)
+    earlier, later = (snapshot_at(states, SNAPSHOTS, moment) for moment in (since, as_of))
+    changes = new_or_changed(later, earlier, SNAPSHOTS.key, SNAPSHOTS.tracked)
+    return changes.select(SNAPSHOTS.key, "action", "changed_columns")
+
+
 def warehouse_order_load(
     spark: SparkSession,
     data_dir: str,
@@ -107,6 +120,11 @@ def customers_insert_if_absent(
     return actions.select("line_no", "customer_id", "email", "action")
 
 
+def _states(spark: SparkSession, data_dir: str) -> DataFrame:
+    states = read_table(spark, data_dir, "shop_customers").withColumn("customer_name", full_name())
+    return states.select(SNAPSHOTS.key, *SNAPSHOTS.tracked, SNAPSHOTS.time)
+
+
 def _append_customers(customers: DataFrame, load: Load, attempted: int | None = None) -> None:
     inserted = load.write("customers", conform(customers, CUSTOMER_TABLE_SCHEMA))["rows"]
     counts = [(load.number, inserted if attempted is None else attempted, inserted)]
@@ -122,14 +140,10 @@ def _append_orders(orders: DataFrame, load: Load) -> None:
         *["line_no", "customer_id", day.alias("order_date"), amount.alias("order_amount")],
         *["product_id", "quantity", "status", month_label(day).alias("order_month")],
     )
-
-    def write_facts() -> int:
-        # Numbering sorts the rows by month, which already gathers them for the write.
-        numbered = with_new_keys(facts, "fact_id", load, ["order_month", "line_no"])
-        return load.write("facts", numbered, "order_month", gather=False)["rows"]
-
     loaded, rejected = run_together(
-        spark, write_facts, lambda: load.write("rejected", orders.where(~is_complete))["rows"]
+        spark,
+        lambda: load.write("facts", with_new_keys(facts, "fact_id", load), "order_month")["rows"],
+        lambda: load.write("rejected", orders.where(~is_complete))["rows"],
     )
     seconds, now = time.monotonic() - started, dt.datetime.now(dt.UTC).replace(tzinfo=None)
     entry = ("facts", loaded, rejected, seconds, loaded / seconds, now)

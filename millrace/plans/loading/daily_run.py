@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,14 @@ from millrace.plans.loading.dimensions import (
 from millrace.plans.loading.facts import order_facts, sold_lines, store_order_facts
 from millrace.plans.marts.orders import daily_mart, dated_ratings, first_order_days, order_figures
 from millrace.plans.rules import normal_contact, order_checks
-from millrace.plans.tables import RUN_DATE, current_orders, landed_files, payloads, read_table
+from millrace.plans.tables import (
+    RUN_DATE,
+    dated_orders,
+    landed_files,
+    orders_between,
+    payloads,
+    read_table,
+)
 from millrace.plans.validation.monitoring import quality_history
 from millrace.quality.checks import split_valid
 from millrace.session import run_together
@@ -50,38 +58,32 @@ def daily_shop_run(
     return DailyRun(spark, data_dir, folder, first_day, last_day).run()
 
 
+@dataclass(frozen=True)
 class DailyRun:
     """The steps of one daily run over a range of days, either end of which may be open."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        folder: str,
-        first_day: dt.date | None,
-        last_day: dt.date | None,
-    ) -> None:
-        self.spark = spark
-        self.data_dir = data_dir
-        self.folder = folder
-        self.first_day = first_day
-        self.last_day = last_day
+    spark: SparkSession
+    data_dir: str
+    folder: str
+    first_day: dt.date | None
+    last_day: dt.date | None
 
     def run(self) -> DataFrame:
         """Run all steps, the independent ones side by side, and return the ledger."""
-        orders = current_orders(self.spark, self.data_dir)
-        orders = checkpoint(orders.withColumn("run_day", day_of("order_date")))
+        days = self.first_day, self.last_day
+        extracted = orders_between(self.spark, self.data_dir, *days, with_undated=True)
+        orders = checkpoint(extracted.withColumn("run_day", day_of("order_date")))
         sources = {"orders": self._in_range(orders), **self._other_sources()}
-        valid, _ = split_valid(orders, _checks())
+        valid, invalid = split_valid(orders, _checks())
         facts, *_ = run_together(
             self.spark,
-            partial(self._load_star_schema, self._in_range(valid)),
+            partial(self._load_star_schema, valid),
             partial(self._update_mart, valid, sources["feedback"]),
-            partial(self._quarantine, sources["orders"].union(orders.where(F.isnull("run_day")))),
+            partial(self._write_by_day, "quarantine", invalid),
             self._record_quality,
-            *[partial(self._land, name, rows) for name, rows in sources.items()],
+            *[partial(self._write_by_day, f"landing/{name}", df) for name, df in sources.items()],
         )
-        return _ledger(sources, facts)
+        return _ledger(sources, self._in_range(facts.withColumn("run_day", day_of_key("date_key"))))
 
     def _other_sources(self) -> dict[str, DataFrame]:
         spark, data_dir = self.spark, self.data_dir
@@ -92,8 +94,9 @@ class DailyRun:
         answers = payloads(spark, data_dir, "daily_stats").where(F.col("http_status") == OK)
         logs = landed_files(spark, data_dir, "deliveries/*/delivery_logs_*")
         named_day = date_in_name(r"\Adelivery_logs_([0-9]{8})\.")
+        reviews = read_table(spark, data_dir, "feedback_docs")
         return {
-            "feedback": by_day(read_table(spark, data_dir, "feedback_docs"), "feedback_date").distinct(),
+            "feedback": by_day(reviews, "feedback_date").dropDuplicates(["feedback_id", "run_day"]),
             "catalog": by_day(read_table(spark, data_dir, "products_raw"), "catalog_date"),
             "service_answers": by_day(answers, "received_at"),
             "delivery_logs": self._in_range(logs.withColumn("run_day", named_day)),
@@ -102,12 +105,8 @@ class DailyRun:
     def _in_range(self, rows: DataFrame, time: str = "run_day") -> DataFrame:
         return time_slice(rows.where(F.isnotnull(time)), time, self.first_day, self.last_day)
 
-    def _land(self, name: str, rows: DataFrame) -> None:
-        write_partitions(rows, f"{self.folder}/landing/{name}", "run_day")
-
-    def _quarantine(self, orders: DataFrame) -> None:
-        _, invalid = split_valid(orders, _checks())
-        write_partitions(invalid, f"{self.folder}/quarantine", "run_day")
+    def _write_by_day(self, table: str, rows: DataFrame) -> None:
+        write_partitions(rows, f"{self.folder}/{table}", "run_day")
 
     def _record_quality(self) -> None:
         days = {"first_day": self.first_day, "last_day": self.last_day}
@@ -125,16 +124,18 @@ class DailyRun:
             lambda: customer_dimension(spark, folder).catch_up(customers),
             lambda: product_dimension(spark, folder).catch_up(strip_text_columns(products)),
         )
-        facts = checkpoint(order_facts(lines, customer_versions, product_versions))
-        store_order_facts(facts, folder, self.last_day or RUN_DATE)
-        return facts
-
-    def _update_mart(self, all_valid_orders: DataFrame, reviews: DataFrame) -> None:
-        orders = all_valid_orders.withColumnRenamed("run_day", DAY)
+        facts = order_facts(lines, customer_versions, product_versions)
+        return store_order_facts(facts, folder, self.last_day or RUN_DATE)
+
+    def _update_mart(self, orders: DataFrame, reviews: DataFrame) -> None:
+        history = orders = orders.withColumnRenamed("run_day", DAY)
+        if self.first_day:
+            # Whether a customer is new depends on the days before the range too.
+            columns = ["customer_id", "total_amount", "status"]
+            ever, _ = split_valid(dated_orders(self.spark, self.data_dir, *columns), _checks())
+            history = ever.withColumnRenamed("order_day", DAY)
+        figures = order_figures(orders, first_order_days(history), dated_ratings(reviews))
         mart = daily_mart(self.spark, self.folder)
-        figures = order_figures(
-            self._in_range(orders, DAY), first_order_days(orders), dated_ratings(reviews)
-        )
         mart.upsert(figures, self._in_range(mart.read(), DAY) if mart.store.loads() else None)
 
 

@@ -1,4 +1,4 @@
--- The product dimension after its first load.
+-- The product dimension without its surrogate keys.
 WITH days AS (
     SELECT product_id, product_name, category, try_cast(price::TEXT AS DECIMAL(10, 2)) AS price,
         catalog_date AS effective_date
@@ -12,7 +12,7 @@ WITH days AS (
     FROM days
     QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY product_id ORDER BY effective_date)
 )
-SELECT row_number() OVER (ORDER BY product_id, effective_date) AS product_key, * EXCLUDE (tracked),
+SELECT * EXCLUDE (tracked),
     coalesce(lead(effective_date) OVER history - 1, DATE '9999-12-31') AS expiration_date,
     lead(effective_date) OVER history IS NULL AS is_current
 FROM openings

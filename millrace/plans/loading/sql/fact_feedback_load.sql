@@ -1,5 +1,5 @@
--- Dated reviews with the customer version valid on the review's day.
-SELECT DISTINCT feedback_id, review.customer_id, customer_key, effective_date AS customer_since,
+-- Dated reviews with the customer version valid on the review's day, but not its key.
+SELECT DISTINCT feedback_id, review.customer_id, effective_date AS customer_since,
     order_id, strftime(feedback_date, '%Y%m%d')::INT AS date_key,
     if(rating BETWEEN 1 AND 5, rating::TEXT::DECIMAL(3, 2), NULL) AS rating,
     category AS feedback_category, length(comment_text)::INT AS comment_length

@@ -1,5 +1,5 @@
--- Order lines with the customer and product versions valid on the order's day.
-SELECT item_id, order_id, line.customer_id, line.product_id, customer_key, product_key,
+-- Order lines with the customer and product versions valid on the order's day, but no keys.
+SELECT item_id, order_id, line.customer_id, line.product_id,
     customer.effective_date AS customer_since, product.effective_date AS product_since,
     strftime(order_date, '%Y%m%d')::INT AS date_key, strftime(order_date, '%H%M')::INT AS time_key,
     quantity, unit_price, total_price::DECIMAL(12, 2) AS total_amount, status AS order_status,

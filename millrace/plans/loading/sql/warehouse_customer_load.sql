@@ -1,4 +1,4 @@
--- The customers' versions as four quarterly loads saw them.
+-- The customers' versions as four quarterly loads saw them, without their surrogate keys.
 WITH loads AS (
     SELECT range AS load_no, TIMESTAMP '2024-10-01' + to_months(3 * range) AS valid_from FROM range(4)
 ), staged AS (
@@ -10,9 +10,7 @@ WITH loads AS (
     SELECT *, to_json([customer_name, email, phone, address, city, country]) AS tracked FROM staged
     QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY customer_id ORDER BY load_no)
 )
-SELECT load_no * 10000000000000 + row_number() OVER (PARTITION BY load_no ORDER BY customer_id)
-        AS version_id,
-    * EXCLUDE (load_no, tracked),
+SELECT * EXCLUDE (load_no, tracked),
     lead(valid_from) OVER (PARTITION BY customer_id ORDER BY load_no) AS valid_to,
     valid_to IS NULL AS is_current
 FROM openings

@@ -7,11 +7,13 @@ its count stays additive and no report has to count distinct orders per city or
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.dates import month_label
 from millrace.functions.numbers import money_total, share
 from millrace.functions.text import null_if_in
-from millrace.operators.joins import as_of_day_join, lookup_join
+from millrace.operators.joins import as_of_day_merge, lookup_join, valid_at_join
 from millrace.operators.ordering import top_rows, with_running_total
 from millrace.operators.unions import union_by_name
+from millrace.plans.loading.bulk import warehouse_customer_load
 from millrace.plans.loading.dimensions import customer_versions
 from millrace.plans.rules import full_name
 from millrace.plans.tables import (
@@ -56,6 +58,25 @@ def segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def revenue_as_loaded(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Sum each month's orders by the country that the warehouse held when they were placed.
+
+    This reproduces what a report run at the time would have shown. Orders whose customer no load
+    had brought yet have ``was_loaded`` false.
+    """
+    customers = warehouse_customer_load(spark, data_dir, output_dir=output_dir)
+    versions = customers.select("customer_id", "country", "valid_from", "valid_to")
+    orders = dated_orders(spark, data_dir, "customer_id", "total_amount")
+    month, was_loaded = month_label("order_date"), F.isnotnull("valid_from")
+    return (
+        valid_at_join(orders, versions, "customer_id", "order_date")
+        .groupBy(month.alias("order_month"), was_loaded.alias("was_loaded"), "country")
+        .agg(F.count("*").alias("order_count"), money_total("total_amount").alias("revenue"))
+    )
+
+
 def top_cities(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
     """Rank cities by the revenue of orders placed under their customers' current versions."""
     orders = _order_revenue(dated_orders(spark, data_dir, "customer_id"), data_dir)
@@ -142,11 +163,9 @@ def _order_revenue(orders: DataFrame, data_dir: str) -> DataFrame:
 
 def _at_order_time(orders: DataFrame, versions: DataFrame) -> DataFrame:
     """Sum orders per customer and day, and keep those that had a customer version that day."""
-    days = checkpoint(
-        orders.groupBy("customer_id", "order_day").agg(
-            F.count("*").alias("orders"),
-            F.sum("lines").alias("lines"),
-            F.sum("revenue").alias("revenue"),
-        )
+    days = orders.groupBy("customer_id", "order_day").agg(
+        F.count("*").alias("orders"),
+        F.sum("lines").alias("lines"),
+        F.sum("revenue").alias("revenue"),
     )
-    return as_of_day_join(days, versions, "customer_id", "order_day", "effective_date", "inner")
+    return as_of_day_merge(days, versions, "customer_id", "order_day", "effective_date", "inner")

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import day_of, minutes_between
 from millrace.functions.numbers import rounded_ratio, total
-from millrace.operators.joins import as_of_day_join
+from millrace.operators.joins import as_of_day_merge
 from millrace.plans.files.deliveries import delivery_logs, typed_deliveries
 from millrace.plans.loading.dimensions import PRODUCTS, product_states
-from millrace.plans.marts.orders import daily_mart
+from millrace.plans.marts.orders import daily_analytics_upsert, daily_mart
 from millrace.plans.tables import dated_orders, lines_of, read_table
+from millrace.session import run_together
 from millrace.storage import checkpoint, output_folder
-from millrace.warehouse.mart import DAY
+from millrace.warehouse.mart import AUDIT_COLUMNS, DAY
 from millrace.warehouse.versions import daily_states
 
 
@@ -22,16 +23,61 @@ def daily_product_kpis(
 
     Products are named as the catalog named them on that day.
     """
-    lines = lines_of(dated_orders(spark, data_dir), data_dir, "product_id", "quantity", "total_price")
-    sold = checkpoint(
-        lines.groupBy("product_id", F.col("order_day").alias(DAY)).agg(
-            F.sum("quantity").alias("units"), F.sum("total_price").alias("revenue")
-        )
+    return _upserted(_product_figures(spark, data_dir), output_dir)
+
+
+def daily_web_kpis(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Upsert each day's page views, distinct visitors and the share of them who bought."""
+    return _upserted(_web_figures(spark, data_dir), output_dir)
+
+
+def daily_delivery_kpis(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Upsert each day's deliveries, their mean minutes from pickup and their success rate."""
+    return _upserted(_delivery_figures(spark, data_dir, landing_dir), output_dir)
+
+
+def daily_mart_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Refresh the order, product, web and delivery columns together; return the whole mart.
+
+    A source's columns are null on the days for which it has nothing.
+    """
+    folder = output_folder(spark, output_dir)
+    _, products, web, deliveries = run_together(
+        spark,
+        lambda: daily_analytics_upsert(spark, data_dir, output_dir=folder),
+        lambda: checkpoint(_product_figures(spark, data_dir)),
+        lambda: checkpoint(_web_figures(spark, data_dir)),
+        lambda: checkpoint(_delivery_figures(spark, data_dir, landing_dir)),
+    )
+    mart = daily_mart(spark, folder)
+    mart.upsert(products.join(web, DAY, "full").join(deliveries, DAY, "full"))
+    return mart.read().drop(*AUDIT_COLUMNS)
+
+
+def _product_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders = dated_orders(spark, data_dir)
+    lines = lines_of(orders, data_dir, "product_id", "quantity", "total_price")
+    sold = lines.groupBy("product_id", F.col("order_day").alias(DAY)).agg(
+        F.sum("quantity").alias("units"), F.sum("total_price").alias("revenue")
     )
     catalog = daily_states(product_states(spark, data_dir), PRODUCTS).select(
         "product_id", "effective_date", "category", "product_name"
     )
-    named = as_of_day_join(sold, catalog, "product_id", DAY, "effective_date")
+    named = as_of_day_merge(sold, catalog, "product_id", DAY, "effective_date")
     groups = [[DAY], [DAY, "category"], [DAY, "product_name"]]
     totals = named.groupingSets(groups, DAY, "category", "product_name").agg(
         F.sum("revenue").alias("revenue"),
@@ -41,16 +87,14 @@ def daily_product_kpis(
     def best(name: str) -> Column:
         return F.min(F.when(F.col(name) != "", F.struct(-F.col("revenue"), name)))[name]
 
-    figures = totals.groupBy(DAY).agg(
+    return totals.groupBy(DAY).agg(
         F.sum("units").alias("total_products_sold"),
         best("category").alias("top_category"),
         best("product_name").alias("top_product"),
     )
-    return _upserted(figures, output_dir)
 
 
-def daily_web_kpis(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Upsert each day's page views, distinct visitors and the share of them who bought."""
+def _web_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     kind, user = F.col("event_type"), F.col("user_id")
     events = read_table(spark, data_dir, "web_events").where(F.isnotnull("event_timestamp"))
     # Repeats matter only to the count of views, so other events collapse per user and day.
@@ -64,22 +108,14 @@ def daily_web_kpis(spark: SparkSession, data_dir: str, *, output_dir: str | None
         F.count("view").alias("views"), F.bool_or("bought").alias("bought")
     )
     buyers = F.count_if(user.isNotNull() & F.col("bought"))
-    figures = visitors.groupBy(DAY).agg(
+    return visitors.groupBy(DAY).agg(
         F.sum("views").alias("total_page_views"),
         F.count(user).alias("unique_visitors"),
         rounded_ratio(buyers, F.count(user), 5, 4).alias("conversion_rate"),
     )
-    return _upserted(figures, output_dir)
 
 
-def daily_delivery_kpis(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    landing_dir: str | None = None,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Upsert each day's deliveries, their mean minutes from pickup and their success rate."""
+def _delivery_figures(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
     picked_up, delivered = F.col("pickup_time"), F.col("delivery_time")
     deliveries = (
         typed_deliveries(delivery_logs(spark, data_dir, landing_dir))
@@ -90,12 +126,11 @@ def daily_delivery_kpis(
     minutes = F.when(delivered >= picked_up, minutes_between(picked_up, delivered))
     mean_minutes = rounded_ratio(total(minutes), F.count(minutes), 10, 0).cast("int")
     successes = F.count_if(F.col("status") == "delivered")
-    figures = deliveries.groupBy(day_of(picked_up).alias(DAY)).agg(
+    return deliveries.groupBy(day_of(picked_up).alias(DAY)).agg(
         F.count("*").alias("total_deliveries"),
         mean_minutes.alias("avg_delivery_time_minutes"),
         rounded_ratio(successes, F.count("*"), 5, 4).alias("successful_delivery_rate"),
     )
-    return _upserted(figures, output_dir)
 
 
 def _upserted(figures: DataFrame, output_dir: str | None) -> DataFrame:

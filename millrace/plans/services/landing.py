@@ -10,7 +10,13 @@ from millrace.plans.tables import RUN_DATE, read_table
 from millrace.session import run_together
 from millrace.sinks.exports import export_parquet
 from millrace.sinks.partitions import write_partitions
-from millrace.sources.responses import RetryPolicy, first_answers, landing_rows, retry_outcomes
+from millrace.sources.responses import (
+    USUAL_RETRIES,
+    RetryPolicy,
+    first_answers,
+    landing_rows,
+    retry_outcomes,
+)
 from millrace.storage import checkpoint, output_folder
 
 
@@ -43,7 +49,7 @@ def rest_retry_outcomes(
     spark: SparkSession,
     data_dir: str,
     *,
-    policy: RetryPolicy = RetryPolicy(),
+    policy: RetryPolicy = USUAL_RETRIES,
     output_dir: str | None = None,
     run_date: dt.date = RUN_DATE,
 ) -> DataFrame:

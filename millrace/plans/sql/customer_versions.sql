@@ -1,6 +1,5 @@
--- The customers' versions, numbered in the order of customer and day.
+-- The customers' versions.
 SELECT *,
-    row_number() OVER (ORDER BY customer_id, effective_date) AS customer_key,
     coalesce(lead(effective_date) OVER history - 1, DATE '9999-12-31') AS expiration_date,
     lead(effective_date) OVER history IS NULL AS is_current
 FROM customer_days

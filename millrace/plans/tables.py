@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import day_of
+from millrace.functions.predicates import in_period
 from millrace.operators.duplicates import deduplicate, latest
-from millrace.operators.filters import time_slice
 from millrace.operators.frames import nans_to_nulls
 from millrace.operators.joins import having_key, lookup_join
 from millrace.sources.csv_input import CsvInput, read_csv
@@ -66,7 +66,9 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def flat_file(spark: SparkSession, data_dir: str, name: str, csv: CsvInput | None = None) -> DataFrame:
+def flat_file(
+    spark: SparkSession, data_dir: str, name: str, csv: CsvInput | None = None
+) -> DataFrame:
     """Read one of the flat files, from its table or from CSV, with NaN turned into null."""
     if csv is None:
         return nans_to_nulls(read_table(spark, data_dir, name))
@@ -113,18 +115,25 @@ def current_products(spark: SparkSession, data_dir: str, *columns: str) -> DataF
 
 
 def orders_between(
-    spark: SparkSession, data_dir: str, first_day: dt.date | None, last_day: dt.date | None
+    spark: SparkSession,
+    data_dir: str,
+    first_day: dt.date | None,
+    last_day: dt.date | None,
+    *,
+    with_undated: bool = False,
 ) -> DataFrame:
-    """Return the current orders dated within a range of days.
+    """Return the current orders dated within a range of days, either end of which may be open.
 
     A later state may move an order out of the range, so the range cannot simply filter the states.
     It picks the candidate orders, and only their states are shuffled.
     """
     states = read_table(spark, data_dir, "shop_orders")
+    in_range = in_period("order_date", first_day, last_day)
+    undated = F.isnull("order_date")
+    wanted = undated | in_range if with_undated else ~undated & in_range
     if first_day or last_day:
-        states = having_key(states, time_slice(states, "order_date", first_day, last_day), "order_id")
-    orders = latest(states, "order_id", "updated_at").where(F.isnotnull("order_date"))
-    return time_slice(orders, "order_date", first_day, last_day)
+        states = having_key(states, states.where(wanted), "order_id")
+    return latest(states, "order_id", "updated_at").where(wanted)
 
 
 def dated_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -135,7 +144,8 @@ def dated_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
 
 def lines_of(orders: DataFrame, data_dir: str, *columns: str) -> DataFrame:
     """Return the distinct lines of the given orders, each with its order's columns."""
-    lines = distinct_rows(orders.sparkSession, data_dir, "order_items", "item_id", "order_id", *columns)
+    needed = ["item_id", "order_id", *columns]
+    lines = distinct_rows(orders.sparkSession, data_dir, "order_items", *needed)
     return lookup_join(lines, orders, "order_id", "inner")
 
 

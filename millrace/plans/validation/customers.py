@@ -116,15 +116,18 @@ def customer_quality_metrics(
     customers = flat_file(spark, data_dir, "customers_raw", csv).drop("line_no")
     uniqueness = {name: metrics.uniqueness(name) for name in ("customer_id", "email")}
     validity = {name: metrics.validity(check) for name, check in _value_checks().items()}
+    shares = {
+        "completeness": metrics.completeness(customers.columns),
+        "uniqueness": uniqueness["customer_id"],
+        "validity": metrics.mean_of(list(validity.values())),
+    }
     row_score = _row_scores()["quality_score"]
     report = metrics.quality_report(
         customers,
         "customers",
         uniqueness=record(**uniqueness),
         validity=record(**validity),
-        weighted_score=SCORE_WEIGHTS["completeness"] * metrics.completeness(customers.columns)
-        + SCORE_WEIGHTS["uniqueness"] * uniqueness["customer_id"]
-        + SCORE_WEIGHTS["validity"] * metrics.mean_of(list(validity.values())),
+        weighted_score=metrics.weighted_score(shares, SCORE_WEIGHTS),
         row_score=record(mean=F.avg(row_score), least=F.min(row_score), greatest=F.max(row_score)),
     )
     folder = f"{output_folder(spark, output_dir)}/customer_quality"

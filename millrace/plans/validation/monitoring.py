@@ -1,8 +1,9 @@
 """Watch all sources: their daily quality, their freshness and the keys that tie them together."""
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import day_of
@@ -10,13 +11,17 @@ from millrace.functions.predicates import in_range, is_email
 from millrace.operators.filters import time_slice
 from millrace.operators.unions import union_by_name
 from millrace.plans.rules import RATING_RANGE, order_checks
-from millrace.plans.tables import AS_OF, read_table
+from millrace.plans.tables import AS_OF, read_as_stored, read_table
 from millrace.quality.checks import ForeignKey, foreign_key_report
-from millrace.quality.metrics import quality_by_group
+from millrace.quality.metrics import column_gaps, quality_by_group
 from millrace.quality.profile import freshness
 from millrace.sinks.partitions import write_partitions
+from millrace.sources.documents import collection_size
 from millrace.storage import checkpoint, output_folder
 
+DATABASE_TABLES = ("shop_customers", "shop_orders", "order_items")
+DOCUMENT_IDS = {"web_events": "event_id", "feedback_docs": "feedback_id"}
+
 # The column that tells when each source was last brought up to date.
 UPDATE_TIMES = {
     "shop_orders": "updated_at",
@@ -38,6 +43,28 @@ FOREIGN_KEYS = {
 }
 
 
+def daily_quality(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: dt.date | None = None,
+    last_day: dt.date | None = None,
+) -> DataFrame:
+    """Measure each source's validity, duplicates and gaps per day of arrival."""
+    sources = {
+        "shop_orders": ("visible_at", order_checks()),
+        "shop_customers": ("last_updated", {"valid_email": is_email("email")}),
+        "feedback_docs": ("feedback_date", {"valid_rating": in_range("rating", *RATING_RANGE)}),
+    }
+    return union_by_name(
+        quality_by_group(
+            time_slice(read_table(spark, data_dir, name), arrival, first_day, last_day),
+            {"source_name": F.lit(name), "run_date": day_of(arrival)},
+            checks,
+        )
+        for name, (arrival, checks) in sources.items()
+    )
+
+
 def quality_history(
     spark: SparkSession,
     data_dir: str,
@@ -50,26 +77,60 @@ def quality_history(
 
     The history has one folder per run date, and a run replaces only the dates in its range.
     """
-    sources = {
-        "shop_orders": ("visible_at", order_checks()),
-        "shop_customers": ("last_updated", {"valid_email": is_email("email")}),
-        "feedback_docs": ("feedback_date", {"valid_rating": in_range("rating", *RATING_RANGE)}),
-    }
-    history = checkpoint(
-        union_by_name(
-            quality_by_group(
-                time_slice(read_table(spark, data_dir, name), arrival, first_day, last_day),
-                {"source_name": F.lit(name), "run_date": day_of(arrival)},
-                checks,
-            )
-            for name, (arrival, checks) in sources.items()
+    history = checkpoint(daily_quality(spark, data_dir, first_day, last_day))
+    folder = f"{output_folder(spark, output_dir)}/quality_history"
+    write_partitions(history, folder, "run_date", few_rows=True)
+    return history.drop("error_details")
+
+
+def quality_alerts(
+    spark: SparkSession, data_dir: str, *, days: int = 28, limit: float = 3.0
+) -> DataFrame:
+    """List the days on which a source has far more invalid rows than in the days before.
+
+    A day is measured in standard deviations from what the earlier rate predicts for its number of
+    rows, so a quiet day with one bad row weighs less than a busy day with many.
+    """
+    rows, invalid = F.col("total_records"), F.col("invalid_records")
+    earlier = (
+        Window.partitionBy("source_name").orderBy(F.unix_date("run_date")).rangeBetween(-days, -1)
+    )
+    # One more row of each kind keeps the rate of a flawless period above zero.
+    rate = (F.sum(invalid).over(earlier) + 1) / (F.sum(rows).over(earlier) + 2)
+    expected = rows * rate
+    scored = daily_quality(spark, data_dir).select(
+        *["source_name", "run_date", rows, invalid],
+        expected.alias("expected_invalid"),
+        ((invalid - expected) / F.sqrt(expected * (1 - rate))).alias("z_score"),
+    )
+    return scored.where(F.col("z_score") > limit)
+
+
+def source_column_stats(
+    spark: SparkSession, data_dir: str, *, tables: Sequence[str] = DATABASE_TABLES
+) -> DataFrame:
+    """Describe what was extracted: each column's place, type, rows and nulls."""
+    return union_by_name(
+        column_gaps(read_as_stored(spark, data_dir, name))
+        .select(F.lit(name).alias("source_table"), "*")
+        .drop("is_nullable")
+        for name in tables
+    )
+
+
+def collection_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document collection's distinct documents and their bytes as JSON."""
+    return union_by_name(
+        collection_size(read_table(spark, data_dir, name), key=key).select(
+            F.lit(name).alias("collection"), "*"
         )
+        for name, key in DOCUMENT_IDS.items()
     )
-    write_partitions(history, f"{output_folder(spark, output_dir)}/quality_history", "run_date")
-    return history.drop("error_details")
 
 
-def source_freshness(spark: SparkSession, data_dir: str, *, as_of: dt.datetime = AS_OF) -> DataFrame:
+def source_freshness(
+    spark: SparkSession, data_dir: str, *, as_of: dt.datetime = AS_OF
+) -> DataFrame:
     """Report each source's size, its latest update and how far that lags behind."""
     return union_by_name(
         freshness(read_table(spark, data_dir, name), column, as_of).select(

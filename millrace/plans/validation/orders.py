@@ -85,17 +85,19 @@ def order_quality_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     emails = current_customers(spark, data_dir, "email").withColumn("valid", is_email("email"))
     states = read_table(spark, data_dir, "shop_orders")
     columns, rows = [*states.columns, "email"], F.count("*")
+    # Two distinct counts in one aggregate would carry all other counts through a tripled shuffle.
+    different = {
+        name: states.agg(F.count_distinct(name)).scalar() for name in ("order_id", "customer_id")
+    }
     figures = {
         "completeness": {name: 100 * metrics.completeness(name) for name in columns},
         "null_values": {name: metrics.missing_cells(name) for name in columns},
-        "uniqueness": {
-            name: 100 * share(F.count_distinct(name), rows) for name in ("order_id", "customer_id")
-        },
+        "uniqueness": {name: 100 * share(count, rows) for name, count in different.items()},
         "validity": {
             "email": 100 * metrics.validity(F.col("valid")),
             "total_amount": 100 * metrics.validity(F.col("total_amount") > 0),
         },
-        "duplicates": {"order_id": rows - F.count_distinct("order_id")},
+        "duplicates": {"order_id": rows - different["order_id"]},
         "total_records": {ALL: rows},
     }
     return metrics.measure(lookup_join(states, emails, "customer_id"), figures)

@@ -15,10 +15,11 @@ from millrace.functions.columns import Names, all_of, as_list, col, holds, recor
 from millrace.functions.numbers import share, total
 from millrace.functions.predicates import all_present
 from millrace.operators.duplicates import repeated_keys
-from millrace.operators.frames import as_rows, require_columns
+from millrace.operators.frames import as_rows, require_columns, summary_rows
 from millrace.operators.joins import flag_key, lookup_join
 from millrace.operators.ordering import top_rows
 from millrace.operators.unions import union_by_name
+from millrace.storage import checkpoint
 
 Checks = Mapping[str, Column]
 
@@ -109,8 +110,8 @@ def offending_values(df: DataFrame, column: str, check: Column) -> DataFrame:
 
 
 def validation_report(df: DataFrame, checks: Checks) -> DataFrame:
-    """Count valid and invalid rows per ``check_name``, and under ``all`` for the checks together."""
-    return df.agg(F.array(*_tallies(checks)).alias("checks")).select(F.inline("checks"))
+    """Count valid and invalid rows per ``check_name``, and for ``all`` checks together."""
+    return summary_rows(df, _tallies(checks))
 
 
 @dataclass(frozen=True)
@@ -175,12 +176,12 @@ def foreign_key_report(keys: Mapping[str, ForeignKey], examples: int = 10) -> Da
             as_rows(key.parent, [offered]),
             as_rows(key.child.sparkSession.range(1, numPartitions=1), [listed]),
         ]
-    values = (
-        union_by_name(parts)
-        .groupBy("child_column", "value")
-        .agg(F.sum("rows").alias("rows"), F.bool_or("known").alias("known"))
-    )
-    is_orphan = ~F.col("known") & F.col("value").isNotNull()
+    rows, known = F.sum("rows").alias("rows"), F.bool_or("known").alias("known")
+    values = union_by_name(parts).groupBy("child_column", "value").agg(rows, known)
+    # Known values are only counted, so what is kept for the two summaries below is small.
+    orphan = F.when(~F.col("known"), F.col("value")).alias("value")
+    values = checkpoint(values.groupBy("child_column", "known", orphan).agg(rows))
+    is_orphan = F.isnotnull("value")
     counts = values.groupBy("child_column").agg(
         F.sum("rows").alias("total_rows"),
         total(F.when(F.col("known"), F.col("rows"))).alias("valid_rows"),

@@ -24,7 +24,7 @@ from millrace.functions.columns import (
 )
 from millrace.functions.numbers import rounded_ratio, share, total
 from millrace.functions.text import matches
-from millrace.operators.frames import nans_to_nulls
+from millrace.operators.frames import nans_to_nulls, summary_rows
 from millrace.quality.checks import Checks
 
 
@@ -68,6 +68,11 @@ def mean_of(scores: Sequence[Column]) -> Column:
     return sum_of(scores) / len(scores)
 
 
+def weighted_score(scores: Mapping[str, Column], weights: Mapping[str, float]) -> Column:
+    """Add named scores, each times its weight."""
+    return sum_of(scores[name] * weight for name, weight in weights.items())
+
+
 def grade(score: Column, good_from: float, warn_from: float) -> Column:
     """Grade a score as GOOD, WARN or BAD."""
     return F.when(score >= good_from, "GOOD").when(score >= warn_from, "WARN").otherwise("BAD")
@@ -90,7 +95,7 @@ def measure(df: DataFrame, metrics: Mapping[str, Mapping[str, Column]]) -> DataF
         for metric, subjects in metrics.items()
         for subject, value in subjects.items()
     ]
-    return df.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    return summary_rows(df, figures)
 
 
 def quality_report(
@@ -134,7 +139,7 @@ def column_gaps(df: DataFrame) -> DataFrame:
         )
         for position, field in enumerate(df.schema, start=1)
     ]
-    return nans_to_nulls(df).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return summary_rows(nans_to_nulls(df), columns)
 
 
 def quality_by_group(df: DataFrame, by: Mapping[str, Column], checks: Checks) -> DataFrame:

@@ -5,14 +5,20 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import IntegralType, NumericType, StringType, StructField
 
 from millrace.functions.columns import col, cols, count_true, literal, record
 from millrace.functions.dates import seconds_between
 from millrace.functions.numbers import share, total
-from millrace.operators.frames import as_rows, flatten_structs, is_floating, nans_to_nulls
-from millrace.operators.ordering import top_rows, with_running_total
-from millrace.operators.quantiles import near_quantiles, quantile_of_ranks
+from millrace.operators.frames import (
+    as_rows,
+    flatten_structs,
+    is_floating,
+    nans_to_nulls,
+    summary_rows,
+)
+from millrace.operators.ordering import top_rows
+from millrace.operators.quantiles import quantile_values
 from millrace.operators.sketches import distinct_sketch
 from millrace.operators.unions import union_by_name
 from millrace.storage import checkpoint
@@ -23,29 +29,21 @@ Step = Callable[[DataFrame], DataFrame]
 def profile_columns(df: DataFrame, top: int = 5) -> DataFrame:
     """Profile every column exactly: gaps, distinct values, numeric statistics and frequent texts.
 
-    The table is scanned twice, once for the sums and once to count all columns' values together.
-    Distinct counts, medians and the most frequent texts are all read from those counts.
+    All columns' values are counted together, in one shuffle. The distinct counts and the most
+    frequent texts are read from those counts.
     """
     df = nans_to_nulls(df)
     texts = [f.name for f in df.schema if isinstance(f.dataType, StringType)]
     counts = checkpoint(_value_counts(df))
     distinct = counts.groupBy("column_name").agg(F.count("*").alias("distinct_values"))
-    ranks = with_running_total(
-        counts.where(F.col("value").isNotNull()).drop("text"),
-        "copies",
-        "value",
-        "column_name",
-        near_quantiles([0.5]),
-    )
-    medians = ranks.groupBy("column_name").agg(quantile_of_ranks(0.5).alias("median"))
     is_text = F.col("column_name").isin(texts)
     frequent = (
         top_rows(counts.where(is_text), [F.desc("copies"), F.asc("text")], top, "column_name")
         .groupBy("column_name")
         .agg(F.sort_array(F.collect_list(F.struct("place", "text", "copies"))).alias("top"))
     )
-    profile = _sums(df)
-    for part in (distinct, medians, frequent):
+    profile = _statistics(df)
+    for part in (distinct, frequent):
         profile = profile.join(part, "column_name", "left")
     return profile.select(
         *["column_name", "data_type", "filled", "missing", "missing_share"],
@@ -71,11 +69,11 @@ def estimate_profile(df: DataFrame) -> DataFrame:
         )
         for name in flat.columns
     ]
-    return flat.agg(F.array(*fields).alias("fields")).select(F.inline("fields"))
+    return summary_rows(flat, fields)
 
 
 def step_impact(df: DataFrame, steps: Mapping[str, Step], columns: Sequence[str]) -> DataFrame:
-    """Run steps in turn and show what each does to rows, and to gaps and duplicates in ``columns``."""
+    """Run steps in turn; show what each does to rows, and to gaps and repeats in ``columns``."""
     stages = [df.select(F.lit(0).alias("_step"))]
     for number, step in enumerate(steps.values(), start=1):
         df = step(df)
@@ -98,7 +96,7 @@ def step_impact(df: DataFrame, steps: Mapping[str, Step], columns: Sequence[str]
         )
         for number, name in enumerate(steps, start=1)
     ]
-    return copies.agg(F.array(*impacts).alias("steps")).select(F.inline("steps"))
+    return summary_rows(copies, impacts)
 
 
 def freshness(df: DataFrame, column: str, as_of: dt.datetime) -> DataFrame:
@@ -111,28 +109,26 @@ def freshness(df: DataFrame, column: str, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    is_numeric = isinstance(df.schema[name].dataType, NumericType)
-    return (col(name) if is_numeric else F.lit(None)).cast("double")
+def _value_counts(df: DataFrame) -> DataFrame:
+    def cell(field: StructField) -> Column:
+        # One double could not tell large integers apart, and text is slow to make of numbers.
+        kinds = {"whole": "bigint", "fraction": "double", "text": "string"}
+        own = "whole" if isinstance(field.dataType, IntegralType) else "text"
+        own = "fraction" if is_floating(df, field.name) else own
+        values = {name: F.lit(None).cast(kind) for name, kind in kinds.items()}
+        return record(column_name=field.name, **values | {own: col(field.name).cast(kinds[own])})
 
+    cells = as_rows(df, map(cell, df.schema)).dropna("all", subset=["whole", "fraction", "text"])
+    return cells.groupBy(cells.columns).agg(F.count("*").alias("copies"))
 
-def _value_counts(df: DataFrame) -> DataFrame:
-    # A double cannot tell large integers or long decimals apart, so those also carry their text.
-    cells = [
-        record(
-            column_name=name,
-            value=_as_number(df, name),
-            text=(F.lit(None) if is_floating(df, name) else col(name)).cast("string"),
-        )
-        for name in df.columns
-    ]
-    filled = as_rows(df, cells).where(F.col("value").isNotNull() | F.col("text").isNotNull())
-    return filled.groupBy("column_name", "value", "text").agg(F.count("*").alias("copies"))
 
+def _statistics(df: DataFrame) -> DataFrame:
+    numeric = [f.name for f in df.schema if isinstance(f.dataType, NumericType)]
+    medians = quantile_values(df, {name: (name, 0.5) for name in numeric})
 
-def _sums(df: DataFrame) -> DataFrame:
     def summary(name: str, data_type: str) -> Column:
-        number, missing = _as_number(df, name), F.count("*") - F.count(col(name))
+        number = (col(name) if name in numeric else F.lit(None)).cast("double")
+        missing = F.count("*") - F.count(col(name))
         return record(
             column_name=name,
             data_type=data_type,
@@ -143,7 +139,7 @@ def _sums(df: DataFrame) -> DataFrame:
             std_dev=F.stddev_samp(number),
             minimum=F.min(number),
             maximum=F.max(number),
+            median=F.lit(medians.get(name)).cast("double"),
         )
 
-    columns = F.array(*[summary(name, data_type) for name, data_type in df.dtypes])
-    return df.agg(columns.alias("columns")).select(F.inline("columns"))
+    return summary_rows(df, [summary(name, data_type) for name, data_type in df.dtypes])

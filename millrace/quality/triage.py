@@ -6,7 +6,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import Names, any_of, col, cols, holds
+from millrace.functions.columns import Names, any_of, as_list, col, cols, holds, record
+from millrace.operators.frames import as_rows
 from millrace.storage import checkpoint
 
 CLEAN, FIXED, QUARANTINED = "clean", "fixed", "quarantined"
@@ -14,7 +15,7 @@ CLEAN, FIXED, QUARANTINED = "clean", "fixed", "quarantined"
 
 @dataclass(frozen=True)
 class Rule:
-    """An error: its ``tag``, the ``column`` it concerns, ``when`` it occurs and maybe a ``fix``."""
+    """An error: its ``tag``, its ``column``, ``when`` it occurs and maybe a ``fix``."""
 
     tag: str
     column: str
@@ -51,8 +52,25 @@ class Triage:
             F.struct(*cols(touched)).alias("new_values"),
         )
 
-
-def triage(df: DataFrame, rules: Sequence[Rule], tidy: Mapping[str, Column] | None = None) -> Triage:
+    def changes(self, keys: Names) -> DataFrame:
+        """Return each value that changed in a fixed row: its column, its old and its new text."""
+        values = [
+            record(
+                column_name=name,
+                old_value=F.col("old_values")[name].cast("string"),
+                new_value=col(name).cast("string"),
+            )
+            for name in self.rows.schema["old_values"].dataType.names
+        ]
+        fixed = self.rows.where(F.col("status") == FIXED)
+        listed = fixed.withColumn("fixes", F.array_join("fixes", ","))
+        cells = as_rows(listed, values, keep=[*as_list(keys), "fixes"])
+        return cells.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
+def triage(
+    df: DataFrame, rules: Sequence[Rule], tidy: Mapping[str, Column] | None = None
+) -> Triage:
     """Apply the rules' fixes and check all rules again.
 
     A row is ``clean`` without errors, ``fixed`` if none remains, and else ``quarantined`` with its
@@ -78,4 +96,5 @@ def triage(df: DataFrame, rules: Sequence[Rule], tidy: Mapping[str, Column] | No
     }
     tags = [rule.tag for rule in fixable]
     fixes = F.filter("errors", lambda tag: tag.isin(tags) & ~is_held)
-    return Triage(rows.withColumn("status", status).withColumns({**final, "fixes": fixes}), df.columns)
+    decided = rows.withColumn("status", status).withColumns({**final, "fixes": fixes})
+    return Triage(decided, df.columns)

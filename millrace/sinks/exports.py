@@ -81,10 +81,9 @@ class Export:
 
     def _has_columns(self, names: list[str]) -> bool:
         # Reading a CSV export already compares each file's header with the schema.
-        if self.file_format != "json" or not names:
-            return set(names) <= set(self.schema.names)
-        absent = F.array_except(F.lit(names), F.json_object_keys("value"))
-        return self.spark.read.text(self.path).where(F.size(absent) > 0).isEmpty()
+        inferred = names and self.file_format == "json"
+        found = self.spark.read.json(self.path).schema if inferred else self.schema
+        return set(names) <= set(found.names)
 
 
 def export_csv(df: DataFrame, folder: str, run_date: dt.date | None = None) -> Export:

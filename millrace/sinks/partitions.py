@@ -15,15 +15,22 @@ def clustered(df: DataFrame, by: Names) -> DataFrame:
     return df.hint("rebalance", *cols(by)) if as_list(by) else df
 
 
-def write_partitions(df: DataFrame, folder: str, by: Names, overwrite: bool = True) -> None:
+def write_partitions(
+    df: DataFrame, folder: str, by: Names, overwrite: bool = True, *, few_rows: bool = False
+) -> None:
     """Write the partitions that ``df`` has rows for, and leave all others alone.
 
     A partition that exists is replaced, or skipped if ``overwrite`` is false. Spark stages the
     files and moves them in only when the whole job has succeeded, so a stopped write leaves no
     partition half written.
+
+    Say that partitions have ``few_rows`` to share the many small files among all cores; by their
+    size alone Spark would leave them to one task.
     """
     spark = df.sparkSession
     if not overwrite and storage.exists(spark, folder):
         df = lacking_key(df, spark.read.schema(df.schema).parquet(folder), by, match_nulls=True)
-    writer = clustered(df, by).write.option("partitionOverwriteMode", "dynamic")
+    cores = spark.sparkContext.defaultParallelism
+    gathered = df.repartition(cores, *cols(by)) if few_rows else clustered(df, by)
+    writer = gathered.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(folder, mode="overwrite", partitionBy=as_list(by))

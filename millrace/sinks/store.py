@@ -52,17 +52,17 @@ class Load:
         df: DataFrame,
         partition_by: Names = (),
         *,
-        gather: bool = True,
+        helpers: Names = (),
         **figures: Column,
     ) -> dict[str, Any]:
         """Write this load's rows of a table; return ``rows`` and any other aggregates asked for.
 
-        Turn ``gather`` off if the rows of each partition already lie together.
+        The ``helpers`` are columns that the aggregates may use but that are not stored.
         """
         written = Observation()
-        rows = clustered(df, partition_by) if gather else df
-        observed = rows.observe(written, F.count("*").alias("rows"), *aliased(figures))
-        observed.write.parquet(self.folder(table), partitionBy=as_list(partition_by))
+        counts = aliased({"rows": F.count("*"), **figures})
+        rows = clustered(df, partition_by).observe(written, *counts).drop(*as_list(helpers))
+        rows.write.parquet(self.folder(table), partitionBy=as_list(partition_by))
         return written.get
 
 
@@ -95,7 +95,7 @@ class LoadStore:
         load = Load(self.root, len(earlier), uuid.uuid4().hex[:12], name or "")
         yield load
         if self.loads() != earlier:
-            raise ConcurrentLoadError(f"{self.root} changed during load {load.number}; run it again")
+            raise ConcurrentLoadError(f"{self.root} changed during this load; run it again")
         marker = f"{self.root}/_loads/{load.id}_{quote(load.name, safe='')}"
         storage.create_marker(self.spark, marker)
 

@@ -7,7 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import ColumnOrName, cols
+from millrace.functions.parsing import parse_as
 from millrace.functions.text import null_if_in
+from millrace.operators.frames import Schema, as_schema
 from millrace.storage import checkpoint
 
 MAX_STACKED_COLUMNS = 2000
@@ -19,6 +22,28 @@ def cell(name: str | Column, null_tokens: Sequence[str] = ("",), values: str = "
     return null_if_in(value, null_tokens) if null_tokens else value
 
 
+def typed_cells(
+    records: DataFrame,
+    schema: Schema,
+    null_tokens: Sequence[str] = ("",),
+    keep: Sequence[ColumnOrName] = (),
+) -> DataFrame:
+    """Read a schema's columns by header name, after the ``source_file`` and those to ``keep``.
+
+    A cell that does not fit its type is null. Cells are picked in one step and parsed in the next,
+    which keeps the generated code small enough for the JVM to compile.
+    """
+    fields = as_schema(schema)
+    texts = records.select(
+        F.col("file_path").alias("source_file"),
+        *cols(keep),
+        *[cell(field.name, ()).alias(field.name) for field in fields],
+    )
+    if null_tokens:
+        texts = texts.withColumns({name: null_if_in(name, null_tokens) for name in fields.names})
+    return texts.withColumns({field.name: parse_as(field.name, field.dataType) for field in fields})
+
+
 def is_record() -> Column:
     """Tell a file's records from the row that stands for the file itself."""
     return F.col("record_no") > 0

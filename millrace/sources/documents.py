@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import ColumnOrName, col, cols
+from millrace.functions.columns import ColumnOrName, Names, col, cols
 from millrace.functions.json_values import is_object, parse_json
 from millrace.functions.numbers import total
 from millrace.operators.frames import Schema, compute_once
@@ -54,11 +54,16 @@ def json_objects(df: DataFrame, text: ColumnOrName = "body", name: str = "docume
     return with_document(df, text, name).where(is_object(name))
 
 
-def collection_size(documents: DataFrame, size: Column | None = None) -> DataFrame:
-    """Count the ``documents`` and their ``total_bytes``: a known size, or that of each as JSON."""
+def collection_size(documents: DataFrame, size: Column | None = None, key: Names = ()) -> DataFrame:
+    """Count the ``documents`` and their ``total_bytes``: a known size, or that of each as JSON.
+
+    Given the ``key`` of a document, its copies count once.
+    """
     if size is None:
         size = F.octet_length(F.to_json(F.struct(*cols(documents.columns))))
-    return documents.agg(F.count("*").alias("documents"), total(size).alias("total_bytes"))
+    sizes = documents.select(*cols(key), size.alias("_bytes"))
+    counted = sizes.distinct() if cols(key) else sizes
+    return counted.agg(F.count("*").alias("documents"), total("_bytes").alias("total_bytes"))
 
 
 def with_plain_json(df: DataFrame, text: ColumnOrName = "body") -> DataFrame:

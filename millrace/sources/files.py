@@ -25,6 +25,8 @@ from millrace.operators.ordering import top_rows
 
 FILES_SCHEMA = "file_path string, modified_at timestamp_ntz, file_bytes binary"
 BYTE_ORDER_MARK = chr(0xFEFF)
+# A stream passes over files older than this; Spark's own limit of a week would lose late ones.
+ANY_FILE_AGE = "36500d"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _GLOB_PARTS = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
@@ -36,14 +38,14 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _as_files(files, storage.qualified(spark, folder))
 
 
-def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
+def stream_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Stream the files below a folder, each once, however old its modification time is."""
     files = spark.readStream.schema(_BINARY_FILE_SCHEMA).load(
         folder,
         format="binaryFile",
         recursiveFileLookup=True,
         maxFilesPerTrigger=files_per_batch,
-        maxFileAge="36500d",
+        maxFileAge=ANY_FILE_AGE,
     )
     return _as_files(files, storage.qualified(spark, folder))
 
@@ -65,11 +67,6 @@ def matching(files: DataFrame, pattern: str) -> DataFrame:
     return files.where(path.startswith(pieces[0]) & path.rlike(rf"(?s)\A{regex}\z"))
 
 
-def dated(files: DataFrame, template: str, day: dt.date) -> DataFrame:
-    """Keep one day's files; the pattern holds date codes, as in ``sales/*/sales_%Y%m%d.csv``."""
-    return matching(files, day.strftime(template))
-
-
 def newest(files: DataFrame, since: dt.datetime, limit: int, by: Names = ()) -> DataFrame:
     """Keep the newest files modified at or after a time, overall or per group, with their ``place``.
 
@@ -165,9 +162,11 @@ def in_python(function: Callable[[Any], Any], result_type: str, value: ColumnOrN
 
 
 def _as_files(binary_files: DataFrame, folder: str) -> DataFrame:
-    modified = F.col("modificationTime").cast("timestamp_ntz")
+    # Path and time come from the listing, so a filter on them spares opening the other files.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     return binary_files.select(
-        F.substr("path", F.lit(len(folder.rstrip("/")) + 2)).alias("file_path"),
+        F.substr(path, F.lit(len(folder.rstrip("/")) + 2)).alias("file_path"),
         F.convert_timezone(None, F.lit("UTC"), modified).alias("modified_at"),
         F.col("content").alias("file_bytes"),
     )

@@ -43,9 +43,15 @@ class RetryPolicy:
         succeeded = (status >= 200) & (status <= 299)
         return succeeded | ((status >= 400) & (status <= 499) & (status != TOO_MANY_REQUESTS))
 
-    def throttled_wait(self, try_no: int | Column) -> int | Column:
-        """Return the seconds to wait after a try that was answered with 429."""
-        return try_no * 2 * self.delay_seconds
+    def wait_after(self, try_no: int | Column, status: int | Column | None) -> int | Column:
+        """Return the seconds to wait after a try that is followed by another."""
+        throttled = try_no * 2 * self.delay_seconds
+        if isinstance(status, Column):
+            return F.when(status == TOO_MANY_REQUESTS, throttled).otherwise(self.delay_seconds)
+        return throttled if status == TOO_MANY_REQUESTS else self.delay_seconds
+
+
+USUAL_RETRIES = RetryPolicy()
 
 
 def first_answers(responses: DataFrame, per: Names = "request_id") -> DataFrame:
@@ -105,12 +111,10 @@ def read_numbered_pages(
     asked = asked.where(page_no.between(1, max_pages) if max_pages else page_no >= 1)
     answers = with_document(first_answers(asked, ["pull_id", "page_no"]))
     records = F.coalesce(elements(unwrap("document", envelope)), F.array())
-    pages = checkpoint(
-        answers.withColumn("records", records).select(
-            "pull_id", "page_no", "records", (F.size("records") < F.col("page_limit")).alias("short")
-        )
-    )
-    pulls = _ends_of_pulls(pages, asked.select("pull_id").distinct())
+    short = (F.size("records") < F.col("page_limit")).alias("short")
+    counted = answers.withColumn("records", records).select("pull_id", "page_no", "records", short)
+    pages = checkpoint(counted)
+    pulls = checkpoint(_ends_of_pulls(pages, asked.select("pull_id").distinct()))
     read = lookup_join(pages, pulls, "pull_id", "inner", where=page_no <= F.col("pages"))
     return PagedListings(_numbered(read.drop("short", "pages")), pulls)
 
@@ -143,7 +147,7 @@ def read_cursor_pages(
     )
 
 
-def retry_outcomes(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+def retry_outcomes(responses: DataFrame, policy: RetryPolicy = USUAL_RETRIES) -> DataFrame:
     """Play each request's logged tries under a policy and report how it ends.
 
     The result has ``attempts``, ``succeeded``, the last try's ``final_status`` and ``payload_id``,
@@ -152,15 +156,13 @@ def retry_outcomes(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) ->
     logged = responses.select("request_id", "attempt", "payload_id", "http_status")
     allowed = top_rows(logged, ["attempt", "payload_id"], policy.max_tries, "request_id", "try_no")
     settling = F.when(policy.settles(F.col("http_status")), F.col("try_no"))
+    tries = F.sort_array(F.collect_list(F.struct("try_no", "http_status", "payload_id")))
     requests = allowed.groupBy("request_id").agg(
-        F.coalesce(F.min(settling), F.max("try_no")).alias("attempts"),
-        F.sort_array(F.collect_list(F.struct("try_no", "http_status", "payload_id"))).alias("tries"),
+        F.coalesce(F.min(settling), F.max("try_no")).alias("attempts"), tries.alias("tries")
     )
 
     def waited(so_far: Column, tried: Column) -> Column:
-        throttled = tried["http_status"] == TOO_MANY_REQUESTS
-        wait = F.when(throttled, policy.throttled_wait(tried["try_no"]))
-        return so_far + wait.otherwise(policy.delay_seconds)
+        return so_far + policy.wait_after(tried["try_no"], tried["http_status"])
 
     last = F.element_at("tries", F.col("attempts"))
     retried = F.slice("tries", 1, F.col("attempts") - 1)

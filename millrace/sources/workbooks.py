@@ -10,9 +10,10 @@ from xml.etree.ElementTree import Element
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, StructField
 
-from millrace.functions.parsing import parse_decimal, parse_double
-from millrace.operators.frames import compute_once
+from millrace.functions.parsing import parse_as, parse_decimal
+from millrace.operators.frames import Schema, as_schema, compute_once
 from millrace.sources.archives import DAMAGE
 from millrace.sources.contents import FileContents, cell
 from millrace.sources.files import in_python, note_problem
@@ -42,24 +43,26 @@ def read_workbooks(files: DataFrame, sheet: int | str = 0) -> FileContents:
     return FileContents(rows.drop("file_bytes", "_sheet", "_row"))
 
 
-def text_cell(name: str) -> Column:
-    """Return the cell under a header name if it holds text."""
-    return _cell_of_kind(name, "text")
-
-
-def number_cell(name: str) -> Column:
-    """Return the cell under a header name if it holds a number."""
-    return parse_double(_cell_of_kind(name, "number"))
+def typed_sheet_cells(records: DataFrame, schema: Schema) -> DataFrame:
+    """Read a schema's columns by header name, after the ``source_file`` and ``sheet_row``.
 
+    Text columns take text cells, integer columns whole numbers and other numeric columns any
+    number. A cell of another kind is null.
+    """
+    fields = as_schema(schema)
 
-def integer_cell(name: str) -> Column:
-    """Return the cell under a header name if it holds a whole number."""
-    exact = parse_decimal(_cell_of_kind(name, "number"), 38, 18)
-    return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+    def text(field: StructField) -> Column:
+        kind = "text" if isinstance(field.dataType, StringType) else "number"
+        return F.when(cell(field.name, (), "kinds") == kind, cell(field.name, ())).alias(field.name)
 
+    def value(field: StructField) -> Column:
+        if not isinstance(field.dataType, IntegralType):
+            return parse_as(field.name, field.dataType)
+        exact = parse_decimal(field.name, 38, 18)
+        return F.when(exact % 1 == 0, exact.try_cast(field.dataType))
 
-def _cell_of_kind(name: str, kind: str) -> Column:
-    return F.when(cell(name, values="kinds") == kind, cell(name, null_tokens=()))
+    texts = records.select(F.col("file_path").alias("source_file"), "sheet_row", *map(text, fields))
+    return texts.withColumns({field.name: value(field) for field in fields})
 
 
 def _read_sheet(content: bytes, sheet: int | str) -> list[tuple] | None:
@@ -103,20 +106,28 @@ def _rows(sheet: Element, shared: list[str]) -> Iterator[tuple[int, dict]]:
     for row in sheet.iterfind("{*}sheetData/{*}row"):
         number, column, cells = int(row.get("r", number + 1)), 0, {}
         for entry in row.iterfind("{*}c"):
-            letters = entry.get("r", "").rstrip("0123456789")
-            column = reduce(lambda n, letter: n * 26 + int(letter, 36) - 9, letters, 0) or column + 1
-            cell_type, value = entry.get("t", "n"), entry.findtext("{*}v") or None
-            if (inline := entry.find("{*}is")) is not None:
-                value = _text(inline)
-            elif cell_type == "s" and value is not None:
-                value = shared[int(value)]
-            elif cell_type == "b" and value is not None:
-                value = "true" if value == "1" else "false"
-            if value is not None:
-                cells[column] = (value, _KINDS.get(cell_type, "other"))
+            column = _column_number(entry.get("r", "")) or column + 1
+            if (value := _value(entry, shared)) is not None:
+                cells[column] = (value, _KINDS.get(entry.get("t", "n"), "other"))
         if cells:
             yield number, cells
 
 
+def _column_number(address: str) -> int:
+    """Count columns from 1, so that ``AB7`` lies in column 28; 0 without an address."""
+    letters = address.rstrip("0123456789").upper()
+    return reduce(lambda number, letter: number * 26 + ord(letter) - ord("A") + 1, letters, 0)
+
+
+def _value(entry: Element, shared: list[str]) -> str | None:
+    if (inline := entry.find("{*}is")) is not None:
+        return _text(inline)
+    if not (stored := entry.findtext("{*}v")):
+        return None
+    if entry.get("t") == "b":
+        return "true" if stored == "1" else "false"
+    return shared[int(stored)] if entry.get("t") == "s" else stored
+
+
 def _text(item: Element) -> str:
     return "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))

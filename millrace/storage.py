@@ -38,6 +38,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written_out(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet into the shared folder and read it back; for the passes of a loop.
+
+    A checkpoint inherits its plan's size estimate, which every self-join squares. After a dozen
+    passes that number alone takes minutes to multiply. Files are measured instead.
+    """
+    spark = df.sparkSession
+    path = output_folder(spark, None)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
     system, location = _resolve(spark, path)

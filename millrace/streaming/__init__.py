@@ -1,5 +1,19 @@
 """Structured Streaming jobs that take in what has arrived since their last run, exactly once.
 
-Rows may come late or again at any distance, so no job here uses an event-time watermark or keeps
-state in executors. What has been seen is looked up in the stored tables instead.
+Each job watches an ``inbox`` folder, keeps its tables and its progress below ``output_dir``, and
+stops when it has caught up. Rows may come late or again at any distance, so no job uses an
+event-time watermark or keeps state in executors; it looks up in its tables what it has seen.
 """
+
+from millrace.streaming.customers import stream_customer_dimension
+from millrace.streaming.deliveries import stream_delivery_files
+from millrace.streaming.events import stream_daily_event_counts
+from millrace.streaming.orders import stream_order_quarantine, stream_orders_upsert
+
+__all__ = [
+    "stream_customer_dimension",
+    "stream_daily_event_counts",
+    "stream_delivery_files",
+    "stream_order_quarantine",
+    "stream_orders_upsert",
+]

@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import Names, any_of, as_list, col, cols
 from millrace.operators.frames import Schema
+from millrace.session import setting
 from millrace.sinks.store import Load, LoadStore
+from millrace.sources.files import ANY_FILE_AGE
+
+FILES_PER_BATCH = 100_000
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def stream_table(
-    spark: SparkSession,
-    folder: str,
-    schema: Schema,
-    files_per_batch: int = 10_000,
-    file_format: str = "parquet",
+    spark: SparkSession, folder: str, schema: Schema, files_per_batch: int
 ) -> DataFrame:
-    """Stream the rows of the files that arrive in a folder, however old their times are."""
-    return spark.readStream.schema(schema).load(
-        folder, format=file_format, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
-    )
+    """Stream the rows of the Parquet files that arrive in a folder, however old their times are."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(schema).parquet(folder)
 
 
 def drain(stream: DataFrame, store: LoadStore, apply: Callable[[DataFrame, Load], object]) -> None:
@@ -38,7 +39,9 @@ def drain(stream: DataFrame, store: LoadStore, apply: Callable[[DataFrame, Load]
                 apply(batch, load)
 
     writer = stream.writeStream.foreachBatch(load_once).trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{store.root}/_progress").awaitTermination()
+    # Left alone, Spark starts a task for each of a batch's files just to look up its size.
+    with setting(store.spark, _LISTING_TASKS, str(4 * store.spark.sparkContext.defaultParallelism)):
+        writer.start(checkpointLocation=f"{store.root}/_progress").awaitTermination()
 
 
 def not_yet_stored(
@@ -53,5 +56,6 @@ def not_yet_stored(
     nearby = stored.where(
         any_of((col(month) == name) & col(day).between(first, last) for name, first, last in spans)
     )
-    fresh = batch.dropDuplicates(as_list(keys))
-    return fresh.join(nearby.select(*cols(keys)), as_list(keys), "left_anti").select(batch.columns)
+    # Stored keys compress so well that Spark would take millions of them for a small table.
+    seen = nearby.select(*cols(keys)).hint("merge")
+    return batch.distinct().join(seen, as_list(keys), "left_anti").select(*cols(batch.columns))

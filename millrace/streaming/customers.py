@@ -1,16 +1,20 @@
 """Maintain the versioned customer dimension from the stream of customer states."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans.loading.dimensions import CUSTOMER_COLUMNS, customer_dimension
-from millrace.streaming.batches import drain
+from millrace.plans.tables import SCHEMAS
+from millrace.streaming.batches import FILES_PER_BATCH, drain, stream_table
 
 
-def maintain_customer_dimension(states: DataFrame, folder: str) -> DataFrame:
-    """Merge a stream of customer states into the warehouse's dimension, and return its versions.
+def stream_customer_dimension(
+    spark: SparkSession, inbox: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Merge arriving customer states into the warehouse's dimension, and return its versions.
 
     A late state takes its place in history, however late, and may add, replace or remove versions.
     """
-    dimension = customer_dimension(states.sparkSession, folder)
+    states = stream_table(spark, inbox, SCHEMAS["shop_customers"], files_per_batch)
+    dimension = customer_dimension(spark, output_dir)
     drain(states.select(*CUSTOMER_COLUMNS), dimension.store, dimension.merge)
     return dimension.read()

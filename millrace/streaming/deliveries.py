@@ -3,33 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.frames import empty_table
-from millrace.plans.files.deliveries import PLAIN_LOGS, typed_deliveries
+from millrace.plans.files.deliveries import DELIVERY_SCHEMA, PLAIN_LOGS, typed_deliveries
+from millrace.session import run_together
 from millrace.sinks.store import Load, LoadStore
 from millrace.sources.delimited import read_delimited
-from millrace.sources.files import FILES_SCHEMA, date_in_name, matching, stream_folder
+from millrace.sources.files import date_in_name, matching, stream_folder
 from millrace.storage import checkpoint
-from millrace.streaming.batches import drain
+from millrace.streaming.batches import FILES_PER_BATCH, drain
 
 
-def load_delivery_files(spark: SparkSession, landing_dir: str, folder: str) -> DataFrame:
-    """Append the records of each new log to one table, and note the files that are skipped.
+def stream_delivery_files(
+    spark: SparkSession, inbox: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Append the records of each new log in the landing folder, and note the files skipped.
 
     Returns the table's records, and the files they came from, per file date and status.
     """
-    store = LoadStore(spark, folder)
+    store = LoadStore(spark, f"{output_dir}/delivery_logs")
 
     def append(files: DataFrame, load: Load) -> None:
         # Small files are read once and packed into few tasks, so the table gets few files too.
         contents = read_delimited(checkpoint(files.hint("rebalance")))
-        load.write("deliveries", typed_deliveries(contents))
-        load.write("skipped_files", contents.skipped_files())
+        run_together(
+            spark,
+            lambda: load.write("deliveries", typed_deliveries(contents)),
+            lambda: load.write("skipped_files", contents.skipped_files()),
+        )
 
-    drain(matching(stream_folder(spark, landing_dir), PLAIN_LOGS), store, append)
-    schema = typed_deliveries(read_delimited(empty_table(spark, FILES_SCHEMA))).schema
+    drain(matching(stream_folder(spark, inbox, files_per_batch), PLAIN_LOGS), store, append)
+    deliveries = store.read_all("deliveries", f"source_file string, {DELIVERY_SCHEMA}")
     file_date = date_in_name(r"([0-9]{8})\.csv\z", "source_file").alias("file_date")
-    return (
-        store.read_all("deliveries", schema)
-        .groupBy(file_date, "status")
-        .agg(F.count("*").alias("record_count"), F.count_distinct("source_file").alias("file_count"))
+    return deliveries.groupBy(file_date, "status").agg(
+        F.count("*").alias("record_count"), F.count_distinct("source_file").alias("file_count")
     )

@@ -1,19 +1,23 @@
 """Keep daily counts up to date from the stream of site events."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import day_of, month_label
 from millrace.functions.numbers import nan_to_null, total
+from millrace.plans.tables import SCHEMAS
 from millrace.sinks.store import Load, LoadStore
-from millrace.streaming.batches import drain, not_yet_stored
+from millrace.streaming.batches import FILES_PER_BATCH, drain, not_yet_stored, stream_table
 
 COUNTS_SCHEMA = "event_day date, event_type string, event_count bigint, total_amount double"
 
 
-def count_daily_events(events: DataFrame, folder: str) -> DataFrame:
+def stream_daily_event_counts(
+    spark: SparkSession, inbox: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Add each event, once, to the count and amount of its day and type; return those counts."""
-    store = LoadStore(events.sparkSession, folder)
+    store = LoadStore(spark, f"{output_dir}/event_counts")
+    events = stream_table(spark, inbox, SCHEMAS["web_events"], files_per_batch)
     dated = events.where(F.isnotnull("event_timestamp")).select(
         *["event_id", "event_type", nan_to_null("amount").alias("amount")],
         day_of("event_timestamp").alias("event_day"),
@@ -27,11 +31,9 @@ def count_daily_events(events: DataFrame, folder: str) -> DataFrame:
         additions = store.read("counted", [load], dated.schema).select(
             "event_day", "event_type", F.lit(1), "amount"
         )
-        counts = (
-            store.read_latest("counts", COUNTS_SCHEMA)
-            .union(additions)
-            .groupBy("event_day", "event_type")
-            .agg(F.sum("event_count").alias("event_count"), total("total_amount").alias("total_amount"))
+        tallies = store.read_latest("counts", COUNTS_SCHEMA).union(additions)
+        counts = tallies.groupBy("event_day", "event_type").agg(
+            F.sum("event_count").alias("event_count"), total("total_amount").alias("total_amount")
         )
         load.write("counts", counts)
 

@@ -1,29 +1,33 @@
 """Keep tables up to date from the stream of order states."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import day_of, month_label
 from millrace.functions.numbers import money_total
 from millrace.operators.merge import fold_states
 from millrace.plans.rules import order_checks
+from millrace.plans.tables import SCHEMAS
 from millrace.session import run_together
 from millrace.sinks.store import Load, LoadStore
 from millrace.storage import checkpoint
-from millrace.streaming.batches import drain, not_yet_stored
+from millrace.streaming.batches import FILES_PER_BATCH, drain, not_yet_stored, stream_table
 
 # The columns that keep the values of an order's first state.
 ORIGINAL_COLUMNS = ("customer_id", "created_at")
 ACCEPTED = "accepted"
 
 
-def upsert_orders(states: DataFrame, folder: str) -> DataFrame:
+def stream_orders_upsert(
+    spark: SparkSession, inbox: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Upsert a stream of order states into a table with one row per order, and return the table.
 
     A late, older state never overwrites a newer one. Each order stays in the partition of the
     month in which it was first seen, and a batch rewrites only the partitions of its own orders.
     """
-    store = LoadStore(states.sparkSession, folder)
+    store = LoadStore(spark, f"{output_dir}/current_orders")
+    states = stream_table(spark, inbox, SCHEMAS["shop_orders"], files_per_batch)
     columns = [name for name in states.columns if name != "visible_at"]
     rows = states.select(
         *columns,
@@ -48,12 +52,15 @@ def upsert_orders(states: DataFrame, folder: str) -> DataFrame:
     return store.read_latest_partitions("orders", rows.schema).select(*columns)
 
 
-def quarantine_orders(states: DataFrame, folder: str) -> DataFrame:
+def stream_order_quarantine(
+    spark: SparkSession, inbox: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Append each distinct order state, once, to the clean table or to the dated quarantine.
 
     Returns the rows and amounts that the two tables hold per day of arrival and outcome.
     """
-    store = LoadStore(states.sparkSession, folder)
+    store = LoadStore(spark, f"{output_dir}/judged_orders")
+    states = stream_table(spark, inbox, SCHEMAS["shop_orders"], files_per_batch)
     judged = states.withColumns(
         {
             "outcome": _outcome(),
@@ -72,14 +79,16 @@ def quarantine_orders(states: DataFrame, folder: str) -> DataFrame:
         state = ["order_id", "updated_at"]
         fresh = checkpoint(not_yet_stored(batch, delivered(), state, "run_date", "run_month"))
         run_together(
-            store.spark,
+            spark,
             lambda: load.write("clean", fresh.where(is_accepted).drop("outcome"), "run_month"),
             lambda: load.write("quarantine", fresh.where(~is_accepted), "run_month"),
         )
 
     drain(judged, store, deliver)
     outcomes = delivered().groupBy("run_date", "outcome")
-    return outcomes.agg(F.count("*").alias("row_count"), money_total("total_amount").alias("amount_sum"))
+    return outcomes.agg(
+        F.count("*").alias("row_count"), money_total("total_amount").alias("amount_sum")
+    )
 
 
 def _outcome() -> Column:

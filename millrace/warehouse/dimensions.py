@@ -7,21 +7,17 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import col, cols, literal
-from millrace.operators.duplicates import latest
-from millrace.operators.frames import other_columns, require_columns, small_table
-from millrace.operators.joins import having_key
-from millrace.operators.merge import new_or_changed
-from millrace.operators.ordering import with_position
+from millrace.functions.columns import all_of, col, cols, literal
+from millrace.operators.frames import other_columns, small_table
+from millrace.operators.joins import having_key, lacking_key
+from millrace.operators.unions import union_by_name
 from millrace.sinks.store import Load, LoadStore
 from millrace.storage import checkpoint
-from millrace.warehouse.versions import ACTIONS, Versioning, daily_states, versions_of
+from millrace.warehouse.keys import with_new_keys
+from millrace.warehouse.versions import ACTIONS, Versioning, daily_states, snapshot_at, versions_of
 
 log = logging.getLogger(__name__)
 
-# Each load draws surrogate keys from a range of its own, so a key is never given out twice.
-KEYS_PER_LOAD = 10**13
-
 _CHANGES_SCHEMA = "load_no int, inserted bigint, updated bigint, unchanged bigint"
 
 
@@ -34,13 +30,6 @@ class KeyChanges:
     unchanged: int
 
 
-def with_new_keys(df: DataFrame, name: str, load: Load, order_by: list[str]) -> DataFrame:
-    """Number rows, in a repeatable order, with keys from the load's own range."""
-    numbered = with_position(df, order_by, name)
-    key = col(name) + load.number * KEYS_PER_LOAD
-    return numbered.select(key.alias(name), *cols(df.columns))
-
-
 class DailyDimension:
     """A dimension whose versions run from ``effective_date`` through ``expiration_date``.
 
@@ -87,43 +76,55 @@ class DailyDimension:
         load.write("states", daily)
         batch = self.store.read("states", [load], daily.schema)
         if load.number == 0:
-            versions = self._numbered(versions_of(batch, spec), load)
-            written = load.write("versions", versions, keys=F.count_if("is_current"))
-            changes = KeyChanges(written["keys"], 0, 0)
+            versions = versions_of(batch, spec).withColumn("_action", F.lit("inserted"))
         else:
-            changes = self._revise(batch, load)
+            untouched = lacking_key(self.read(), batch, spec.key)
+            versions = union_by_name([untouched, self._revised(batch)])
+        action = F.when(F.col("is_current"), F.col("_action"))
+        counts = {name: F.count_if(action == name) for name in ACTIONS}
+        keyed = with_new_keys(versions, spec.surrogate_key, load)
+        written = load.write("versions", keyed, helpers="_action", **counts)
+        changes = KeyChanges(*[written[name] for name in ACTIONS])
         report = small_table(self.store.spark, [(load.number, *astuple(changes))], _CHANGES_SCHEMA)
         load.write("changes", report)
         log.info("%s: %s", self.store.root, changes)
         return changes
 
-    def _revise(self, batch: DataFrame, load: Load) -> KeyChanges:
+    def _revised(self, batch: DataFrame) -> DataFrame:
+        """Derive the versions of the batch's keys anew, and tell each key's ``_action``.
+
+        A key's states and former versions meet in one shuffle. There is at most one state per day
+        and load, so even the busiest key stays small.
+        """
         spec, stored = self.spec, self.read()
-        version = [spec.key, "effective_date"]
-        earlier = having_key(self.store.read_all("states", batch.schema), batch, spec.key)
-        rebuilt = versions_of(latest(earlier.unionByName(batch), version, spec.order_by), spec)
-        content = F.struct(*cols(other_columns(rebuilt, *version)))
-        former = having_key(stored, batch, spec.key).select(
-            *cols(version), col(spec.surrogate_key).alias("_former_key"), content.alias("_former")
-        )
+        day = [spec.key, "effective_date"]
+        content = F.struct(*cols(other_columns(stored, *day)))
+        former = stored.select(*cols(day), content.alias("_former"))
+        known = union_by_name([self.store.read_all("states", batch.schema), former])
+        state = F.struct(*cols(other_columns(batch, *day)))
         history = Window.partitionBy(col(spec.key))
+        days = (
+            union_by_name([batch, having_key(known, batch, spec.key)])
+            .repartition(col(spec.key))
+            .groupBy(*cols(day))
+            .agg(
+                F.max_by(state, col(spec.order_by)).alias("_state"),
+                F.first("_former", ignorenulls=True).alias("_former"),
+            )
+            .select(
+                *cols(day),
+                *["_state.*", "_former"],
+                F.col("_former")[spec.surrogate_key].alias(spec.surrogate_key),
+                F.count("_former").over(history).alias("_had"),
+            )
+        )
+        same = F.count_if(content == F.col("_former")).over(history)
         action = (
-            F.when(F.count("_former_key").over(history) == 0, "inserted")
-            .when(F.bool_and(content.eqNullSafe(F.col("_former"))).over(history), "unchanged")
+            F.when(F.col("_had") == 0, "inserted")
+            .when(same == F.greatest("_had", F.count("*").over(history)), "unchanged")
             .otherwise("updated")
         )
-        compared = rebuilt.join(former, version, "full").withColumn("_action", action)
-        revised = self._numbered(compared.where(F.isnotnull("is_current")).drop("_former"), load)
-        kept_key = F.coalesce("_former_key", col(spec.surrogate_key))
-        touched = revised.withColumn(spec.surrogate_key, kept_key).select(*cols(stored.columns))
-        keys = revised.where("is_current")
-        load.write("versions", touched.unionByName(stored.join(keys, spec.key, "left_anti")))
-        counts = dict(keys.groupBy("_action").count().collect())
-        return KeyChanges(*[counts.get(action, 0) for action in ACTIONS])
-
-    def _numbered(self, versions: DataFrame, load: Load) -> DataFrame:
-        order = [self.spec.key, "effective_date"]
-        return with_new_keys(versions, self.spec.surrogate_key, load, order)
+        return versions_of(days, spec).select(*cols(stored.columns), action.alias("_action"))
 
 
 class SnapshotDimension:
@@ -151,20 +152,17 @@ class SnapshotDimension:
         A load time that has been loaded changes nothing and gives None. Loads cannot go back.
         """
         spec, name = self.spec, load_time.isoformat()
-        require_columns(states, [spec.key, spec.time, spec.order_by, *spec.tracked])
         if self.store.find(name):
             return None
         if any(dt.datetime.fromisoformat(load.name) > load_time for load in self.store.loads()):
             raise ValueError(f"{self.store.root} already has a load after {load_time}")
-        known = states.where(col(spec.key).isNotNull() & (col(spec.time) < literal(load_time)))
-        snapshot = latest(known, spec.key, spec.order_by).drop(spec.time, spec.order_by)
-        now = literal(load_time)
+        snapshot, now = snapshot_at(states, spec, load_time), literal(load_time)
         with self.store.new_load(name) as load:
             staged = load.write("staging", snapshot)["rows"]
-            merged = self._merged(self.store.read("staging", [load], snapshot.schema), load, now)
+            merged = self._merged(self.store.read("staging", [load], snapshot.schema), now)
             written = load.write(
                 "versions",
-                merged,
+                with_new_keys(merged, spec.surrogate_key, load),
                 opened=F.count_if(F.col("valid_from") == now),
                 closed=F.count_if(F.col("valid_to") == now),
             )
@@ -173,20 +171,27 @@ class SnapshotDimension:
         log.info("%s at %s: %s", self.store.root, load_time, changes)
         return changes
 
-    def _merged(self, staging: DataFrame, load: Load, now: Column) -> DataFrame:
+    def _merged(self, staging: DataFrame, now: Column) -> DataFrame:
+        """Close and open versions in one join; closed history passes by without a shuffle."""
         spec = self.spec
         opening = {
             "valid_from": now,
             "valid_to": F.lit(None).cast("timestamp_ntz"),
             "is_current": F.lit(True),
         }
-        layout = staging.select(F.lit(0).cast("bigint").alias(spec.surrogate_key), "*")
-        stored = self.store.read_latest("versions", layout.withColumns(opening).schema)
-        differing = new_or_changed(staging, stored.where("is_current"), spec.key, spec.tracked)
-        opened = with_new_keys(differing, spec.surrogate_key, load, [spec.key]).withColumns(opening)
-        ends = opened.select(col(spec.key), F.col("valid_from").alias("_end"))
-        valid_to = F.coalesce("valid_to", "_end")
-        continued = stored.join(ends, spec.key, "left").withColumns(
-            {"valid_to": valid_to, "is_current": valid_to.isNull()}
+        no_key = F.lit(None).cast("bigint").alias(spec.surrogate_key)
+        offered = staging.select(no_key, "*").withColumns(opening)
+        stored = self.store.read_latest("versions", offered.schema)
+        key, version = col(spec.key), F.struct(*cols(offered.columns))
+        current = stored.where("is_current").select(key, version.alias("_old"))
+        paired = current.join(offered.select(key, version.alias("_new")), spec.key, "full")
+
+        old, new = F.col("_old"), F.col("_new")
+        same = all_of(old[name].eqNullSafe(new[name]) for name in [spec.key, *spec.tracked])
+        closed = old.withField("valid_to", now).withField("is_current", F.lit(False))
+        outcome = (
+            F.when(new.isNull() | same, F.array(old))
+            .when(old.isNull(), F.array(new))
+            .otherwise(F.array(closed, new))
         )
-        return opened.unionByName(continued.drop("_end"))
+        return paired.select(F.inline(outcome)).unionByName(stored.where(~F.col("is_current")))

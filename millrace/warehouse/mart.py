@@ -11,7 +11,7 @@ from millrace.operators.merge import upsert
 from millrace.sinks.store import Load, LoadStore
 
 DAY = "analytics_date"
-_AUDIT_COLUMNS = ("created_at", "updated_at")
+AUDIT_COLUMNS = ("created_at", "updated_at")
 
 
 class DailyMart:
@@ -31,11 +31,11 @@ class DailyMart:
         if days is not None:
             figures = days.select(DAY).join(figures, DAY, "full")
         now = literal(dt.datetime.now(dt.UTC).replace(tzinfo=None))
-        batch = figures.withColumns(dict.fromkeys(_AUDIT_COLUMNS, now))
+        batch = figures.withColumns(dict.fromkeys(AUDIT_COLUMNS, now))
         with self.store.new_load() as load:
             stored = self.read() if load.number else empty_table(self.store.spark, batch.schema)
             merged = upsert(stored, batch, DAY, [*measures, "updated_at"])
-            load.write("days", _with_figures(merged, other_columns(merged, DAY, *_AUDIT_COLUMNS)))
+            load.write("days", _with_figures(merged, other_columns(merged, DAY, *AUDIT_COLUMNS)))
         return load
 
     def read(self, measures: Sequence[str] | None = None) -> DataFrame:

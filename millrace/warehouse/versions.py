@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from millrace.functions.columns import col, holds
+from millrace.functions.columns import col, holds, literal
 from millrace.functions.dates import day_of
 from millrace.functions.numbers import total
 from millrace.functions.predicates import all_present
@@ -38,6 +38,13 @@ class Versioning:
     order_by: str
 
 
+def snapshot_at(states: DataFrame, spec: Versioning, time: dt.datetime) -> DataFrame:
+    """Return each key's values as they stood just before a time."""
+    require_columns(states, [spec.key, spec.time, spec.order_by, *spec.tracked])
+    known = states.where(col(spec.key).isNotNull() & (col(spec.time) < literal(time)))
+    return latest(known, spec.key, spec.order_by).drop(spec.time, spec.order_by)
+
+
 def daily_states(states: DataFrame, spec: Versioning) -> DataFrame:
     """Keep each key's last state of each day, which becomes its ``effective_date``."""
     require_columns(states, [spec.key, spec.time, spec.order_by, *spec.tracked])
@@ -113,7 +120,8 @@ def integrity_report(versions: DataFrame, key: str, min_versions: int = 1) -> Da
     backward = holds(end < start)
     # Backward ranges cover no day; sorted first, they are never the range after a proper one.
     sweep = Window.partitionBy(col(key)).orderBy(~backward, start, end)
-    earlier_end = F.max(F.when(~backward, end)).over(sweep.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = sweep.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_end = F.max(F.when(~backward, end)).over(earlier)
     shares_a_day = (copies > 1) | (earlier_end >= start) | (F.lead(start).over(sweep) <= end)
     report = (
         ranges.withColumn("overlaps", ~backward & shares_a_day)

@@ -16,6 +16,8 @@ ESTIMATED = [
     "approx_trailing_visitors",
     "feedback_sentiment_score",
 ]
+# Any unique numbers will do for these columns, so the warehouse tests check them instead.
+SURROGATE_KEYS = ["customer_key", "product_key", "version_id", "fact_id"]
 NEVER_EMPTY = ["active_users_export", "api_posts_export", "user_catalog_merge"]
 
 
@@ -30,8 +32,11 @@ def test_no_job_goes_unchecked():
 
 @pytest.mark.parametrize("job", STATED_IN_SQL)
 def test_job_matches_its_sql(spark, job, folders):
-    run = getattr(plans, job)
-    check_each(lambda folder: assert_matches_sql(run(spark, folder), sql_of(job), folder), folders)
+    def check(folder):
+        result = getattr(plans, job)(spark, folder)
+        assert_matches_sql(result.drop(*SURROGATE_KEYS), sql_of(job), folder)
+
+    check_each(check, folders)
 
 
 @pytest.mark.parametrize("job", MODELLED)

@@ -365,3 +365,57 @@ def near_duplicate_customers(data_dir):
         groups |= dict.fromkeys(merged, merged)
     for row in dump:
         yield row["row_no"], row["customer_id"], min(groups[row["row_no"]]), len(groups[row["row_no"]])
+
+
+def dated_sales_scan(data_dir):
+    for path, content in files(data_dir, r"sales/[^/]*/sales_20250630\.csv"):
+        yield from ((path, *sale(row), row.get("sale_date")) for row in named(lines(content)))
+
+
+def collection_sizes(data_dir):
+    def present(value):
+        if isinstance(value, dict):
+            return {name: present(item) for name, item in value.items() if item is not None}
+        if isinstance(value, dt.datetime):
+            return value.isoformat(timespec="milliseconds")
+        return "NaN" if value != value else value
+
+    for name in ("web_events", "feedback_docs"):
+        compact = {"ensure_ascii": False, "separators": (",", ":")}
+        texts = {json.dumps(present(row), **compact) for row in stored_rows(data_dir, name)}
+        yield name, len(texts), len("".join(texts).replace("1000000000000.0", "1.0E12").encode())
+
+
+def merge_duplicate_customers(data_dir):
+    def day(text):
+        times = (moment(text, layout) for layout in ("%Y-%m-%d", "%d/%m/%Y", "%d.%m.%Y", "%Y/%m/%d"))
+        return next((time.date() for time in times if time), None)
+
+    def money(text):
+        plain = re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", text)
+        fits = plain and abs(Decimal(text)) < Decimal("99999999.995")
+        return round(Decimal(text), 2) if fits else None
+
+    def whole(text):
+        return integer(re.sub(r"\.0+$", "", text), 32)
+
+    readers = [str, str, str, str.lower, str, day, day, whole, money, whole, str, str]
+    people = {row_no: tuple(person) for row_no, _, *person in near_duplicate_customers(data_dir)}
+    merged = defaultdict(lambda: [None] * len(readers))
+    for row in sorted(stored_rows(data_dir, "crm_customers"), key=lambda row: row["row_no"]):
+        row_no, *texts, _ = row.values()
+        record = merged[people[row_no]]
+        for index, (read, text) in enumerate(zip(readers, texts)):
+            if record[index] is None and (text or "").strip():
+                record[index] = read(text.strip())
+    return [(*person, *record) for person, record in merged.items()]
+
+
+def daily_mart_refresh(data_dir):
+    parts = [({day: figures for day, *figures in daily_delivery_kpis(data_dir)}, 3)]
+    for job in ("daily_web_kpis", "daily_product_kpis", "daily_analytics_upsert"):
+        stated = run_in_duckdb(sql_of(job), data_dir)
+        days = {day: figures for day, *figures in map(dict.values, stated.to_pylist())}
+        parts.insert(0, (days, stated.num_columns - 1))
+    for day in set().union(*[days for days, _ in parts]):
+        yield day, *[figure for days, width in parts for figure in days.get(day, [None] * width)]
