@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,9 @@ from millrace.functions.columns import col
 from millrace.functions.text import fold_case
 from millrace.operators.ordering import with_running_total
 
-# Words are hashed into this many features, which fixes the model's size whatever the vocabulary.
-FEATURES = 1 << 16
+# The model knows this many of the most frequent words, which bounds its size. Hashing words would
+# bound it too, but smoothing over the many empty buckets tilts every word toward the larger class.
+VOCABULARY = 1 << 16
 
 # A token is a word, or a single symbol or character of a script written without spaces.
 _UNSPACED = r"\p{So}\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
@@ -23,24 +24,28 @@ _TOKEN = rf"[{_UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+"
 def fit_sentiment(
     examples: DataFrame, text: str, label: str
 ) -> Callable[[DataFrame, str], DataFrame]:
-    """Fit a naive Bayes model to texts labelled 1 (positive) or 0, in one pass.
+    """Fit a naive Bayes model to texts labelled 1 (positive) or 0.
 
     The result, ``score(df, name)``, adds the probability that each text is positive, without a
     shuffle. If the examples lack one of the labels there is nothing to learn, and it is 0.5.
     """
-    least, greatest = examples.agg(F.min(col(label)), F.max(col(label))).first()
-    if (least, greatest) != (0, 1):
+    words = tokens(col(text)).alias("_words")
+    worded = checkpoint(examples.select(col(label), words)).where(F.size("_words") > 0)
+    if tuple(worded.agg(F.min(col(label)), F.max(col(label))).first()) != (0, 1):
         return lambda df, name: df.withColumn(name, F.lit(0.5))
+    vocabulary = CountVectorizer(
+        inputCol="_words", outputCol="_features", vocabSize=VOCABULARY, binary=True
+    ).fit(worded)
     model = NaiveBayes(
         featuresCol="_features",
         labelCol=label,
         probabilityCol="_probability",
         rawPredictionCol="",
         predictionCol="",
-    ).fit(_with_features(examples, text))
+    ).fit(vocabulary.transform(worded))
 
     def score(df: DataFrame, name: str) -> DataFrame:
-        scored = model.transform(_with_features(df, text))
+        scored = model.transform(vocabulary.transform(df.select("*", words)))
         return scored.select(*map(col, df.columns), vector_to_array("_probability")[1].alias(name))
 
     return score
@@ -58,20 +63,16 @@ def ranking_quality(df: DataFrame, score: str, label: str) -> DataFrame:
     )
     positives, negatives = F.col("positives"), F.col("negatives")
     wins = positives * (F.col("below") + negatives / 2)
+    pairs = F.sum(positives).cast("double") * F.sum(negatives)
     correct = F.when(col(score) >= 0.5, positives).otherwise(negatives)
     return with_running_total(counts, "negatives", score).agg(
         F.zeroifnull(F.sum(positives)).alias("positives"),
         F.zeroifnull(F.sum(negatives)).alias("negatives"),
         F.try_divide(F.sum(correct), F.sum(positives + negatives)).alias("accuracy"),
-        F.try_divide(F.try_divide(F.sum(wins), F.sum(positives)), F.sum(negatives)).alias("roc_auc"),
+        F.try_divide(F.sum(wins), pairs).alias("roc_auc"),
     )
 
 
 def tokens(text: Column) -> Column:
     """Split a text into its case-folded tokens."""
     return F.regexp_extract_all(fold_case(F.coalesce(text, F.lit(""))), F.lit(_TOKEN), 0)
-
-
-def _with_features(df: DataFrame, text: str) -> DataFrame:
-    hashing = HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=FEATURES, binary=True)
-    return hashing.transform(df.withColumn("_tokens", tokens(col(text))))

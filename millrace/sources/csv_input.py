@@ -83,7 +83,9 @@ def read_csv(
         raise MissingColumnsError(f"{source.path} lacks the columns {absent}")
 
     records = _scan(spark, source, names)
-    width = F.size(split_fields(F.col("_raw"), F.lit(source.delimiter)))
+    # Spark refuses to scan for the raw text alone, so the first field is asked for as well.
+    raw = _decoded(F.coalesce("_raw", "_c0"), source)
+    width = F.size(split_fields(raw, F.lit(source.delimiter)))
     surplus = holds(F.col("_raw").isNotNull() & (width > len(names)))
     rows = records.where(~surplus)
     if position and position not in names:
@@ -96,8 +98,6 @@ def read_csv(
         text = null_if_in(text, source.null_tokens) if source.null_tokens else text
         return _typed(text, field.dataType).alias(field.name)
 
-    # Spark refuses to scan for the raw text alone, so the first field is asked for as well.
-    raw = _decoded(F.coalesce("_raw", "_c0"), source)
     return CsvRows(
         rows.select(*[value(field) for field in wanted if field.name not in absent]),
         records.where(surplus).select(F.col("_file").alias("source_file"), raw.alias("raw")),

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.operators.frames import empty_table
 from millrace.plans.loading.dimensions import CUSTOMER_COLUMNS, customer_dimension
 from millrace.plans.tables import SCHEMAS
 from millrace.streaming.batches import FILES_PER_BATCH, drain, stream_table
@@ -14,7 +15,10 @@ def stream_customer_dimension(
 
     A late state takes its place in history, however late, and may add, replace or remove versions.
     """
-    states = stream_table(spark, inbox, SCHEMAS["shop_customers"], files_per_batch)
+    arriving = stream_table(spark, inbox, SCHEMAS["shop_customers"], files_per_batch)
+    states = arriving.select(*CUSTOMER_COLUMNS)
     dimension = customer_dimension(spark, output_dir)
-    drain(states.select(*CUSTOMER_COLUMNS), dimension.store, dimension.merge)
+    drain(states, dimension.store, dimension.merge)
+    if not dimension.store.loads():
+        dimension.load(empty_table(spark, states.schema))
     return dimension.read()

@@ -6,6 +6,7 @@ from millrace import plans
 from millrace.plans.definitions import sql_of, statement_files
 from millrace.sinks.exports import ExportError
 from tests.support import models
+from tests.support.plans import scalable
 from tests.support.tables import assert_matches_sql, assert_same_rows, check_each
 
 STATED_IN_SQL = [job for job in plans.__all__ if job in statement_files()]
@@ -33,7 +34,7 @@ def test_no_job_goes_unchecked():
 @pytest.mark.parametrize("job", STATED_IN_SQL)
 def test_job_matches_its_sql(spark, job, folders):
     def check(folder):
-        result = getattr(plans, job)(spark, folder)
+        result = scalable(getattr(plans, job)(spark, folder))
         assert_matches_sql(result.drop(*SURROGATE_KEYS), sql_of(job), folder)
 
     check_each(check, folders)
@@ -41,8 +42,10 @@ def test_job_matches_its_sql(spark, job, folders):
 
 @pytest.mark.parametrize("job", MODELLED)
 def test_job_matches_its_model(spark, job, folders):
-    run, model = getattr(plans, job), getattr(models, job)
-    check_each(lambda folder: assert_same_rows(run(spark, folder), model(folder)), folders)
+    def check(folder):
+        assert_same_rows(scalable(getattr(plans, job)(spark, folder)), getattr(models, job)(folder))
+
+    check_each(check, folders)
 
 
 @pytest.mark.parametrize("job", NEVER_EMPTY)

@@ -88,7 +88,13 @@ def odd_files(rng: random.Random, emails: Sequence[str]) -> list[dict]:
         return _delimited(rng, SALE | dict.fromkeys(clocks, TIMES), delimiter)
 
     users = {"user_id": INTEGERS, "email": [*emails, "only@file.test"], "full_name": TEXTS}
-    files = {"sales/readme": b"no type", "deliveries/old/2024/log_123456789.csv": b"status\nlost\n"}
+    files = {"sales/readme": b"no type"}
+    for folder in ("deliveries/d0", "sales/s 0", "users/o0"):
+        files |= {
+            f"{folder}/2024/log_123456789.csv": b"status\nlost\n",
+            f"{folder}/named_twice.csv": b"status,email,price,status\na,b,1,c\n",
+            f"{folder}/not_utf8.csv": "status,email\nнет,нет\n".encode("cp1251"),
+        }
     for day in ("20250623", "20250630", "20250631"):
         for site in range(6):
             log, sale = f"deliveries/d{site % 2}/delivery_logs_{day}.{site}", f"sales/s {site}/sales_{day}"
