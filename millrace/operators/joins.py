@@ -24,7 +24,8 @@ def lookup_join(
     Adaptive execution broadcasts the lookup if its measured size is small, and otherwise splits
     the partitions of hot keys. It can split them only if both sides come straight from a shuffle,
     which a lookup that was just grouped by the key would skip. Comparing keys null-safely gives
-    the join a partitioning of its own, so the split is always possible.
+    the join a partitioning of its own. For the same reason, do not feed one lookup straight into
+    another on the same key; combine the two lookup tables first.
 
     Null keys match each other only with ``match_nulls``. ``where`` further limits the matches.
     """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import Names, as_list, col, cols
 from millrace.functions.predicates import all_present
 from millrace.operators.frames import other_columns, require_columns
-from millrace.operators.joins import flag_key, lookup_join
+from millrace.operators.joins import lookup_join
 
 
 def upsert(
@@ -49,8 +49,13 @@ def classify_inserts(target: DataFrame, batch: DataFrame, keys: Names, position:
     It is ``rejected`` without a key, ``existing`` if the target has the key, ``repeated`` if a
     batch row with a lower ``position`` has it, and else ``inserted``.
     """
-    firsts = batch.groupBy(*cols(keys)).agg(F.min(col(position)).alias("_first"))
-    firsts = flag_key(firsts, target, keys, "_existing")
+    offered = batch.select(*cols(keys), col(position).alias("_first"))
+    held = target.select(*cols(keys), F.lit(True).alias("_existing"))
+    firsts = (
+        offered.unionByName(held, allowMissingColumns=True)
+        .groupBy(*cols(keys))
+        .agg(F.min("_first").alias("_first"), F.bool_or("_existing").alias("_existing"))
+    )
     action = (
         F.when(~all_present(keys), "rejected")
         .when(F.col("_existing"), "existing")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import aliased, all_of
 from millrace.functions.dates import day_of, day_of_key
 from millrace.functions.numbers import money_total, total
+from millrace.functions.predicates import in_range
 from millrace.operators.conversion import strip_text_columns
 from millrace.operators.filters import time_slice
 from millrace.operators.unions import union_by_name
@@ -34,7 +35,7 @@ from millrace.plans.tables import (
 from millrace.plans.validation.monitoring import quality_history
 from millrace.quality.checks import split_valid
 from millrace.session import run_together
-from millrace.sinks.partitions import write_partitions
+from millrace.sinks.partitions import many_writers, write_partitions
 from millrace.sources.files import date_in_name
 from millrace.sources.responses import OK
 from millrace.storage import checkpoint, output_folder
@@ -55,7 +56,8 @@ def daily_shop_run(
     own days or adds only what is absent, so a rerun or a restart loads nothing twice.
     """
     folder = f"{output_folder(spark, output_dir)}/daily_run"
-    return DailyRun(spark, data_dir, folder, first_day, last_day).run()
+    with many_writers(spark):
+        return DailyRun(spark, data_dir, folder, first_day, last_day).run()
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,7 @@ class DailyRun:
             self._record_quality,
             *[partial(self._write_by_day, f"landing/{name}", df) for name, df in sources.items()],
         )
-        return _ledger(sources, self._in_range(facts.withColumn("run_day", day_of_key("date_key"))))
+        return _ledger(sources, facts)
 
     def _other_sources(self) -> dict[str, DataFrame]:
         spark, data_dir = self.spark, self.data_dir
@@ -96,7 +98,7 @@ class DailyRun:
         named_day = date_in_name(r"\Adelivery_logs_([0-9]{8})\.")
         reviews = read_table(spark, data_dir, "feedback_docs")
         return {
-            "feedback": by_day(reviews, "feedback_date").dropDuplicates(["feedback_id", "run_day"]),
+            "feedback": by_day(reviews, "feedback_date").distinct(),
             "catalog": by_day(read_table(spark, data_dir, "products_raw"), "catalog_date"),
             "service_answers": by_day(answers, "received_at"),
             "delivery_logs": self._in_range(logs.withColumn("run_day", named_day)),
@@ -113,7 +115,7 @@ class DailyRun:
         quality_history(self.spark, self.data_dir, output_dir=self.folder, **days)
 
     def _load_star_schema(self, orders: DataFrame) -> DataFrame:
-        """Load both dimensions with all history up to the last day, and then the facts."""
+        """Load both dimensions up to the last day, then the facts; return those of its months."""
         spark, data_dir, folder = self.spark, self.data_dir, self.folder
         customers = time_slice(customer_states(spark, data_dir), "last_updated", end=self.last_day)
         customers = customers.withColumns(normal_contact())
@@ -125,7 +127,9 @@ class DailyRun:
             lambda: product_dimension(spark, folder).catch_up(strip_text_columns(products)),
         )
         facts = order_facts(lines, customer_versions, product_versions)
-        return store_order_facts(facts, folder, self.last_day or RUN_DATE)
+        stored = store_order_facts(facts, folder, self.last_day or RUN_DATE)
+        months = [day and f"{day:%Y-%m}" for day in (self.first_day, self.last_day)]
+        return stored.where(in_range("order_month", *months))
 
     def _update_mart(self, orders: DataFrame, reviews: DataFrame) -> None:
         history = orders = orders.withColumnRenamed("run_day", DAY)

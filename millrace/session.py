@@ -31,15 +31,13 @@ def build_session(
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one of the session's settings until the ``with`` block ends."""
-    before = spark.conf.get(key, None)
+    """Tune the session until the ``with`` block ends; a block that finds it tuned leaves it so."""
+    before = spark.conf.get(key)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
+        if before != value:
             spark.conf.set(key, before)
 
 

@@ -1,10 +1,13 @@
 """Parquet folders with one sub-folder per source, day or other partition."""
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from millrace import storage
 from millrace.functions.columns import Names, as_list, cols
 from millrace.operators.joins import lacking_key
+from millrace.session import setting
 
 
 def clustered(df: DataFrame, by: Names) -> DataFrame:
@@ -15,22 +18,25 @@ def clustered(df: DataFrame, by: Names) -> DataFrame:
     return df.hint("rebalance", *cols(by)) if as_list(by) else df
 
 
-def write_partitions(
-    df: DataFrame, folder: str, by: Names, overwrite: bool = True, *, few_rows: bool = False
-) -> None:
+def many_writers(spark: SparkSession) -> AbstractContextManager[None]:
+    """Share even small tables among all cores while the ``with`` block runs.
+
+    Writing a year of small daily partitions takes its time per file, not per byte, but by their
+    size Spark would leave them all to one task.
+    """
+    return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+
+
+def write_partitions(df: DataFrame, folder: str, by: Names, overwrite: bool = True) -> None:
     """Write the partitions that ``df`` has rows for, and leave all others alone.
 
     A partition that exists is replaced, or skipped if ``overwrite`` is false. Spark stages the
     files and moves them in only when the whole job has succeeded, so a stopped write leaves no
     partition half written.
-
-    Say that partitions have ``few_rows`` to share the many small files among all cores; by their
-    size alone Spark would leave them to one task.
     """
     spark = df.sparkSession
     if not overwrite and storage.exists(spark, folder):
         df = lacking_key(df, spark.read.schema(df.schema).parquet(folder), by, match_nulls=True)
-    cores = spark.sparkContext.defaultParallelism
-    gathered = df.repartition(cores, *cols(by)) if few_rows else clustered(df, by)
-    writer = gathered.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, mode="overwrite", partitionBy=as_list(by))
+    writer = clustered(df, by).write.option("partitionOverwriteMode", "dynamic")
+    with many_writers(spark):
+        writer.parquet(folder, mode="overwrite", partitionBy=as_list(by))

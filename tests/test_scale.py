@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrace import plans
 from millrace.operators.duplicates import deduplicate, mark_duplicates
 from millrace.operators.joins import as_of_day_join, having_key
+from millrace.operators.merge import classify_inserts
 from millrace.operators.ordering import SLICE, sorted_slices, top_rows
 from millrace.quality.checks import flag_unique
 from millrace.sinks.partitions import clustered
@@ -43,6 +44,7 @@ def skewed(spark, like_a_cluster, configure):
         pytest.param(lambda df: mark_duplicates(df, "key", "id"), id="mark_duplicates"),
         pytest.param(lambda df: flag_unique(df, "key"), id="flag_unique"),
         pytest.param(lambda df: having_key(df, df, "key"), id="having_key"),
+        pytest.param(lambda df: classify_inserts(df, df, "key", "id"), id="classify_inserts"),
         pytest.param(lambda df: clustered(df, "key"), id="clustered"),
         pytest.param(
             lambda df: as_of_day_join(
