@@ -65,8 +65,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, options = JOBS[given.job], {}
     for parameter, kind in _parameters(job):
         value = getattr(given, parameter.name)
-        is_csv = kind is CsvInput and value is not None
-        options[parameter.name] = CsvInput(value, given.delimiter, given.encoding) if is_csv else value
+        if kind is CsvInput and value is not None:
+            value = CsvInput(value, given.delimiter, given.encoding)
+        options[parameter.name] = value
     result = job(build_session(), **options)
     if given.save:
         result = export_parquet(result, given.save).read()

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import Names, col
 from millrace.operators.frames import nans_to_nulls, require_columns
-from millrace.operators.ordering import GROUP, INDEX, SLICE, Order, position_in, sorted_slices
+from millrace.operators.ordering import (
+    GROUP,
+    INDEX,
+    SLICE,
+    Order,
+    position_in,
+    sorted_slices,
+    with_slice_summaries,
+)
 
 GAP_METHODS = ("forward", "backward", "linear")
 
@@ -64,7 +72,7 @@ def _with_neighbours(df: DataFrame, column: str, order_by: Order, by: Names) ->
             nearest(F.col("_first"), [GROUP], F.desc(SLICE), -1).alias("_after"),
         )
     )
-    return slices.join(carried, [GROUP, SLICE]).withColumns(
+    return with_slice_summaries(slices, carried).withColumns(
         {
             "_before": F.coalesce(nearest(point, [GROUP, SLICE], F.asc(INDEX), 0), "_before"),
             "_after": F.coalesce(nearest(point, [GROUP, SLICE], F.desc(INDEX), 0), "_after"),

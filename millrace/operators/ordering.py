@@ -6,7 +6,7 @@ slice on to the slices after it.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,24 +55,24 @@ def position_in(slices: DataFrame) -> Column:
     return offsets[F.col(SLICE)] + F.col(INDEX) + 1
 
 
+def with_slice_summaries(slices: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Join slices to one row each, keeping every slice in a task of its own for the windows on it.
+
+    Hashing would put several slices into some tasks and none into others.
+    """
+    tasks = max(slices.rdd.getNumPartitions(), 1)
+    rows, extras = (df.repartitionById(tasks, SLICE) for df in (slices, summaries))
+    return rows.join(extras.hint("merge"), [GROUP, SLICE])
+
+
 def with_position(df: DataFrame, order_by: Order, name: str = "position") -> DataFrame:
     """Number all rows 1, 2, 3 and so on in the given order."""
     slices = sorted_slices(df, order_by)
     return slices.withColumn(name, position_in(slices)).drop(GROUP, SLICE, INDEX)
 
 
-def with_running_total(
-    df: DataFrame,
-    weight: str,
-    order_by: Order,
-    by: Names = (),
-    wanted: Callable[[Column, Column, Column], Column] | None = None,
-) -> DataFrame:
-    """Add ``below``, the summed weight of a group's earlier rows, and the group's ``total``.
-
-    ``wanted(start, end, total)`` may tell which stretches of the running total matter; slices
-    outside them are left out before their rows are shuffled again.
-    """
+def with_running_total(df: DataFrame, weight: str, order_by: Order, by: Names = ()) -> DataFrame:
+    """Add ``below``, the summed weight of a group's earlier rows, and the group's ``total``."""
     slices = sorted_slices(df, order_by, by)
     earlier = (Window.unboundedPreceding, -1)
     group = Window.partitionBy(GROUP)
@@ -88,12 +88,9 @@ def with_running_total(
             }
         )
     )
-    if wanted is not None:
-        start = F.col("_start")
-        offsets = offsets.where(wanted(start, start + F.col("_weight"), F.col("total")))
     within = Window.partitionBy(GROUP, SLICE).orderBy(INDEX).rowsBetween(*earlier)
     return (
-        slices.join(offsets, [GROUP, SLICE])
+        with_slice_summaries(slices, offsets)
         .withColumn("below", F.col("_start") + F.zeroifnull(F.sum(col(weight)).over(within)))
         .select(*cols(df.columns), "below", "total")
     )

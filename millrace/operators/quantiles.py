@@ -7,22 +7,13 @@ ranks. Either way, memory use does not depend on the number of rows.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import (
-    ColumnOrName,
-    Names,
-    aliased,
-    any_of,
-    col,
-    cols,
-    count_true,
-    record,
-)
+from millrace.functions.columns import ColumnOrName, Names, aliased, col, cols, count_true, record
 from millrace.functions.numbers import nan_to_null
 from millrace.operators.frames import as_rows
 from millrace.operators.ordering import with_running_total
@@ -34,12 +25,7 @@ MAX_BRACKET = 1_000_000
 _REACH = 3 / SKETCH_ACCURACY
 
 
-def value_ranks(
-    df: DataFrame,
-    number: ColumnOrName,
-    by: Names = (),
-    wanted: Callable[[Column, Column, Column], Column] | None = None,
-) -> DataFrame:
+def value_ranks(df: DataFrame, number: ColumnOrName, by: Names = ()) -> DataFrame:
     """Rank each group's distinct numbers, skipping null and NaN.
 
     A ``value`` occurs ``copies`` times and so fills the sorted positions from ``below`` on,
@@ -51,7 +37,7 @@ def value_ranks(
         .groupBy(*cols(by), "value")
         .agg(F.count("*").alias("copies"))
     )
-    return with_running_total(counts, "copies", "value", by, wanted)
+    return with_running_total(counts, "copies", "value", by)
 
 
 def quantiles(
@@ -62,7 +48,7 @@ def quantiles(
     method: str = "linear",
 ) -> DataFrame:
     """Return one row per group with values, holding each named, exact quantile."""
-    ranks = value_ranks(df, number, by, _near_quantiles(list(probabilities.values())))
+    ranks = value_ranks(df, number, by)
     return ranks.groupBy(*cols(by)).agg(
         *[_quantile_of_ranks(p, method).alias(name) for name, p in probabilities.items()]
     )
@@ -154,13 +140,6 @@ def with_quantile_scores(df: DataFrame, measures: Mapping[str, Column], levels:
     return df.withColumns({name: score(name) for name in measures})
 
 
-def _near_quantiles(probabilities: Sequence[float]) -> Callable[[Column, Column, Column], Column]:
-    """Tell :func:`value_ranks` to rank only the stretches that hold the given quantiles."""
-    return lambda start, end, total: any_of(
-        ((total - 1) * p).between(start - 1, end) for p in probabilities
-    )
-
-
 def _quantile_of_ranks(probability: float, method: str = "linear") -> Column:
     """Aggregate over :func:`value_ranks`: the value at position ``probability * (total - 1)``.
 

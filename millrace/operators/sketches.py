@@ -2,10 +2,10 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import ColumnOrName, Names, as_list, col, cols
+from millrace.functions.columns import ColumnOrName, Names, col, cols
 from millrace.operators.joins import lookup_join
 from millrace.operators.outliers import fences
 from millrace.storage import checkpoint
@@ -28,7 +28,8 @@ def trailing_distinct(df: DataFrame, day: str, value: str, days: int) -> DataFra
 
     The rows are read once. Only each day's sketch is repeated for the periods that include it.
     """
-    daily = df.where(col(day).isNotNull()).groupBy(col(day)).agg(distinct_sketch(value).alias("seen"))
+    dated = df.where(col(day).isNotNull())
+    daily = dated.groupBy(col(day)).agg(distinct_sketch(value).alias("seen"))
     ahead = daily.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     return (
         ahead.groupBy(F.date_add(col(day), "ahead").alias(day))
@@ -40,25 +41,28 @@ def trailing_distinct(df: DataFrame, day: str, value: str, days: int) -> DataFra
     )
 
 
-def estimated_fences(df: DataFrame, by: Names, column: str, accuracy: int = 1000) -> DataFrame:
+def estimated_fences(
+    df: DataFrame, by: Names, column: str, accuracy: int = 1000, *, distinct: bool = False
+) -> DataFrame:
     """Estimate each group's quartiles and count exactly the rows outside their fences.
 
     ``q1``, ``median`` and ``q3`` are values of the group, off by at most ``1 / accuracy`` in rank.
     An estimate depends on the order in which sketches merge, so it is checkpointed before use.
+    With ``distinct``, equal rows count once.
     """
+
+    def groups(rows: DataFrame) -> GroupedData:
+        return (rows.distinct() if distinct else rows).groupBy(*cols(by))
+
     quartiles = F.percentile_approx(col(column), [0.25, 0.5, 0.75], accuracy)
     estimates = checkpoint(
-        df.groupBy(*cols(by)).agg(
+        groups(df).agg(
             F.count(col(column)).alias("row_count"),
             *[quartiles[index].alias(name) for index, name in enumerate(["q1", "median", "q3"])],
         )
     )
     lower, upper = fences(F.col("q1"), F.col("q3"), F.lit(Decimal("1.5")))
-    outside = (
-        lookup_join(df.select(*cols(by), col(column)), estimates, by, "inner", match_nulls=True)
-        .where(~col(column).between(lower, upper))
-        .groupBy(*cols(by))
-        .agg(F.count("*").alias("outliers"))
-    )
-    counted = lookup_join(estimates, outside, as_list(by), match_nulls=True)
-    return counted.withColumn("outliers", F.zeroifnull("outliers"))
+    is_outside = ~col(column).between(lower, upper)
+    outside = lookup_join(df, estimates, by, "left_semi", match_nulls=True, where=is_outside)
+    outliers = groups(outside).agg(F.count("*").alias("outliers"))
+    return lookup_join(estimates, outliers, by, match_nulls=True).fillna({"outliers": 0})

@@ -29,7 +29,7 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
         for f in frame.schema:
             if not isinstance(f.dataType, NullType):
                 numeric = isinstance(f.dataType, NumericType)
-                kinds[f.name].add("number" if numeric else f.dataType.simpleString())
+                kinds[f.name.lower()].add("number" if numeric else f.dataType.simpleString())
 
     def reconciled(frame: DataFrame) -> DataFrame:
         nested = (StructType, ArrayType, MapType)
@@ -39,7 +39,7 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
                 if isinstance(f.dataType, nested)
                 else col(f.name).cast("string")
                 for f in frame.schema
-                if len(kinds[f.name]) > 1
+                if len(kinds[f.name.lower()]) > 1
             }
         )
 

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import holds
 from millrace.functions.parsing import parse_date
-from millrace.functions.predicates import is_allowed
+from millrace.functions.predicates import in_range, is_allowed
 from millrace.functions.text import standardize
 from millrace.operators.duplicates import mark_duplicates
-from millrace.operators.filters import filter_range
 from millrace.operators.frames import other_columns
 from millrace.operators.gaps import fill_gaps
 from millrace.operators.joins import flag_key, having_key, lookup_join
@@ -21,8 +20,8 @@ from millrace.plans.tables import (
     RUN_DATE,
     current_customers,
     current_orders,
-    distinct_rows,
     flat_file,
+    order_lines,
 )
 from millrace.sinks.exports import export_csv, export_json
 from millrace.sources.csv_input import CsvInput
@@ -36,7 +35,7 @@ def with_typed_dates(orders: DataFrame) -> DataFrame:
 
 def cleaned_orders(orders: DataFrame, customers: DataFrame, run_date: dt.date) -> DataFrame:
     """Fill amounts, drop negative ones and unknown customers, unify statuses, flag bad dates."""
-    paid = filter_range(handle_missing(orders, {"amount": "mean"}), "amount", lower=0)
+    paid = handle_missing(orders, {"amount": "mean"}).where(in_range("amount", 0, allow_null=True))
     status = standardize("status", ["strip", "lowercase"])
     ordered, delivered = F.col("order_date"), F.col("delivery_date")
     dates_fit = (ordered <= run_date) & (delivered.isNull() | (delivered > ordered))
@@ -78,7 +77,7 @@ def clean_order_feed(
     orders = current_orders(
         spark, data_dir, "customer_id", "order_date", "total_amount", "status", "shipping_address"
     )
-    lines = distinct_rows(spark, data_dir, "order_items", "item_id", "order_id", "quantity")
+    lines = order_lines(spark, data_dir, "order_id", "quantity")
     quantities = lines.groupBy("order_id").agg(F.sum("quantity").alias("quantity"))
     feed = checkpoint(orders.join(quantities, "order_id", "left"))
     least, greatest = ORDER_AMOUNT_RANGE

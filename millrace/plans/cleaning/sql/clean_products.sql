@@ -19,7 +19,8 @@ SELECT product_id,
     array_to_string(list_transform(
         regexp_extract_all(product_name, '\pL+|\PL+'), lambda run: upper(run[1]) || lower(run[2:])
     ), '') AS product_name,
-    coalesce(price, median(price) FILTER (category IS NOT NULL) OVER (PARTITION BY category)) AS price,
+    coalesce(price, median(price) FILTER (category IS NOT NULL) OVER (PARTITION BY category))
+        AS price,
     coalesce(category, 'Uncategorized') AS category,
     if(stock < 0, 0, stock) AS stock, supplier_id
 FROM unified

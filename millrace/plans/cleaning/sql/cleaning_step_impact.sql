@@ -21,7 +21,9 @@ WITH loaded AS (
     SELECT step_no, step_name, count(line_no) AS rows_after,
         coalesce(sum(8 - list_count(cells)), 0)::BIGINT AS missing_cells,
         count(line_no) - count(DISTINCT cells) AS duplicate_rows
-    FROM (VALUES (1, 'load'), (2, 'deduplicate'), (3, 'fill'), (4, 'age_range')) s(step_no, step_name)
+   
+    FROM (VALUES (1, 'load'), (2, 'deduplicate'), (3, 'fill'), (4, 'age_range'))
+        steps(step_no, step_name)
     LEFT JOIN outputs USING (step_no)
     GROUP BY ALL
 )

@@ -28,7 +28,9 @@ def event_document_extract(
         & (F.col("metadata.device") == "mobile")
         & (amount > 100)
         & (amount < 500)
-    ).select("event_id", "user_id", "event_type", "event_timestamp", "page", amount, "metadata.country")
+    ).select(
+        "event_id", "user_id", "event_type", "event_timestamp", "page", amount, "metadata.country"
+    )
     order = [F.desc_nulls_last("event_timestamp"), amount.desc(), F.asc("event_id")]
     return top_rows(matches.distinct(), order, limit).select("place", *matches.columns)
 

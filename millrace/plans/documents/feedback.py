@@ -50,12 +50,14 @@ def feedback_sentiment_score(
     reviews = checkpoint(
         read_table(spark, data_dir, "feedback_docs")
         .where(F.col("comment_text") != "")
-        .select("feedback_id", "comment_text", *aliased({"label": label, "is_training": is_training}))
+        .withColumns({"label": label, "is_training": is_training})
+        .select("feedback_id", "label", "is_training", "comment_text")
         .distinct()
     )
     score = fit_sentiment(reviews.where("is_training"), "comment_text", "label")
-    rounded = F.col("score").cast("decimal(5,4)").alias("sentiment_score")
-    scores = checkpoint(score(reviews, "score").select("feedback_id", "label", "is_training", rounded))
+    scored = score(reviews, "sentiment_score").drop("comment_text")
+    rounded = F.col("sentiment_score").cast("decimal(5,4)")
+    scores = checkpoint(scored.withColumn("sentiment_score", rounded))
     held_out = scores.where(F.isnotnull("label") & ~F.col("is_training"))
     quality = ranking_quality(held_out, "sentiment_score", "label")
     export_json(quality, f"{output_folder(spark, output_dir)}/sentiment_quality", run_date)

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import money_total, share
 from millrace.operators.filters import run_sql, time_slice
 from millrace.operators.frames import small_table
+from millrace.operators.ordering import top_rows
 from millrace.operators.unions import union_by_name
 from millrace.plans.tables import (
+    ROW_IDENTITIES,
     RUN_DATE,
     current_customers,
-    current_orders,
     orders_between,
     read_table,
 )
@@ -123,7 +124,7 @@ def database_query_extract(
     The table is read over JDBC from ``source``, once, with columns and condition pushed down.
     Without a source it is the current state of the stored orders.
     """
-    table = current_orders(spark, data_dir) if source is None else read_database(spark, source)
+    table = read_database(spark, source) if source else _queryable(spark, data_dir, "shop_orders")
     rows = checkpoint(extract(table, columns, condition, parameters))
     export_json(column_gaps(rows), f"{output_folder(spark, output_dir)}/extract_report", run_date)
     return rows
@@ -143,7 +144,13 @@ def sql_report(
     return run_sql(
         query,
         parameters,
-        customers=current_customers(spark, data_dir),
-        orders=current_orders(spark, data_dir),
+        customers=_queryable(spark, data_dir, "shop_customers"),
+        orders=_queryable(spark, data_dir, "shop_orders"),
         lines=read_table(spark, data_dir, "order_items").distinct(),
     )
+
+
+def _queryable(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Return the newest states in a form from which Spark reads only the columns that SQL uses."""
+    key, version = ROW_IDENTITIES[name]
+    return top_rows(read_table(spark, data_dir, name), F.desc(version), 1, by=key).drop("place")

@@ -36,7 +36,8 @@ def orders_watermark_extract(
 ) -> DataFrame:
     """Append, run by run, the orders created since the mark that are not cancelled."""
     extract = _extract_orders(spark, data_dir, run_times, _folder(spark, output_dir))
-    return extract.rows().join(extract.runs().select("run_no", "new_mark"), "run_no")
+    # There is one mark per finished load, however many orders there are.
+    return extract.rows().join(F.broadcast(extract.runs().select("run_no", "new_mark")), "run_no")
 
 
 def missed_orders_backfill(

@@ -2,12 +2,14 @@
 WITH seen AS (
     SELECT * FROM extract_runs JOIN shop_orders ON visible_at <= run_time
     QUALIFY row_number() OVER (PARTITION BY run_no, order_id ORDER BY updated_at DESC) = 1
-), marked AS (
-    SELECT *, max(created_at) OVER (ORDER BY run_no) AS new_mark,
-        max(created_at) OVER (ORDER BY run_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-            AS old_mark
-    FROM seen WHERE status <> 'cancelled'
+        AND status <> 'cancelled'
+), marks AS (
+    SELECT run_no,
+        (SELECT max(created_at) FROM seen WHERE seen.run_no < runs.run_no) AS old_mark,
+        (SELECT max(created_at) FROM seen WHERE seen.run_no <= runs.run_no) AS new_mark
+    FROM extract_runs runs
 )
 SELECT run_no, order_id, customer_id, order_date, total_amount, created_at, new_mark
-FROM marked
+FROM seen
+JOIN marks USING (run_no)
 WHERE old_mark IS NULL OR created_at > old_mark

@@ -5,5 +5,7 @@ WITH seen AS (
     QUALIFY row_number() OVER (PARTITION BY run_no, doc_id ORDER BY payload_id DESC) = 1
 )
 SELECT * FROM seen
-WINDOW earlier AS (ORDER BY run_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-QUALIFY max(updated_at) OVER earlier IS NULL OR updated_at > max(updated_at) OVER earlier
+WHERE updated_at > ALL (
+    SELECT updated_at FROM seen earlier
+    WHERE earlier.run_no < seen.run_no AND updated_at IS NOT NULL
+)

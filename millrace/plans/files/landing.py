@@ -21,7 +21,9 @@ def report_skipped(
     export_json(contents.skipped_files(), f"{folder}/skipped_files/{kind}", run_date)
 
 
-def file_manifest(spark: SparkSession, data_dir: str, *, landing_dir: str | None = None) -> DataFrame:
+def file_manifest(
+    spark: SparkSession, data_dir: str, *, landing_dir: str | None = None
+) -> DataFrame:
     """List every delivered file with its name, date, size, time and row count."""
     return manifest(landed_files(spark, data_dir, "**", landing_dir))
 

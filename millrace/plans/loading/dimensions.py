@@ -110,12 +110,15 @@ def dim_date_load(
     return _with_order_count(table.read(days.schema), data_dir, "date_key", date_key("order_date"))
 
 
-def dim_time_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def dim_time_load(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Add the absent minutes to the time-of-day dimension, and show the orders in each minute."""
     minutes = day_minutes(spark)
     table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/dim_time", "time_key")
     table.add_absent(minutes)
-    return _with_order_count(table.read(minutes.schema), data_dir, "time_key", time_key("order_date"))
+    stored = table.read(minutes.schema)
+    return _with_order_count(stored, data_dir, "time_key", time_key("order_date"))
 
 
 def dimension_change_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,7 +118,8 @@ def fact_feedback_load(
         *["rating", "feedback_category", "comment_length"],
     )
     if sentiment is not None:
-        facts = facts.join(sentiment.select("feedback_id", "sentiment_score"), "feedback_id", "left")
+        scores = sentiment.select("feedback_id", "sentiment_score")
+        facts = facts.join(scores, "feedback_id", "left")
     table = KeyedTable(spark, f"{folder}/fact_feedback", "feedback_id")
     log.info("added %d feedback facts", table.add_absent(facts)["rows"])
     return table.read(facts.schema)

@@ -10,7 +10,8 @@ WITH days AS (
         list_transform([product_name, category, price::TEXT], lambda text: coalesce(text, ''))
             AS tracked
     FROM days
-    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY product_id ORDER BY effective_date)
+    QUALIFY tracked IS DISTINCT FROM lag(tracked)
+        OVER (PARTITION BY product_id ORDER BY effective_date)
 )
 SELECT * EXCLUDE (tracked),
     coalesce(lead(effective_date) OVER history - 1, DATE '9999-12-31') AS expiration_date,

@@ -1,6 +1,7 @@
 -- The customers' versions as four quarterly loads saw them, without their surrogate keys.
 WITH loads AS (
-    SELECT range AS load_no, TIMESTAMP '2024-10-01' + to_months(3 * range) AS valid_from FROM range(4)
+    SELECT range AS load_no, TIMESTAMP '2024-10-01' + to_months(3 * range) AS valid_from
+    FROM range(4)
 ), staged AS (
     SELECT load_no, customer_id, first_name || ' ' || last_name AS customer_name, email, phone,
         address, city, country, valid_from

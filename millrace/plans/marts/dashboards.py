@@ -21,8 +21,8 @@ from millrace.plans.tables import (
     current_orders,
     current_products,
     dated_orders,
-    distinct_rows,
     lines_of,
+    order_lines,
 )
 from millrace.storage import checkpoint
 
@@ -121,7 +121,10 @@ def sales_leaderboards(spark: SparkSession, data_dir: str, *, limit: int = 10) -
     ]
     labelled = board(categories, "category", "label").union(board(countries, "country", "label"))
     ranked = with_running_total(
-        labelled.withColumn("one", F.lit(1)), "one", [by_revenue, F.asc_nulls_last("label")], "board"
+        labelled.withColumn("one", F.lit(1)),
+        weight="one",
+        order_by=[by_revenue, F.asc_nulls_last("label")],
+        by="board",
     ).withColumn("place", (F.col("below") + 1).cast("int"))
     columns = ["board", "place", "entity_id", "label", "revenue", "order_count"]
     return union_by_name([*best, ranked]).select(*columns)
@@ -152,9 +155,7 @@ def _city() -> Column:
 
 def _order_revenue(orders: DataFrame, data_dir: str) -> DataFrame:
     """Add the number of ``lines`` and their ``revenue`` to the orders that have any."""
-    lines = distinct_rows(
-        orders.sparkSession, data_dir, "order_items", "item_id", "order_id", "total_price"
-    )
+    lines = order_lines(orders.sparkSession, data_dir, "order_id", "total_price")
     sums = lines.groupBy("order_id").agg(
         F.count("*").alias("lines"), F.sum("total_price").alias("revenue")
     )

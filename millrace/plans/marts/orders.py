@@ -120,7 +120,8 @@ def trailing_kpis(
 
 
 def _with_rating(days: DataFrame, ratings: DataFrame) -> DataFrame:
-    rated = ratings.distinct().groupBy(DAY).agg(F.sum("rating").alias("stars"), F.count("*").alias("n"))
+    per_day = ratings.distinct().groupBy(DAY)
+    rated = per_day.agg(F.sum("rating").alias("stars"), F.count("*").alias("n"))
     mean = rounded_ratio("stars", "n", 3, 2).alias("avg_customer_rating")
     return days.join(rated, DAY, "left").select(*days.columns, mean)
 
@@ -138,7 +139,8 @@ def _touched_days(earlier: DataFrame, batch: DataFrame, ratings: DataFrame) -> D
         for states in (earlier, earlier.union(batch))
     )
     moved = before.union(after).groupBy("customer_id", DAY).count().where(F.col("count") == 1)
-    return touched.select(DAY).union(moved.select(DAY)).union(ratings.select(DAY)).dropna().distinct()
+    days = touched.select(DAY).union(moved.select(DAY)).union(ratings.select(DAY))
+    return days.dropna().distinct()
 
 
 def _figures_of(days: DataFrame, states: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ WITH entries AS (
     FROM sold_lines LEFT JOIN current_customers USING (customer_id)
 )
 SELECT board,
-    row_number() OVER (PARTITION BY board ORDER BY sum(total_price) DESC, entity_id, label NULLS LAST)
+    row_number()
+        OVER (PARTITION BY board ORDER BY sum(total_price) DESC, entity_id, label NULLS LAST)
         ::INT AS place,
     entity_id, label, sum(total_price)::DECIMAL(20, 2) AS revenue,
     count(DISTINCT order_id) AS order_count

@@ -7,7 +7,7 @@ from millrace.functions.numbers import to_money
 from millrace.operators.joins import lookup_join, nest_join
 from millrace.operators.reshape import pivot, unpivot
 from millrace.plans.rules import FILE_STATUSES
-from millrace.plans.tables import current_orders, current_products, distinct_rows, flat_file
+from millrace.plans.tables import current_orders, current_products, flat_file, order_lines
 
 
 def orders_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +25,9 @@ def order_measures_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_with_nested_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one document per order that holds its lines, named from the latest catalog."""
-    line = ["item_id", "order_id", "product_id", "quantity", "total_price"]
+    sold = order_lines(spark, data_dir, "order_id", "product_id", "quantity", "total_price")
     products = current_products(spark, data_dir, "product_name", "category")
-    lines = lookup_join(distinct_rows(spark, data_dir, "order_items", *line), products, "product_id")
+    lines = lookup_join(sold, products, "product_id")
     fields = ["item_id", "product_id", "product_name", "category", "quantity", "total_price"]
     orders = current_orders(spark, data_dir, "customer_id")
     return nest_join(orders, lines, "order_id", "order_lines", fields).select(

@@ -50,5 +50,6 @@ def custom_discount_summary(
     has_list_price = is_finite("price") & (F.col("price") * F.col("quantity") != 0)
     priced = orders.where(has_list_price & is_finite("amount"))
     discounts = with_calculation(priced, "discount", calculation)
-    summary = aggregate(discounts, "product_id", {"line_no": "count", "discount": ["max", reduction]})
+    reductions = {"line_no": "count", "discount": ["max", reduction]}
+    summary = aggregate(discounts, "product_id", reductions)
     return summary.toDF("product_id", "order_rows", "max_discount_bp", "trimmed_discount_bp")

@@ -36,6 +36,7 @@ def raw_response_landing(
     return (
         spark.read.schema(rows.schema)
         .parquet(folder)
+        .fillna({"source_name": ""})
         .groupBy(landing)
         .agg(
             F.count("*").alias("responses"),

@@ -13,4 +13,4 @@ SELECT request_id, record_no::INT AS record_no,
     if(json_type(post, '/id') LIKE '%BIGINT', try_cast(post ->> '/id' AS BIGINT), NULL) AS post_id,
     if(json_type(post, '/title') = 'VARCHAR', post ->> '/title', NULL) AS title,
     if(json_type(post, '/body') = 'VARCHAR', post ->> '/body', NULL) AS body
-FROM (SELECT request_id, unnest(posts) AS post, generate_subscripts(posts, 1) AS record_no FROM listed)
+FROM (SELECT *, unnest(posts) AS post, generate_subscripts(posts, 1) AS record_no FROM listed)

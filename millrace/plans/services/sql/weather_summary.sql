@@ -20,7 +20,8 @@ SELECT city, try_cast((document -> '/main/temp')::TEXT AS DOUBLE) AS current_tem
         document ->> '$.weather[0].description', NULL) AS description,
     min_temperature, max_temperature, avg_humidity,
     coalesce(current_temperature < 0, false) AS frost_alert,
-    coalesce(try_cast((document -> '/main/humidity')::TEXT AS DOUBLE) > 80, false) AS humidity_alert,
+    coalesce(try_cast((document -> '/main/humidity')::TEXT AS DOUBLE) > 80, false)
+        AS humidity_alert,
     coalesce(try_cast((document -> '/wind/speed')::TEXT AS DOUBLE) > 10, false) AS wind_alert
 FROM newest
 LEFT JOIN outlook USING (city)

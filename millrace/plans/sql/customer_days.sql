@@ -3,7 +3,8 @@ WITH days AS (
     SELECT *, last_updated::DATE AS effective_date,
         list_transform([city, country, email, phone], lambda text: coalesce(text, '')) AS tracked
     FROM shop_customers
-    QUALIFY row_number() OVER (PARTITION BY customer_id, effective_date ORDER BY last_updated DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY customer_id, effective_date ORDER BY last_updated DESC) = 1
 )
 SELECT *,
     CASE

@@ -55,6 +55,15 @@ SCHEMAS = {
         http_status int, body string""",
 }
 
+# The tables whose rows may arrive twice, and the columns in which only such copies agree.
+ROW_IDENTITIES = {
+    "shop_customers": ("customer_id", "last_updated"),
+    "shop_orders": ("order_id", "updated_at"),
+    "order_items": ("item_id",),
+    "web_events": ("event_id",),
+    "feedback_docs": ("feedback_id",),
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
@@ -90,9 +99,10 @@ def payloads(spark: SparkSession, data_dir: str, *source_names: str) -> DataFram
     return staged.where(F.col("source_name").isin(*source_names))
 
 
-def distinct_rows(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
-    """Return some columns of a table whose rows may arrive twice; the first column is their id."""
-    return read_table(spark, data_dir, name).select(*columns).distinct()
+def order_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Return each order line once: its id and the columns named."""
+    lines = read_table(spark, data_dir, "order_items")
+    return lines.select(*ROW_IDENTITIES["order_items"], *columns).distinct()
 
 
 def current_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -144,8 +154,7 @@ def dated_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
 
 def lines_of(orders: DataFrame, data_dir: str, *columns: str) -> DataFrame:
     """Return the distinct lines of the given orders, each with its order's columns."""
-    needed = ["item_id", "order_id", *columns]
-    lines = distinct_rows(orders.sparkSession, data_dir, "order_items", *needed)
+    lines = order_lines(orders.sparkSession, data_dir, "order_id", *columns)
     return lookup_join(lines, orders, "order_id", "inner")
 
 

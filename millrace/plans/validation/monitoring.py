@@ -11,7 +11,7 @@ from millrace.functions.predicates import in_range, is_email
 from millrace.operators.filters import time_slice
 from millrace.operators.unions import union_by_name
 from millrace.plans.rules import RATING_RANGE, order_checks
-from millrace.plans.tables import AS_OF, read_as_stored, read_table
+from millrace.plans.tables import AS_OF, ROW_IDENTITIES, read_as_stored, read_table
 from millrace.quality.checks import ForeignKey, foreign_key_report
 from millrace.quality.metrics import column_gaps, quality_by_group
 from millrace.quality.profile import freshness
@@ -20,7 +20,7 @@ from millrace.sources.documents import collection_size
 from millrace.storage import checkpoint, output_folder
 
 DATABASE_TABLES = ("shop_customers", "shop_orders", "order_items")
-DOCUMENT_IDS = {"web_events": "event_id", "feedback_docs": "feedback_id"}
+COLLECTIONS = ("web_events", "feedback_docs")
 
 # The column that tells when each source was last brought up to date.
 UPDATE_TIMES = {
@@ -60,6 +60,7 @@ def daily_quality(
             time_slice(read_table(spark, data_dir, name), arrival, first_day, last_day),
             {"source_name": F.lit(name), "run_date": day_of(arrival)},
             checks,
+            ROW_IDENTITIES[name],
         )
         for name, (arrival, checks) in sources.items()
     )
@@ -120,10 +121,10 @@ def source_column_stats(
 def collection_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document collection's distinct documents and their bytes as JSON."""
     return union_by_name(
-        collection_size(read_table(spark, data_dir, name), key=key).select(
+        collection_size(read_table(spark, data_dir, name), key=ROW_IDENTITIES[name]).select(
             F.lit(name).alias("collection"), "*"
         )
-        for name, key in DOCUMENT_IDS.items()
+        for name in COLLECTIONS
     )
 
 

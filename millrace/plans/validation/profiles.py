@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.operators.aggregation import describe, value_counts
 from millrace.operators.sketches import estimated_fences
 from millrace.plans.rules import AMOUNT_CLASSES, QUANTITY_CLASSES
-from millrace.plans.tables import distinct_rows, read_table
+from millrace.plans.tables import read_table
 from millrace.quality.profile import estimate_profile, profile_columns
 
 
@@ -32,7 +32,8 @@ def approx_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each product's quartiles of line totals and count the lines outside its fences."""
-    lines = distinct_rows(spark, data_dir, "order_items", "item_id", "product_id", "total_price")
-    return estimated_fences(lines, "product_id", "total_price").withColumnsRenamed(
+    lines = read_table(spark, data_dir, "order_items")
+    totals = lines.select("item_id", "product_id", "total_price")
+    return estimated_fences(totals, "product_id", "total_price", distinct=True).withColumnsRenamed(
         {"row_count": "line_count", "outliers": "outlier_lines"}
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import money_total
 from millrace.operators.duplicates import latest
 from millrace.plans.extracts.incremental import typed_payments
-from millrace.plans.tables import current_orders, distinct_rows, payloads
+from millrace.plans.tables import current_orders, order_lines, payloads
 
 
 def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,13 +16,11 @@ def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     yet is no finding.
     """
     orders = current_orders(spark, data_dir, "total_amount")
-    lines = distinct_rows(spark, data_dir, "order_items", "item_id", "order_id", "total_price")
-    versions = typed_payments(payloads(spark, data_dir, "payments"))
-    payments = latest(
-        versions.select("doc_id", "payload_id", "order_id", "amount", "status"),
-        "doc_id",
-        "payload_id",
-    ).where((F.col("status") == "completed") & F.isnotnull("order_id"))
+    lines = order_lines(spark, data_dir, "order_id", "total_price")
+    needed = ["doc_id", "payload_id", "order_id", "amount", "status"]
+    versions = typed_payments(payloads(spark, data_dir, "payments")).select(needed)
+    settles_an_order = (F.col("status") == "completed") & F.isnotnull("order_id")
+    payments = latest(versions, "doc_id", "payload_id").where(settles_an_order)
 
     def summed(rows: DataFrame, amount: str, name: str) -> DataFrame:
         return rows.groupBy("order_id").agg(money_total(amount).alias(name))

@@ -26,6 +26,7 @@ SELECT metric, subject, share AS metric_value,
     END AS grade
 FROM shares
 UNION ALL
-SELECT 'weighted_score', 'all', 0.4 * completeness + 0.3 * uniqueness + 0.3 * validity, NULL FROM means
+SELECT 'weighted_score', 'all', 0.4 * completeness + 0.3 * uniqueness + 0.3 * validity, NULL
+FROM means
 UNION ALL
 SELECT 'report_score', 'all', (completeness + 1 - duplicates) / 2, NULL FROM means

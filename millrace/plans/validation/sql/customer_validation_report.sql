@@ -19,8 +19,8 @@ WITH flags AS (
         ON COLUMNS(* EXCLUDE (n)) INTO NAME flag VALUE valid_rows
     )
 )
-SELECT if(flag IN ('is_adult', 'valid_city', 'has_valid_email', 'all_business'), 'business', 'domain')
-        AS layer,
+SELECT if(flag IN ('is_adult', 'valid_city', 'has_valid_email', 'all_business'),
+        'business', 'domain') AS layer,
     if(flag LIKE 'all%', 'all', flag) AS check_name,
     valid_rows, n - valid_rows AS invalid_rows, pass_rate,
     0.3 + sum(pass_rate * CASE flag WHEN 'all_domain' THEN 0.4 WHEN 'all_business' THEN 0.3 END)

@@ -14,10 +14,12 @@ WITH children AS (
 ), judged AS (
     SELECT children.*, parents.child_column IS NULL AS is_orphan
     FROM children LEFT JOIN parents
-        ON children.child_column = parents.child_column AND children.id IS NOT DISTINCT FROM parents.id
+        ON children.child_column = parents.child_column
+            AND children.id IS NOT DISTINCT FROM parents.id
 )
 SELECT child_column, count(is_orphan) AS total_rows, count(*) FILTER (NOT is_orphan) AS valid_rows,
-    count(*) FILTER (is_orphan) AS orphan_rows, count(DISTINCT id) FILTER (is_orphan) AS orphan_keys,
+    count(*) FILTER (is_orphan) AS orphan_rows,
+    count(DISTINCT id) FILTER (is_orphan) AS orphan_keys,
     coalesce(list_sort(list_distinct(list(id) FILTER (is_orphan)))[:10], []) AS first_orphans
 FROM unnest([
     'orders_raw.customer_id', 'orders_raw.product_id', 'order_items.order_id',

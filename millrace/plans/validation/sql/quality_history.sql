@@ -1,6 +1,7 @@
 -- Validity, duplicates and gaps per source and day of arrival.
 WITH arrivals AS (
-    SELECT 'shop_orders' AS source_name, visible_at::DATE AS run_date, to_json(shop_orders) AS cells,
+    SELECT 'shop_orders' AS source_name, visible_at::DATE AS run_date,
+        to_json(shop_orders) AS cells,
         total_amount BETWEEN 0 AND 1000000
             AND status IN ('pending', 'processing', 'shipped', 'delivered', 'cancelled') AS is_valid
     FROM shop_orders
@@ -17,7 +18,8 @@ WITH arrivals AS (
         sum(len(list_filter(json_type(cells, '$.*'), lambda kind: kind = 'NULL')))::BIGINT AS gaps
     FROM arrivals WHERE run_date IS NOT NULL GROUP BY ALL
 )
-SELECT source_name, run_date, n AS total_records, valid_records, n - valid_records AS invalid_records,
+SELECT source_name, run_date, n AS total_records, valid_records,
+    n - valid_records AS invalid_records,
     n - different AS duplicate_records, gaps AS null_values_count,
     ((20000 * (all_cells - gaps) + all_cells) // (2 * all_cells) * 0.0001)::DECIMAL(5, 4)
         AS completeness_rate,

@@ -142,21 +142,31 @@ def column_gaps(df: DataFrame) -> DataFrame:
     return summary_rows(nans_to_nulls(df), columns)
 
 
-def quality_by_group(df: DataFrame, by: Mapping[str, Column], checks: Checks) -> DataFrame:
+def quality_by_group(
+    df: DataFrame, by: Mapping[str, Column], checks: Checks, identity: Names | None = None
+) -> DataFrame:
     """Count and rate validity, duplicates and gaps per group, such as per day of arrival.
 
     Groups are computed from the row, and rows without one are left out. ``error_details`` gives
-    the failures per check.
+    the failures per check. If rows that agree in some ``identity`` columns are always copies,
+    name them, and only those columns are shuffled.
     """
-    copies = nans_to_nulls(df).groupBy(*cols(df.columns)).agg(F.count("*").alias("_copies"))
+    outcomes = {f"_passes_{name}": holds(check) for name, check in checks.items()}
+    findings = {**by, **outcomes, "_gaps": count_true(col(name).isNull() for name in df.columns)}
+    row = {f"_cell_{name}": col(name) for name in as_list(identity) or df.columns}
+    copies = (
+        nans_to_nulls(df)
+        .where(all_of(key.isNotNull() for key in by.values()))
+        .groupBy(*aliased({**findings, **row}))
+        .agg(F.count("*").alias("_copies"))
+    )
 
     def rows_where(condition: Column) -> Column:
         return total(F.when(condition, F.col("_copies")))
 
-    rows, valid = F.sum("_copies"), rows_where(all_of(checks.values()))
-    cells = rows * len(df.columns)
-    gaps = F.sum(F.col("_copies") * count_true(col(name).isNull() for name in df.columns))
-    failures = record(**{name: rows_where(~holds(check)) for name, check in checks.items()})
+    rows, valid = F.sum("_copies"), rows_where(all_of(cols(outcomes)))
+    cells, gaps = rows * len(df.columns), F.sum(F.col("_copies") * F.col("_gaps"))
+    failures = record(**{name: rows_where(~col(f"_passes_{name}")) for name in checks})
     figures = {
         "total_records": rows,
         "valid_records": valid,
@@ -168,5 +178,4 @@ def quality_by_group(df: DataFrame, by: Mapping[str, Column], checks: Checks) ->
         "uniqueness_rate": rounded_ratio(F.count("*"), rows, 5, 4),
         "error_details": F.to_json(failures),
     }
-    grouped = copies.where(all_of(key.isNotNull() for key in by.values()))
-    return grouped.groupBy(*aliased(by)).agg(*aliased(figures))
+    return copies.groupBy(*cols(by)).agg(*aliased(figures))

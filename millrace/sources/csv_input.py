@@ -50,7 +50,7 @@ class CsvInput:
 
 
 class CsvRows(NamedTuple):
-    """The typed ``rows`` of an input, and the ``source_file`` and ``raw`` text of those rejected."""
+    """An input's typed ``rows``, and the ``source_file`` and ``raw`` text of those rejected."""
 
     rows: DataFrame
     rejected: DataFrame

@@ -5,7 +5,6 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millrace.functions.columns import cols
 from millrace.operators.filters import filter_sql
@@ -41,14 +40,14 @@ class DatabaseTable:
 def read_database(spark: SparkSession, source: DatabaseTable) -> DataFrame:
     """Return the table as a lazy scan; Spark pushes later filters and projections into it.
 
-    The outer ranges of a split read are open and one takes the nulls, so no row is lost or repeated.
+    A split read loses and repeats no row: its outer ranges are open, and one takes the nulls.
     """
     options = source.jdbc_options()
     if source.split_by:
         ends = f"MIN({source.split_by}) AS least_value, MAX({source.split_by}) AS greatest_value"
         query = {**options, "dbtable": f"(SELECT {ends} FROM {source.table}) bounds"}
         bounds = spark.read.load(format="jdbc", **query)
-        lower, upper = bounds.select([F.col(name).cast("string") for name in bounds.columns]).first()
+        lower, upper = bounds.select([end.cast("string") for end in cols(bounds.columns)]).first()
         if lower is not None:
             options |= {
                 "partitionColumn": source.split_by,

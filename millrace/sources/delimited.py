@@ -61,7 +61,8 @@ def split_fields(raw: Column, delimiter: Column) -> Column:
         inner = F.regexp_replace(field, r'\A"|"("?)', "$1")
         return F.when(field.startswith('"'), inner).otherwise(field)
 
-    quoted = F.regexp_extract_all(F.concat(delimiter, raw), _pattern(f"SEP({_FIELD})", delimiter), 1)
+    after_separator = _pattern(f"SEP({_FIELD})", delimiter)
+    quoted = F.regexp_extract_all(F.concat(delimiter, raw), after_separator, 1)
     plain = F.split(raw, _pattern("SEP", delimiter))
     return F.when(raw.contains('"'), F.transform(quoted, unquoted)).otherwise(plain)
 
@@ -84,7 +85,8 @@ def with_delimiter(
 
     def trial(rank: int, name: str, separator: str) -> Column:
         delimiter = F.lit(separator)
-        head = F.regexp_substr("text", _pattern(rf"(?:{_RECORD}[\r\n]*+){{1,{records}}}", delimiter))
+        leading = _pattern(rf"(?:{_RECORD}[\r\n]*+){{1,{records}}}", delimiter)
+        head = F.regexp_substr("text", leading)
         widths = F.array_distinct(
             F.transform(
                 split_records(head, delimiter), lambda raw: F.size(split_fields(raw, delimiter))

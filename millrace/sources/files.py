@@ -68,7 +68,7 @@ def matching(files: DataFrame, pattern: str) -> DataFrame:
 
 
 def newest(files: DataFrame, since: dt.datetime, limit: int, by: Names = ()) -> DataFrame:
-    """Keep the newest files modified at or after a time, overall or per group, with their ``place``.
+    """Keep the newest files modified since a time, overall or per group, with their ``place``.
 
     Files are ranked without their bytes, which are then fetched for the chosen ones only.
     """

@@ -32,7 +32,7 @@ class RetryPolicy:
     """When a request is tried again, and how long to wait before.
 
     A 2xx status succeeds and any 4xx but 429 fails at once. Everything else, a network error
-    included, is tried again after ``delay_seconds``; a 429 waits twice that, times the try's number.
+    included, waits ``delay_seconds``; a 429 waits twice that, times the try's number.
     """
 
     max_tries: int = 3
@@ -86,7 +86,7 @@ def landing_rows(answers: DataFrame, envelope: str = "data") -> DataFrame:
 
 @dataclass(frozen=True)
 class PagedListings:
-    """The ``records`` read from listings, and their ``pulls`` with ``pages`` and ``is_complete``."""
+    """Listings' ``records``, and their ``pulls`` with ``pages`` and ``is_complete``."""
 
     records: DataFrame
     pulls: DataFrame

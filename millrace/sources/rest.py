@@ -167,7 +167,12 @@ def _paging(page_limit: int, **place: Column) -> Column:
 
 def _paging_params(request: dict) -> dict:
     size = "limit" if request.get("page_no") is None else "per_page"
-    names = {size: "page_limit", "offset": "page_offset", "page": "page_no", "cursor": "page_cursor"}
+    names = {
+        size: "page_limit",
+        "offset": "page_offset",
+        "page": "page_no",
+        "cursor": "page_cursor",
+    }
     return {name: request[key] for name, key in names.items() if request.get(key) is not None}
 
 

@@ -7,7 +7,7 @@ from millrace.functions.dates import day_of, month_label
 from millrace.functions.numbers import money_total
 from millrace.operators.merge import fold_states
 from millrace.plans.rules import order_checks
-from millrace.plans.tables import SCHEMAS
+from millrace.plans.tables import ROW_IDENTITIES, SCHEMAS
 from millrace.session import run_together
 from millrace.sinks.store import Load, LoadStore
 from millrace.storage import checkpoint
@@ -76,7 +76,7 @@ def stream_order_quarantine(
         return quarantine.unionByName(clean.withColumn("outcome", F.lit(ACCEPTED)))
 
     def deliver(batch: DataFrame, load: Load) -> None:
-        state = ["order_id", "updated_at"]
+        state = ROW_IDENTITIES["shop_orders"]
         fresh = checkpoint(not_yet_stored(batch, delivered(), state, "run_date", "run_month"))
         run_together(
             spark,

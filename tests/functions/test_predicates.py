@@ -15,7 +15,8 @@ TICK = dt.timedelta(microseconds=1)
 @pytest.mark.parametrize(
     ("condition", "data_type", "passing", "failing"),
     [
-        (p.is_email, "string", ["a.b-c@d.test", "я@д.test"], ["a+b@d.test", " a@d.test", "a@", None]),
+        (p.is_email, "string", ["a.b-c@d.test", "я@д.test"], ["a+b@d.test", " a@d.test", "a@"]),
+        (p.is_email, "string", [], ["", None]),
         (p.is_phone, "string", ["+70000000000"], ["80000000000", "+700000000001", None]),
         (partial(p.is_phone, pattern=r"\+1\d"), "string", ["+12 x"], ["x+12", None]),
         (partial(p.in_range, lower=0, upper=9), "int", [0, 9], [-1, 10, None]),

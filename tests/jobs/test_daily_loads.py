@@ -31,7 +31,8 @@ def test_the_mart_ends_the_same_however_orders_arrive(spark, odd_tables, tmp_pat
 
 def test_ranges_reruns_and_restarts_add_up_to_one_whole_run(spark, odd_tables, tmp_path):
     def run(name, **days):
-        return rows(plans.daily_shop_run(spark, odd_tables, output_dir=f"{tmp_path}/{name}", **days))
+        folder = f"{tmp_path}/{name}"
+        return rows(plans.daily_shop_run(spark, odd_tables, output_dir=folder, **days))
 
     def contents(name):
         folder = f"{tmp_path}/{name}/daily_run"

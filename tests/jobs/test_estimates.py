@@ -75,11 +75,14 @@ def test_sentiment_depends_on_the_comment_alone(spark, all_tables):
     def check(folder):
         reviews = {r["feedback_id"]: r for r in stored_rows(folder, "feedback_docs")}
         scored, by_comment = rows(plans.feedback_sentiment_score(spark, folder)), {}
-        assert [row[0] for row in scored] == sorted(k for k in reviews if reviews[k]["comment_text"])
+        commented = [key for key, review in reviews.items() if review["comment_text"]]
+        assert [row[0] for row in scored] == sorted(commented)
         for key, label, is_training, score in scored:
             rating, time = reviews[key]["rating"] or 0, reviews[key]["feedback_date"]
             assert label == (1 if 4 <= rating <= 5 else 0 if 1 <= rating <= 2 else None)
-            assert is_training == bool(label is not None and time and time < dt.datetime(2025, 4, 1))
-            assert 0 <= score == by_comment.setdefault(reviews[key]["comment_text"].lower(), score) <= 1
+            is_early = time is not None and time < dt.datetime(2025, 4, 1)
+            assert is_training == (label is not None and is_early)
+            assert score == by_comment.setdefault(reviews[key]["comment_text"].lower(), score)
+            assert 0 <= score <= 1
 
     check_each(check, all_tables)

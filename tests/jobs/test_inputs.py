@@ -75,7 +75,8 @@ def test_surplus_lines_are_skipped_and_reported(spark, empty_tables, tmp_path):
     ]
     report = spark.read.json(f"{tmp_path}/clean_customers/report")
     assert rows(report, "rows_read", "rows_kept", "rows_removed", "lines_skipped") == [(2, 1, 1, 1)]
-    assert rows(spark.read.json(f"{tmp_path}/clean_customers/skipped_lines"), "raw") == [(lines[3],)]
+    skipped = spark.read.json(f"{tmp_path}/clean_customers/skipped_lines")
+    assert rows(skipped, "raw") == [(lines[3],)]
 
 
 def test_a_missing_column_fails_the_verdict(spark, empty_tables, tmp_path):
@@ -87,7 +88,8 @@ def test_a_missing_column_fails_the_verdict(spark, empty_tables, tmp_path):
 
 
 def test_a_wrong_type_only_warns(spark, tmp_path):
-    schema = "customer_id bigint, email string, full_name string, age string, city string, phone string"
+    schema = """customer_id bigint, email string, full_name string, age string, city string,
+        phone string"""
     customers = table(schema, (1, "a@shop.test", "Ann", "30", "Kazan", "+70000000000"))
     customers.write.parquet(str(tmp_path / "customers_raw.parquet"))
     plans.customer_validation_report(spark, str(tmp_path), output_dir=str(tmp_path))

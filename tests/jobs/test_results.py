@@ -6,6 +6,7 @@ from millrace import plans
 from millrace.plans.definitions import sql_of, statement_files
 from millrace.sinks.exports import ExportError
 from tests.support import models
+from tests.support.odd_tables import write_tables
 from tests.support.plans import scalable
 from tests.support.tables import assert_matches_sql, assert_same_rows, check_each
 
@@ -52,3 +53,9 @@ def test_job_matches_its_model(spark, job, folders):
 def test_an_empty_export_fails_the_job(spark, job, empty_tables):
     with pytest.raises(ExportError, match="is empty"):
         getattr(plans, job)(spark, empty_tables)
+
+
+def test_orders_stay_when_there_is_no_amount_to_fill_from(spark, tmp_path):
+    row = {"line_no": 1, "customer_id": 1}
+    folder = write_tables(tmp_path, orders_raw=[row], customers_raw=[row])
+    assert_same_rows(plans.clean_orders(spark, folder).select("line_no", "amount"), [(1, None)])

@@ -64,7 +64,8 @@ def test_orders_keep_their_first_owner_and_their_last_values(in_three_waves, shu
 
 
 def test_each_order_state_is_delivered_once(in_three_waves, shuffled, odd_tables):
-    states = {(row["order_id"], row["updated_at"]): row for row in stored_rows(odd_tables, "shop_orders")}
+    arrived = stored_rows(odd_tables, "shop_orders")
+    states = {(row["order_id"], row["updated_at"]): row for row in arrived}
     amounts = defaultdict(list)
     for state in states.values():
         outcome = "accepted" if state["status"] in SHOP_STATUSES else "bad_status"

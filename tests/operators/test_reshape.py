@@ -17,12 +17,13 @@ from tests.support.tables import rows, table, values
 
 @pytest.fixture
 def sales():
-    data = [("a", "x", 1.0), ("a", "x", 2.0), ("a", "y", 6.0), ("b", "y", math.nan), (None, "z", 9.0)]
+    data = [("a", "x", 1), ("a", "x", 2), ("a", "y", 6), ("b", "y", math.nan), (None, "z", 9)]
     return table("shop string, item string, amount double", *data)
 
 
 def test_summaries_skip_missing_keys_and_sum_nothing_to_zero(sales):
-    summary = agg.aggregate(sales, "shop", {"amount": ["sum", "median", "count"], "item": "nunique"})
+    reductions = {"amount": ["sum", "median", "count"], "item": "nunique"}
+    summary = agg.aggregate(sales, "shop", reductions)
     assert summary.columns[1:] == ["amount_sum", "amount_median", "amount_count", "item_nunique"]
     assert rows(summary) == [("a", 9, 2, 3, 2), ("b", 0, None, 0, 1)]
 

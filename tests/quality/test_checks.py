@@ -32,7 +32,8 @@ def test_a_unique_constraint_lets_nulls_repeat():
 @pytest.mark.parametrize(("parents", "known"), [([1, 1], [1]), ([1, None], [None, 1])])
 def test_a_null_key_is_known_only_if_the_parent_has_one(parents, known):
     child, parent = table("key int", 1, 2, None), table("id int", *parents)
-    assert values(checks.flag_known_key(child, "key", parent, "id").where("is_known"), "key") == known
+    flagged = checks.flag_known_key(child, "key", parent, "id")
+    assert values(flagged.where("is_known"), "key") == known
 
 
 def test_valid_and_invalid_rows_add_up_to_the_table():

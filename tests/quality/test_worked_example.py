@@ -43,7 +43,8 @@ def test_validation(spark, shop):
         "all": 3,
     }
     assert values(report.where("layer = 'business'"), "valid_rows") == [16, 17, 20, 21]
-    assert rows(report, "overall_score", "verdict")[0] == (pytest.approx(0.5857, abs=5e-5), "FAILED")
+    [(score, verdict)] = set(rows(report, "overall_score", "verdict"))
+    assert (round(score, 4), verdict) == (0.5857, "FAILED")
 
 
 def test_scores(spark, shop):

@@ -18,9 +18,10 @@ MONDAY, TUESDAY = dt.date(2025, 6, 2), dt.date(2025, 6, 3)
 
 
 def test_a_round_trip_loses_nothing(tmp_path, file_format):
-    texts = [None, "", " ", '""', "\\", "\\N", "null", ' a,"b"\t', "c\r\nd\re\n", "#", "\0", "Ёж\xa0"]
+    texts = [None, "", " ", '""', "\\", "\\N", "null", "#", "\0"]
+    texts += [' a,"b"\t', "c\r\nd\re\n", "Ёж\xa0"]
     rest = [
-        (dt.datetime(2025, 3, 30, 2, 30, 0, 1), dt.date(1, 1, 1), 0.1 + 0.2, Decimal("-0.10"), True),
+        (dt.datetime(2025, 3, 30, 2, 30, 0, 1), dt.date.min, 0.1 + 0.2, Decimal("-0.10"), True),
         (dt.datetime.max, dt.date(1582, 10, 10), -math.inf, None, False),
         (None,) * 5,
     ]

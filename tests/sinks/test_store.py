@@ -62,7 +62,7 @@ def test_an_existing_partition_is_replaced_or_skipped(spark, tmp_path, overwrite
 
 def test_a_failed_write_leaves_partitions_as_they_were(spark, tmp_path):
     write_partitions(table(SCHEMA, (1, "a")), str(tmp_path), "day")
-    failing = spark.range(9).select((1 / F.col("id")).cast("int").alias("x"), F.lit("a").alias("day"))
+    failing = spark.range(9).selectExpr("int(1 / id) AS x", "'a' AS day")
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         write_partitions(failing, str(tmp_path), "day")
     assert rows(spark.read.parquet(str(tmp_path))) == [(1, "a")]

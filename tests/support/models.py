@@ -19,7 +19,9 @@ from millrace.plans.definitions import sql_of
 from tests.support.tables import run_in_duckdb, stored_rows
 
 UNREADABLE = (ValueError, TypeError, AttributeError, LookupError, EOFError, OSError, zlib.error)
-REQUIRED = "delivery_id order_id courier_id pickup_time delivery_time status delivery_duration_minutes"
+REQUIRED = """delivery_id order_id courier_id pickup_time delivery_time status
+    delivery_duration_minutes"""
+SEPARATORS = {"comma": ",", "semicolon": ";", "tab": "\t", "pipe": "|"}
 
 
 def files(data_dir: str, pattern: str) -> Iterator[tuple[str, bytes | None]]:
@@ -48,7 +50,8 @@ def named(table: list[list], repeats: bool = False) -> list[dict]:
 
 
 def integer(text: str | None, bits: int = 64) -> int | None:
-    fits = re.fullmatch("[+-]?[0-9]+", text or "") and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1)
+    limit = 2 ** (bits - 1)
+    fits = re.fullmatch("[+-]?[0-9]+", text or "") and -limit <= int(text) < limit
     return int(text) if fits else None
 
 
@@ -109,9 +112,9 @@ def sheet_records(content: bytes) -> dict[int, dict]:
         kind, text = cell.get("t", "n"), "".join(cell.itertext())
         if kind == "s":
             text = "".join(part("sharedStrings.xml")[int(text)].itertext())
-        cells[int(row)][column] = float(text) if kind == "n" else text == "1" if kind == "b" else text
+        cells[int(row)][column] = {"n": float, "b": lambda flag: flag == "1"}.get(kind, str)(text)
     header = cells.pop(min(cells)) if cells else {}
-    return {row: {header.get(c): value for c, value in found.items()} for row, found in cells.items()}
+    return {row: {header.get(c): v for c, v in found.items()} for row, found in cells.items()}
 
 
 def file_manifest(data_dir):
@@ -167,7 +170,8 @@ def daily_delivery_kpis(data_dir):
     for _, start, end, status in {(row[1], *row[4:7]) for row in delivery_files_union(data_dir)}:
         if start:
             timed = end is not None and end >= start
-            days[start.date()].append(((end - start) // dt.timedelta(minutes=1) if timed else None, status))
+            length = (end - start) // dt.timedelta(minutes=1) if timed else None
+            days[start.date()].append((length, status))
     for day, trips in days.items():
         minutes = [length for length, _ in trips if length is not None]
         mean = int(half_up(Decimal(sum(minutes)) / max(len(minutes), 1), 0))
@@ -193,7 +197,7 @@ def supplier_catalog_scan(data_dir):
         encoding = "windows-1251" if attempt(bytes.decode, content) is None else "utf-8"
         tables = {
             name: lines(content, delimiter, encoding.replace("utf-8", "utf-8-sig"))
-            for name, delimiter in {"comma": ",", "semicolon": ";", "tab": "\t", "pipe": "|"}.items()
+            for name, delimiter in SEPARATORS.items()
         }
         widths = {name: set(map(len, table[:5])) for name, table in tables.items()}
         steady = {name: max(found) for name, found in widths.items() if len(found) == 1}
@@ -202,7 +206,8 @@ def supplier_catalog_scan(data_dir):
             for cell in (record.get for record in named(tables[name], repeats=True)):
                 in_stock = {"true": True, "false": False}.get(str(cell("in_stock")).lower())
                 product = integer(cell("product_id")), cell("product_name"), cell("category")
-                yield path, encoding, name, *product, number(cell("price")), cell("supplier"), in_stock
+                offer = number(cell("price")), cell("supplier"), in_stock
+                yield path, encoding, name, *product, *offer
 
 
 def json_files_scan(data_dir):
@@ -229,8 +234,10 @@ def workbook_scan(data_dir):
     for path, content in files(data_dir, r"sales/.*\.xlsx"):
         for row, record in (attempt(sheet_records, content) or {}).items():
             quantity, price = (typed(record.get(name), float) for name in ("quantity", "price"))
-            whole = typed(int(quantity), int) if quantity is not None and quantity % 1 == 0 else None
-            texts = [typed(record.get(n), str) for n in ("transaction_id", "product_name", "sale_date")]
+            is_whole = quantity is not None and quantity.is_integer()
+            whole = typed(int(quantity), int) if is_whole else None
+            names = "transaction_id", "product_name", "sale_date"
+            texts = [typed(record.get(name), str) for name in names]
             yield path, row, *texts[:2], whole, price, texts[2]
 
 
@@ -249,7 +256,8 @@ def mixed_format_ingest(data_dir):
     for path, content in files(data_dir, "sales/.*"):
         kind = path.split(".")[-1]
         records = attempt(readers.get(kind), content)
-        status = "unsupported" if kind not in readers else "unreadable" if records is None else "loaded"
+        outcome = "unreadable" if records is None else "loaded"
+        status = outcome if kind in readers else "unsupported"
         prices = [number(record.get("price")) for record in records or []]
         cents = [half_up(Decimal(str(p)), 2) for p in prices if p is not None and abs(p) < 1e18]
         yield path, kind, status, len(prices), sum(cents, Decimal())
@@ -257,7 +265,8 @@ def mixed_format_ingest(data_dir):
 
 def file_watermark_filter(data_dir):
     for path, content in files(data_dir, r"sales/.*\.csv"):
-        table, clocks = lines(content), ("sale_date", "timestamp", "date", "created_at", "updated_at")
+        table = lines(content)
+        clocks = "sale_date", "timestamp", "date", "created_at", "updated_at"
         for record in named(table):
             clock = next((name for name in clocks if name in table[0]), None)
             time = moment(record.get(clock)) or moment(record.get(clock), "%Y-%m-%d")
@@ -267,20 +276,22 @@ def file_watermark_filter(data_dir):
 
 def file_schema_check(data_dir):
     expected = dict.fromkeys(["transaction_id", "product_name", "sale_date"], "text")
-    shapes = {"empty": "", "integer": "[+-]?[0-9]+", "float": r"[+-]?[0-9]+(\.[0-9]+)?", "text": "(?s).*"}
+    whole = "[+-]?[0-9]+"
+    shapes = {"empty": "", "integer": whole, "float": rf"{whole}(\.[0-9]+)?", "text": "(?s).*"}
     for path, content in files(data_dir, r"sales/.*\.csv"):
         table = lines(content)
         if table and len(set(table[0])) == len(table[0]):
             for name, kind in (expected | {"quantity": "integer", "price": "float"}).items():
                 cells = [record[name] for record in named(table) if record.get(name)]
-                fitting = (k for k, shape in shapes.items() if all(re.fullmatch(shape, c) for c in cells))
+                fitting = (k for k in shapes if all(re.fullmatch(shapes[k], c) for c in cells))
                 found = next(fitting) if name in table[0] else None
                 yield path, name, kind, found, {None: "error", kind: "ok"}.get(found, "warning")
 
 
 def documents(data_dir: str, source: str) -> Iterator[tuple[dict, dict]]:
     for row in stored_rows(data_dir, "raw_payloads"):
-        if row["source_name"] == source and isinstance(body := attempt(json.loads, row["body"]), dict):
+        body = attempt(json.loads, row["body"])
+        if row["source_name"] == source and isinstance(body, dict):
             yield row, body
 
 
@@ -293,14 +304,15 @@ def user_catalog_merge(data_dir):
         for user in typed(body.get("data"), list) or []:
             if row["http_status"] == 200 and isinstance(user, dict):
                 fields = {"email": str, "id": int, "name": str}
-                users.append((*[typed(user.get(name), kind) for name, kind in fields.items()], "api"))
+                users.append((*[typed(user.get(name), fields[name]) for name in fields], "api"))
     for _, content in files(data_dir, r"users/[^/]*/[^/]*\.csv"):
         for cell in (record.get for record in named(lines(content))):
             users.append((cell("email"), integer(cell("user_id")), cell("full_name"), "csv"))
 
     def rank(user: tuple) -> tuple:
         _, user_id, name, source = user
-        return ["postgres", "api", "csv"].index(source), user_id is None, user_id, name is None, name
+        priority = ["postgres", "api", "csv"].index(source)
+        return priority, user_id is None, user_id, name is None, name
 
     return list({user[0]: user for user in sorted(users, key=rank, reverse=True)}.values())
 
@@ -310,7 +322,8 @@ def user_catalog_statistics(data_dir):
     domains = Counter(email.split("@")[1] for email, *_ in catalog if "@" in (email or ""))
     yield "total", "all", len(catalog)
     yield from (("source", *item) for item in Counter(user[3] for user in catalog).items())
-    yield from (("domain", *item) for item in sorted(domains.items(), key=lambda d: (-d[1], d[0]))[:5])
+    for domain in sorted(domains, key=lambda domain: (-domains[domain], domain))[:5]:
+        yield "domain", domain, domains[domain]
 
 
 def multi_source_extract(data_dir):
@@ -334,7 +347,8 @@ def document_type_conversion(data_dir):
         return (time.astimezone(dt.UTC) if time.tzinfo else time).replace(tzinfo=None).isoformat()
 
     def wrappers(container, path: tuple) -> Iterator[tuple]:
-        for key, value in container.items() if isinstance(container, dict) else enumerate(container):
+        members = container.items() if isinstance(container, dict) else enumerate(container)
+        for key, value in members:
             place = (*path, str(key))
             match list(value.items()) if isinstance(value, dict) else None:
                 case [("$oid" | "$numberDecimal" as kind, str(text))]:
@@ -353,7 +367,8 @@ def document_type_conversion(data_dir):
 def near_duplicate_customers(data_dir):
     dump, sharing = stored_rows(data_dir, "crm_customers"), defaultdict(set)
     for row in dump:
-        email, *name = ((row[n] or "").strip().lower() for n in ("email", "first_name", "last_name"))
+        texts = row["email"], row["first_name"], row["last_name"]
+        email, *name = ((text or "").strip().lower() for text in texts)
         phone = re.sub("[^0-9]", "", row["phone"] or "")
         if re.fullmatch(r"[\w.-]+@[\w.-]+\.\w+", email):
             sharing[email].add(row["row_no"])
@@ -364,7 +379,8 @@ def near_duplicate_customers(data_dir):
         merged = set().union(*[groups[row_no] for row_no in linked])
         groups |= dict.fromkeys(merged, merged)
     for row in dump:
-        yield row["row_no"], row["customer_id"], min(groups[row["row_no"]]), len(groups[row["row_no"]])
+        group = groups[row["row_no"]]
+        yield row["row_no"], row["customer_id"], min(group), len(group)
 
 
 def dated_sales_scan(data_dir):
@@ -388,7 +404,8 @@ def collection_sizes(data_dir):
 
 def merge_duplicate_customers(data_dir):
     def day(text):
-        times = (moment(text, layout) for layout in ("%Y-%m-%d", "%d/%m/%Y", "%d.%m.%Y", "%Y/%m/%d"))
+        layouts = "%Y-%m-%d", "%d/%m/%Y", "%d.%m.%Y", "%Y/%m/%d"
+        times = (moment(text, layout) for layout in layouts)
         return next((time.date() for time in times if time), None)
 
     def money(text):

@@ -1,4 +1,4 @@
-"""Delivered files of every format, many of them corrupted on purpose. All are made up for the tests."""
+"""Delivered files of every format, made up for the tests and often corrupted on purpose."""
 
 import bz2
 import csv
@@ -11,7 +11,8 @@ import zipfile
 from collections.abc import Mapping, Sequence
 from xml.sax.saxutils import escape
 
-TEXTS = ["tea", " Чай ", 'a "b", c;d|e', "two\nlines", "cr\r\nlf", "<&>", "NA", "N/A", "null", "", "\\"]
+TEXTS = ["tea", " Чай ", 'a "b", c;d|e', "two\nlines", "cr\r\nlf", "<&>"]
+TEXTS += ["NA", "N/A", "null", "", "\\"]
 INTEGERS = ["1", "2", "+7", "-3", "007", "3.0", " 4", "two", "3000000000", "9" * 20, "", "NA"]
 PRICES = ["1.005", "2.675", "-2.675", "10", "1e2", "nan", "inf", "free", ""]
 TIMES = [
@@ -76,7 +77,8 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]], inline: bool = False) ->
     links += f'<Relationship Id="s" Type="{_LINKS}/sharedStrings" Target="sharedStrings.xml"/>'
     parts["xl/sharedStrings.xml"] = f"<sst {_MAIN}>{''.join(shared)}</sst>"
     parts["xl/_rels/workbook.xml.rels"] = f"<Relationships>{links}</Relationships>"
-    parts["xl/workbook.xml"] = f'<workbook {_MAIN} xmlns:r="{_LINKS}"><sheets>{listed}</sheets></workbook>'
+    contents = f"<sheets>{listed}</sheets>"
+    parts["xl/workbook.xml"] = f'<workbook {_MAIN} xmlns:r="{_LINKS}">{contents}</workbook>'
     return archive(parts)
 
 
@@ -97,8 +99,10 @@ def odd_files(rng: random.Random, emails: Sequence[str]) -> list[dict]:
         }
     for day in ("20250623", "20250630", "20250631"):
         for site in range(6):
-            log, sale = f"deliveries/d{site % 2}/delivery_logs_{day}.{site}", f"sales/s {site}/sales_{day}"
-            members = {name: sales() for name in rng.sample(["z.csv", "sales.csv", "a.csv"], site % 4)}
+            log = f"deliveries/d{site % 2}/delivery_logs_{day}.{site}"
+            sale, catalog = f"sales/s {site}/sales_{day}", f"suppliers/p{site}/catalog_{day}"
+            names = rng.sample(["z.csv", "sales.csv", "a.csv"], site % 4)
+            members, inline = {name: sales() for name in names}, site % 2 == 0
             encoding = rng.choice(["utf-8", "utf-8-sig", "cp1251"])
             files |= {
                 f"{log}.csv": _delimited(rng, DELIVERY),
@@ -109,9 +113,9 @@ def odd_files(rng: random.Random, emails: Sequence[str]) -> list[dict]:
                 f"{sale}.txt": sales(),
                 f"{sale}.zip": archive(members),
                 f"{sale}.json": _json_file(rng),
-                f"{sale}.xlsx": workbook({"June": _sheet(rng), "Notes": _sheet(rng)}, site % 2 == 0),
+                f"{sale}.xlsx": workbook({"June": _sheet(rng), "Notes": _sheet(rng)}, inline),
                 f"users/o{site}/users_{day}.csv": _delimited(rng, users),
-                f"suppliers/p{site}/catalog_{day}.csv": _delimited(rng, CATALOG, ",;\t|:;"[site], encoding),
+                f"{catalog}.csv": _delimited(rng, CATALOG, ",;\t|:;"[site], encoding),
             }
 
     def delivered(content: bytes) -> bytes | None:
@@ -124,7 +128,9 @@ def odd_files(rng: random.Random, emails: Sequence[str]) -> list[dict]:
     ]
 
 
-def _delimited(rng: random.Random, columns: dict, delimiter: str = ",", encoding: str = "") -> bytes:
+def _delimited(
+    rng: random.Random, columns: dict, delimiter: str = ",", encoding: str = ""
+) -> bytes:
     header = rng.sample(list(columns), len(columns) - (rng.random() < 0.3))
     header += header[:1] * (rng.random() < 0.1)
     text = io.StringIO()

@@ -5,13 +5,15 @@ import itertools
 import json
 import random
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 ANYTHING = [None, True, 7, -1, 7.0, 2**63, "7", "", "текст\n\"\\", [], [1], {}, {"$date": 5}]
 ISO_TIMES = [
     *["2024-12-30T10:00:00Z", "2025-03-30T02:30:00Z", "2025-03-30T02:30:00.120+03:00"],
     *["2025-06-01T00:00:00.000Z", "2025-06-01T23:30:00-02:30", "2025-02-30T00:00:00Z", "never"],
 ]
-LOG_TIMES = ["2025-06-30 00:00:00", "2025-06-30 00:00:01", "2025-07-09 08:00:00", "2025-06-31 08:00:00"]
+LOG_TIMES = ["2025-06-30 00:00:00", "2025-06-30 00:00:01"]
+LOG_TIMES += ["2025-07-09 08:00:00", "2025-06-31 08:00:00"]
 
 
 def odd_payloads(
@@ -62,17 +64,24 @@ def odd_payloads(
         )
 
     def posts(count: int) -> dict | list:
-        listed = [document(userId=n, id=rng.randrange(9), title="Тема", body="a\tb") for n in range(count)]
+        texts = {"title": "Тема", "body": "a\tb"}
+        listed = [document(userId=n, id=rng.randrange(9), **texts) for n in range(count)]
         listed = [rng.choice([post] * 12 + [None, 3]) for post in listed]
-        return rng.choice([listed, {"data": listed}] * 14 + [{"data": None}, {"data": {"id": 1}}, {}])
+        other_shapes = [{"data": None}, {"data": {"id": 1}}, {}]
+        return rng.choice([listed, {"data": listed}] * 14 + other_shapes)
 
     def users(following: str | None) -> dict:
-        listed = [document(id=rng.randrange(5), email=rng.choice(emails), name="Ли"), rng.choice(ANYTHING)]
-        links = [{"next_cursor": following, "next": following and "c1"}, {"next_cursor": "", "next": following}]
+        user = document(id=rng.randrange(5), email=rng.choice(emails), name="Ли")
+        listed = [user, rng.choice(ANYTHING)]
+        links = [
+            {"next_cursor": following, "next": following and "c1"},
+            {"next_cursor": "", "next": following},
+        ]
         return {"data": rng.choice([listed] * 20 + [[], {"id": 1}]), **rng.choice(links)}
 
     def weather() -> dict:
-        readings = {name: rng.choice([-0.5, 0, 80, 81.5]) for name in ("temp", "temp_min", "temp_max")}
+        names = "temp", "temp_min", "temp_max"
+        readings = {name: rng.choice([-0.5, 0, 80, 81.5]) for name in names}
         main = document(humidity=rng.choice([80, 81]), **readings)
         wind = document(speed=rng.choice([10, 10.1]))
         return document(main=main, wind=wind, weather=[document(description="снег"), {}])
@@ -80,19 +89,22 @@ def odd_payloads(
     rows = []
     for time in rng.choices(times, k=90):
         logged = rng.choice(LOG_TIMES)
-        run = {"dag_id": "shop", "task_id": "load", "status": rng.choice(["success", "failed", "Failed"])}
+        status = rng.choice(["success", "failed", "Failed"])
+        run = {"dag_id": "shop", "task_id": "load", "status": status}
         run |= {"execution_date": logged, "duration_seconds": 1.5, "records_processed": 2**40}
         load = document(table_name="facts", records_per_second=rng.random(), load_timestamp=logged)
         rows += [staged("run_log", document(**run)), staged("load_log", load)]
         rows.append(staged("payments", payment(time), received_at=time))
     for pull in range(1, 16):
-        length, city = rng.randrange(1, 7), rng.choice(["Орёл", "Kazan", "kazan", "Omsk", "Tver", "", None])
+        length = rng.randrange(1, 7)
+        city = rng.choice(["Орёл", "Kazan", "kazan", "Omsk", "Tver", "", None])
         for page in range(length + 1):
             place = {"page_no": page + 1} if pull % 2 else {"page_offset": page * 2 + (page == 4)}
             size = 2 if page != length - 1 else rng.randrange(3)
-            rows += tries("posts", lambda: posts(size), pull, page_limit=2 * (pull != 7), **place)
+            rows += tries("posts", partial(posts, size), pull, page_limit=2 * (pull != 7), **place)
             following = f"c{page + 1}" if page < length - 1 else rng.choice([None, "c1", "gone"])
-            rows += tries("users", lambda: users(following), pull, page_cursor=f"c{page}" if page else None)
+            cursor = f"c{page}" if page else None
+            rows += tries("users", partial(users, following), pull, page_cursor=cursor)
         rows += tries("weather", weather, city=city)
         rows += tries("forecast", lambda: document(list=[weather(), weather(), None]), city=city)
         rows += tries("daily_stats", lambda: rng.choice([*ANYTHING, {"data": [1, 2]}, {"data": 1}]))

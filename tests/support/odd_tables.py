@@ -31,14 +31,17 @@ CITIES = ["Moscow", "moscow", "Kazan", " rostov-on-don ", "Орёл", "\U0001d53
 CATEGORIES = ["Electronics", "электроника", "HOME", "home", "office", "all", " Home", "", None]
 NUMBERS = [0.0, 0.005, 0.01, 1.005, 2.675, -2.675, 100.0, 100.01, 499.99, 500.0, 1000.0, 1e4, 1e12]
 DOUBLES = [*NUMBERS, *[n * 7.25 for n in range(20)], math.nan, None, None]
-MONEY = list(map(Decimal, "0 0.01 -0.03 19.99 100 100.01 250.5 -40 999999.99 1000000 1000000.01".split()))
+CENTS = [0, 1, -3, 1999, 10000, 10001, 25050, -4000, 10**8 - 1, 10**8, 10**8 + 1]
+MONEY = [Decimal(cents) / 100 for cents in CENTS]
 DAYS = [dt.date(2024, 9, 30), dt.date(2024, 10, 1), dt.date(2024, 12, 31), dt.date(2025, 1, 1)] + [
     dt.date(2025, month, day) for month, day in [(3, 30), (3, 31), (6, 1), (6, 23), (6, 30), (7, 1)]
 ]
 CLOCK = [dt.time(), dt.time(2, 30), dt.time(20), dt.time(20, 0, 0, 1), dt.time(23, 59, 59, 999999)]
 TIMES = [dt.datetime.combine(day, time) for day in DAYS for time in CLOCK]
-DATE_TEXTS = [*map(str, DAYS), "2025-02-30", "2025-1-1", " 2025-01-01", "2025-01-01\n", "soon", "", None]
-NUMBER_TEXTS = ["3", "3.0", "3.5", " +12 ", "-7", "2.345", "2.355", "2.3450001", "1e3", "5.", "two", ""]
+BAD_DATES = ["2025-02-30", "2025-1-1", " 2025-01-01", "2025-01-01\n", "soon", "", None]
+DATE_TEXTS = [*map(str, DAYS), *BAD_DATES]
+NUMBER_TEXTS = ["3", "3.0", "3.5", " +12 ", "-7", "2.345", "2.355", "2.3450001"]
+NUMBER_TEXTS += ["1e3", "5.", "two", ""]
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
@@ -74,8 +77,10 @@ def odd_rows(seed: int = 1) -> dict[str, list[dict]]:
     codes = [*[f"C{n}" for n in range(150)], " C1", "c1", "", None, None]
     crm_dates = [*DATE_TEXTS, "30/06/2025", "01.03.2024", "2024/02/29", "31/04/2025", "1.3.2024"]
     crm_numbers = [*NUMBER_TEXTS, *map(str, range(20)), "99999999.995", "9" * 45, None]
-    statuses = ["pending", "processing", "shipped", "delivered", "cancelled", "Shipped", " pending", ""]
-    tags = [["new", "sale"], ["sale", None, "new", "new"], ["negative"], ["NEW", "sale"], [None], [], None]
+    statuses = ["pending", "processing", "shipped", "delivered", "cancelled"]
+    statuses += ["Shipped", " pending", ""]
+    tags = [["new", "sale"], ["sale", None, "new", "new"], ["negative"], ["NEW", "sale"]]
+    tags += [[None], [], None]
     devices = [{"browser": "", "device": "mobile", "country": city} for city in CITIES]
     customers = draw(
         150,
@@ -196,7 +201,7 @@ def odd_rows(seed: int = 1) -> dict[str, list[dict]]:
         customer_id=ids,
         order_id=[1, None],
         rating=[0.999, 1.0, 1.005, 2.0, 2.675, 4.0, 4.995, 5.0, 5.001, math.nan, None],
-        comment_text=["It came BROKEN", "СЛОМАНО \U0001f621", "unbroken", "good ", "GOOD ", "", None],
+        comment_text=["Came BROKEN", "СЛОМАНО \U0001f621", "unbroken", "good ", "GOOD ", "", None],
         feedback_date=times,
         category=["delivery", "quality", "price", None],
         verified_purchase=[True, False, None],

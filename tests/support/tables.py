@@ -96,7 +96,7 @@ def _sorted(tuples: Iterable[tuple]) -> list[tuple]:
         if value is None:
             return (0,)
         if isinstance(value, (list, tuple, dict)):
-            return (1, [key(item) for item in (value.values() if isinstance(value, dict) else value)])
+            return (1, list(map(key, value.values() if isinstance(value, dict) else value)))
         return (2,) if value != value else (1, value)
 
     return sorted(map(tuple, tuples), key=key)
