@@ -1,6 +1,6 @@
 """Choose one row per key. Rows have no order of their own, so the caller names one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
@@ -56,6 +56,16 @@ def latest(states: DataFrame, keys: Names, version: str) -> DataFrame:
     return states.groupBy(*cols(keys)).agg(*newest).select(*cols(states.columns))
 
 
+def latest_where(states: DataFrame, keys: Names, version: str, condition: Column) -> DataFrame:
+    """Return the newest states that meet a condition, without shuffling all the older ones.
+
+    The condition cannot simply filter the states, because a later state may fail it. But no state
+    older than the oldest one that meets it can matter, and both filters reach the scan.
+    """
+    oldest = states.where(condition).agg(F.min(col(version))).scalar()
+    return latest(states.where(col(version) >= oldest), keys, version).where(condition)
+
+
 def merge_duplicates(df: DataFrame, keys: Names, position: str) -> DataFrame:
     """Merge each key's rows into one that has every column's first value that is not null."""
     require_columns(df, [*as_list(keys), position])

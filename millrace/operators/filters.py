@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from millrace.functions.columns import literal
+from millrace.functions.columns import col, literal
 from millrace.functions.predicates import in_period, in_range
 from millrace.operators.frames import is_floating, require_columns
 
@@ -32,6 +33,15 @@ def time_slice(
     return df.where(in_period(column, start, end, include_end=include_end))
 
 
+def within_span_of(df: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """Keep the rows between the least and the greatest value that ``other`` has in a column.
+
+    Ahead of a join with a batch whose ids lie close together, this lets the scan skip most files.
+    """
+    least, greatest = other.agg(F.min(col(column)), F.max(col(column))).first()
+    return df.where(col(column).between(literal(least), literal(greatest)))
+
+
 def filter_sql(
     df: DataFrame, condition: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:

@@ -6,12 +6,13 @@ time that is already done is skipped.
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import json_values as js
-from millrace.operators.duplicates import latest
+from millrace.operators.duplicates import latest, latest_where
 from millrace.operators.filters import time_slice
 from millrace.operators.joins import lacking_key
 from millrace.plans.tables import payloads, read_table
@@ -50,7 +51,8 @@ def missed_orders_backfill(
     """Save the orders that showed up behind the mark, which no incremental run will extract."""
     folder = _folder(spark, output_dir)
     extracted = _extract_orders(spark, data_dir, run_times, folder).rows()
-    missed = lacking_key(_orders_at(spark, data_dir, max(run_times)), extracted, "order_id")
+    all_orders = _orders_at(spark, data_dir, max(run_times), F.lit(True))
+    missed = lacking_key(all_orders, extracted, "order_id")
     return export_parquet(missed, f"{folder}/missed_orders", max(run_times).date()).read()
 
 
@@ -93,13 +95,13 @@ def typed_payments(staged: DataFrame) -> DataFrame:
     return typed.where(F.isnotnull("doc_id"))
 
 
-def _orders_at(spark: SparkSession, data_dir: str, time: dt.datetime) -> DataFrame:
-    """Return the orders, other than cancelled ones, as a reader saw them at a time."""
+def _orders_at(spark: SparkSession, data_dir: str, time: dt.datetime, wanted: Column) -> DataFrame:
+    """Return the wanted orders, other than cancelled ones, as a reader saw them at a time."""
     columns = ["order_id", "customer_id", "order_date", "total_amount", "created_at"]
     visible = time_slice(read_table(spark, data_dir, "shop_orders"), "visible_at", end=time)
     stands = (F.col("status") != "cancelled").alias("stands")
-    orders = latest(visible.select(*columns, "updated_at", stands), "order_id", "updated_at")
-    return orders.where("stands").select(*columns)
+    states = visible.select(*columns, "updated_at", stands)
+    return latest_where(states, "order_id", "updated_at", wanted).where("stands").select(*columns)
 
 
 def _extract_orders(
@@ -107,7 +109,7 @@ def _extract_orders(
 ) -> IncrementalExtract:
     extract = IncrementalExtract(spark, folder, "orders", "created_at")
     for run_time in run_times:
-        extract.run(_orders_at(spark, data_dir, run_time), run_time.isoformat())
+        extract.run(partial(_orders_at, spark, data_dir, run_time), run_time.isoformat())
     return extract
 
 

@@ -15,13 +15,8 @@ from millrace.functions.predicates import in_range
 from millrace.operators.conversion import strip_text_columns
 from millrace.operators.filters import time_slice
 from millrace.operators.unions import union_by_name
-from millrace.plans.loading.dimensions import (
-    customer_dimension,
-    customer_states,
-    product_dimension,
-    product_states,
-)
-from millrace.plans.loading.facts import order_facts, sold_lines, store_order_facts
+from millrace.plans.loading.dimensions import customer_states, product_states
+from millrace.plans.loading.facts import load_order_facts, sold_lines
 from millrace.plans.marts.orders import daily_mart, dated_ratings, first_order_days, order_figures
 from millrace.plans.rules import normal_contact, order_checks
 from millrace.plans.tables import (
@@ -116,18 +111,17 @@ class DailyRun:
 
     def _load_star_schema(self, orders: DataFrame) -> DataFrame:
         """Load both dimensions up to the last day, then the facts; return those of its months."""
-        spark, data_dir, folder = self.spark, self.data_dir, self.folder
+        spark, data_dir = self.spark, self.data_dir
         customers = time_slice(customer_states(spark, data_dir), "last_updated", end=self.last_day)
-        customers = customers.withColumns(normal_contact())
         products = time_slice(product_states(spark, data_dir), "catalog_date", end=self.last_day)
-        lines, customer_versions, product_versions = run_together(
-            spark,
-            lambda: sold_lines(orders.withColumnRenamed("run_day", "order_day"), data_dir),
-            lambda: customer_dimension(spark, folder).catch_up(customers),
-            lambda: product_dimension(spark, folder).catch_up(strip_text_columns(products)),
+        dated = orders.withColumnRenamed("run_day", "order_day")
+        stored = load_order_facts(
+            lambda: sold_lines(dated, data_dir, few_orders=True),
+            customers.withColumns(normal_contact()),
+            strip_text_columns(products),
+            self.folder,
+            self.last_day or RUN_DATE,
         )
-        facts = order_facts(lines, customer_versions, product_versions)
-        stored = store_order_facts(facts, folder, self.last_day or RUN_DATE)
         months = [day and f"{day:%Y-%m}" for day in (self.first_day, self.last_day)]
         return stored.where(in_range("order_month", *months))
 

@@ -2,12 +2,15 @@
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import date_key, day_of, month_label, time_key
+from millrace.operators.filters import within_span_of
 from millrace.operators.frames import small_table
+from millrace.operators.joins import lookup_join
 from millrace.plans.loading.dimensions import (
     CUSTOMERS,
     PRODUCTS,
@@ -17,7 +20,7 @@ from millrace.plans.loading.dimensions import (
     product_states,
 )
 from millrace.plans.rules import valid_rating
-from millrace.plans.tables import RUN_DATE, dated_orders, lines_of, read_table
+from millrace.plans.tables import RUN_DATE, dated_orders, order_lines, read_table
 from millrace.session import run_together
 from millrace.sinks.exports import export_json
 from millrace.storage import checkpoint, output_folder
@@ -26,11 +29,17 @@ from millrace.warehouse.facts import KeyedTable, with_version_key
 log = logging.getLogger(__name__)
 
 
-def sold_lines(orders: DataFrame, data_dir: str) -> DataFrame:
-    """Join the lines to their dated orders once, as both dimension lookups start from them."""
+def sold_lines(orders: DataFrame, data_dir: str, *, few_orders: bool = False) -> DataFrame:
+    """Join the lines to their dated orders once, as both dimension lookups start from them.
+
+    For ``few_orders``, such as one day's, only the lines within their span of ids are read.
+    """
     needed = ["order_id", "customer_id", "order_date", "order_day", "status", "payment_method"]
     measures = ["product_id", "quantity", "unit_price", "total_price"]
-    return checkpoint(lines_of(orders.select(*needed), data_dir, *measures))
+    lines = order_lines(orders.sparkSession, data_dir, "order_id", *measures)
+    if few_orders:
+        lines = within_span_of(lines, orders, "order_id")
+    return checkpoint(lookup_join(lines, orders.select(*needed), "order_id", "inner"))
 
 
 def order_facts(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -50,12 +59,29 @@ def order_facts(lines: DataFrame, customers: DataFrame, products: DataFrame) ->
     )
 
 
-def store_order_facts(facts: DataFrame, folder: str, run_date: dt.date) -> DataFrame:
-    """Append the new facts by month, report those without a version, and return the table."""
-    spark = facts.sparkSession
+def load_order_facts(
+    lines: Callable[[], DataFrame],
+    customers: DataFrame,
+    products: DataFrame,
+    folder: str,
+    run_date: dt.date,
+) -> DataFrame:
+    """Load both dimensions from their states, then the new facts by month; return the fact table.
+
+    The ``lines`` are computed while the dimensions load. Facts without a version are reported.
+    """
+    spark = customers.sparkSession
+    sold, customer_versions, product_versions = run_together(
+        spark,
+        lines,
+        lambda: customer_dimension(spark, folder).catch_up(customers),
+        lambda: product_dimension(spark, folder).catch_up(products),
+    )
+    facts = order_facts(sold, customer_versions, product_versions)
     table = KeyedTable(spark, f"{folder}/fact_orders", "item_id", "order_month")
     added = table.add_absent(
         facts,
+        keys_from=sold,
         no_customer=F.count_if(F.isnull("customer_key")),
         no_product=F.count_if(F.isnull("product_key")),
     )
@@ -76,16 +102,14 @@ def fact_orders_load(
     run_date: dt.date = RUN_DATE,
 ) -> DataFrame:
     """Bring both dimensions up to date, then add each order line to the fact table once."""
-    folder = output_folder(spark, output_dir)
     orders = dated_orders(spark, data_dir, "customer_id", "status", "payment_method")
-    lines, customers, products = run_together(
-        spark,
+    return load_order_facts(
         lambda: sold_lines(orders, data_dir),
-        lambda: customer_dimension(spark, folder).catch_up(customer_states(spark, data_dir)),
-        lambda: product_dimension(spark, folder).catch_up(product_states(spark, data_dir)),
-    )
-    facts = order_facts(lines, customers, products)
-    return store_order_facts(facts, folder, run_date).drop("order_month")
+        customer_states(spark, data_dir),
+        product_states(spark, data_dir),
+        output_folder(spark, output_dir),
+        run_date,
+    ).drop("order_month")
 
 
 def fact_feedback_load(

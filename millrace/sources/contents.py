@@ -1,19 +1,18 @@
 """The records of many files, each file with a header of its own."""
 
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import ColumnOrName, cols
+from millrace.functions.columns import ColumnOrName, aliased, cols, record
 from millrace.functions.parsing import parse_as
 from millrace.functions.text import null_if_in
 from millrace.operators.frames import Schema, as_schema
 from millrace.storage import checkpoint
 
-MAX_STACKED_COLUMNS = 2000
+STACKED_COLUMNS = 500
 
 
 def cell(name: str | Column, null_tokens: Sequence[str] = ("",), values: str = "fields") -> Column:
@@ -80,23 +79,31 @@ class FileContents:
         """Take the files apart once, for a job that reads their contents several times."""
         return FileContents(checkpoint(self.rows))
 
-    def stacked(self) -> DataFrame:
+    def stacked(self, max_columns: int = STACKED_COLUMNS) -> DataFrame:
         """Return the records as text columns matched by name, with their ``source_file``.
 
-        Spark ignores case in column names, so a name that differs from an earlier one only in
-        case gets a number, as in ``price_2``.
+        Garbled headers can hold any number of names. Beyond the most widely used ones, values go
+        with their names into the list ``other_fields``, so none is lost and no file stops the rest.
         """
-        headers = self.rows.where(F.col("problem").isNull()).select("header").distinct()
-        found = headers.select(F.explode("header")).distinct().take(MAX_STACKED_COLUMNS + 1)
-        if len(found) > MAX_STACKED_COLUMNS:
-            raise ValueError(f"the files have over {MAX_STACKED_COLUMNS} distinct column names")
-        seen = Counter(["source_file", ""])
-        columns = []
-        for name in sorted(row[0] for row in found):
-            alias = name
-            while seen[alias.lower()]:
-                seen[name.lower()] += 1
-                alias = f"{name}_{seen[name.lower()]}"
-            seen[alias.lower()] += 1
-            columns.append(cell(name).alias(alias))
-        return self.records().select(F.col("file_path").alias("source_file"), *columns)
+        readable = self.rows.where(F.col("problem").isNull())
+        headers = readable.groupBy("header").count().withColumn("name", F.explode("header"))
+        uses = headers.groupBy("name").agg(F.sum("count").alias("uses"))
+        found = [name for name, _ in uses.orderBy(F.desc("uses"), "name").take(max_columns + 1)]
+        names = sorted(found[:max_columns])
+        columns = dict(zip(_column_names(names), map(cell, names), strict=True))
+        if len(found) > max_columns:
+            pairs = F.zip_with("header", "fields", lambda name, text: record(name=name, text=text))
+            columns["other_fields"] = F.filter(pairs, lambda pair: ~pair["name"].isin(names))
+        return self.records().select(F.col("file_path").alias("source_file"), *aliased(columns))
+
+
+def _column_names(names: Iterable[str]) -> Iterator[str]:
+    """Spark ignores case in names, so one that is taken gets a number, as in ``price_2``."""
+    taken = {"source_file", "other_fields", ""}
+    for name in names:
+        unique, number = name, 1
+        while unique.lower() in taken:
+            number += 1
+            unique = f"{name}_{number}"
+        taken.add(unique.lower())
+        yield unique

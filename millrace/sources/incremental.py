@@ -2,12 +2,12 @@
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import col, literal
@@ -43,21 +43,25 @@ class IncrementalExtract:
         self.column = column
 
     def run(
-        self, source: DataFrame, name: str | None = None, lookback: dt.timedelta = dt.timedelta()
+        self,
+        source: DataFrame | Callable[[Column], DataFrame],
+        name: str | None = None,
+        lookback: dt.timedelta = dt.timedelta(),
     ) -> ExtractRun | None:
         """Append the rows strictly after the mark, or all without one, and move the mark.
 
+        The ``source`` is a table, or a function that reads only the rows meeting a condition.
         A run whose ``name`` has finished before is not repeated; its report is returned again.
         ``lookback`` also takes rows that arrive that much late, at the price of repeats.
         """
         if finished := self.store.find(name):
             return self._report(finished)
         old_mark = self.mark()
-        if old_mark is not None:
-            source = source.where(col(self.column) > literal(old_mark - lookback))
+        is_new = col(self.column) > literal(old_mark - lookback) if old_mark else F.lit(True)
+        fresh = source.where(is_new) if isinstance(source, DataFrame) else source(is_new)
         greatest = F.greatest(F.max(col(self.column)).cast("timestamp_ntz"), literal(old_mark))
         with self.store.new_load(name) as load:
-            rows = source.select(F.lit(load.number + 1).alias("run_no"), "*")
+            rows = fresh.select(F.lit(load.number + 1).alias("run_no"), "*")
             written = load.write("rows", rows, mark=greatest.cast("string"))
             new_mark = written["mark"] and dt.datetime.fromisoformat(written["mark"])
             run = ExtractRun(load.number + 1, written["rows"], old_mark, new_mark)

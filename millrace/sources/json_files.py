@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.json_values import as_records, elements, is_object, parse_json
-from millrace.operators.frames import compute_once
+from millrace.operators.frames import Schema, as_schema, compute_once, flatten_structs
 from millrace.sources.contents import FileContents
 from millrace.sources.files import note_problem, with_text
 
@@ -29,3 +29,16 @@ def read_json_files(files: DataFrame) -> FileContents:
         .withColumns({"header": F.map_keys(as_text), "fields": F.map_values(as_text)})
         .drop("_value")
     )
+
+
+def flat_records(contents: FileContents, schema: Schema | None = None) -> DataFrame:
+    """Give every field of the JSON records a column, nested ones named by their dotted path.
+
+    Without a schema, it is inferred from all records, which costs a pass of its own.
+    """
+    records = contents.records()
+    if schema is None:
+        [inferred] = records.agg(F.schema_of_variant_agg("record")).first()
+        schema = inferred.replace("OBJECT<", "STRUCT<") if inferred != "VOID" else "STRUCT<>"
+    typed = records.withColumn("record", F.col("record").try_cast(as_schema(schema)))
+    return flatten_structs(typed.select(F.col("file_path").alias("source_file"), "record.*"))

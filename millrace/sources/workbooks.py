@@ -67,28 +67,32 @@ def typed_sheet_cells(records: DataFrame, schema: Schema) -> DataFrame:
 
 def _read_sheet(content: bytes, sheet: int | str) -> list[tuple] | None:
     """Return the sheet's rows, header first, with each cell placed under its header cell."""
+    rows, columns = [], None
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as package:
-            rows = list(_rows(*_open_sheet(package, sheet)))
+            for number, cells in _rows(*_open_sheet(package, sheet)):
+                columns = columns or sorted(cells)
+                fields, kinds = zip(*[cells.get(column, (None, None)) for column in columns])
+                rows.append((number, fields, kinds))
     except (*DAMAGE, LookupError, ElementTree.ParseError):
         return None
-    columns = sorted(rows[0][1]) if rows else []
-    return [
-        (number, *map(list, zip(*[cells.get(column, (None, None)) for column in columns])))
-        for number, cells in rows
-    ]
+    return rows
 
 
-def _open_sheet(package: zipfile.ZipFile, sheet: int | str) -> tuple[Element, list[str]]:
-    def part(target: str) -> Element:
-        return ElementTree.fromstring(
-            package.read(posixpath.normpath(posixpath.join("xl", target)).lstrip("/"))
-        )
+def _open_sheet(package: zipfile.ZipFile, sheet: int | str) -> tuple[Iterator[Element], list[str]]:
+    def elements(target: str, tag: str) -> Iterator[Element]:
+        """Stream a part's elements of one kind, so that its whole tree is never in memory."""
+        with package.open(posixpath.normpath(posixpath.join("xl", target)).lstrip("/")) as part:
+            for _, element in ElementTree.iterparse(part):
+                if element.tag.rpartition("}")[2] == tag:
+                    yield element
+                    element.clear()
 
-    links = {link.attrib["Id"]: link.attrib for link in part("_rels/workbook.xml.rels")}
+    relationships = elements("_rels/workbook.xml.rels", "Relationship")
+    links = {link.attrib["Id"]: dict(link.attrib) for link in relationships}
     sheets = {
         entry.get("name"): links[value]["Target"]
-        for entry in part("workbook.xml").iterfind("{*}sheets/{*}sheet")
+        for entry in elements("workbook.xml", "sheet")
         for attribute, value in entry.items()
         if attribute.endswith("}id") and links[value]["Type"].endswith("/worksheet")
     }
@@ -96,14 +100,15 @@ def _open_sheet(package: zipfile.ZipFile, sheet: int | str) -> tuple[Element, li
         _text(item)
         for link in links.values()
         if link["Type"].endswith("/sharedStrings")
-        for item in part(link["Target"]).iterfind("{*}si")
+        for item in elements(link["Target"], "si")
     ]
-    return part(sheets[sheet] if isinstance(sheet, str) else [*sheets.values()][sheet]), shared
+    target = sheets[sheet] if isinstance(sheet, str) else [*sheets.values()][sheet]
+    return elements(target, "row"), shared
 
 
-def _rows(sheet: Element, shared: list[str]) -> Iterator[tuple[int, dict]]:
+def _rows(sheet: Iterator[Element], shared: list[str]) -> Iterator[tuple[int, dict]]:
     number = 0
-    for row in sheet.iterfind("{*}sheetData/{*}row"):
+    for row in sheet:
         number, column, cells = int(row.get("r", number + 1)), 0, {}
         for entry in row.iterfind("{*}c"):
             column = _column_number(entry.get("r", "")) or column + 1

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import Names, as_list, col, cols
+from millrace.operators.filters import within_span_of
 from millrace.operators.frames import Schema
 from millrace.operators.joins import as_of_day_join
 from millrace.sinks.store import LoadStore
@@ -48,13 +49,19 @@ class KeyedTable:
         self.keys = as_list(keys)
         self.partition_by = partition_by
 
-    def add_absent(self, rows: DataFrame, **figures: Column) -> dict[str, Any]:
+    def add_absent(
+        self, rows: DataFrame, keys_from: DataFrame | None = None, **figures: Column
+    ) -> dict[str, Any]:
         """Append the rows with new keys, and return their number and any aggregates over them.
 
-        ``rows`` has each key once. Only the key columns of the stored table are read.
+        ``rows`` has each key once. Of the stored table, only the keys within their span are read.
+        ``keys_from`` may be a table that has the same keys and is cheaper to compute.
         """
-        stored = self.read(rows.schema).select(*cols(self.keys))
-        absent = rows.join(stored, self.keys, "left_anti").select(*cols(rows.columns))
+        absent = rows
+        if self.store.loads():
+            offered = rows if keys_from is None else keys_from
+            nearby = within_span_of(self.read(rows.schema), offered, self.keys[0])
+            absent = rows.join(nearby, self.keys, "left_anti").select(*cols(rows.columns))
         with self.store.new_load() as load:
             return load.write("rows", absent, self.partition_by, **figures)
 

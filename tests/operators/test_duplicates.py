@@ -4,8 +4,9 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from millrace.operators.duplicates import deduplicate, latest, merge_duplicates
+from millrace.operators.duplicates import deduplicate, latest, latest_where, merge_duplicates
 from millrace.operators.frames import MissingColumnsError
 from tests.support.tables import rows, scattered, table, values
 
@@ -30,6 +31,13 @@ def test_the_latest_state_wins_even_where_it_is_null(data_type, old):
     assert rows(latest(states, "key", "version")) == [(1, 2, None)]
 
 
+def test_a_later_state_can_take_a_key_out_of_a_selection():
+    data = [(1, 1, False), (1, 5, True), (2, 4, True), (2, 6, False), (3, 2, False)]
+    states = scattered("key int, version int, wanted boolean", data)
+    assert rows(latest_where(states, "key", "version", F.col("wanted"))) == [(1, 5, True)]
+    assert rows(latest_where(states, "key", "version", F.col("key") > 9)) == []
+
+
 def test_merging_takes_each_columns_first_value():
     data = [(1, 1, None, "a"), (1, 2, 7, "b"), (1, 3, 8, None), (2, 4, None, None)]
     merged = merge_duplicates(scattered("key int, n int, x int, y string", data), "key", "n")

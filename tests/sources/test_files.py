@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from millrace.sources import files
 from millrace.sources.archives import decompress, unzip
 from millrace.sources.delimited import read_delimited, with_delimiter
+from millrace.sources.json_files import flat_records, read_json_files
 from millrace.sources.mixed import read_mixed
 from millrace.sources.workbooks import read_workbooks, typed_sheet_cells
 from tests.support.odd_files import archive, workbook
@@ -122,3 +123,21 @@ def test_files_that_do_not_match_are_never_opened(spark, tmp_path, configure):
     configure({"spark.sql.sources.binaryFile.maxLength": "10"})
     matched = files.matching(files.read_folder(spark, str(tmp_path)), "*.csv")
     assert values(matched, "file_bytes") == [b"x"]
+
+
+def test_a_garbled_header_neither_stops_the_stack_nor_loses_values():
+    drop = delivered({"good": b"id\n1\n2\n", "garbled": b"x,id,y\n7,8,9\n"})
+    others = [{"name": "x", "text": "7"}, {"name": "y", "text": "9"}]
+    assert rows(read_delimited(drop).stacked(max_columns=1)) == [
+        ("garbled", "8", others),
+        ("good", "1", []),
+        ("good", "2", []),
+    ]
+
+
+def test_json_records_flatten_with_an_inferred_schema():
+    drop = delivered({"a": b'[{"n": 1, "pay": {"by": "card"}}]', "b": b'{"n": 2}', "c": b"{"})
+    flat = flat_records(read_json_files(drop))
+    assert flat.columns == ["source_file", "n", "pay.by"]
+    assert rows(flat) == [("a", 1, "card"), ("b", 2, None)]
+    assert flat_records(read_json_files(drop.limit(0))).columns == ["source_file"]
