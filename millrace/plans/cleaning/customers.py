@@ -11,7 +11,7 @@ from millrace.functions.text import merge_text, remove_special, replace_values,
 from millrace.operators.conversion import split_column
 from millrace.operators.duplicates import deduplicate
 from millrace.operators.filters import filter_range
-from millrace.operators.frames import nans_to_nulls, other_columns, small_table
+from millrace.operators.frames import nans_to_nulls, other_columns
 from millrace.operators.missing import Constant, handle_missing
 from millrace.operators.quantiles import median_value
 from millrace.plans.rules import AGE_RANGE, international_phone, normal_email
@@ -19,7 +19,7 @@ from millrace.plans.tables import RUN_DATE, SCHEMAS, flat_file
 from millrace.quality.profile import Step, step_impact
 from millrace.quality.triage import Rule, Triage, triage
 from millrace.session import run_together
-from millrace.sinks.exports import ExportError, export_csv, export_json
+from millrace.sinks.exports import ExportError, export_counts, export_csv, export_json
 from millrace.sources.csv_input import CsvInput, read_csv
 from millrace.storage import checkpoint, output_folder
 
@@ -77,12 +77,8 @@ def clean_customers(
         skipped = export_json(rejected, f"{folder}/skipped_lines", run_date).rows
     export = export_csv(cleaned_customers(customers), f"{folder}/customers", run_date)
     read = customers.count()
-    report = small_table(
-        spark,
-        [(read, export.rows, read - export.rows, skipped)],
-        "rows_read bigint, rows_kept bigint, rows_removed bigint, lines_skipped bigint",
-    )
-    export_json(report, f"{folder}/report", run_date)
+    counts = {"rows_read": read, "rows_kept": export.rows, "rows_removed": read - export.rows}
+    export_counts(spark, {**counts, "lines_skipped": skipped}, f"{folder}/report", run_date)
     return export.read()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import aliased, all_of
 from millrace.functions.dates import day_of, day_of_key
 from millrace.functions.numbers import money_total, total
-from millrace.functions.predicates import in_range
+from millrace.functions.predicates import in_period, in_range
 from millrace.operators.conversion import strip_text_columns
 from millrace.operators.filters import time_slice
 from millrace.operators.unions import union_by_name
@@ -30,7 +30,7 @@ from millrace.plans.tables import (
 from millrace.plans.validation.monitoring import quality_history
 from millrace.quality.checks import split_valid
 from millrace.session import run_together
-from millrace.sinks.partitions import many_writers, write_partitions
+from millrace.sinks.partitions import many_writers, replace_days
 from millrace.sources.files import date_in_name
 from millrace.sources.responses import OK
 from millrace.storage import checkpoint, output_folder
@@ -47,8 +47,8 @@ def daily_shop_run(
 ) -> DataFrame:
     """Extract, validate and load one day, a range of days or everything; return the run ledger.
 
-    All days of the range are processed together rather than one by one. Every step replaces its
-    own days or adds only what is absent, so a rerun or a restart loads nothing twice.
+    All days of the range are processed together rather than one by one. Every step restates its
+    own days, so a rerun or a restart loads nothing twice and takes in late corrections.
     """
     folder = f"{output_folder(spark, output_dir)}/daily_run"
     with many_writers(spark):
@@ -103,27 +103,29 @@ class DailyRun:
         return time_slice(rows.where(F.isnotnull(time)), time, self.first_day, self.last_day)
 
     def _write_by_day(self, table: str, rows: DataFrame) -> None:
-        write_partitions(rows, f"{self.folder}/{table}", "run_day")
+        replace_days(rows, f"{self.folder}/{table}", "run_day", self.first_day, self.last_day)
 
     def _record_quality(self) -> None:
         days = {"first_day": self.first_day, "last_day": self.last_day}
         quality_history(self.spark, self.data_dir, output_dir=self.folder, **days)
 
     def _load_star_schema(self, orders: DataFrame) -> DataFrame:
-        """Load both dimensions up to the last day, then the facts; return those of its months."""
+        """Load both dimensions up to the last day, then the facts; return those of the range."""
         spark, data_dir = self.spark, self.data_dir
         customers = time_slice(customer_states(spark, data_dir), "last_updated", end=self.last_day)
         products = time_slice(product_states(spark, data_dir), "catalog_date", end=self.last_day)
         dated = orders.withColumnRenamed("run_day", "order_day")
-        stored = load_order_facts(
-            lambda: sold_lines(dated, data_dir, few_orders=True),
+        days = self.first_day, self.last_day
+        in_months = in_range("order_month", *[day and f"{day:%Y-%m}" for day in days])
+        scope = in_months & in_period(day_of_key("date_key"), *days)
+        return load_order_facts(
+            lambda: sold_lines(dated, data_dir, few_orders=any(days)),
             customers.withColumns(normal_contact()),
             strip_text_columns(products),
             self.folder,
             self.last_day or RUN_DATE,
-        )
-        months = [day and f"{day:%Y-%m}" for day in (self.first_day, self.last_day)]
-        return stored.where(in_range("order_month", *months))
+            scope,
+        ).where(scope)
 
     def _update_mart(self, orders: DataFrame, reviews: DataFrame) -> None:
         history = orders = orders.withColumnRenamed("run_day", DAY)

@@ -9,9 +9,8 @@ from millrace.functions.dates import date_key, time_key
 from millrace.functions.numbers import to_money
 from millrace.plans.tables import current_orders, read_table
 from millrace.storage import output_folder
-from millrace.warehouse.calendar import calendar_days, day_minutes
+from millrace.warehouse.calendar import add_absent, calendar_days, day_minutes
 from millrace.warehouse.dimensions import DailyDimension
-from millrace.warehouse.facts import KeyedTable
 from millrace.warehouse.versions import (
     Versioning,
     change_counts,
@@ -104,21 +103,18 @@ def dim_date_load(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Add the absent days to the calendar dimension, and show the orders on each of its days."""
-    days = calendar_days(spark, first_day, last_day)
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/dim_date", "date_key")
-    table.add_absent(days)
-    return _with_order_count(table.read(days.schema), data_dir, "date_key", date_key("order_date"))
+    folder = f"{output_folder(spark, output_dir)}/dim_date"
+    days = add_absent(calendar_days(spark, first_day, last_day), folder, "date_key")
+    return _with_order_count(days, data_dir, "date_key", date_key("order_date"))
 
 
 def dim_time_load(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Add the absent minutes to the time-of-day dimension, and show the orders in each minute."""
-    minutes = day_minutes(spark)
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/dim_time", "time_key")
-    table.add_absent(minutes)
-    stored = table.read(minutes.schema)
-    return _with_order_count(stored, data_dir, "time_key", time_key("order_date"))
+    folder = f"{output_folder(spark, output_dir)}/dim_time"
+    minutes = add_absent(day_minutes(spark), folder, "time_key")
+    return _with_order_count(minutes, data_dir, "time_key", time_key("order_date"))
 
 
 def dimension_change_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,11 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import date_key, day_of, month_label, time_key
 from millrace.operators.filters import within_span_of
-from millrace.operators.frames import small_table
 from millrace.operators.joins import lookup_join
 from millrace.plans.loading.dimensions import (
     CUSTOMERS,
@@ -22,9 +21,9 @@ from millrace.plans.loading.dimensions import (
 from millrace.plans.rules import valid_rating
 from millrace.plans.tables import RUN_DATE, dated_orders, order_lines, read_table
 from millrace.session import run_together
-from millrace.sinks.exports import export_json
+from millrace.sinks.exports import export_counts
 from millrace.storage import checkpoint, output_folder
-from millrace.warehouse.facts import KeyedTable, with_version_key
+from millrace.warehouse.facts import FactTable, with_version_key
 
 log = logging.getLogger(__name__)
 
@@ -65,10 +64,12 @@ def load_order_facts(
     products: DataFrame,
     folder: str,
     run_date: dt.date,
+    scope: Column | None = None,
 ) -> DataFrame:
-    """Load both dimensions from their states, then the new facts by month; return the fact table.
+    """Load both dimensions from their states, then restate the facts within ``scope``.
 
     The ``lines`` are computed while the dimensions load. Facts without a version are reported.
+    Returns the whole fact table.
     """
     spark = customers.sparkSession
     sold, customer_versions, product_versions = run_together(
@@ -78,19 +79,10 @@ def load_order_facts(
         lambda: product_dimension(spark, folder).catch_up(products),
     )
     facts = order_facts(sold, customer_versions, product_versions)
-    table = KeyedTable(spark, f"{folder}/fact_orders", "item_id", "order_month")
-    added = table.add_absent(
-        facts,
-        keys_from=sold,
-        no_customer=F.count_if(F.isnull("customer_key")),
-        no_product=F.count_if(F.isnull("product_key")),
-    )
-    report = small_table(
-        spark,
-        [(added["rows"], added["no_customer"], added["no_product"])],
-        "facts_added bigint, without_customer bigint, without_product bigint",
-    )
-    export_json(report, f"{folder}/fact_orders_report", run_date)
+    table = FactTable(spark, f"{folder}/fact_orders", "item_id", "order_month")
+    gaps = {f"without_{kind}": F.isnull(f"{kind}_key") for kind in ("customer", "product")}
+    loaded = table.restate(facts, scope, **gaps)
+    export_counts(spark, loaded, f"{folder}/fact_orders_report", run_date)
     return table.read(facts.schema)
 
 
@@ -101,7 +93,10 @@ def fact_orders_load(
     output_dir: str | None = None,
     run_date: dt.date = RUN_DATE,
 ) -> DataFrame:
-    """Bring both dimensions up to date, then add each order line to the fact table once."""
+    """Bring both dimensions up to date, then give each order line one row in the fact table.
+
+    A corrected order, or a late customer or product state, restates the facts that it concerns.
+    """
     orders = dated_orders(spark, data_dir, "customer_id", "status", "payment_method")
     return load_order_facts(
         lambda: sold_lines(orders, data_dir),
@@ -119,7 +114,7 @@ def fact_feedback_load(
     sentiment: DataFrame | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Bring the customer dimension up to date, then add each dated review to its fact table once.
+    """Bring the customer dimension up to date, then give each dated review one fact.
 
     Given a ``sentiment`` table, each fact also gets the ``sentiment_score`` of its review.
     """
@@ -140,10 +135,11 @@ def fact_feedback_load(
         *["feedback_id", "customer_id", "customer_key", "customer_since", "order_id"],
         date_key("day").alias("date_key"),
         *["rating", "feedback_category", "comment_length"],
+        month_label("day").alias("feedback_month"),
     )
     if sentiment is not None:
         scores = sentiment.select("feedback_id", "sentiment_score")
         facts = facts.join(scores, "feedback_id", "left")
-    table = KeyedTable(spark, f"{folder}/fact_feedback", "feedback_id")
-    log.info("added %d feedback facts", table.add_absent(facts)["rows"])
-    return table.read(facts.schema)
+    table = FactTable(spark, f"{folder}/fact_feedback", "feedback_id", "feedback_month")
+    log.info("loaded %d feedback facts", table.restate(facts)["facts"])
+    return table.read(facts.schema).drop("feedback_month")

@@ -1,16 +1,18 @@
 """CSV, JSON and Parquet exports that lose nothing and can be verified by reading them back."""
 
 import datetime as dt
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from millrace import storage
 from millrace.functions.columns import Names, as_list, cols
+from millrace.operators.frames import small_table
 
 _TIME_FORMATS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -106,6 +108,14 @@ def export_lines(df: DataFrame, folder: str, run_date: dt.date | None = None) ->
     return export(df, folder, "text", run_date)
 
 
+def export_counts(
+    spark: SparkSession, counts: Mapping[str, int], folder: str, run_date: dt.date | None = None
+) -> Export:
+    """Write a run's named counts as one JSON object; see :func:`export` for where it goes."""
+    schema = StructType([StructField(name, LongType()) for name in counts])
+    return export_json(small_table(spark, [list(counts.values())], schema), folder, run_date)
+
+
 def export(df: DataFrame, folder: str, file_format: str, run_date: dt.date | None = None) -> Export:
     """Write a table and count its rows in the same pass.
 

@@ -1,11 +1,13 @@
 """Parquet folders with one sub-folder per source, day or other partition."""
 
+import datetime as dt
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import storage
-from millrace.functions.columns import Names, as_list, cols
+from millrace.functions.columns import Names, as_list, col, cols
+from millrace.operators.filters import time_slice
 from millrace.operators.joins import lacking_key
 from millrace.session import setting
 
@@ -40,3 +42,17 @@ def write_partitions(df: DataFrame, folder: str, by: Names, overwrite: bool = Tr
     writer = clustered(df, by).write.option("partitionOverwriteMode", "dynamic")
     with many_writers(spark):
         writer.parquet(folder, mode="overwrite", partitionBy=as_list(by))
+
+
+def replace_days(
+    df: DataFrame, folder: str, day: str, first_day: dt.date | None, last_day: dt.date | None
+) -> None:
+    """Write daily partitions, and empty those in the range for which there are no rows any more."""
+    spark = df.sparkSession
+    emptied = []
+    if storage.exists(spark, folder):
+        before = time_slice(spark.read.schema(df.schema).parquet(folder), day, first_day, last_day)
+        emptied = before.select(col(day)).subtract(df.select(col(day))).dropna().collect()
+    write_partitions(df, folder, day)
+    for (date,) in emptied:
+        df.drop(day).limit(0).write.parquet(f"{folder}/{day}={date}", mode="overwrite")

@@ -9,9 +9,11 @@ and nothing is ever deleted. A store takes one writer at a time.
 import datetime as dt
 import hashlib
 import uuid
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain
 from typing import Any
 from urllib.parse import quote, unquote
 
@@ -23,6 +25,8 @@ from millrace.functions.columns import Names, aliased, as_list, cols
 from millrace.operators.frames import Schema, as_schema, empty_table
 from millrace.sinks.partitions import clustered
 
+_REPLACES = "_replaces_"
+
 
 class ConcurrentLoadError(RuntimeError):
     """Another load finished while this one was running, so this one was built on stale tables."""
@@ -65,6 +69,14 @@ class Load:
         rows.write.parquet(self.folder(table), partitionBy=as_list(partition_by))
         return written.get
 
+    def replaces(self, spark: SparkSession, table: str, partitions: Iterable[str]) -> None:
+        """After writing a table, say that earlier loads' rows in these partitions are superseded.
+
+        The table is partitioned by one text column. A partition that was not written is emptied.
+        """
+        for value in partitions:
+            storage.create_marker(spark, f"{self.folder(table)}/{_REPLACES}{quote(value, safe='')}")
+
 
 def load_name(run_date: dt.date, source: str) -> str:
     """Name the load of one input for one day, briefly enough for a file name."""
@@ -111,15 +123,18 @@ class LoadStore:
         """Read a table that every load replaces."""
         return self.read(table, self.loads()[-1:], schema)
 
-    def read_latest_partitions(self, table: str, schema: Schema | None = None) -> DataFrame:
-        """Read a table of which every load replaces only the partitions that it writes."""
-        newest = {
-            partition: f"{load.folder(table)}/{partition}"
-            for load in self.loads()
-            for partition in storage.list_names(self.spark, load.folder(table))
-            if "=" in partition
-        }
-        return self._read_folders(table, list(newest.values()), schema)
+    def read_partitions(self, table: str, schema: Schema | None = None) -> DataFrame:
+        """Read a table whose partitions are appended to, unless a load ``replaces`` them."""
+        folders = defaultdict(list)
+        for load in self.loads():
+            names = storage.list_names(self.spark, load.folder(table))
+            for name in names:
+                if name.startswith(_REPLACES):
+                    folders.pop(unquote(name.removeprefix(_REPLACES)), None)
+            for name in names:
+                if "=" in name:
+                    folders[unquote(name.partition("=")[2])].append(f"{load.folder(table)}/{name}")
+        return self._read_folders(table, list(chain(*folders.values())), schema)
 
     def _read_folders(self, table: str, folders: list[str], schema: Schema | None) -> DataFrame:
         if not folders:

@@ -40,16 +40,17 @@ def stream_orders_upsert(
         return fold_states(orders, "order_id", "updated_at", originals, "first_updated_at")
 
     def merge(batch: DataFrame, load: Load) -> None:
-        stored = store.read_latest_partitions("orders", rows.schema)
+        stored = store.read_partitions("orders", rows.schema)
         homes = stored.select("order_id", F.col("month_seen").alias("home"))
         placed = folded(batch).join(homes, "order_id", "left")
         placed = checkpoint(placed.withColumn("month_seen", F.coalesce("home", "month_seen")))
         months = [month for (month,) in placed.select("month_seen").distinct().collect()]
         neighbours = stored.where(F.col("month_seen").isin(months))
         load.write("orders", folded(neighbours.unionByName(placed.drop("home"))), "month_seen")
+        load.replaces(spark, "orders", months)
 
     drain(rows, store, merge)
-    return store.read_latest_partitions("orders", rows.schema).select(*columns)
+    return store.read_partitions("orders", rows.schema).select(*columns)
 
 
 def stream_order_quarantine(

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import aliased
 from millrace.functions.dates import date_key
+from millrace.operators.joins import lacking_key
+from millrace.sinks.store import LoadStore
 
 # The hours, both ends included, of each part of the day; the remaining hours are Night.
 DAY_PARTS = {"Morning": (6, 11), "Afternoon": (12, 17), "Evening": (18, 22)}
@@ -51,3 +53,11 @@ def day_minutes(spark: SparkSession) -> DataFrame:
         "is_business_hours": hour.between(*BUSINESS_HOURS),
     }
     return spark.range(24 * 60, numPartitions=1).select(*aliased(columns))
+
+
+def add_absent(rows: DataFrame, folder: str, key: str) -> DataFrame:
+    """Add the days or minutes that a stored dimension lacks, and return all of it."""
+    store = LoadStore(rows.sparkSession, folder)
+    with store.new_load() as load:
+        load.write("rows", lacking_key(rows, store.read_all("rows", rows.schema), key))
+    return store.read_all("rows", rows.schema)

@@ -1,15 +1,14 @@
-"""Tie facts to dimension versions and append them to tables that take each key once."""
-
-from typing import Any
+"""Tie facts to dimension versions and keep them in tables that hold each key once."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import Names, as_list, col, cols
+from millrace.functions.columns import col, cols, holds
 from millrace.operators.filters import within_span_of
 from millrace.operators.frames import Schema
-from millrace.operators.joins import as_of_day_join
+from millrace.operators.joins import as_of_day_join, having_key, lacking_key, lookup_join
 from millrace.sinks.store import LoadStore
+from millrace.storage import checkpoint
 from millrace.warehouse.versions import Versioning
 
 
@@ -41,33 +40,50 @@ def with_version_key(
     return tied.withColumn(spec.surrogate_key, key)
 
 
-class KeyedTable:
-    """A stored table that only grows, and takes a row only if its key is not there yet."""
+class FactTable:
+    """Stored facts with one row per ``key``, partitioned by a text column such as the month."""
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Names, partition_by: Names = ()):
+    def __init__(self, spark: SparkSession, folder: str, key: str, partition: str) -> None:
         self.store = LoadStore(spark, folder)
-        self.keys = as_list(keys)
-        self.partition_by = partition_by
+        self.key = key
+        self.partition = partition
 
-    def add_absent(
-        self, rows: DataFrame, keys_from: DataFrame | None = None, **figures: Column
-    ) -> dict[str, Any]:
-        """Append the rows with new keys, and return their number and any aggregates over them.
+    def restate(self, facts: DataFrame, scope: Column | None = None, **figures: Column) -> dict:
+        """Make the stored facts within ``scope``, by default all, equal to the given ones.
 
-        ``rows`` has each key once. Of the stored table, only the keys within their span are read.
-        ``keys_from`` may be a table that has the same keys and is cheaper to compute.
+        New facts are appended and unchanged ones left alone. Only a partition in which a fact has
+        changed, or from which one has gone, is rewritten. Returns the number of ``facts`` that are
+        new or changed, and of those among them that meet each condition in ``figures``.
         """
-        absent = rows
-        if self.store.loads():
-            offered = rows if keys_from is None else keys_from
-            nearby = within_span_of(self.read(rows.schema), offered, self.keys[0])
-            absent = rows.join(nearby, self.keys, "left_anti").select(*cols(rows.columns))
+        counts = {name: F.count_if(F.col("_fresh") & met) for name, met in figures.items()}
         with self.store.new_load() as load:
-            return load.write("rows", absent, self.partition_by, **figures)
+            rows, rewritten = facts.withColumn("_fresh", F.lit(True)), []
+            if load.number:
+                rows, rewritten = self._revision(checkpoint(facts), scope)
+            counts["facts"] = F.count_if("_fresh")
+            written = load.write("rows", rows, self.partition, helpers="_fresh", **counts)
+            load.replaces(self.store.spark, "rows", rewritten)
+        return {name: written[name] for name in counts}
 
     def read(self, schema: Schema | None = None) -> DataFrame:
-        """Return all rows."""
-        return self.store.read_all("rows", schema)
+        """Return all facts."""
+        return self.store.read_partitions("rows", schema)
+
+    def _revision(self, facts: DataFrame, scope: Column | None) -> tuple[DataFrame, list[str]]:
+        """Return the rows to write and the partitions that they replace."""
+        stored = concerned = self.read(facts.schema)
+        if scope is not None:
+            outside = within_span_of(stored.where(~holds(scope)), facts, self.key)
+            concerned = stored.where(scope).union(having_key(outside, facts, self.key))
+
+        def lacking(rows: DataFrame, others: DataFrame) -> DataFrame:
+            return lookup_join(rows, others, facts.columns, "left_anti", match_nulls=True)
+
+        stale = checkpoint(lacking(concerned, facts).select(*cols([self.key, self.partition])))
+        rewritten = [value for (value,) in stale.select(col(self.partition)).distinct().collect()]
+        kept = lacking_key(stored.where(col(self.partition).isin(rewritten)), stale, self.key)
+        fresh = lacking(facts, concerned).withColumn("_fresh", F.lit(True))
+        return fresh.unionByName(kept, allowMissingColumns=True), rewritten
 
 
 def _as_text(*names: str) -> list[Column]:

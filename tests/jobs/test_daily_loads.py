@@ -10,6 +10,7 @@ from millrace.plans.marts.orders import ORDER_MEASURES, OrderAnalytics, daily_ma
 from millrace.plans.tables import read_table
 from millrace.sinks.store import LoadStore
 from tests.support.faults import stopped_before_commit
+from tests.support.odd_tables import odd_rows, write_tables
 from tests.support.tables import assert_matches_sql, rows
 
 
@@ -36,7 +37,7 @@ def test_ranges_reruns_and_restarts_add_up_to_one_whole_run(spark, odd_tables, t
 
     def contents(name):
         folder = f"{tmp_path}/{name}/daily_run"
-        facts = LoadStore(spark, f"{folder}/fact_orders").read_all("rows")
+        facts = LoadStore(spark, f"{folder}/fact_orders").read_partitions("rows")
         dated = ["quarantine", "quality_history", "landing/orders", "landing/delivery_logs"]
         return [
             rows(facts.drop("customer_key", "product_key")),
@@ -52,3 +53,11 @@ def test_ranges_reruns_and_restarts_add_up_to_one_whole_run(spark, odd_tables, t
     assert earlier[-1] == later[0]
     assert earlier + later[1:] == ledger
     assert contents("parts") == contents("whole")
+
+
+def test_late_states_restate_the_facts_that_were_loaded_without_them(spark, odd_tables, tmp_path):
+    half = {name: stored[::2] for name, stored in odd_rows().items()}
+    plans.fact_orders_load(spark, write_tables(tmp_path, **half), output_dir=str(tmp_path))
+    facts = plans.fact_orders_load(spark, odd_tables, output_dir=str(tmp_path))
+    without_keys = facts.drop("customer_key", "product_key")
+    assert_matches_sql(without_keys, sql_of("fact_orders_load"), odd_tables)

@@ -1,10 +1,12 @@
 """A load or a partition is all there or not there at all."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from millrace import storage
-from millrace.sinks.partitions import write_partitions
+from millrace.sinks.partitions import replace_days, write_partitions
 from millrace.sinks.store import ConcurrentLoadError, LoadStore
 from tests.support.faults import stopped_before_commit
 from tests.support.tables import rows, table
@@ -22,12 +24,19 @@ def put(store, *data, name=None):
         return load.write("rows", table(SCHEMA, *data), "day", greatest=F.max("x"))
 
 
-def test_tables_are_read_whole_by_last_load_or_by_last_partition(store):
+def test_tables_are_read_whole_or_by_last_load(store):
     assert put(store, (1, "a"), (2, "b")) == {"rows": 2, "greatest": 2}
     put(store, (3, "b"))
     assert rows(store.read_all("rows")) == [(1, "a"), (2, "b"), (3, "b")]
     assert rows(store.read_latest("rows")) == [(3, "b")]
-    assert rows(store.read_latest_partitions("rows")) == [(1, "a"), (3, "b")]
+
+
+def test_a_load_appends_to_partitions_unless_it_replaces_them(spark, store):
+    put(store, (1, "a"), (2, "b: 1/2"), (3, "c"))
+    with store.new_load() as load:
+        load.write("rows", table(SCHEMA, (4, "a"), (5, "b: 1/2")), "day")
+        load.replaces(spark, "rows", ["b: 1/2", "c"])
+    assert rows(store.read_partitions("rows")) == [(1, "a"), (4, "a"), (5, "b: 1/2")]
 
 
 def test_a_stopped_load_is_never_seen(store):
@@ -60,6 +69,13 @@ def test_an_existing_partition_is_replaced_or_skipped(spark, tmp_path, overwrite
     assert rows(spark.read.parquet(folder)) == [(1, "a"), (kept, "b"), (4, "c")]
 
 
+def test_a_day_left_without_rows_is_emptied_only_within_the_range(spark, tmp_path):
+    days, folder = [dt.date(2025, 6, n) for n in (1, 2, 3)], str(tmp_path / "out")
+    replace_days(table("x int, day date", *enumerate(days)), folder, "day", None, None)
+    replace_days(table("x int, day date", (9, days[2])), folder, "day", days[1], None)
+    assert rows(spark.read.parquet(folder)) == [(0, days[0]), (9, days[2])]
+
+
 def test_a_failed_write_leaves_partitions_as_they_were(spark, tmp_path):
     write_partitions(table(SCHEMA, (1, "a")), str(tmp_path), "day")
     failing = spark.range(9).selectExpr("int(1 / id) AS x", "'a' AS day")

@@ -30,7 +30,8 @@ def stopped_after_commit() -> Iterator[None]:
 
     def fail(spark, path):
         create_marker(spark, path)
-        raise OSError("stopped by the test")
+        if "/_loads/" in path:
+            raise OSError("stopped by the test")
 
     with patch.object(storage, "create_marker", fail), pytest.raises(Exception, match="stopped by"):
         yield

@@ -4,7 +4,6 @@ import datetime as dt
 
 import pytest
 
-from millrace.warehouse.facts import KeyedTable
 from millrace.warehouse.mart import DAY, DailyMart
 from tests.support.faults import stopped_before_commit
 from tests.support.tables import rows, table
@@ -43,10 +42,3 @@ def test_a_stopped_load_leaves_the_mart_intact(mart):
     with stopped_before_commit():
         mart.upsert(table(f"{DAY} date, orders int", (MONDAY, 7)))
     assert rows(mart.read()) == before
-
-
-def test_a_keyed_table_takes_each_key_once(spark, tmp_path):
-    facts = KeyedTable(spark, str(tmp_path), "id")
-    assert facts.add_absent(table("id int, x int", (1, 1)))["rows"] == 1
-    assert facts.add_absent(table("id int, x int", (1, 9), (2, 2)))["rows"] == 1
-    assert rows(facts.read()) == [(1, 1), (2, 2)]
