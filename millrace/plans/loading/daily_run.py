@@ -30,7 +30,8 @@ from millrace.plans.tables import (
 from millrace.plans.validation.monitoring import quality_history
 from millrace.quality.checks import split_valid
 from millrace.session import run_together
-from millrace.sinks.partitions import many_writers, replace_days
+from millrace.sinks.partitions import many_writers
+from millrace.sinks.store import NULL_PARTITION, Load, LoadStore
 from millrace.sources.files import date_in_name
 from millrace.sources.responses import OK
 from millrace.storage import checkpoint, output_folder
@@ -76,9 +77,8 @@ class DailyRun:
             self.spark,
             partial(self._load_star_schema, valid),
             partial(self._update_mart, valid, sources["feedback"]),
-            partial(self._write_by_day, "quarantine", invalid),
+            partial(self._land, {**sources, "quarantine": invalid}),
             self._record_quality,
-            *[partial(self._write_by_day, f"landing/{name}", df) for name, df in sources.items()],
         )
         return _ledger(sources, facts)
 
@@ -102,8 +102,18 @@ class DailyRun:
     def _in_range(self, rows: DataFrame, time: str = "run_day") -> DataFrame:
         return time_slice(rows.where(F.isnotnull(time)), time, self.first_day, self.last_day)
 
-    def _write_by_day(self, table: str, rows: DataFrame) -> None:
-        replace_days(rows, f"{self.folder}/{table}", "run_day", self.first_day, self.last_day)
+    def _land(self, tables: Mapping[str, DataFrame]) -> None:
+        """Store the tables by day in one load that supersedes what the range held before."""
+        store = LoadStore(self.spark, f"{self.folder}/landing")
+        first, last = str(self.first_day or dt.date.min), str(self.last_day or dt.date.max)
+
+        def write(load: Load, table: str) -> None:
+            load.write(table, tables[table], "run_day")
+            days = [d for d in store.partitions(table) if first <= d <= last or d == NULL_PARTITION]
+            load.replaces(self.spark, table, days)
+
+        with store.new_load() as load:
+            run_together(self.spark, *[partial(write, load, table) for table in tables])
 
     def _record_quality(self) -> None:
         days = {"first_day": self.first_day, "last_day": self.last_day}

@@ -25,6 +25,9 @@ from millrace.functions.columns import Names, aliased, as_list, cols
 from millrace.operators.frames import Schema, as_schema, empty_table
 from millrace.sinks.partitions import clustered
 
+# The value under which Spark files the rows whose partition column is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _REPLACES = "_replaces_"
 
 
@@ -72,7 +75,7 @@ class Load:
     def replaces(self, spark: SparkSession, table: str, partitions: Iterable[str]) -> None:
         """After writing a table, say that earlier loads' rows in these partitions are superseded.
 
-        The table is partitioned by one text column. A partition that was not written is emptied.
+        The table is partitioned by one column. A partition that was not written is emptied.
         """
         for value in partitions:
             storage.create_marker(spark, f"{self.folder(table)}/{_REPLACES}{quote(value, safe='')}")
@@ -125,6 +128,10 @@ class LoadStore:
 
     def read_partitions(self, table: str, schema: Schema | None = None) -> DataFrame:
         """Read a table whose partitions are appended to, unless a load ``replaces`` them."""
+        return self._read_folders(table, list(chain(*self.partitions(table).values())), schema)
+
+    def partitions(self, table: str) -> dict[str, list[str]]:
+        """Return the folders that count for each partition of a table, by the partition's value."""
         folders = defaultdict(list)
         for load in self.loads():
             names = storage.list_names(self.spark, load.folder(table))
@@ -134,7 +141,7 @@ class LoadStore:
             for name in names:
                 if "=" in name:
                     folders[unquote(name.partition("=")[2])].append(f"{load.folder(table)}/{name}")
-        return self._read_folders(table, list(chain(*folders.values())), schema)
+        return dict(folders)
 
     def _read_folders(self, table: str, folders: list[str], schema: Schema | None) -> DataFrame:
         if not folders:

@@ -38,11 +38,12 @@ def test_ranges_reruns_and_restarts_add_up_to_one_whole_run(spark, odd_tables, t
     def contents(name):
         folder = f"{tmp_path}/{name}/daily_run"
         facts = LoadStore(spark, f"{folder}/fact_orders").read_partitions("rows")
-        dated = ["quarantine", "quality_history", "landing/orders", "landing/delivery_logs"]
+        landing = LoadStore(spark, f"{folder}/landing")
         return [
             rows(facts.drop("customer_key", "product_key")),
             rows(daily_mart(spark, folder).read(ORDER_MEASURES)),
-            *[rows(spark.read.parquet(f"{folder}/{table}")) for table in dated],
+            rows(spark.read.parquet(f"{folder}/quality_history")),
+            *[rows(landing.read_partitions(t)) for t in ("quarantine", "orders", "delivery_logs")],
         ]
 
     ledger, new_year = run("whole"), dt.date(2025, 1, 1)
@@ -61,3 +62,19 @@ def test_late_states_restate_the_facts_that_were_loaded_without_them(spark, odd_
     facts = plans.fact_orders_load(spark, odd_tables, output_dir=str(tmp_path))
     without_keys = facts.drop("customer_key", "product_key")
     assert_matches_sql(without_keys, sql_of("fact_orders_load"), odd_tables)
+
+
+def test_a_corrected_order_leaves_the_quarantine(spark, tmp_path):
+    placed, fixed = dt.datetime(2025, 6, 2), dt.datetime(2025, 6, 3)
+    order = {"order_id": 1, "customer_id": 1, "order_date": placed, "total_amount": 5}
+    states = [
+        {**order, "status": status, "updated_at": time, "visible_at": time}
+        for status, time in [("lost", placed), ("shipped", fixed)]
+    ]
+    options = {"first_day": placed.date(), "last_day": placed.date(), "output_dir": str(tmp_path)}
+    landing = LoadStore(spark, f"{tmp_path}/daily_run/landing")
+    for known, quarantined in [(1, ["2025-06-02"]), (2, [])]:
+        shop = write_tables(tmp_path / str(known), shop_orders=states[:known])
+        plans.daily_shop_run(spark, shop, **options)
+        assert list(landing.partitions("quarantine")) == quarantined
+    assert rows(landing.read_partitions("orders"), "status") == [("shipped",)]
