@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
-from millrace.functions.columns import ColumnOrName, Names, as_list, col, cols
+from millrace.functions.columns import ColumnOrName, Names, as_list, col, cols, holds
 from millrace.operators.frames import other_columns, require_columns
-from millrace.operators.joins import lookup_join
 
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
 
@@ -79,13 +78,16 @@ def merge_duplicates(df: DataFrame, keys: Names, position: str) -> DataFrame:
 def mark_duplicates(
     df: DataFrame, keys: Names, position: str, first: str = "is_first", last: str = "is_last"
 ) -> DataFrame:
-    """Flag the first and last row of each key, by a ``position`` that no two rows share."""
-    ends = df.groupBy(*cols(keys)).agg(
-        F.min(col(position)).alias(first), F.max(col(position)).alias(last)
-    )
-    return lookup_join(df, ends, keys, match_nulls=True).withColumns(
-        {flag: col(flag).eqNullSafe(col(position)) for flag in (first, last)}
-    )
+    """Flag the first and last row of each key, by a ``position`` that no two rows share.
+
+    The flags are joined back by position, so the rows of a hot key never come together.
+    """
+    least, greatest = F.min(col(position)), F.max(col(position))
+    ends = df.groupBy(*cols(keys)).agg(F.array(least, greatest).alias("_ends"))
+    places = ends.select(F.explode(F.array_distinct("_ends")).alias(position), "_ends")
+    flags = {name: col(position) == F.col("_ends")[end] for end, name in enumerate([first, last])}
+    marked = df.join(places.withColumns(flags), position, "left")
+    return marked.select(*cols(df.columns), *[holds(col(name)).alias(name) for name in flags])
 
 
 def repeated_keys(df: DataFrame, keys: Names) -> DataFrame:

@@ -63,6 +63,7 @@ from millrace.plans.files.sales import (
     file_watermark_filter,
     json_files_scan,
     mixed_format_ingest,
+    store_sales_summary,
     workbook_scan,
     zip_archive_scan,
 )
@@ -131,6 +132,7 @@ from millrace.plans.validation.orders import (
     order_quality_assessment,
     order_rule_report,
     order_validation_split,
+    orphan_orders,
 )
 from millrace.plans.validation.profiles import (
     approx_event_profile,
@@ -221,6 +223,7 @@ __all__ = [
     "orders_pivot",
     "orders_watermark_extract",
     "orders_with_nested_lines",
+    "orphan_orders",
     "outliers_iqr",
     "outliers_zscore",
     "payment_document_check",
@@ -244,6 +247,7 @@ __all__ = [
     "source_freshness",
     "sql_report",
     "standardize_text_columns",
+    "store_sales_summary",
     "supplier_catalog_scan",
     "top_cities",
     "trailing_kpis",

@@ -12,7 +12,7 @@ from millrace.functions.text import standardize
 from millrace.operators.duplicates import mark_duplicates
 from millrace.operators.frames import other_columns
 from millrace.operators.gaps import fill_gaps
-from millrace.operators.joins import flag_key, having_key, lookup_join
+from millrace.operators.joins import having_key, lookup_join
 from millrace.operators.missing import Constant, handle_missing
 from millrace.operators.outliers import within_deviations, within_fences
 from millrace.plans.rules import FILE_STATUSES, ORDER_AMOUNT_RANGE, normal_contact
@@ -107,7 +107,8 @@ def deduplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = orders.select("line_no", "order_id")
     marked = mark_duplicates(ids, "order_id", "line_no", "keep_first", "keep_last")
     marked = marked.withColumn("keep_only", F.col("keep_first") & F.col("keep_last"))
-    return flag_key(marked, firsts, "line_no", "keep_distinct")
+    distinct = firsts.select("line_no", F.lit(True).alias("keep_distinct"))
+    return marked.join(distinct, "line_no", "left").fillna({"keep_distinct": False})
 
 
 def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import aliased
+from millrace.functions.dates import day_of
 from millrace.functions.json_values import json_integer, json_number, json_text
 from millrace.functions.numbers import money_total, to_money
 from millrace.functions.parsing import parse_double
+from millrace.operators.conversion import convert_types
 from millrace.plans.files.landing import report_skipped
 from millrace.plans.tables import RUN_DATE, landed_files
 from millrace.quality.files import check_column_types
@@ -16,7 +18,7 @@ from millrace.sinks.exports import export_parquet
 from millrace.sources.archives import unzip
 from millrace.sources.contents import cell, is_kept, typed_cells
 from millrace.sources.delimited import read_delimited
-from millrace.sources.files import file_type
+from millrace.sources.files import date_in_name, file_type
 from millrace.sources.incremental import records_after
 from millrace.sources.json_files import read_json_files
 from millrace.sources.mixed import read_mixed
@@ -116,6 +118,36 @@ def mixed_format_ingest(
     ).agg(F.count_if(is_kept()).alias("records"), money_total(price).alias("price_sum"))
 
 
+def store_sales_summary(
+    spark: SparkSession, data_dir: str, *, landing_dir: str | None = None
+) -> DataFrame:
+    """Sum each store's daily sales over its files of all formats; a re-sent record counts once.
+
+    A record without a readable date belongs to the day in its file's name.
+    """
+    contents = read_mixed(landed_files(spark, data_dir, "sales/*/**", landing_dir), ARCHIVE_MEMBER)
+    texts = contents.records().select(
+        F.split("file_path", "/")[1].alias("store"),
+        date_in_name().alias("file_date"),
+        *[cell(name).alias(name) for name in ("transaction_id", "quantity", "price", "sale_date")],
+    )
+    sales = convert_types(texts, {"quantity": "int", "price": "float", "sale_date": "datetime"})
+    day = F.coalesce(day_of("sale_date"), "file_date").alias("sale_day")
+    amount = to_money("price", 12) * F.col("quantity").try_cast("int")
+    # Some formats store a numeric id with a zero fraction, which must not make it another id.
+    transaction = F.regexp_replace("transaction_id", r"\A([0-9]+)\.0+\z", "$1")
+    return (
+        sales.select("store", day, transaction, "quantity", "price")
+        .distinct()
+        .groupBy("store", "sale_day")
+        .agg(
+            F.count("*").alias("sales"),
+            F.count_if(amount.isNull()).alias("without_amount"),
+            money_total(amount).alias("revenue"),
+        )
+    )
+
+
 def file_watermark_filter(
     spark: SparkSession,
     data_dir: str,

@@ -82,11 +82,10 @@ def top_cities(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFr
     orders = _order_revenue(dated_orders(spark, data_dir, "customer_id"), data_dir)
     current = customer_versions(spark, data_dir).where("is_current")
     homes = current.select("customer_id", "effective_date", _city())
-    since_moving = F.col("order_day") >= F.col("effective_date")
     cities = (
-        lookup_join(orders, homes, "customer_id", "inner", where=since_moving)
+        _at_order_time(orders, homes)
         .groupBy("city")
-        .agg(F.count("*").alias("order_count"), money_total("revenue").alias("revenue"))
+        .agg(F.sum("orders").alias("order_count"), money_total("revenue").alias("revenue"))
     )
     best = top_rows(cities, [F.desc("revenue"), F.asc_nulls_last("city")], limit)
     return best.select("place", *cities.columns)

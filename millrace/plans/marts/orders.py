@@ -13,7 +13,7 @@ from millrace.plans.rules import SHOP_STATUSES, valid_rating
 from millrace.plans.tables import AS_OF, dated_orders, read_table
 from millrace.session import run_together
 from millrace.sinks.store import LoadStore
-from millrace.storage import checkpoint, output_folder
+from millrace.storage import checkpoint, output_folder, written_out
 from millrace.warehouse.mart import DAY, DailyMart
 
 ORDER_MEASURES = (
@@ -88,7 +88,7 @@ class OrderAnalytics:
             if load.number == 0:
                 self.mart.upsert(order_figures(batch, first_order_days(batch), ratings))
             else:
-                days = checkpoint(_touched_days(earlier, batch, ratings))
+                days = written_out(_touched_days(earlier, batch, ratings))
                 figures = _figures_of(days, earlier.union(batch), earlier_ratings.union(ratings))
                 self.mart.upsert(figures, days)
 
@@ -126,17 +126,21 @@ def _with_rating(days: DataFrame, ratings: DataFrame) -> DataFrame:
     return days.join(rated, DAY, "left").select(*days.columns, mean)
 
 
-def _current_orders_with(states: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """Return the orders whose newest state has one of the wanted values in a column."""
-    candidates = having_key(states, having_key(states, wanted, column), "order_id")
-    return having_key(latest(candidates, "order_id", "updated_at"), wanted, column)
+def _states_of_orders_with(states: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Return all states of the orders that have, or once had, a wanted value in a column."""
+    return written_out(having_key(states, having_key(states, wanted, column), "order_id"))
+
+
+def _current_with(states: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    return having_key(latest(states, "order_id", "updated_at"), wanted, column)
 
 
 def _touched_days(earlier: DataFrame, batch: DataFrame, ratings: DataFrame) -> DataFrame:
-    touched = checkpoint(having_key(earlier, batch, "order_id").union(batch))
+    touched = written_out(having_key(earlier, batch, "order_id").union(batch))
+    history = _states_of_orders_with(earlier, touched, "customer_id")
     before, after = (
-        first_order_days(_current_orders_with(states, touched, "customer_id"))
-        for states in (earlier, earlier.union(batch))
+        first_order_days(_current_with(states, touched, "customer_id"))
+        for states in (history, history.union(batch))
     )
     moved = before.union(after).groupBy("customer_id", DAY).count().where(F.col("count") == 1)
     days = touched.select(DAY).union(moved.select(DAY)).union(ratings.select(DAY))
@@ -144,6 +148,7 @@ def _touched_days(earlier: DataFrame, batch: DataFrame, ratings: DataFrame) -> D
 
 
 def _figures_of(days: DataFrame, states: DataFrame, ratings: DataFrame) -> DataFrame:
-    orders = checkpoint(_current_orders_with(states, days, DAY))
-    first_days = first_order_days(_current_orders_with(states, orders, "customer_id"))
+    orders = written_out(_current_with(_states_of_orders_with(states, days, DAY), days, DAY))
+    history = _states_of_orders_with(states, orders, "customer_id")
+    first_days = first_order_days(_current_with(history, orders, "customer_id"))
     return order_figures(orders, first_days, having_key(ratings, days, DAY))

@@ -2,12 +2,12 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import share
+from millrace.functions.numbers import share, total
 from millrace.functions.predicates import is_allowed, is_email
-from millrace.operators.joins import lookup_join
+from millrace.operators.frames import table_statistics
 from millrace.plans.cleaning.orders import with_typed_dates
 from millrace.plans.rules import FILE_STATUSES, order_checks
 from millrace.plans.tables import (
@@ -21,6 +21,7 @@ from millrace.quality import metrics
 from millrace.quality.checks import (
     ALL,
     check_structure,
+    flag_known_key,
     offending_values,
     split_valid,
     validation_report,
@@ -82,22 +83,38 @@ def order_validation_split(
 
 def order_quality_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assess the raw order feed's completeness, uniqueness and validity in percent."""
-    emails = current_customers(spark, data_dir, "email").withColumn("valid", is_email("email"))
     states = read_table(spark, data_dir, "shop_orders")
-    columns, rows = [*states.columns, "email"], F.count("*")
-    # Two distinct counts in one aggregate would carry all other counts through a tripled shuffle.
-    different = {
-        name: states.agg(F.count_distinct(name)).scalar() for name in ("order_id", "customer_id")
-    }
+    emails = current_customers(spark, data_dir, "email")
+    # Each customer meets their email once, however many of the feed's rows are theirs.
+    contacts = table_statistics(
+        states.groupBy("customer_id").count().join(emails, "customer_id", "left"),
+        customers=F.count("customer_id"),
+        filled=total(F.when(F.isnotnull("email"), F.col("count"))),
+        valid=total(F.when(is_email("email"), F.col("count"))),
+    )
+    rows, orders = F.count("*"), states.agg(F.count_distinct("order_id")).scalar()
+    filled = {name: F.count(name) for name in states.columns} | {"email": contacts["filled"]}
+
+    def percent(**counts: Column) -> dict[str, Column]:
+        return {name: 100 * share(count, rows) for name, count in counts.items()}
+
+    positive = F.count_if(F.col("total_amount") > 0)
     figures = {
-        "completeness": {name: 100 * metrics.completeness(name) for name in columns},
-        "null_values": {name: metrics.missing_cells(name) for name in columns},
-        "uniqueness": {name: 100 * share(count, rows) for name, count in different.items()},
-        "validity": {
-            "email": 100 * metrics.validity(F.col("valid")),
-            "total_amount": 100 * metrics.validity(F.col("total_amount") > 0),
-        },
-        "duplicates": {"order_id": rows - different["order_id"]},
+        "completeness": percent(**filled),
+        "null_values": {name: rows - count for name, count in filled.items()},
+        "uniqueness": percent(order_id=orders, customer_id=contacts["customers"]),
+        "validity": percent(email=contacts["valid"], total_amount=positive),
+        "duplicates": {"order_id": rows - orders},
         "total_records": {ALL: rows},
     }
-    return metrics.measure(lookup_join(states, emails, "customer_id"), figures)
+    return metrics.measure(states, figures)
+
+
+def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rows of the order file whose customer or product is not in its own file."""
+    keys = ["line_no", "order_id", "customer_id", "product_id"]
+    orders = flat_file(spark, data_dir, "orders_raw").select(keys)
+    for kind in ("customer", "product"):
+        key, parents = f"{kind}_id", flat_file(spark, data_dir, f"{kind}s_raw")
+        orders = flag_known_key(orders, key, parents.dropna(subset=key), key, f"has_{kind}")
+    return orders.where(~F.col("has_customer") | ~F.col("has_product"))

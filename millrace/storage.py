@@ -39,10 +39,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def written_out(df: DataFrame) -> DataFrame:
-    """Write ``df`` as Parquet into the shared folder and read it back; for the passes of a loop.
+    """Write ``df`` as Parquet into the shared folder and read it back, so its size is known.
 
-    A checkpoint inherits its plan's size estimate, which every self-join squares. After a dozen
-    passes that number alone takes minutes to multiply. Files are measured instead.
+    A checkpoint inherits its plan's size estimate, which every join multiplies. That hides a small
+    table from the planner, and after a dozen passes of a loop the number itself slows planning.
     """
     spark = df.sparkSession
     path = output_folder(spark, None)

@@ -80,6 +80,10 @@ def typed(value, kind: type):
     return value if type(value) is kind and (kind is not int or -(2**63) <= value < 2**63) else None
 
 
+def as_text(value) -> str | None:
+    return value or None if value is None or isinstance(value, str) else json.dumps(value)
+
+
 def sale(record: dict) -> tuple:
     texts = record.get("transaction_id"), record.get("product_name")
     return *texts, integer(record.get("quantity")), number(record.get("price"))
@@ -241,18 +245,42 @@ def workbook_scan(data_dir):
             yield path, row, *texts[:2], whole, price, texts[2]
 
 
-def mixed_format_ingest(data_dir):
+def sales_readers() -> dict:
     def delimited(content, delimiter=","):
         table = lines(content, delimiter)
         return named(table, repeats=True) if table else None
 
-    readers = {
+    return {
         "csv": delimited,
         "tsv": lambda content: delimited(content, "\t"),
         "zip": lambda content: delimited(zip_member(content)[1]),
         "json": json_records,
         "xlsx": lambda content: list(sheet_records(content).values()),
     }
+
+
+def store_sales_summary(data_dir):
+    days = defaultdict(set)
+    for path, content in files(data_dir, "sales/.*/.*"):
+        for record in attempt(sales_readers().get(path.split(".")[-1]), content) or []:
+            text = {name: as_text(value) for name, value in record.items()}.get
+            time = attempt(dt.datetime.fromisoformat, text("sale_date"))
+            day = time.date() if time else day_in(path.split("/")[-1], "([0-9]{8})")
+            quantity = integer(re.sub(r"\.0+$", "", (text("quantity") or "").strip()))
+            key = text("transaction_id")
+            sold = key and re.sub(r"^([0-9]+)\.0+$", r"\1", key), quantity, number(text("price"))
+            days[path.split("/")[1], day].add(sold)
+    for key, sales in days.items():
+        amounts = [
+            half_up(Decimal(str(price)), 2) * quantity
+            for _, quantity, price in sales
+            if None not in (quantity, price) and abs(quantity) < 2**31 and abs(price) < 1e10
+        ]
+        yield *key, len(sales), len(sales) - len(amounts), sum(amounts, Decimal())
+
+
+def mixed_format_ingest(data_dir):
+    readers = sales_readers()
     for path, content in files(data_dir, "sales/.*"):
         kind = path.split(".")[-1]
         records = attempt(readers.get(kind), content)
