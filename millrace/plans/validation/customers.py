@@ -16,18 +16,11 @@ from millrace.functions.predicates import (
     is_phone,
 )
 from millrace.functions.text import matches
-from millrace.operators.frames import as_rows, as_schema, conform, nans_to_nulls
+from millrace.operators.frames import as_rows, as_schema, conform, nans_to_nulls, summary_rows
 from millrace.plans.rules import AGE_RANGE
 from millrace.plans.tables import RUN_DATE, SCHEMAS, flat_file, read_as_stored, read_table
 from millrace.quality import metrics
-from millrace.quality.checks import (
-    ALL,
-    Layer,
-    check_structure,
-    flag_unique,
-    layered_report,
-    validation_report,
-)
+from millrace.quality.checks import ALL, Layer, check_structure, flag_unique, layered_report
 from millrace.sinks.exports import export_json
 from millrace.sources.csv_input import CsvInput, read_csv
 from millrace.storage import output_folder
@@ -142,13 +135,15 @@ def row_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each text column of the customer dump has its expected shape."""
-    checks = {name: matches(name, pattern) for name, pattern in DUMP_FORMATS.items()}
-    report = validation_report(read_table(spark, data_dir, "crm_customers"), checks)
-    return report.where(F.col("check_name") != ALL).select(
-        F.col("check_name").alias("column_name"),
-        F.col("valid_rows").alias("matching_rows"),
-        F.col("pass_rate").alias("consistency"),
-    )
+    formats = [
+        record(
+            column_name=name,
+            matching_rows=F.count_if(matches(name, pattern)),
+            consistency=metrics.consistency(name, pattern, whole=True),
+        )
+        for name, pattern in DUMP_FORMATS.items()
+    ]
+    return summary_rows(read_table(spark, data_dir, "crm_customers"), formats)
 
 
 def _value_checks() -> dict[str, Column]:

@@ -64,7 +64,7 @@ def order_validation_split(
     output_dir: str | None = None,
     run_date: dt.date = RUN_DATE,
 ) -> DataFrame:
-    """Judge every order state, and save the valid ones, the invalid ones and the errors apart."""
+    """Check every order state, and save the valid ones, the invalid ones and the errors apart."""
     states = read_as_stored(spark, data_dir, "shop_orders")
     required = ["order_id", "customer_id", "total_amount", "status", "updated_at"]
     check_structure(states, required, numeric=["total_amount"]).require_valid()

@@ -8,6 +8,7 @@ import codecs
 import datetime as dt
 import re
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from typing import Any
 
 import pyarrow as pa
@@ -22,6 +23,7 @@ from millrace.functions.parsing import parse_mixed_date
 from millrace.operators.filters import time_slice
 from millrace.operators.frames import compute_once
 from millrace.operators.ordering import top_rows
+from millrace.session import setting
 
 FILES_SCHEMA = "file_path string, modified_at timestamp_ntz, file_bytes binary"
 BYTE_ORDER_MARK = chr(0xFEFF)
@@ -32,21 +34,24 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 _GLOB_PARTS = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """List files with a few tasks per core; left alone, Spark starts one per file or folder."""
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks))
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read all files below a folder, with paths relative to it. Spark passes over empty files."""
-    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    with few_listing_tasks(spark):
+        files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
     return _as_files(files, storage.qualified(spark, folder))
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Stream the files below a folder, each once, however old its modification time is."""
-    files = spark.readStream.schema(_BINARY_FILE_SCHEMA).load(
-        folder,
-        format="binaryFile",
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_batch,
-        maxFileAge=ANY_FILE_AGE,
-    )
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    with few_listing_tasks(spark):
+        files = reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
     return _as_files(files, storage.qualified(spark, folder))
 
 

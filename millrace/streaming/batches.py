@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import Names, any_of, as_list, col, cols
 from millrace.operators.frames import Schema
-from millrace.session import setting
 from millrace.sinks.store import Load, LoadStore
-from millrace.sources.files import ANY_FILE_AGE
+from millrace.sources.files import ANY_FILE_AGE, few_listing_tasks
 
 FILES_PER_BATCH = 100_000
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def stream_table(
     spark: SparkSession, folder: str, schema: Schema, files_per_batch: int
@@ -39,8 +36,7 @@ def drain(stream: DataFrame, store: LoadStore, apply: Callable[[DataFrame, Load]
                 apply(batch, load)
 
     writer = stream.writeStream.foreachBatch(load_once).trigger(availableNow=True)
-    # Left alone, Spark starts a task for each of a batch's files just to look up its size.
-    with setting(store.spark, _LISTING_TASKS, str(4 * store.spark.sparkContext.defaultParallelism)):
+    with few_listing_tasks(store.spark):
         writer.start(checkpointLocation=f"{store.root}/_progress").awaitTermination()
 
 
