@@ -1,4 +1,4 @@
-"""Column references, literals and two-valued logic."""
+"""Column names, literals and two-valued logic."""
 
 import datetime as dt
 import operator

@@ -1,4 +1,4 @@
-"""Clean the order file and the order feed: duplicates, gaps, outliers and bad references."""
+"""Clean the order file and the order feed: duplicates, gaps, outliers and unknown customers."""
 
 import datetime as dt
 

@@ -26,6 +26,7 @@ from millrace.sinks.exports import export_csv, export_json
 from millrace.sources.database import DatabaseTable, extract, read_database
 from millrace.storage import checkpoint, output_folder
 
+# The default extract: the delivered orders above 100 of one half-year.
 ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "total_amount", "payment_method")
 ORDER_CONDITION = (
     "status = :status AND total_amount > :min_amount AND order_date >= :start AND order_date < :end"

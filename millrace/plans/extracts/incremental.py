@@ -21,6 +21,7 @@ from millrace.sources.documents import collection_size, json_objects
 from millrace.sources.incremental import IncrementalExtract
 from millrace.storage import checkpoint, output_folder
 
+# The runs that a job catches up on unless it is given others.
 RUN_TIMES = (
     dt.datetime(2024, 12, 31, 20),
     dt.datetime(2025, 3, 31, 20),

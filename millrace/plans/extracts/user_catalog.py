@@ -24,6 +24,7 @@ from millrace.storage import checkpoint, output_folder
 
 USER_SCHEMA = "user_id bigint, email string, full_name string"
 CATALOG_COLUMNS = ["email", "user_id", "full_name", "source"]
+# How many of the most common email domains the statistics list.
 TOP_DOMAINS = 5
 
 

@@ -34,6 +34,7 @@ DATED_SALE_SCHEMA = f"{SALE_SCHEMA}, sale_date string"
 
 # The names under which a file may carry its time, in order of preference.
 TIME_COLUMNS = ("sale_date", "timestamp", "date", "created_at", "updated_at")
+# The type that each column of a sales file should have.
 EXPECTED_TYPES = {
     "transaction_id": "text",
     "product_name": "text",

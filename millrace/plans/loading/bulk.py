@@ -30,6 +30,7 @@ SNAPSHOTS = Versioning(
     time="last_updated",
     order_by="last_updated",
 )
+# The quarterly loads that a run catches up on unless it is given others.
 LOAD_TIMES = (
     dt.datetime(2024, 10, 1),
     dt.datetime(2025, 1, 1),

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import aliased, all_of
 from millrace.functions.dates import day_of, day_of_key
 from millrace.functions.numbers import money_total, total
-from millrace.functions.predicates import in_period, in_range
 from millrace.operators.conversion import strip_text_columns
 from millrace.operators.filters import time_slice
 from millrace.operators.unions import union_by_name
 from millrace.plans.loading.dimensions import customer_states, product_states
-from millrace.plans.loading.facts import load_order_facts, sold_lines
+from millrace.plans.loading.facts import load_order_facts
 from millrace.plans.marts.orders import daily_mart, dated_ratings, first_order_days, order_figures
 from millrace.plans.rules import normal_contact, order_checks
 from millrace.plans.tables import (
@@ -124,18 +123,15 @@ class DailyRun:
         spark, data_dir = self.spark, self.data_dir
         customers = time_slice(customer_states(spark, data_dir), "last_updated", end=self.last_day)
         products = time_slice(product_states(spark, data_dir), "catalog_date", end=self.last_day)
-        dated = orders.withColumnRenamed("run_day", "order_day")
-        days = self.first_day, self.last_day
-        in_months = in_range("order_month", *[day and f"{day:%Y-%m}" for day in days])
-        scope = in_months & in_period(day_of_key("date_key"), *days)
         return load_order_facts(
-            lambda: sold_lines(dated, data_dir, few_orders=any(days)),
+            orders.withColumnRenamed("run_day", "order_day"),
             customers.withColumns(normal_contact()),
             strip_text_columns(products),
+            data_dir,
             self.folder,
-            self.last_day or RUN_DATE,
-            scope,
-        ).where(scope)
+            days=(self.first_day, self.last_day),
+            run_date=self.last_day or RUN_DATE,
+        )
 
     def _update_mart(self, orders: DataFrame, reviews: DataFrame) -> None:
         history = orders = orders.withColumnRenamed("run_day", DAY)

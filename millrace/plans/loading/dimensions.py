@@ -19,6 +19,7 @@ from millrace.warehouse.versions import (
     versions_of,
 )
 
+# What the dimensions keep, and the columns whose change opens a version.
 CUSTOMER_COLUMNS = (
     *("customer_id", "first_name", "last_name", "email", "phone", "city", "country"),
     *("customer_segment", "last_updated"),
@@ -38,6 +39,7 @@ PRODUCTS = Versioning(
     order_by="line_no",
 )
 
+# The first and last day of the calendar dimension.
 CALENDAR_START, CALENDAR_END = dt.date(2020, 1, 1), dt.date(2030, 12, 31)
 
 

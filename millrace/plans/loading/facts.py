@@ -2,12 +2,12 @@
 
 import datetime as dt
 import logging
-from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.dates import date_key, day_of, month_label, time_key
+from millrace.functions.dates import date_key, day_of, day_of_key, month_label, time_key
+from millrace.functions.predicates import in_period, in_range
 from millrace.operators.filters import within_span_of
 from millrace.operators.joins import lookup_join
 from millrace.plans.loading.dimensions import (
@@ -28,19 +28,6 @@ from millrace.warehouse.facts import FactTable, with_version_key
 log = logging.getLogger(__name__)
 
 
-def sold_lines(orders: DataFrame, data_dir: str, *, few_orders: bool = False) -> DataFrame:
-    """Join the lines to their dated orders once, as both dimension lookups start from them.
-
-    For ``few_orders``, such as one day's, only the lines within their span of ids are read.
-    """
-    needed = ["order_id", "customer_id", "order_date", "order_day", "status", "payment_method"]
-    measures = ["product_id", "quantity", "unit_price", "total_price"]
-    lines = order_lines(orders.sparkSession, data_dir, "order_id", *measures)
-    if few_orders:
-        lines = within_span_of(lines, orders, "order_id")
-    return checkpoint(lookup_join(lines, orders.select(*needed), "order_id", "inner"))
-
-
 def order_facts(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Tie each line to the customer and product versions valid on its order's day."""
     tied = with_version_key(lines, customers, CUSTOMERS, "order_day", "customer_since")
@@ -59,31 +46,34 @@ def order_facts(lines: DataFrame, customers: DataFrame, products: DataFrame) ->
 
 
 def load_order_facts(
-    lines: Callable[[], DataFrame],
+    orders: DataFrame,
     customers: DataFrame,
     products: DataFrame,
+    data_dir: str,
     folder: str,
-    run_date: dt.date,
-    scope: Column | None = None,
+    days: tuple[dt.date | None, dt.date | None] = (None, None),
+    run_date: dt.date = RUN_DATE,
 ) -> DataFrame:
-    """Load both dimensions from their states, then restate the facts within ``scope``.
+    """Load both dimensions from their states, then restate and return the facts of some ``days``.
 
-    The ``lines`` are computed while the dimensions load. Facts without a version are reported.
-    Returns the whole fact table.
+    ``orders`` are the dated orders from the first through the last of those days. Facts without a
+    dimension version are reported.
     """
-    spark = customers.sparkSession
-    sold, customer_versions, product_versions = run_together(
+    spark = orders.sparkSession
+    lines, customer_versions, product_versions = run_together(
         spark,
-        lines,
-        lambda: customer_dimension(spark, folder).catch_up(customers),
-        lambda: product_dimension(spark, folder).catch_up(products),
+        lambda: _sold_lines(orders, data_dir, few_orders=any(days)),
+        lambda: customer_dimension(spark, folder).catch_up(customers, since=days[0]),
+        lambda: product_dimension(spark, folder).catch_up(products, since=days[0]),
     )
-    facts = order_facts(sold, customer_versions, product_versions)
+    facts = order_facts(lines, customer_versions, product_versions)
+    in_months = in_range("order_month", *[day and f"{day:%Y-%m}" for day in days])
+    scope = in_months & in_period(day_of_key("date_key"), *days)
     table = FactTable(spark, f"{folder}/fact_orders", "item_id", "order_month")
     gaps = {f"without_{kind}": F.isnull(f"{kind}_key") for kind in ("customer", "product")}
     loaded = table.restate(facts, scope, **gaps)
     export_counts(spark, loaded, f"{folder}/fact_orders_report", run_date)
-    return table.read(facts.schema)
+    return table.read(facts.schema).where(scope)
 
 
 def fact_orders_load(
@@ -97,13 +87,13 @@ def fact_orders_load(
 
     A corrected order, or a late customer or product state, restates the facts that it concerns.
     """
-    orders = dated_orders(spark, data_dir, "customer_id", "status", "payment_method")
     return load_order_facts(
-        lambda: sold_lines(orders, data_dir),
+        dated_orders(spark, data_dir, "customer_id", "status", "payment_method"),
         customer_states(spark, data_dir),
         product_states(spark, data_dir),
+        data_dir,
         output_folder(spark, output_dir),
-        run_date,
+        run_date=run_date,
     ).drop("order_month")
 
 
@@ -143,3 +133,13 @@ def fact_feedback_load(
     table = FactTable(spark, f"{folder}/fact_feedback", "feedback_id", "feedback_month")
     log.info("loaded %d feedback facts", table.restate(facts)["facts"])
     return table.read(facts.schema).drop("feedback_month")
+
+
+def _sold_lines(orders: DataFrame, data_dir: str, *, few_orders: bool) -> DataFrame:
+    """Join the lines to their dated orders once, as both dimension lookups start from them."""
+    needed = ["order_id", "customer_id", "order_date", "order_day", "status", "payment_method"]
+    measures = ["product_id", "quantity", "unit_price", "total_price"]
+    lines = order_lines(orders.sparkSession, data_dir, "order_id", *measures)
+    if few_orders:
+        lines = within_span_of(lines, orders, "order_id")
+    return checkpoint(lookup_join(lines, orders.select(*needed), "order_id", "inner"))

@@ -15,6 +15,7 @@ from millrace.sinks.exports import export_csv
 from millrace.sources.csv_input import CsvInput
 from millrace.storage import output_folder
 
+# The amount above which an order counts as large.
 LARGE_ORDER_ABOVE = 1000
 
 

@@ -15,6 +15,7 @@ SHOP_STATUSES = ("pending", "processing", "shipped", "delivered", "cancelled")
 AGE_RANGE = (0, 120)
 ORDER_AMOUNT_RANGE = (0, 1_000_000)
 RATING_RANGE = (1, 5)
+# The least price that is real: one cent.
 LEAST_PRICE = 0.01
 
 # The size classes of an order's amount and quantity.

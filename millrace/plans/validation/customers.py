@@ -25,6 +25,7 @@ from millrace.sinks.exports import export_json
 from millrace.sources.csv_input import CsvInput, read_csv
 from millrace.storage import output_folder
 
+# The columns without which the customer file has no valid structure.
 REQUIRED_COLUMNS = ("customer_id", "email", "full_name", "age", "city", "phone")
 # The cities that the shop serves, and the age from which it may sell.
 SERVED_CITIES = ("Moscow", "SPB", "Kazan", "Ekaterinburg", "Novosibirsk")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from millrace.sources.database import DatabaseTable
 
+# The rows sent to the database in one insert.
 BATCH_ROWS = 10_000
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import day_of, month_label
 from millrace.functions.numbers import money_total
+from millrace.operators.filters import within_span_of
 from millrace.operators.merge import fold_states
 from millrace.plans.rules import order_checks
 from millrace.plans.tables import ROW_IDENTITIES, SCHEMAS
@@ -41,7 +42,8 @@ def stream_orders_upsert(
 
     def merge(batch: DataFrame, load: Load) -> None:
         stored = store.read_partitions("orders", rows.schema)
-        homes = stored.select("order_id", F.col("month_seen").alias("home"))
+        nearby = within_span_of(stored, batch, "order_id") if load.number else stored
+        homes = nearby.select("order_id", F.col("month_seen").alias("home"))
         placed = folded(batch).join(homes, "order_id", "left")
         placed = checkpoint(placed.withColumn("month_seen", F.coalesce("home", "month_seen")))
         months = [month for (month,) in placed.select("month_seen").distinct().collect()]

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import all_of, col, cols, literal
+from millrace.operators.filters import time_slice
 from millrace.operators.frames import other_columns, small_table
 from millrace.operators.joins import having_key, lacking_key
 from millrace.operators.unions import union_by_name
@@ -51,13 +52,21 @@ class DailyDimension:
         """Return the number of inserted, updated and unchanged keys of each load."""
         return self.store.read_all("changes", _CHANGES_SCHEMA)
 
-    def catch_up(self, history: DataFrame) -> DataFrame:
-        """Load what is new in a source's whole history of states, and return all versions."""
+    def catch_up(self, history: DataFrame, since: dt.date | None = None) -> DataFrame:
+        """Load what is new in a source's whole history of states, and return all versions.
+
+        With ``since``, days before it are not searched again for late states. Days after the last
+        one loaded always are, so a skipped run leaves no gap.
+        """
         if not self.store.loads():
             self.load(history)
             return self.read()
-        daily = daily_states(history, self.spec)
-        seen = self.store.read_all("states", daily.schema)
+        seen = self.store.read_all("states")
+        if since:
+            [last_loaded] = seen.agg(F.max("effective_date")).first()
+            since = last_loaded and min(since, last_loaded)
+        seen = time_slice(seen, "effective_date", since)
+        daily = daily_states(time_slice(history, self.spec.time, since), self.spec)
         identity = [self.spec.key, "effective_date", self.spec.order_by]
         unseen = checkpoint(daily.join(seen, identity, "left_anti").select(*cols(history.columns)))
         if not unseen.isEmpty():

@@ -19,6 +19,7 @@ from millrace.functions.predicates import all_present
 from millrace.operators.duplicates import latest
 from millrace.operators.frames import require_columns
 
+# The last day of a version that is still current.
 OPEN_END = dt.date(9999, 12, 31)
 ACTIONS = ("inserted", "updated", "unchanged")
 

@@ -25,6 +25,7 @@ def test_each_reader_takes_only_its_own_type(read, expected):
 
 
 def test_only_a_single_whole_value_parses():
+    # These bodies are made up for the test, and malformed on purpose.
     broken = ["404 Not Found", "{} {}", "1, 2", "1]", '{"a": 1', "[1,]", "NaN", "", " ", None]
     found = apply(lambda x: js.parse_json(x).isNotNull(), "string", [*VALUES, " {}\n", *broken])
     assert found == [True] * (len(VALUES) + 1) + [False] * len(broken)

@@ -1,4 +1,4 @@
-"""Conditions are true or false, never null."""
+"""Conditions are true or false, never null. Addresses and numbers are made up for the test."""
 
 import datetime as dt
 from functools import partial

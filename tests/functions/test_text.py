@@ -58,6 +58,7 @@ def test_replacements_match_whole_values_and_do_not_chain():
     ],
 )
 def test_clean_phone(options, expected):
+    # The numbers are made up for the test.
     phones = ["8 (916) 000-00-01", "+7 916 000 00 01", "800", "none", None]
     assert apply(lambda x: text.clean_phone(x, **options), "string", phones) == expected
 

@@ -1,4 +1,7 @@
-"""Jobs give the same result from CSV files, a JSON export or a real folder as from their tables."""
+"""Jobs give the same result from CSV files, a JSON export or a real folder as from their tables.
+
+All customers here are made up for the tests.
+"""
 
 import datetime as dt
 import os
@@ -60,7 +63,6 @@ def test_an_empty_landing_folder_gives_an_empty_table(spark, empty_tables, tmp_p
 
 
 def test_surplus_lines_are_skipped_and_reported(spark, empty_tables, tmp_path):
-    # The customers are made up for the test.
     lines = [
         "customer_id;email;full_name;age;city;gender;phone;registration_date",
         "1;A@shop.test;Анна;30;;Ж;89160000001;2024-01-02",

@@ -94,6 +94,7 @@ def test_a_lower_bound_alone_drops_nan():
 
 
 def test_a_parameter_is_only_ever_a_value():
+    # The injection attempt is made up for the test.
     attack = "x' OR '1'='1"
     df = table("name string", "x", attack, "{y}")
     kept = filter_sql(df, "name IN (:name, '{y}')", {"name": attack})

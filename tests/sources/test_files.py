@@ -47,6 +47,7 @@ def test_very_long_fields_and_records_are_read_whole():
 
 
 def test_each_unreadable_file_is_reported_with_its_problem():
+    # These files are made up for the test, and corrupted on purpose.
     broken = {
         "missing": None,
         "empty": b"\n\n",

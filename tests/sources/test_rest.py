@@ -1,7 +1,12 @@
 """Web requests are answered by made-up functions inside the tasks, so nothing is ever sent."""
 
+import email
+import io
 import json
+from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
+from urllib.request import Request
+from urllib.response import addinfourl
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,3 +107,17 @@ def test_cursors_are_followed_until_they_end_or_loop(max_pages, pages):
 def test_only_web_addresses_are_services():
     with pytest.raises(ValueError, match="http"):
         rest.Service("file:///data")
+
+
+@pytest.mark.parametrize("status", [200, 503])
+def test_an_answer_is_decoded_whatever_its_status(monkeypatch, status):
+    headers = email.message_from_string("Content-Type: text/plain; charset=windows-1251")
+    body, url = io.BytesIO("ответ".encode("cp1251")), "https://shop.test"
+
+    def answer(request, timeout):
+        if status != 200:
+            raise HTTPError(url, status, "unavailable", headers, body)
+        return addinfourl(body, headers, url, status)
+
+    monkeypatch.setattr("urllib.request.urlopen", answer)
+    assert rest.over_http(Request(url), 1) == (status, "ответ")

@@ -99,6 +99,14 @@ def test_a_repeated_or_stopped_batch_changes_nothing(daily):
     assert rows(daily.changes()) == [(0, 1, 0, 0), (1, 0, 0, 1)]
 
 
+def test_catching_up_since_a_day_leaves_no_gap_but_skips_older_late_states(daily):
+    history = states(*[(1, june(day), f"city {day}", "") for day in (1, 3, 5, 7)])
+    daily.load(history.where("city = 'city 3'"))
+    caught_up = daily.catch_up(history, since=june(7).date())
+    assert values(caught_up, "city") == ["city 3", "city 5", "city 7"]
+    assert daily.catch_up(history).count() == 4
+
+
 def test_snapshots_see_only_what_holds_at_each_load(snapshots):
     history = states(
         *[(1, june(1), "a", ""), (1, june(3), "b", ""), (1, june(4), "a", "")],
