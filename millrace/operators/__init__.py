@@ -1,7 +1,10 @@
 """Table operators: each takes DataFrames and returns a DataFrame.
 
 Any key may hold a large part of a table, so no operator gathers a key's rows in one task. Groups
-are reduced by aggregates that combine before the shuffle, joins go through
-:func:`millrace.operators.joins.lookup_join`, and order-dependent work runs on the range slices of
-:mod:`millrace.operators.ordering`.
+are reduced by aggregates that combine before the shuffle, joins spread hot keys as
+:func:`millrace.operators.joins.lookup_join` describes, and order-dependent work runs on the range
+slices of :mod:`millrace.operators.ordering`.
+
+Most operators are lazy. Those that first need a statistic, a list of hot keys or a checkpoint run
+that step when they are called.
 """

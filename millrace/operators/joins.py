@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds much of a table."""
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import ColumnOrName, Names, all_of, as_list, col, cols
 from millrace.functions.predicates import all_present
 from millrace.operators.frames import other_columns, require_columns
+from millrace.operators.skew import SALT, hot_key_hashes, salted
 
 
 def lookup_join(
@@ -18,14 +20,18 @@ def lookup_join(
     *,
     match_nulls: bool = False,
     where: Column | None = None,
+    hot_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` table with one row, or a few, per key.
 
-    Adaptive execution broadcasts the lookup if its measured size is small, and otherwise splits
-    the partitions of hot keys. It can split them only if both sides come straight from a shuffle,
-    which a lookup that was just grouped by the key would skip. Comparing keys null-safely gives
-    the join a partitioning of its own. For the same reason, do not feed one lookup straight into
-    another on the same key; combine the two lookup tables first.
+    The keys that are hot in the table ``hot_in`` are salted. Pass ``rows`` itself, or the table
+    that they come from if that is cheaper to scan.
+
+    Adaptive execution does the rest: it broadcasts a lookup whose measured size is small, and
+    splits any partition that is still very large. It can split one only if both sides come straight
+    from a shuffle, which a lookup that was just grouped by the key would skip. Comparing keys
+    null-safely gives the join a partitioning of its own. For the same reason, do not feed one
+    lookup straight into another on the same key; combine the two lookup tables first.
 
     Null keys match each other only with ``match_nulls``. ``where`` further limits the matches.
     """
@@ -36,36 +42,32 @@ def lookup_join(
     require_columns(lookup, keys)
     if not match_nulls:
         lookup = lookup.where(all_present(keys))
+    alike = all(rows.schema[key].dataType == lookup.schema[key].dataType for key in keys)
+    if hot_in is not None and alike and (hot := hot_key_hashes(hot_in, keys)):
+        rows, lookup = salted(rows, lookup, keys, hot)
+        keys = [*keys, SALT]
     renamed = {key: f"_lookup_key_{index}" for index, key in enumerate(keys)}
     condition = all_of(col(key).eqNullSafe(col(other)) for key, other in renamed.items())
     if where is not None:
         condition &= where
-    return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    joined = rows.join(lookup.withColumnsRenamed(renamed), condition, how)
+    return joined.drop(SALT, *renamed.values())
 
 
-def having_key(
-    rows: DataFrame, other: DataFrame, on: Names, *, match_nulls: bool = False
-) -> DataFrame:
-    """Keep the rows whose key occurs in ``other``."""
-    keys = other.select(*cols(on)).distinct()
-    return lookup_join(rows, keys, on, "left_semi", match_nulls=match_nulls)
+def having_key(rows: DataFrame, other: DataFrame, on: Names, **options: Any) -> DataFrame:
+    """Keep the rows whose key occurs in ``other``; the options are those of :func:`lookup_join`."""
+    return lookup_join(rows, other.select(*cols(on)).distinct(), on, "left_semi", **options)
 
 
-def lacking_key(
-    rows: DataFrame, other: DataFrame, on: Names, *, match_nulls: bool = False
-) -> DataFrame:
-    """Keep the rows whose key does not occur in ``other``."""
-    keys = other.select(*cols(on)).distinct()
-    return lookup_join(rows, keys, on, "left_anti", match_nulls=match_nulls)
+def lacking_key(rows: DataFrame, other: DataFrame, on: Names, **options: Any) -> DataFrame:
+    """Keep the rows whose key is not in ``other``; the options are those of :func:`lookup_join`."""
+    return lookup_join(rows, other.select(*cols(on)).distinct(), on, "left_anti", **options)
 
 
-def flag_key(
-    rows: DataFrame, other: DataFrame, on: Names, name: str, *, match_nulls: bool = False
-) -> DataFrame:
-    """Add a column that tells whether the row's key occurs in ``other``."""
+def flag_key(rows: DataFrame, other: DataFrame, on: Names, name: str, **options: Any) -> DataFrame:
+    """Flag the rows whose key occurs in ``other``; the options are those of :func:`lookup_join`."""
     keys = other.select(*cols(on)).distinct().withColumn(name, F.lit(True))
-    flagged = lookup_join(rows, keys, on, match_nulls=match_nulls)
-    return flagged.withColumn(name, col(name).isNotNull())
+    return lookup_join(rows, keys, on, **options).withColumn(name, col(name).isNotNull())
 
 
 def nest_join(
@@ -76,9 +78,9 @@ def nest_join(
     A parent's children end up in one value, so this suits documents such as an order with its
     lines. Keep one row per child where a parent can have more than a value should hold.
     """
-    nested = children.groupBy(*cols(on)).agg(
-        F.sort_array(F.collect_list(F.struct(*cols(fields)))).alias(name)
-    )
+    # Lists do not shrink by being collected early, so the plain rows are shuffled instead.
+    families = children.repartition(*cols(on)).groupBy(*cols(on))
+    nested = families.agg(F.sort_array(F.collect_list(F.struct(*cols(fields)))).alias(name))
     joined = parents.join(nested, as_list(on), "left")
     return joined.withColumn(name, F.coalesce(col(name), F.array()))
 
@@ -100,9 +102,10 @@ def as_of_day_join(
     window that the calendar bounds, and facts find their pair by equality. ``pairs`` may be a
     table that has all those pairs and is cheaper to read than ``facts``.
     """
-    pair = [*as_list(on), day]
-    asked = (facts if pairs is None else pairs).select(*cols(pair)).distinct()
-    return lookup_join(facts, as_of_day_merge(asked, versions, on, day, opened, "inner"), pair, how)
+    pair, pairs = [*as_list(on), day], facts if pairs is None else pairs
+    asked = pairs.select(*cols(pair)).distinct()
+    answers = as_of_day_merge(asked, versions, on, day, opened, "inner")
+    return lookup_join(facts, answers, pair, how, hot_in=pairs)
 
 
 def as_of_day_merge(

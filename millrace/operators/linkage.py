@@ -32,11 +32,11 @@ def group_linked_rows(
     linked = checkpoint(pointers.groupBy("row").agg(F.collect_set("leader").alias("leaders")))
     least_leader = F.array_min("leaders").alias("node")
     merged = connected_components(linked.select(F.explode("leaders"), least_leader))
-    members = lookup_join(linked.select("row", least_leader), merged, "node").select(
-        F.col("row").alias(row_id), F.coalesce("root", "node").alias(survivor)
-    )
+    led = linked.select(F.col("row").alias(row_id), least_leader)
+    rooted = lookup_join(led, merged, "node", hot_in=led)
+    members = checkpoint(rooted.select(col(row_id), F.coalesce("root", "node").alias(survivor)))
     sizes = members.groupBy(col(survivor)).agg(F.count("*").alias(size))
-    grouped = df.join(lookup_join(members, sizes, survivor), row_id, "left")
+    grouped = df.join(lookup_join(members, sizes, survivor, hot_in=members), row_id, "left")
     return grouped.withColumns(
         {survivor: F.coalesce(col(survivor), col(row_id)), size: F.coalesce(col(size), F.lit(1))}
     )
@@ -54,7 +54,8 @@ def _leaders(rows: DataFrame, key: str) -> DataFrame:
     """Point each row that shares its key to the least row with that key."""
     groups = rows.groupBy(key).agg(F.min("row").alias("leader"), F.count("*").alias("rows"))
     shared = groups.where(F.col("rows") > 1)
-    return lookup_join(rows.where(F.isnotnull(key)), shared, key, "inner").select("row", "leader")
+    keyed = rows.where(F.isnotnull(key))
+    return lookup_join(keyed, shared, key, "inner", hot_in=keyed).select("row", "leader")
 
 
 def _descending(edges: DataFrame) -> DataFrame:

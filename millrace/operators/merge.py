@@ -62,7 +62,8 @@ def classify_inserts(target: DataFrame, batch: DataFrame, keys: Names, position:
         .when(col(position) > F.col("_first"), "repeated")
         .otherwise("inserted")
     )
-    return lookup_join(batch, firsts, keys).withColumn("action", action).drop("_first", "_existing")
+    paired = lookup_join(batch, firsts, keys, hot_in=batch)
+    return paired.withColumn("action", action).drop("_first", "_existing")
 
 
 def new_or_changed(

@@ -55,7 +55,7 @@ def fill_group_median(df: DataFrame, column: str, by: Names) -> DataFrame:
     df = nans_to_nulls(df, column)
     medians = quantiles(df.where(all_present(by)), column, {"_median": 0.5}, by)
     filled = F.coalesce(col(column), F.col("_median"))
-    return lookup_join(df, medians, by).withColumn(column, filled).drop("_median")
+    return lookup_join(df, medians, by, hot_in=df).withColumn(column, filled).drop("_median")
 
 
 def most_frequent_value(df: DataFrame, column: str) -> Column:

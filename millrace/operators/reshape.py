@@ -88,7 +88,7 @@ def encode_categories(df: DataFrame, columns: Names, one_hot: Names = ()) -> Dat
     for column in dict.fromkeys([*as_list(columns), *as_list(one_hot)]):
         code = f"{column}_code"
         codes = category_codes(df, column, code)
-        encoded = lookup_join(encoded, codes, column)
+        encoded = lookup_join(encoded, codes, column, hot_in=df)
         if column in as_list(one_hot):
             width = codes.agg(F.count("*").cast("int")).scalar()
             encoded = _with_one_hot(encoded, f"{column}_one_hot", col(code), width)

@@ -63,6 +63,8 @@ def estimated_fences(
     )
     lower, upper = fences(F.col("q1"), F.col("q3"), F.lit(Decimal("1.5")))
     is_outside = ~col(column).between(lower, upper)
-    outside = lookup_join(df, estimates, by, "left_semi", match_nulls=True, where=is_outside)
+    outside = lookup_join(
+        df, estimates, by, "left_semi", match_nulls=True, where=is_outside, hot_in=df
+    )
     outliers = groups(outside).agg(F.count("*").alias("outliers"))
     return lookup_join(estimates, outliers, by, match_nulls=True).fillna({"outliers": 0})

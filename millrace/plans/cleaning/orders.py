@@ -22,6 +22,7 @@ from millrace.plans.tables import (
     current_orders,
     flat_file,
     order_lines,
+    read_table,
 )
 from millrace.sinks.exports import export_csv, export_json
 from millrace.sources.csv_input import CsvInput
@@ -39,7 +40,7 @@ def cleaned_orders(orders: DataFrame, customers: DataFrame, run_date: dt.date) -
     status = standardize("status", ["strip", "lowercase"])
     ordered, delivered = F.col("order_date"), F.col("delivery_date")
     dates_fit = (ordered <= run_date) & (delivered.isNull() | (delivered > ordered))
-    return with_typed_dates(having_key(paid, customers, "customer_id")).select(
+    return with_typed_dates(having_key(paid, customers, "customer_id", hot_in=orders)).select(
         *["line_no", "order_id", "customer_id", "amount"],
         F.when(is_allowed(status, FILE_STATUSES), status).otherwise("unknown").alias("status"),
         *["order_date", "delivery_date"],
@@ -93,7 +94,8 @@ def clean_order_feed(
     contact = normal_contact()
     contacts = current_customers(spark, data_dir, *contact).withColumns(contact)
     placeholders = {"phone": Constant("Unknown"), "shipping_address": Constant("N/A")}
-    enriched = lookup_join(feed.where(plausible), contacts, "customer_id")
+    states = read_table(spark, data_dir, "shop_orders")
+    enriched = lookup_join(feed.where(plausible), contacts, "customer_id", hot_in=states)
     return handle_missing(enriched, placeholders).select(
         *["order_id", "customer_id", "order_date", "total_amount", "quantity", "status"],
         *["shipping_address", *contact],

@@ -15,7 +15,7 @@ from millrace.plans.rules import LEAST_PRICE
 from millrace.plans.tables import RUN_DATE, flat_file
 from millrace.sinks.exports import export_csv
 from millrace.sources.csv_input import CsvInput
-from millrace.storage import output_folder
+from millrace.storage import checkpoint, output_folder
 
 # Other spellings of the category names.
 CATEGORIES = {
@@ -43,7 +43,7 @@ def cleaned_products(products: DataFrame) -> DataFrame:
         "stock": clamp("stock", lower=0),
     }
     repaired = firsts.where(in_range("price", LEAST_PRICE, allow_null=True)).withColumns(repairs)
-    priced = fill_group_median(repaired, "price", "category")
+    priced = fill_group_median(checkpoint(repaired), "price", "category")
     return handle_missing(priced, {"category": Constant("Uncategorized")}).select(*columns)
 
 

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import date_key, day_of, day_of_key, month_label, time_key
 from millrace.functions.predicates import in_period, in_range
-from millrace.operators.filters import within_span_of
-from millrace.operators.joins import lookup_join
 from millrace.plans.loading.dimensions import (
     CUSTOMERS,
     PRODUCTS,
@@ -19,7 +17,7 @@ from millrace.plans.loading.dimensions import (
     product_states,
 )
 from millrace.plans.rules import valid_rating
-from millrace.plans.tables import RUN_DATE, dated_orders, order_lines, read_table
+from millrace.plans.tables import RUN_DATE, dated_orders, lines_of, read_table
 from millrace.session import run_together
 from millrace.sinks.exports import export_counts
 from millrace.storage import checkpoint, output_folder
@@ -139,7 +137,4 @@ def _sold_lines(orders: DataFrame, data_dir: str, *, few_orders: bool) -> DataFr
     """Join the lines to their dated orders once, as both dimension lookups start from them."""
     needed = ["order_id", "customer_id", "order_date", "order_day", "status", "payment_method"]
     measures = ["product_id", "quantity", "unit_price", "total_price"]
-    lines = order_lines(orders.sparkSession, data_dir, "order_id", *measures)
-    if few_orders:
-        lines = within_span_of(lines, orders, "order_id")
-    return checkpoint(lookup_join(lines, orders.select(*needed), "order_id", "inner"))
+    return checkpoint(lines_of(orders.select(*needed), data_dir, *measures, few_orders=few_orders))

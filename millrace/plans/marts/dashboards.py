@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.dates import month_label
 from millrace.functions.numbers import money_total, share
 from millrace.functions.text import null_if_in
-from millrace.operators.joins import as_of_day_merge, lookup_join, valid_at_join
+from millrace.operators.joins import as_of_day_merge, valid_at_join
 from millrace.operators.ordering import top_rows, with_running_total
 from millrace.operators.unions import union_by_name
 from millrace.plans.loading.bulk import warehouse_customer_load
@@ -23,6 +23,7 @@ from millrace.plans.tables import (
     dated_orders,
     lines_of,
     order_lines,
+    with_product,
 )
 from millrace.storage import checkpoint
 
@@ -105,15 +106,18 @@ def sales_leaderboards(spark: SparkSession, data_dir: str, *, limit: int = 10) -
     def board(sales: DataFrame, name: str, column: str) -> DataFrame:
         return sales.toDF(column, "revenue", "order_count").withColumn("board", F.lit(name))
 
-    customers, products = sales_by(lines, "customer_id"), sales_by(lines, "product_id")
-    catalog = current_products(spark, data_dir, "category")
-    categories = sales_by(lookup_join(lines, catalog, "product_id"), "category")
+    by_revenue = F.desc("revenue")
+    # Distinct orders are costly to count per product, so only the best products have theirs.
+    revenues = lines.groupBy("product_id").agg(F.sum("total_price").alias("revenue"))
+    best_sellers = revenues.orderBy(by_revenue, "product_id").limit(limit)
+    products = sales_by(lines.join(best_sellers, "product_id", "left_semi"), "product_id")
+    customers = sales_by(lines, "customer_id")
+    categories = sales_by(with_product(lines, data_dir, "category"), "category")
     countries = (
         customers.join(current_customers(spark, data_dir, "country"), "customer_id", "left")
         .groupBy("country")
         .agg(money_total("revenue"), F.sum("order_count"))
     )
-    by_revenue = F.desc("revenue")
     best = [
         top_rows(board(sales, name, "entity_id"), [by_revenue, "entity_id"], limit)
         for name, sales in {"customer": customers, "product": products}.items()

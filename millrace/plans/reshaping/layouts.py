@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import to_money
-from millrace.operators.joins import lookup_join, nest_join
+from millrace.operators.joins import nest_join
 from millrace.operators.reshape import pivot, unpivot
 from millrace.plans.rules import FILE_STATUSES
-from millrace.plans.tables import current_orders, current_products, flat_file, order_lines
+from millrace.plans.tables import current_orders, flat_file, order_lines, with_product
 
 
 def orders_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +26,7 @@ def order_measures_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_with_nested_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one document per order that holds its lines, named from the latest catalog."""
     sold = order_lines(spark, data_dir, "order_id", "product_id", "quantity", "total_price")
-    products = current_products(spark, data_dir, "product_name", "category")
-    lines = lookup_join(sold, products, "product_id")
+    lines = with_product(sold, data_dir, "product_name", "category")
     fields = ["item_id", "product_id", "product_name", "category", "quantity", "total_price"]
     orders = current_orders(spark, data_dir, "customer_id")
     return nest_join(orders, lines, "order_id", "order_lines", fields).select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.dates import day_of
 from millrace.functions.predicates import in_period
 from millrace.operators.duplicates import deduplicate, latest
+from millrace.operators.filters import within_span_of
 from millrace.operators.frames import nans_to_nulls
 from millrace.operators.joins import having_key, lookup_join
 from millrace.sources.csv_input import CsvInput, read_csv
@@ -152,10 +153,26 @@ def dated_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
     return orders.where(F.isnotnull("order_date")).withColumn("order_day", day_of("order_date"))
 
 
-def lines_of(orders: DataFrame, data_dir: str, *columns: str) -> DataFrame:
-    """Return the distinct lines of the given orders, each with its order's columns."""
-    lines = order_lines(orders.sparkSession, data_dir, "order_id", *columns)
-    return lookup_join(lines, orders, "order_id", "inner")
+def lines_of(
+    orders: DataFrame, data_dir: str, *columns: str, few_orders: bool = False
+) -> DataFrame:
+    """Return the distinct lines of the given orders, each with its order's columns.
+
+    For ``few_orders``, such as one day's, only the lines within their span of ids are read.
+    """
+    lines = read_table(orders.sparkSession, data_dir, "order_items")
+    if few_orders:
+        lines = within_span_of(lines, orders, "order_id")
+    distinct = lines.select("item_id", "order_id", *columns).distinct()
+    return lookup_join(distinct, orders, "order_id", "inner", hot_in=lines)
+
+
+def with_product(lines: DataFrame, data_dir: str, *columns: str) -> DataFrame:
+    """Add columns of the latest catalog to order lines; they are null for an unknown product."""
+    spark = lines.sparkSession
+    products = current_products(spark, data_dir, *columns)
+    all_lines = read_table(spark, data_dir, "order_items")
+    return lookup_join(lines, products, "product_id", hot_in=all_lines)
 
 
 def _current(states: DataFrame, key: str, version: str, columns: tuple[str, ...]) -> DataFrame:

@@ -21,7 +21,7 @@ from millrace.quality import metrics
 from millrace.quality.checks import (
     ALL,
     check_structure,
-    flag_known_key,
+    flag_known_keys,
     offending_values,
     split_valid,
     validation_report,
@@ -114,7 +114,9 @@ def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows of the order file whose customer or product is not in its own file."""
     keys = ["line_no", "order_id", "customer_id", "product_id"]
     orders = flat_file(spark, data_dir, "orders_raw").select(keys)
-    for kind in ("customer", "product"):
-        key, parents = f"{kind}_id", flat_file(spark, data_dir, f"{kind}s_raw")
-        orders = flag_known_key(orders, key, parents.dropna(subset=key), key, f"has_{kind}")
-    return orders.where(~F.col("has_customer") | ~F.col("has_product"))
+    flagged = flag_known_keys(
+        orders,
+        has_customer=flat_file(spark, data_dir, "customers_raw").select("customer_id").dropna(),
+        has_product=flat_file(spark, data_dir, "products_raw").select("product_id").dropna(),
+    )
+    return flagged.where(~F.col("has_customer") | ~F.col("has_product"))

@@ -73,15 +73,19 @@ def check_structure(
 def flag_unique(df: DataFrame, keys: Names, name: str = "is_unique") -> DataFrame:
     """Add a flag that is false for every row of a repeated key; null is a value like any other."""
     repeats = repeated_keys(df, keys).withColumnRenamed("copies", name)
-    return lookup_join(df, repeats, keys, match_nulls=True).withColumn(name, col(name).isNull())
+    flagged = lookup_join(df, repeats, keys, match_nulls=True, hot_in=df)
+    return flagged.withColumn(name, col(name).isNull())
 
 
-def flag_known_key(
-    df: DataFrame, column: str, parent: DataFrame, parent_column: str, name: str = "is_known"
-) -> DataFrame:
-    """Add a flag that tells whether the value occurs in the parent; null does if it has a null."""
-    keys = parent.select(col(parent_column).alias(column))
-    return flag_key(df, keys, column, name, match_nulls=True)
+def flag_known_keys(df: DataFrame, **parents: DataFrame) -> DataFrame:
+    """Add, under each name, a flag that tells whether the row's key occurs in that parent.
+
+    A parent has only the key's columns, named as in ``df``. Null is known if the parent has a null.
+    """
+    flagged = df
+    for name, parent in parents.items():
+        flagged = flag_key(flagged, parent, parent.columns, name, match_nulls=True, hot_in=df)
+    return flagged
 
 
 def require_unique(df: DataFrame, keys: Names) -> None:

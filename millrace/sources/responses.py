@@ -115,7 +115,8 @@ def read_numbered_pages(
     counted = answers.withColumn("records", records).select("pull_id", "page_no", "records", short)
     pages = checkpoint(counted)
     pulls = checkpoint(_ends_of_pulls(pages, asked.select("pull_id").distinct()))
-    read = lookup_join(pages, pulls, "pull_id", "inner", where=page_no <= F.col("pages"))
+    is_reached = page_no <= F.col("pages")
+    read = lookup_join(pages, pulls, "pull_id", "inner", where=is_reached, hot_in=asked)
     return PagedListings(_numbered(read.drop("short", "pages")), pulls)
 
 

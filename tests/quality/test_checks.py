@@ -31,8 +31,8 @@ def test_a_unique_constraint_lets_nulls_repeat():
 
 @pytest.mark.parametrize(("parents", "known"), [([1, 1], [1]), ([1, None], [None, 1])])
 def test_a_null_key_is_known_only_if_the_parent_has_one(parents, known):
-    child, parent = table("key int", 1, 2, None), table("id int", *parents)
-    flagged = checks.flag_known_key(child, "key", parent, "id")
+    child, parent = table("key int", 1, 2, None), table("key int", *parents)
+    flagged = checks.flag_known_keys(child, is_known=parent)
     assert values(flagged.where("is_known"), "key") == known
 
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from millrace import plans
 from millrace.operators.duplicates import deduplicate, mark_duplicates
-from millrace.operators.joins import as_of_day_join, having_key
+from millrace.operators.joins import as_of_day_join, having_key, lookup_join
 from millrace.operators.merge import classify_inserts
 from millrace.operators.ordering import SLICE, sorted_slices, top_rows
 from millrace.quality.checks import flag_unique
 from millrace.sinks.partitions import clustered
 from tests.support.plans import plan_of
-from tests.support.tables import values
+from tests.support.tables import rows, values
 
 ROWS = 60_000
 
@@ -60,6 +60,17 @@ def test_a_hot_key_is_shared_between_tasks(skewed, operator):
     assert max(tasks.value_counts().field("counts").to_pylist()) < ROWS / 10
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("hot", [0, None])
+def test_salting_spreads_a_hot_key_by_itself_and_changes_no_row(skewed, configure, how, hot):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    df = skewed.replace(0, hot, "key")
+    lookup = df.select("key", (-F.col("key")).alias("found")).distinct().where("key % 2 = 0")
+    joined = lookup_join(df, lookup, "key", how, hot_in=df)
+    assert rows(joined) == rows(lookup_join(df, lookup, "key", how))
+    assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < ROWS / 8
+
+
 def test_a_hot_group_is_sorted_in_many_slices(skewed):
     sizes = sorted_slices(skewed, "id", by="key").groupBy(SLICE).count()
     assert max(values(sizes, "count")) < ROWS / 10
