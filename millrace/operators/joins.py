@@ -141,12 +141,13 @@ def valid_at_join(
     time: ColumnOrName,
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
-    how: str = "left",
+    **options: Any,
 ) -> DataFrame:
     """Give each fact the version with ``valid_from <= time < valid_to``; a null end is open.
 
-    This is for dimensions versioned by load, where a key has at most one version per load.
+    This is for dimensions versioned by load, where a key has at most one version per load. The
+    options are those of :func:`lookup_join`.
     """
     time = col(time)
     valid = (col(valid_from) <= time) & (col(valid_to).isNull() | (time < col(valid_to)))
-    return lookup_join(facts, versions, on, how, where=valid)
+    return lookup_join(facts, versions, on, where=valid, **options)

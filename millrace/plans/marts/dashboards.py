@@ -23,6 +23,7 @@ from millrace.plans.tables import (
     dated_orders,
     lines_of,
     order_lines,
+    read_table,
     with_product,
 )
 from millrace.storage import checkpoint
@@ -71,8 +72,9 @@ def revenue_as_loaded(
     versions = customers.select("customer_id", "country", "valid_from", "valid_to")
     orders = dated_orders(spark, data_dir, "customer_id", "total_amount")
     month, was_loaded = month_label("order_date"), F.isnotnull("valid_from")
+    states = read_table(spark, data_dir, "shop_orders")
     return (
-        valid_at_join(orders, versions, "customer_id", "order_date")
+        valid_at_join(orders, versions, "customer_id", "order_date", hot_in=states)
         .groupBy(month.alias("order_month"), was_loaded.alias("was_loaded"), "country")
         .agg(F.count("*").alias("order_count"), money_total("total_amount").alias("revenue"))
     )
@@ -109,7 +111,7 @@ def sales_leaderboards(spark: SparkSession, data_dir: str, *, limit: int = 10) -
     by_revenue = F.desc("revenue")
     # Distinct orders are costly to count per product, so only the best products have theirs.
     revenues = lines.groupBy("product_id").agg(F.sum("total_price").alias("revenue"))
-    best_sellers = revenues.orderBy(by_revenue, "product_id").limit(limit)
+    best_sellers = F.broadcast(revenues.orderBy(by_revenue, "product_id").limit(limit))
     products = sales_by(lines.join(best_sellers, "product_id", "left_semi"), "product_id")
     customers = sales_by(lines, "customer_id")
     categories = sales_by(with_product(lines, data_dir, "category"), "category")

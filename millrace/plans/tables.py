@@ -143,7 +143,7 @@ def orders_between(
     undated = F.isnull("order_date")
     wanted = undated | in_range if with_undated else ~undated & in_range
     if first_day or last_day:
-        states = having_key(states, states.where(wanted), "order_id")
+        states = having_key(states, states.where(wanted), "order_id", hot_in=states)
     return latest(states, "order_id", "updated_at").where(wanted)
 
 
