@@ -1,19 +1,20 @@
 """Tell rows apart, draw repeatable samples of them, and add columns without name clashes."""
 
+from collections.abc import Callable, Sequence
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import ColumnOrName, aliased, col, record
+from millrace.functions.columns import ColumnOrName, aliased, col, cols, record
 from millrace.operators.ordering import top_rows
 
-KEY_TYPE = "struct<id_hash: bigint, text_hash: bigint>"
 MAX_CLASSES = 500
 
 
 def row_key(doc_id: ColumnOrName, text: ColumnOrName) -> Column:
     """Identify a document by its id and text, since ids alone may be null or repeated."""
-    return record(id_hash=F.xxhash64(col(doc_id)), text_hash=F.xxhash64(col(text)))
+    return record(id=col(doc_id), text_hash=F.xxhash64(col(text)))
 
 
 def uniform(hashed: Column) -> Column:
@@ -36,6 +37,14 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return df.withColumns({field: col(name)[field] for field in fields}).drop(name)
 
 
+def keeping_columns(
+    df: DataFrame, used: Sequence[str], step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a step and return the table's own columns; only the ``used`` ones can change."""
+    names = [name if name in used else f"_kept_{place}" for place, name in enumerate(df.columns)]
+    return step(df.toDF(*names)).select(*cols(names)).toDF(*df.columns)
+
+
 def training_sample(
     df: DataFrame, hashed: Column, limit: int, per: Column | None = None, **columns: Column
 ) -> pa.Table:
