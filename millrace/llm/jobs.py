@@ -3,15 +3,23 @@
 Each job applies one operator to a whole table with the settings that the corpus is prepared with.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import holds
+from millrace.llm.bpe import decode_documents, encode_documents
+from millrace.llm.html_extraction import extract_main_text, fit_page_model
+from millrace.llm.language import fit_language_model, identify_language
 from millrace.llm.mixing import mix_sources
+from millrace.llm.page_layouts import labelled_layouts
 from millrace.llm.quality_classifier import fit_quality_model, quality_score, text_statistics
 from millrace.llm.quality_rules import apply_quality_rules, fit_line_model
+from millrace.llm.repeats import remove_repeats
 from millrace.llm.search import quantized, top_inner_products
 from millrace.llm.simhash import near_duplicate_groups
+from millrace.llm.vocabulary import Ranks, read_ranks
 from millrace.operators.joins import lookup_join
 from millrace.storage import written_out
 
@@ -20,6 +28,8 @@ MAX_BIT_DISTANCE = 2
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
+REPEAT_BYTES = 400
+RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,6 +37,41 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def corpus_ranks(tokenizer_dir: str | None = None) -> Ranks:
+    """Read the corpus's vocabulary from a local folder, by default the one in ``TOKENIZER_DIR``."""
+    return read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
+
+
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every document and decode it again, and return digests of its ids and its bytes."""
+    ranks = corpus_ranks(tokenizer_dir)
+    encoded = encode_documents(_texts(spark, data_dir), ranks).withColumns(
+        {
+            "n_tokens": F.size("token_ids").cast("bigint"),
+            "ids_sha256": F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256),
+        }
+    )
+    decoded = decode_documents(encoded, ranks)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract each page's article, with a model trained on common layouts and on these pages."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_page_model(labelled_layouts(spark), pages))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language; a quarter of the ids is held out from training."""
+    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
+    model = fit_language_model(docs.where(~F.col("held_out")))
+    return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def line_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words, symbols and repeats, and decide whether it is kept."""
     docs = _texts(spark, data_dir)
@@ -41,6 +86,19 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how much of each document lies in repeated passages, with a digest of the rest."""
+    cleaned = remove_repeats(_texts(spark, data_dir), REPEAT_BYTES)
+    n_bytes = F.zeroifnull(F.octet_length("text")).cast("bigint")
+    return cleaned.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words the training mix takes of each document, repeats counted."""
     mixed = mix_documents(read_corpus_table(spark, data_dir, "documents"))
