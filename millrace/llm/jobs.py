@@ -18,10 +18,11 @@ from millrace.llm.quality_classifier import fit_quality_model, quality_score, te
 from millrace.llm.quality_rules import apply_quality_rules, fit_line_model
 from millrace.llm.repeats import remove_repeats
 from millrace.llm.search import quantized, top_inner_products
+from millrace.llm.sharding import shard_documents
 from millrace.llm.simhash import near_duplicate_groups
 from millrace.llm.vocabulary import Ranks, read_ranks
 from millrace.operators.joins import lookup_join
-from millrace.storage import written_out
+from millrace.storage import output_folder, written_out
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
@@ -65,6 +66,16 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", n_chars)
 
 
+def document_shards(
+    spark: SparkSession, data_dir: str, max_bytes: int = 32 << 20, output_dir: str | None = None
+) -> DataFrame:
+    """Write the documents as shard files of bounded size, and list each one as read back."""
+    sharding = shard_documents(read_corpus_table(spark, data_dir, "documents"), max_bytes)
+    written = sharding.write(f"{output_folder(spark, output_dir)}/document_shards")
+    placed = written.rows.select("doc_id", "hash", "n_bytes", "shard")
+    return lookup_join(placed, written.shards.drop("prefix"), "shard")
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language; a quarter of the ids is held out from training."""
     docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
