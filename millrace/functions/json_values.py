@@ -5,23 +5,32 @@ looks like a null one. These functions keep JSON's own types apart. Paths are JS
 ``$.main.temp`` or ``$.weather[0].description``.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import ColumnOrName, col
 from millrace.functions.parsing import parse_decimal, parse_utc_time
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def let_last_key_win(spark: SparkSession) -> None:
+    """Make a session read a key that an object repeats as its last value, instead of refusing it.
+
+    Spark offers this only per session, and looks it up when a query runs, so it stays on.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
 
 def parse_json(text: ColumnOrName) -> Column:
-    """Parse text that is exactly one JSON value; null if it is anything else.
+    """Parse text that is exactly one JSON value of up to 128 MB; null if it is anything else.
 
     Spark's parser stops after the first value, so it would read ``404 Not Found`` as a number.
     The text is therefore parsed inside an array, where its own hash must come right after it.
     """
+    let_last_key_win(SparkSession.active())
     seal = F.xxhash64(col(text))
-    sealed = F.try_parse_json(
-        F.concat(F.lit("["), col(text), F.lit(","), seal.cast("string"), F.lit("]"))
-    )
+    sealed = F.try_parse_json(_in_brackets(col(text), F.lit(","), seal.cast("string")))
     checked = F.transform(
         F.array(sealed),
         lambda pair: F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, field(pair, "$[0]")),
@@ -29,6 +38,29 @@ def parse_json(text: ColumnOrName) -> Column:
     return checked[0]
 
 
+def parse_json_values(text: ColumnOrName) -> Column:
+    """Parse a JSON array into its elements, and any other single value into a list of one.
+
+    Each element becomes a variant of its own, so the array as a whole may be of any size.
+    """
+    let_last_key_win(SparkSession.active())
+    text, seal, is_array = col(text), F.xxhash64(col(text)), starts_array(text)
+    listed = F.when(is_array, text).otherwise(_in_brackets(text))
+    sealed = _in_brackets(listed, F.lit(","), _in_brackets(seal.cast("string")))
+
+    def checked(pair: Column) -> Column:
+        values, found_seal = F.get(pair, 0), F.get(F.get(pair, 1), 0).try_cast("bigint")
+        return F.when((found_seal == seal) & (is_array | (F.array_size(values) == 1)), values)
+
+    parsed = F.from_json(sealed, "array<array<variant>>", _STRICT_JSON)
+    return F.transform(F.array(parsed), checked)[0]
+
+
+def starts_array(text: ColumnOrName) -> Column:
+    """Tell whether JSON text is an array, if it is valid at all."""
+    return F.ltrim(col(text), F.lit(" \t\r\n")).startswith("[")
+
+
 def field(value: ColumnOrName, path: str) -> Column:
     """Return the JSON value at a path. It is null only if absent: JSON null is a value."""
     return F.try_variant_get(col(value), path, "variant")
@@ -116,3 +148,7 @@ def as_records(value: ColumnOrName, scalar_field: str | None = None) -> Column:
 def _typed(value: ColumnOrName, path: str, json_type: str, data_type: str) -> Column:
     found = field(value, path)
     return F.when(F.schema_of_variant(found) == json_type, found.try_cast(data_type))
+
+
+def _in_brackets(*parts: Column) -> Column:
+    return F.concat(F.lit("["), *parts, F.lit("]"))

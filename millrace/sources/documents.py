@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import ColumnOrName, Names, col, cols
-from millrace.functions.json_values import is_object, parse_json
+from millrace.functions.json_values import is_object, let_last_key_win, parse_json
 from millrace.functions.numbers import total
 from millrace.operators.frames import Schema, compute_once
 from millrace.operators.ordering import Order, sort_limit
@@ -46,6 +46,7 @@ def find(
 
 def with_document(df: DataFrame, text: ColumnOrName = "body", name: str = "document") -> DataFrame:
     """Parse a column of JSON text, once, into a variant that is null where the text is invalid."""
+    let_last_key_win(df.sparkSession)
     return compute_once(df, name, parse_json(text))
 
 

@@ -3,31 +3,43 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.json_values import as_records, elements, is_object, parse_json
+from millrace.functions.json_values import (
+    is_object,
+    let_last_key_win,
+    parse_json_values,
+    starts_array,
+)
 from millrace.operators.frames import Schema, as_schema, compute_once, flatten_structs
 from millrace.sources.contents import FileContents
 from millrace.sources.files import note_problem, with_text
 
+# No JSON text up to this size can outgrow a variant.
+_SURELY_SMALL_BYTES = 16 << 20
+
 
 def read_json_files(files: DataFrame) -> FileContents:
-    """Take JSON files apart into one record per object.
+    """Take JSON files apart into one record per object; of a repeated key, the last value counts.
 
     The object itself is in the variant column ``record``, for typed and nested access. Its keys
-    are the record's header and their values, as text, its fields.
+    are the record's header and their values, as text, its fields. A file in which a single record
+    outgrows Spark's 128 MB for a variant gets the problem ``record_too_large``.
     """
-    value = F.col("_value")
-    parsed = compute_once(with_text(files), "_value", parse_json("text")).drop("text")
-    problem = F.when(value.isNull(), "invalid_json").when(
-        elements(value).isNull() & ~is_object(value), "json_scalar"
-    )
-    objects = F.filter(as_records(value), lambda element: is_object(element))
+    let_last_key_win(files.sparkSession)
+    values = F.col("_values")
+    parsed = compute_once(with_text(files), "_values", parse_json_values("text"))
+    is_well_formed = F.json_array_length(F.concat(F.lit("["), "text", F.lit("]"))) == 1
+    is_too_large = (F.octet_length("text") > _SURELY_SMALL_BYTES) & is_well_formed
+    problem = F.when(
+        values.isNull(), F.when(is_too_large, "record_too_large").otherwise("invalid_json")
+    ).when(~starts_array("text") & ~is_object(F.get(values, 0)), "json_scalar")
+    objects = F.filter(values, lambda value: is_object(value))
     with_file_row = F.concat(F.array(F.lit(None).cast("variant")), objects)
     as_text = F.col("record").try_cast("map<string,string>")
     return FileContents(
         note_problem(parsed, problem)
         .select("*", F.posexplode(with_file_row).alias("record_no", "record"))
         .withColumns({"header": F.map_keys(as_text), "fields": F.map_values(as_text)})
-        .drop("_value")
+        .drop("text", "_values")
     )
 
 
