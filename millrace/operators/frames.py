@@ -1,6 +1,6 @@
 """Projections and small building blocks that the other operators share."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +36,18 @@ def other_columns(df: DataFrame, *excluded: str) -> list[str]:
     return [name for name in df.columns if name not in excluded]
 
 
+def distinct_names(names: Iterable[str]) -> Iterator[str]:
+    """Make column names. Spark ignores case, so one that is taken gets a number: ``price_2``."""
+    taken = {""}
+    for name in names:
+        unique, number = name, 1
+        while unique.lower() in taken:
+            number += 1
+            unique = f"{name}_{number}"
+        taken.add(unique.lower())
+        yield unique
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
     """Make a table of a few report or parameter rows without starting Python workers."""
     schema = as_schema(schema)

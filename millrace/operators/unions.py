@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, MapType, NullType, NumericType, StructT
 
 from millrace.functions.columns import Names, col, cols, literal
 from millrace.operators.duplicates import deduplicate
+from millrace.operators.frames import distinct_names
 
 LINEAGE_SCHEMA = "source string, extracted_at timestamp_ntz"
 
@@ -50,8 +51,12 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def with_lineage(df: DataFrame, source: str, extracted_at: dt.datetime) -> DataFrame:
-    """Stamp each row with its ``source`` and the time it was ``extracted_at``."""
-    return df.withColumns({"source": F.lit(source), "extracted_at": literal(extracted_at)})
+    """Stamp each row with its ``source`` and the time it was ``extracted_at``.
+
+    A column of the table that has one of these names stays, as ``source_2`` for instance.
+    """
+    stamped = df.select(F.lit(source), literal(extracted_at), "*")
+    return stamped.toDF(*distinct_names(["source", "extracted_at", *df.columns]))
 
 
 def priority_merge(sources: Mapping[str, DataFrame], keys: Names, order_by: Names) -> DataFrame:

@@ -1,19 +1,18 @@
 """The records of many files, each file with a header of its own."""
 
-from collections.abc import Iterable, Iterator, Sequence
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import ColumnOrName, aliased, cols, record
+from millrace.functions.columns import ColumnOrName, cols
 from millrace.functions.parsing import parse_as
 from millrace.functions.text import null_if_in
-from millrace.operators.frames import Schema, as_schema
+from millrace.operators.frames import Schema, as_schema, compute_once, distinct_names
 from millrace.storage import checkpoint
 
-STACKED_COLUMNS = 500
-
 
 def cell(name: str | Column, null_tokens: Sequence[str] = ("",), values: str = "fields") -> Column:
     """Return a record's text under a header name; null if the file or the record has none."""
@@ -79,31 +78,14 @@ class FileContents:
         """Take the files apart once, for a job that reads their contents several times."""
         return FileContents(checkpoint(self.rows))
 
-    def stacked(self, max_columns: int = STACKED_COLUMNS) -> DataFrame:
-        """Return the records as text columns matched by name, with their ``source_file``.
+    def stacked(self) -> DataFrame:
+        """Return the records with their ``source_file`` and a text column for every header name.
 
-        Garbled headers can hold any number of names. Beyond the most widely used ones, values go
-        with their names into the list ``other_fields``, so none is lost and no file stops the rest.
+        The cells are picked into one array first, so that even thousands of names make a small plan.
         """
-        readable = self.rows.where(F.col("problem").isNull())
-        headers = readable.groupBy("header").count().withColumn("name", F.explode("header"))
-        uses = headers.groupBy("name").agg(F.sum("count").alias("uses"))
-        found = [name for name, _ in uses.orderBy(F.desc("uses"), "name").take(max_columns + 1)]
-        names = sorted(found[:max_columns])
-        columns = dict(zip(_column_names(names), map(cell, names), strict=True))
-        if len(found) > max_columns:
-            pairs = F.zip_with("header", "fields", lambda name, text: record(name=name, text=text))
-            columns["other_fields"] = F.filter(pairs, lambda pair: ~pair["name"].isin(names))
-        return self.records().select(F.col("file_path").alias("source_file"), *aliased(columns))
-
-
-def _column_names(names: Iterable[str]) -> Iterator[str]:
-    """Spark ignores case in names, so one that is taken gets a number, as in ``price_2``."""
-    taken = {"source_file", "other_fields", ""}
-    for name in names:
-        unique, number = name, 1
-        while unique.lower() in taken:
-            number += 1
-            unique = f"{name}_{number}"
-        taken.add(unique.lower())
-        yield unique
+        headers = self.rows.where(F.isnull("problem")).select("header").distinct()
+        names = sorted(name for (name,) in headers.select(F.explode("header")).distinct().collect())
+        wanted = F.from_json(F.lit(json.dumps(names)), "array<string>")
+        records = compute_once(self.records(), "cells", F.transform(wanted, lambda name: cell(name)))
+        stacked = records.selectExpr("file_path", *[f"cells[{n}]" for n in range(len(names))])
+        return stacked.toDF(*distinct_names(["source_file", *names]))

@@ -6,10 +6,12 @@ import gzip
 import io
 import os
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from millrace.operators.unions import with_lineage
 from millrace.sources import files
 from millrace.sources.archives import decompress, unzip
 from millrace.sources.delimited import read_delimited, with_delimiter
@@ -126,14 +128,19 @@ def test_files_that_do_not_match_are_never_opened(spark, tmp_path, configure):
     assert values(matched, "file_bytes") == [b"x"]
 
 
-def test_a_garbled_header_neither_stops_the_stack_nor_loses_values():
-    drop = delivered({"good": b"id\n1\n2\n", "garbled": b"x,id,y\n7,8,9\n"})
-    others = [{"name": "x", "text": "7"}, {"name": "y", "text": "9"}]
-    assert rows(read_delimited(drop).stacked(max_columns=1)) == [
-        ("garbled", "8", others),
-        ("good", "1", []),
-        ("good", "2", []),
-    ]
+@pytest.mark.parametrize("width", [5, 501, 2000])
+def test_every_header_name_is_a_column_however_many_there_are(width):
+    names = [f"n{n:04}" for n in range(width)]
+    drop = delivered({"narrow": b"n0001\n7\n", "wide": f"{','.join(names)}\n".encode() * 2})
+    stacked = read_delimited(drop).stacked()
+    assert stacked.columns == ["source_file", *names]
+    assert rows(stacked) == [("narrow", None, "7", *[None] * (width - 2)), ("wide", *names)]
+
+
+def test_a_files_own_source_column_survives_the_lineage_stamp():
+    stacked = read_delimited(delivered({"a": b"source\nadvert\n"})).stacked()
+    stamped = with_lineage(stacked, "ftp", dt.datetime(2025, 6, 1))
+    assert rows(stamped, "source", "source_2") == [("ftp", "advert")]
 
 
 def test_json_records_flatten_with_an_inferred_schema():
