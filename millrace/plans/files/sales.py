@@ -124,21 +124,24 @@ def store_sales_summary(
 ) -> DataFrame:
     """Sum each store's daily sales over its files of all formats; a re-sent record counts once.
 
+    Only its transaction id can show that a record was sent again, so records without one all count.
     A record without a readable date belongs to the day in its file's name.
     """
     contents = read_mixed(landed_files(spark, data_dir, "sales/*/**", landing_dir), ARCHIVE_MEMBER)
     texts = contents.records().select(
         F.split("file_path", "/")[1].alias("store"),
         date_in_name().alias("file_date"),
-        *[cell(name).alias(name) for name in ("transaction_id", "quantity", "price", "sale_date")],
+        F.struct("file_path", "record_no").alias("origin"),
+        *[cell(name).alias(name) for name in EXPECTED_TYPES],
     )
     sales = convert_types(texts, {"quantity": "int", "price": "float", "sale_date": "datetime"})
     day = F.coalesce(day_of("sale_date"), "file_date").alias("sale_day")
     amount = to_money("price", 12) * F.col("quantity").try_cast("int")
     # Some formats store a numeric id with a zero fraction, which must not make it another id.
     transaction = F.regexp_replace("transaction_id", r"\A([0-9]+)\.0+\z", "$1")
+    own_place = F.when(F.isnull("transaction_id"), F.col("origin"))
     return (
-        sales.select("store", day, transaction, "quantity", "price")
+        sales.select("store", day, transaction, own_place, "product_name", "quantity", "price")
         .distinct()
         .groupBy("store", "sale_day")
         .agg(

@@ -59,3 +59,14 @@ def test_orders_stay_when_there_is_no_amount_to_fill_from(spark, tmp_path):
     row = {"line_no": 1, "customer_id": 1}
     folder = write_tables(tmp_path, orders_raw=[row], customers_raw=[row])
     assert_same_rows(plans.clean_orders(spark, folder).select("line_no", "amount"), [(1, None)])
+
+
+def test_only_sales_with_an_id_can_be_repeats(spark, tmp_path):
+    header = "transaction_id,product_name,quantity,price"
+    sold = {"a": [",pen,1,5", ",cup,1,5", ",cup,1,5"], "b": ["7,pen,1,5", "7,cup,1,5", "7,cup,1,5"]}
+    files = [
+        {"file_path": f"sales/{store}/20250601.csv", "file_bytes": "\n".join([header, *lines]).encode()}
+        for store, lines in sold.items()
+    ]
+    summary = plans.store_sales_summary(spark, write_tables(tmp_path, landed_files=files))
+    assert_same_rows(summary.select("store", "sales", "revenue"), [("a", 3, 15), ("b", 2, 10)])

@@ -267,8 +267,8 @@ def store_sales_summary(data_dir):
             time = attempt(dt.datetime.fromisoformat, text("sale_date"))
             day = time.date() if time else day_in(path.split("/")[-1], "([0-9]{8})")
             quantity = integer(re.sub(r"\.0+$", "", (text("quantity") or "").strip()))
-            key = text("transaction_id")
-            sold = key and re.sub(r"^([0-9]+)\.0+$", r"\1", key), quantity, number(text("price"))
+            key = re.sub(r"^([0-9]+)\.0+$", r"\1", text("transaction_id") or "") or object()
+            sold = (key, text("product_name") or None), quantity, number(text("price"))
             days[path.split("/")[1], day].add(sold)
     for key, sales in days.items():
         amounts = [
