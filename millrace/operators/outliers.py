@@ -4,20 +4,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import col
-from millrace.functions.numbers import finite, is_finite
+from millrace.functions.numbers import finite, is_finite, nan_to_null
 from millrace.operators.frames import require_columns, table_statistics
 from millrace.operators.quantiles import quantile_values
 
 
 def scale_column(
-    df: DataFrame, column: str, method: str = "minmax", output: str | None = None
+    df: DataFrame,
+    column: str,
+    method: str = "minmax",
+    output: str | None = None,
+    *,
+    finite_only: bool = True,
 ) -> DataFrame:
     """Scale a column to 0..1 (``minmax``) or to sample standard deviations (``zscore``).
 
-    The result replaces the column unless ``output`` is given. It is null if all values are equal.
+    The result replaces the column unless ``output`` is given. It is null if all values are equal,
+    and for an infinite value. Unless ``finite_only``, infinite values also stretch the scale.
     """
     require_columns(df, column)
-    number = finite(col(column).cast("double"))
+    number = (finite if finite_only else nan_to_null)(col(column).cast("double"))
     if method == "minmax":
         origin, unit = F.min(number), F.max(number) - F.min(number)
     elif method == "zscore":
@@ -26,7 +32,8 @@ def scale_column(
     else:
         raise ValueError(f"method must be 'minmax' or 'zscore', not {method!r}")
     scale = table_statistics(df, origin=origin, unit=unit)
-    return df.withColumn(output or column, F.try_divide(number - scale["origin"], scale["unit"]))
+    scaled = F.try_divide(number - scale["origin"], scale["unit"])
+    return df.withColumn(output or column, F.nanvl(scaled, F.lit(None)))
 
 
 def fences(q1: Column, q3: Column, factor: float | Column = 1.5) -> tuple[Column, Column]:

@@ -38,14 +38,18 @@ def transform_orders(
     data_dir: str,
     *,
     csv: CsvInput | None = None,
+    finite_only: bool = False,
     output_dir: str | None = None,
     run_date: dt.date = RUN_DATE,
 ) -> DataFrame:
-    """Write the order file as CSV with calculated columns and its amount scaled to 0..1."""
+    """Write the order file as CSV with calculated columns and its amount scaled to 0..1.
+
+    One infinite amount flattens the scale for all others, unless ``finite_only`` is set.
+    """
     orders = with_order_features(flat_file(spark, data_dir, "orders_raw", csv))
-    scaled = scale_column(orders, "amount", "minmax", "amount_scaled").drop("amount")
+    scaled = scale_column(orders, "amount", "minmax", "amount_scaled", finite_only=finite_only)
     folder = f"{output_folder(spark, output_dir)}/transformed_orders"
-    return export_csv(scaled, folder, run_date).read()
+    return export_csv(scaled.drop("amount"), folder, run_date).read()
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:

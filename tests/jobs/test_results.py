@@ -70,3 +70,13 @@ def test_only_sales_with_an_id_can_be_repeats(spark, tmp_path):
     ]
     summary = plans.store_sales_summary(spark, write_tables(tmp_path, landed_files=files))
     assert_same_rows(summary.select("store", "sales", "revenue"), [("a", 3, 15), ("b", 2, 10)])
+
+
+@pytest.mark.parametrize(
+    ("finite_only", "expected"), [(False, [0, 0, 0, None]), (True, [0, 0.5, 1, None])]
+)
+def test_an_infinite_amount_stretches_the_scale(spark, tmp_path, finite_only, expected):
+    orders = [{"line_no": n, "amount": x} for n, x in enumerate([0, 5, 10, float("inf")])]
+    shop = write_tables(tmp_path, orders_raw=orders)
+    scaled = plans.transform_orders(spark, shop, finite_only=finite_only)
+    assert_same_rows(scaled.select("line_no", "amount_scaled"), enumerate(expected))
