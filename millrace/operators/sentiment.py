@@ -1,55 +1,56 @@
 """Learn how positive a text is from labelled examples."""
 
-from collections.abc import Callable
+from dataclasses import dataclass
+from math import log
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import col
 from millrace.functions.text import fold_case
+from millrace.operators.joins import lookup_join
 from millrace.operators.ordering import with_running_total
-from millrace.storage import checkpoint
+from millrace.storage import written_out
 
-# The model knows this many of the most frequent words, which bounds its size. Hashing words would
-# bound it too, but smoothing over the many empty buckets tilts every word toward the larger class.
-VOCABULARY = 1 << 16
+# Weights are exact decimals, so that their sum does not depend on the order of adding.
+_WEIGHT = "decimal(14,10)"
 
 # A token is a word, or a single symbol or character of a script written without spaces.
 _UNSPACED = r"\p{So}\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
 _TOKEN = rf"[{_UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+"
 
 
-def fit_sentiment(
-    examples: DataFrame, text: str, label: str
-) -> Callable[[DataFrame, str], DataFrame]:
-    """Fit a naive Bayes model to texts labelled 1 (positive) or 0.
+@dataclass(frozen=True)
+class SentimentModel:
+    """Log odds of a positive text: a ``prior``, and a table with each ``token`` and its ``weight``."""
 
-    The result, ``score(df, name)``, adds the probability that each text is positive, without a
-    shuffle. If the examples lack one of the labels there is nothing to learn, and it is 0.5.
+    prior: float
+    weights: DataFrame
+
+    def score(self, df: DataFrame, key: str, text: str, name: str) -> DataFrame:
+        """Add the probability that each text is positive, to a table with a unique ``key``."""
+        used = df.select(col(key).alias("text_key"), _each_token(text))
+        weighed = lookup_join(used, self.weights, "token", "inner", hot_in=used)
+        evidence = weighed.groupBy("text_key").agg(F.sum("weight").cast("double")).toDF(key, name)
+        log_odds = self.prior + F.zeroifnull(col(name))
+        return df.join(evidence, key, "left").withColumn(name, 1 / (1 + F.exp(-log_odds)))
+
+
+def fit_sentiment(examples: DataFrame, text: str, label: str) -> SentimentModel:
+    """Fit a naive Bayes model to texts labelled 1 (positive) or 0; every token gets a weight.
+
+    If the examples lack one of the labels there is nothing to learn, and every score is 0.5.
     """
-    words = tokens(col(text)).alias("_words")
-    worded = checkpoint(examples.select(col(label), words)).where(F.size("_words") > 0)
-    if tuple(worded.agg(F.min(col(label)), F.max(col(label))).first()) != (0, 1):
-        return lambda df, name: df.withColumn(name, F.lit(0.5))
-    vocabulary = CountVectorizer(
-        inputCol="_words", outputCol="_features", vocabSize=VOCABULARY, binary=True
-    ).fit(worded)
-    model = NaiveBayes(
-        featuresCol="_features",
-        labelCol=label,
-        probabilityCol="_probability",
-        rawPredictionCol="",
-        predictionCol="",
-    ).fit(vocabulary.transform(worded))
-
-    def score(df: DataFrame, name: str) -> DataFrame:
-        scored = model.transform(vocabulary.transform(df.select("*", words)))
-        return scored.select(*map(col, df.columns), vector_to_array("_probability")[1].alias(name))
-
-    return score
+    by_label = [F.count_if(col(label) == 1).alias("good"), F.count_if(col(label) == 0).alias("bad")]
+    used = examples.select(col(label), _each_token(text))
+    counts = written_out(used.groupBy("token").agg(*by_label))
+    vocabulary, good, bad = counts.agg(F.count("*"), F.sum("good"), F.sum("bad")).first()
+    if not (good and bad):
+        return SentimentModel(0.0, counts.select("token", F.lit(0).alias("weight")))
+    odds = (F.col("good") + 1) / (F.col("bad") + 1) * ((bad + vocabulary) / (good + vocabulary))
+    good_texts, bad_texts = examples.agg(*by_label).first()
+    weights = counts.select("token", F.log(odds).cast(_WEIGHT).alias("weight"))
+    return SentimentModel(log(good_texts / bad_texts), weights)
 
 
 def ranking_quality(df: DataFrame, score: str, label: str) -> DataFrame:
@@ -77,3 +78,7 @@ def ranking_quality(df: DataFrame, score: str, label: str) -> DataFrame:
 def tokens(text: Column) -> Column:
     """Split a text into its case-folded tokens."""
     return F.regexp_extract_all(fold_case(F.coalesce(text, F.lit(""))), F.lit(_TOKEN), 0)
+
+
+def _each_token(text: str) -> Column:
+    return F.explode(F.array_distinct(tokens(col(text)))).alias("token")

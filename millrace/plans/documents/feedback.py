@@ -54,10 +54,10 @@ def feedback_sentiment_score(
         .select("feedback_id", "label", "is_training", "comment_text")
         .distinct()
     )
-    score = fit_sentiment(reviews.where("is_training"), "comment_text", "label")
-    scored = score(reviews, "sentiment_score").drop("comment_text")
+    model = fit_sentiment(reviews.where("is_training"), "comment_text", "label")
+    scored = model.score(reviews, "feedback_id", "comment_text", "sentiment_score")
     rounded = F.col("sentiment_score").cast("decimal(5,4)")
-    scores = checkpoint(scored.withColumn("sentiment_score", rounded))
+    scores = checkpoint(scored.drop("comment_text").withColumn("sentiment_score", rounded))
     held_out = scores.where(F.isnotnull("label") & ~F.col("is_training"))
     quality = ranking_quality(held_out, "sentiment_score", "label")
     export_json(quality, f"{output_folder(spark, output_dir)}/sentiment_quality", run_date)
