@@ -10,6 +10,7 @@ import re
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from millrace import storage
 from millrace.functions.columns import ColumnOrName, Names, col
 from millrace.functions.parsing import parse_mixed_date
 from millrace.operators.filters import time_slice
-from millrace.operators.frames import compute_once
+from millrace.operators.frames import compute_once, small_table
 from millrace.operators.ordering import top_rows
 from millrace.session import setting
 
@@ -41,14 +42,25 @@ def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read all files below a folder, with paths relative to it. Spark passes over empty files."""
-    with few_listing_tasks(spark):
-        files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    return _as_files(files, storage.qualified(spark, folder))
+    """Read all files below a folder, empty ones too, with paths relative to it."""
+    listed, root = _listed(spark, folder), storage.qualified(spark, folder)
+    return _as_files(listed, root).union(_empty_among(listed, root))
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Return only the files of zero bytes that :func:`read_folder` returns."""
+    return _empty_among(_listed(spark, folder), storage.qualified(spark, folder))
+
+
+def file_versions(spark: SparkSession, path: str) -> DataFrame:
+    """List the full path, size and time of the files that a path names, without opening any."""
+    return _listed(spark, path).select(
+        "path", "length", F.unix_millis("modificationTime").alias("modified")
+    )
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Stream the files below a folder, each once, however old its modification time is."""
+    """Stream the files below a folder, each once and however old, except :func:`empty_files`."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     with few_listing_tasks(spark):
         files = reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
@@ -166,6 +178,22 @@ def in_python(function: Callable[[Any], Any], result_type: str, value: ColumnOrN
     return F.arrow_udf(decode, data_type)(col(value))
 
 
+def _listed(spark: SparkSession, path: str) -> DataFrame:
+    with few_listing_tasks(spark):
+        return spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+
+
+def _empty_among(listed: DataFrame, root: str) -> DataFrame:
+    """Spark lists empty files, in parallel like all others, but leaves them out of every scan."""
+    spark = listed.sparkSession
+    # As one text, the paths leave the JVM in one call instead of one each.
+    uris = spark._jvm.java.lang.String.join(" ", listed._jdf.inputFiles()).split()
+    scanned = listed.select("_metadata.file_path").toArrow()[0].to_pylist()
+    paths = map(unquote, set(uris) - set(scanned))
+    found = [(path[len(root) :].lstrip("/"), storage.modified_at(spark, path), b"") for path in paths]
+    return small_table(spark, found, FILES_SCHEMA)
+
+
 def _as_files(binary_files: DataFrame, folder: str) -> DataFrame:
     # Path and time come from the listing, so a filter on them spares opening the other files.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))

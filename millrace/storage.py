@@ -1,5 +1,6 @@
 """Folders on the cluster's shared file system: scratch space, checkpoints and listings."""
 
+import datetime as dt
 import re
 import tempfile
 import uuid
@@ -70,6 +71,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def modified_at(spark: SparkSession, path: str) -> dt.datetime:
+    """Return the time, in UTC, at which a file was last changed."""
+    system, location = _resolve(spark, path)
+    milliseconds = system.getFileStatus(location).getModificationTime()
+    return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=milliseconds)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; it is an error if the file is already there."""
     system, location = _resolve(spark, path)

@@ -8,11 +8,12 @@ import os
 
 import pytest
 
-from millrace import plans
+from millrace import plans, streaming
 from millrace.plans.definitions import sql_of
 from millrace.plans.tables import read_table
 from millrace.quality.checks import CheckFailedError
 from millrace.sinks.exports import export_csv, export_json
+from millrace.sinks.store import LoadStore
 from millrace.sources.csv_input import CsvInput
 from tests.support import models
 from tests.support.tables import assert_matches_sql, assert_same_rows, rows, stored_rows, table
@@ -58,6 +59,30 @@ def test_landing_folder_input(spark, job, odd_tables, empty_tables, tmp_path):
     assert_same_rows(result, getattr(models, job)(odd_tables))
 
 
+def test_a_file_of_zero_bytes_shows_in_every_folder_job(spark, empty_tables, tmp_path):
+    log, sales, noon = "deliveries/Орёл 1+1/a.csv", "sales/x/b.csv", dt.datetime(2025, 6, 30, 12)
+    for path in (tmp_path / "in" / log, tmp_path / "in" / sales):
+        path.parent.mkdir(parents=True)
+        path.touch()
+        os.utime(path, (0, noon.replace(tzinfo=dt.UTC).timestamp()))
+
+    def run(job, **options):
+        return job(spark, empty_tables, landing_dir=f"{tmp_path}/in", **options)
+
+    listed = rows(run(plans.file_manifest), "file_path", "size_bytes", "modified_at", "row_count")
+    assert listed == [(log, 0, noon, 0), (sales, 0, noon, 0)]
+    assert rows(run(plans.csv_header_audit), "file_path") == [(log,)]
+    assert rows(run(plans.mixed_format_ingest), "file_path", "status") == [(sales, "unreadable")]
+    assert rows(run(plans.latest_files_scan), "file_path", "place", "records") == [(log, 1, 0)]
+    run(plans.delivery_files_union, output_dir=str(tmp_path))
+    skipped = spark.read.json(f"{tmp_path}/skipped_files/deliveries")
+    assert rows(skipped, "file_path", "problem") == [(log, "empty")]
+    for _ in range(2):
+        streaming.stream_delivery_files(spark, f"{tmp_path}/in", str(tmp_path))
+    streamed = LoadStore(spark, f"{tmp_path}/delivery_logs").read_all("skipped_files")
+    assert rows(streamed) == [(log, "empty")]
+
+
 def test_an_empty_landing_folder_gives_an_empty_table(spark, empty_tables, tmp_path):
     assert rows(plans.delivery_files_union(spark, empty_tables, landing_dir=str(tmp_path))) == []
 
