@@ -16,8 +16,9 @@ from millrace.operators.merge import classify_inserts, new_or_changed
 from millrace.plans.rules import full_name
 from millrace.plans.tables import RUN_DATE, current_customers, flat_file, read_table
 from millrace.session import run_together
-from millrace.sinks.store import Load, LoadStore, load_name
+from millrace.sinks.store import Load, LoadStore
 from millrace.sources.csv_input import CsvInput
+from millrace.sources.files import file_versions
 from millrace.storage import checkpoint, output_folder
 from millrace.warehouse.dimensions import SnapshotDimension
 from millrace.warehouse.keys import with_new_keys
@@ -47,6 +48,10 @@ CUSTOMER_TABLE_SCHEMA = """customer_id bigint, email string, full_name string, p
     city string, registration_date timestamp_ntz"""
 
 
+class ChangedInputError(RuntimeError):
+    """An input overlaps an earlier load, so loading it would repeat rows and skipping it lose some."""
+
+
 def warehouse_customer_load(
     spark: SparkSession,
     data_dir: str,
@@ -83,17 +88,21 @@ def warehouse_order_load(
     csv: CsvInput | None = None,
     output_dir: str | None = None,
     run_date: dt.date = RUN_DATE,
+    batch_id: str | None = None,
 ) -> DataFrame:
     """Append the order file's complete rows to a monthly fact table, and log the load.
 
-    The facts, the rejected rows and the log entry appear together. An input that has been loaded
-    for the run date is not loaded again.
+    The facts, the rejected rows and the log entry appear together. An input is known by the full
+    paths, sizes and times of its files, so a retry adds nothing however it spells the path. An
+    input that was loaded in part, or has changed since its load for the same run date, raises
+    :class:`ChangedInputError`. A ``batch_id`` overrides all that: each id is loaded exactly once.
     """
     store = LoadStore(spark, f"{output_folder(spark, output_dir)}/order_file")
-    name = load_name(run_date, csv.path if csv else data_dir)
-    if not store.find(name):
-        with store.new_load(name) as load:
-            _append_orders(flat_file(spark, data_dir, "orders_raw", csv), load)
+    files = file_versions(spark, csv.path if csv else f"{data_dir}/orders_raw.parquet")
+    files = files.withColumn("run_date", F.lit(run_date))
+    if not (store.find(batch_id) if batch_id else _is_loaded(files, store)):
+        with store.new_load(batch_id) as load:
+            _append_orders(flat_file(spark, data_dir, "orders_raw", csv), files, load)
     return store.read_all("facts", FACT_SCHEMA)
 
 
@@ -133,7 +142,25 @@ def _append_customers(customers: DataFrame, load: Load, attempted: int | None =
     load.write("report", small_table(customers.sparkSession, counts, schema))
 
 
-def _append_orders(orders: DataFrame, load: Load) -> None:
+def _is_loaded(files: DataFrame, store: LoadStore) -> bool:
+    if not store.loads():
+        return False
+    earlier = store.read_all("files", files.schema).select("path", F.struct("*").alias("earlier"))
+    same = {name: F.col(name) == F.col("earlier")[name] for name in files.columns}
+    matches = files.join(earlier, "path", "left").groupBy("path").agg(
+        F.bool_or(same["length"] & same["modified"]).alias("loaded"),
+        F.bool_or(same["run_date"]).alias("known"),
+    )
+    total, loaded, known = matches.agg(F.count("*"), F.count_if("loaded"), F.count_if("known")).first()
+    if loaded < total and (loaded or known):
+        raise ChangedInputError(
+            f"{total - loaded} of the input's {total} files are new or have changed since it was "
+            f"loaded into {store.root}; load only the new files, or pass a new batch_id"
+        )
+    return loaded == total
+
+
+def _append_orders(orders: DataFrame, files: DataFrame, load: Load) -> None:
     spark, started = orders.sparkSession, time.monotonic()
     day, amount = parse_date("order_date"), to_money("amount", 12)
     is_complete = all_present(["customer_id", day, amount, "product_id", "quantity", "status"])
@@ -141,10 +168,11 @@ def _append_orders(orders: DataFrame, load: Load) -> None:
         *["line_no", "customer_id", day.alias("order_date"), amount.alias("order_amount")],
         *["product_id", "quantity", "status", month_label(day).alias("order_month")],
     )
-    loaded, rejected = run_together(
+    loaded, rejected, _ = run_together(
         spark,
         lambda: load.write("facts", with_new_keys(facts, "fact_id", load), "order_month")["rows"],
         lambda: load.write("rejected", orders.where(~is_complete))["rows"],
+        lambda: load.write("files", files),
     )
     seconds, now = time.monotonic() - started, dt.datetime.now(dt.UTC).replace(tzinfo=None)
     entry = ("facts", loaded, rejected, seconds, loaded / seconds, now)

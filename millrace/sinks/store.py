@@ -6,8 +6,6 @@ marked loads. A stopped load is never seen, a named load can be recognised when
 and nothing is ever deleted. A store takes one writer at a time.
 """
 
-import datetime as dt
-import hashlib
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
@@ -81,11 +79,6 @@ class Load:
             storage.create_marker(spark, f"{self.folder(table)}/{_REPLACES}{quote(value, safe='')}")
 
 
-def load_name(run_date: dt.date, source: str) -> str:
-    """Name the load of one input for one day, briefly enough for a file name."""
-    return f"{run_date}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
-
-
 class LoadStore:
     """A folder of tables that are loaded together."""
 

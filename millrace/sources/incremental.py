@@ -5,8 +5,6 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ from millrace.functions.parsing import parse_timestamp
 from millrace.operators.frames import Schema, small_table
 from millrace.sinks.store import Load, LoadStore
 from millrace.sources.contents import FileContents, cell
+from millrace.storage import exists
 
 log = logging.getLogger(__name__)
 
@@ -80,16 +79,32 @@ class IncrementalExtract:
         return self.store.read_all("rows", schema)
 
     def runs(self) -> DataFrame:
-        """Return each run's row count, old mark and new mark."""
-        return self.store.read_all("runs", _RUNS_SCHEMA)
+        """Return each run's row count, old mark and new mark; a lost one is rebuilt from its rows."""
+        loads, runs = self.store.loads(), []
+        stored = {run.run_no: run for run in self._reports(loads)}
+        for load in loads:
+            old_mark = runs[-1].new_mark if runs else None
+            runs.append(stored.get(load.number + 1) or self._rebuilt(load, old_mark))
+        return small_table(self.store.spark, map(astuple, runs), _RUNS_SCHEMA)
 
     def _report(self, load: Load) -> ExtractRun | None:
-        try:
-            row = self.store.read("runs", [load], _RUNS_SCHEMA).first()
-        except (PySparkException, Py4JJavaError):
-            log.warning("cannot read the mark in %s", load.folder("runs"), exc_info=True)
-            return None
-        return ExtractRun(*row) if row else None
+        return next(iter(self._reports([load])), None)
+
+    def _reports(self, loads: Sequence[Load]) -> list[ExtractRun]:
+        """Read the loads' reports, one row each, passing over missing and unreadable ones."""
+        spark = self.store.spark
+        folders = [load.folder("runs") for load in loads if exists(spark, load.folder("runs"))]
+        reader = spark.read.schema(_RUNS_SCHEMA).option("ignoreCorruptFiles", True)
+        found = reader.parquet(*folders).collect() if folders else []
+        if len(found) < len(loads):
+            log.warning("cannot read %d of the marks in %s", len(loads) - len(found), self.store.root)
+        return [ExtractRun(*row) for row in found]
+
+    def _rebuilt(self, load: Load, old_mark: dt.datetime | None) -> ExtractRun:
+        newest = F.max(col(self.column)).cast("timestamp_ntz")
+        row_count, new_mark = self.store.read("rows", [load]).agg(F.count("*"), newest).first()
+        marks = filter(None, (old_mark, new_mark))
+        return ExtractRun(load.number + 1, row_count, old_mark, max(marks, default=None))
 
 
 def records_after(
