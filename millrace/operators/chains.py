@@ -23,12 +23,12 @@ def follow_chains(
     doubled in length pass by pass, so a chain of a million nodes takes twenty passes.
     """
     sizes = links.groupBy("chain").count()
-    long_chains = checkpoint(sizes.where(F.col("count") > short_chain).select("chain"))
+    long_chains = written_out(sizes.where(F.col("count") > short_chain).select("chain"))
     if long_chains.isEmpty():
         steps = _walk(links, start)
     else:
-        short = lookup_join(links, long_chains, "chain", "left_anti")
-        long = checkpoint(lookup_join(links, long_chains, "chain", "left_semi"))
+        short = lookup_join(links, long_chains, "chain", "left_anti", hot_in=links)
+        long = checkpoint(lookup_join(links, long_chains, "chain", "left_semi", hot_in=links))
         steps = _walk(short, start).unionByName(_leap(long, start, limit))
     return steps.where(F.col("step") <= limit) if limit else steps
 
@@ -72,7 +72,7 @@ def _leap(links: DataFrame, start: str, limit: int | None) -> DataFrame:
         unfinished = reached.where(F.col("step") == stride).select("chain")
         if (limit and stride >= limit) or unfinished.isEmpty():
             return reached.join(links, node, "left_semi")
-        leaps = lookup_join(leaps, unfinished, "chain", "left_semi")
-        onward = leaps.select("chain", F.col("node").alias("next"), F.col("next").alias("beyond"))
-        doubled = lookup_join(leaps, onward, ["chain", "next"], "inner")
+        going = lookup_join(leaps, unfinished, "chain", "left_semi", hot_in=links)
+        onward = going.select("chain", F.col("node").alias("next"), F.col("next").alias("beyond"))
+        doubled = lookup_join(going, onward, ["chain", "next"], "inner", hot_in=leaps)
         leaps = written_out(doubled.select(*node, F.col("beyond").alias("next")))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import ColumnOrName, Names, all_of, as_list, col, cols
 from millrace.functions.predicates import all_present
 from millrace.operators.frames import other_columns, require_columns
-from millrace.operators.skew import SALT, hot_key_hashes, salted
+from millrace.operators.skew import SALT, hot_key_hashes, is_small, salted
+from millrace.storage import written_out
 
 
 def lookup_join(
@@ -25,7 +26,7 @@ def lookup_join(
     """Join ``rows`` to a ``lookup`` table with one row, or a few, per key.
 
     The keys that are hot in the table ``hot_in`` are salted. Pass ``rows`` itself, or the table
-    that they come from if that is cheaper to scan.
+    that they come from if that is cheaper to scan. It is not scanned if it or the lookup is small.
 
     Adaptive execution does the rest: it broadcasts a lookup whose measured size is small, and
     splits any partition that is still very large. It can split one only if both sides come straight
@@ -43,7 +44,8 @@ def lookup_join(
     if not match_nulls:
         lookup = lookup.where(all_present(keys))
     alike = all(rows.schema[key].dataType == lookup.schema[key].dataType for key in keys)
-    if hot_in is not None and alike and (hot := hot_key_hashes(hot_in, keys)):
+    may_pile_up = hot_in is not None and not is_small(hot_in) and not is_small(lookup)
+    if may_pile_up and alike and (hot := hot_key_hashes(hot_in, keys)):
         rows, lookup = salted(rows, lookup, keys, hot)
         keys = [*keys, SALT]
     renamed = {key: f"_lookup_key_{index}" for index, key in enumerate(keys)}
@@ -76,7 +78,7 @@ def nest_join(
     """Give each parent its children as an array of structs, sorted by ``fields``; empty if none.
 
     A parent's children end up in one value, so this suits documents such as an order with its
-    lines. Keep one row per child where a parent can have more than a value should hold.
+    lines. Use :func:`nest_join_in_parts` where a parent can have more than a value should hold.
     """
     # Lists do not shrink by being collected early, so the plain rows are shuffled instead.
     families = children.repartition(*cols(on)).groupBy(*cols(on))
@@ -85,6 +87,28 @@ def nest_join(
     return joined.withColumn(name, F.coalesce(col(name), F.array()))
 
 
+def nest_join_in_parts(
+    parents: DataFrame,
+    children: DataFrame,
+    on: Names,
+    name: str,
+    fields: Sequence[str],
+    part_size: int,
+) -> DataFrame:
+    """Do :func:`nest_join`, but deal a large family over several rows, numbered from 0 as ``part``.
+
+    Children are dealt by a hash of their ``fields``, on average ``part_size`` to a row at most.
+    """
+    counts = children.groupBy(*cols(on)).agg(F.ceil(F.count("*") / part_size).alias("_parts"))
+    large = written_out(counts.where(F.col("_parts") > 1))
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = lookup_join(children, large, on, hot_in=children)
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64(*cols(fields)), parts))
+    split = lookup_join(parents, large, on)
+    split = split.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
+    return nest_join(split, dealt, [*as_list(on), "part"], name, fields)
+
+
 def as_of_day_join(
     facts: DataFrame,
     versions: DataFrame,

@@ -46,7 +46,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Give every linked ``node`` but the least of its component that least node as ``root``."""
     edges = written_out(_descending(links.toDF("node", "root")))
     while not _are_stars(edges):
-        edges = written_out(_small_star(_large_star(edges)))
+        edges = written_out(_small_star(_large_star(edges), hot_in=edges))
     return edges
 
 
@@ -70,13 +70,13 @@ def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every node's greater neighbours over to its least neighbour."""
-    moved = lookup_join(edges, _least_neighbours(edges, "root"), "root")
+    moved = lookup_join(edges, _least_neighbours(edges, "root"), "root", hot_in=edges)
     return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hot_in: DataFrame) -> DataFrame:
     """Tie every node, and its lesser neighbours, to the least of them."""
-    tied = lookup_join(edges, _least_neighbours(edges, "node"), "node")
+    tied = lookup_join(edges, _least_neighbours(edges, "node"), "node", hot_in=hot_in)
     start = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return tied.select(start.alias("node"), F.col("least").alias("root")).distinct()
 

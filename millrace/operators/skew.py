@@ -1,7 +1,11 @@
 """Find the keys that hold much of a table, and salt a join so that their rows spread out."""
 
+from dataclasses import dataclass, field
+from functools import lru_cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from millrace.functions.columns import Names, cols
 
@@ -12,12 +16,19 @@ HOT_ROWS = 10_000
 MAX_HOT_KEYS = 100
 
 
+def is_small(df: DataFrame) -> bool:
+    """Tell whether Spark's estimate of a table's size is within its limit for broadcasts."""
+    settings = df.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
+
+
 def hot_key_hashes(df: DataFrame, keys: Names) -> list[int]:
-    """Return the hashes of the hot keys, found in one scan with a sketch of fixed size."""
-    sizes = F.lit(MAX_HOT_KEYS), F.lit(10 * MAX_HOT_KEYS)
-    sketch = F.call_function("approx_top_k", F.xxhash64(*cols(keys)), *sizes)
-    rows, frequent = df.agg(F.count("*"), sketch).first()
-    return [item for item, count in frequent if count >= max(HOT_ROWS, rows / MAX_HOT_KEYS)]
+    """Return the hashes of the hot keys, found in one scan with a sketch of fixed size.
+
+    The answer is remembered per table and key. An outdated one would cost balance, but never a row.
+    """
+    hashes = df.select(F.xxhash64(*cols(keys)).alias("hash"))
+    return _hot_among(_Hashes(hashes.semanticHash(), _estimated_bytes(hashes), hashes))
 
 
 def salted(
@@ -25,11 +36,37 @@ def salted(
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``SALT`` to both sides of a join whose keys have the same types.
 
-    A row with a hot key is salted by the task that reads it, which a repeated task does alike, and
-    that key's lookup rows are copied once per salt. All other rows keep a single salt.
+    A row with a hot key is salted by its integer columns, where its id is, and by the task that
+    reads it. A repeated task salts alike, whatever order its rows come in. That key's lookup rows
+    are copied once per salt. All other rows keep a single salt.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.xxhash64(*cols(keys)).isin(hot)
-    own = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    numbers = [f.name for f in rows.schema if isinstance(f.dataType, IntegralType)]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *cols(numbers)), F.lit(salts))
     every = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return rows.withColumn(SALT, own), lookup.withColumn(SALT, F.explode(every))
+    return (
+        rows.withColumn(SALT, F.when(is_hot, salt).otherwise(0)),
+        lookup.withColumn(SALT, F.explode(every)),
+    )
+
+
+@dataclass(frozen=True)
+class _Hashes:
+    """A table of key hashes, which equals any other with the same plan and size."""
+
+    plan: int
+    size: int
+    rows: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=32)
+def _hot_among(hashes: _Hashes) -> list[int]:
+    sizes = F.lit(MAX_HOT_KEYS), F.lit(10 * MAX_HOT_KEYS)
+    sketch = F.call_function("approx_top_k", F.col("hash"), *sizes)
+    rows, frequent = hashes.rows.agg(F.count("*"), sketch).first()
+    return [item for item, count in frequent if count >= max(HOT_ROWS, rows / MAX_HOT_KEYS)]
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

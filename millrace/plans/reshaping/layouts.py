@@ -1,10 +1,13 @@
 """Lay orders out wide, long and nested."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import to_money
-from millrace.operators.joins import nest_join
+from millrace.operators.frames import other_columns
+from millrace.operators.joins import nest_join, nest_join_in_parts
 from millrace.operators.reshape import pivot, unpivot
 from millrace.plans.rules import FILE_STATUSES
 from millrace.plans.tables import current_orders, flat_file, order_lines, with_product
@@ -23,12 +26,18 @@ def order_measures_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return unpivot(orders, ["line_no", "order_id"], measures, value="measure_value")
 
 
-def orders_with_nested_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build one document per order that holds its lines, named from the latest catalog."""
+def orders_with_nested_lines(
+    spark: SparkSession, data_dir: str, *, part_size: int | None = None
+) -> DataFrame:
+    """Build one document per order that holds its lines, named from the latest catalog.
+
+    With a ``part_size``, an order with more lines than that is spread over several numbered parts.
+    """
     sold = order_lines(spark, data_dir, "order_id", "product_id", "quantity", "total_price")
     lines = with_product(sold, data_dir, "product_name", "category")
     fields = ["item_id", "product_id", "product_name", "category", "quantity", "total_price"]
     orders = current_orders(spark, data_dir, "customer_id")
-    return nest_join(orders, lines, "order_id", "order_lines", fields).select(
-        "order_id", "customer_id", F.size("order_lines").alias("line_count"), "order_lines"
-    )
+    nest = partial(nest_join_in_parts, part_size=part_size) if part_size else nest_join
+    nested = nest(orders, lines, "order_id", "order_lines", fields)
+    line_count = F.size("order_lines").alias("line_count")
+    return nested.select(*other_columns(nested, "order_lines"), line_count, "order_lines")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace import plans
 from millrace.operators.duplicates import deduplicate, mark_duplicates
-from millrace.operators.joins import as_of_day_join, having_key, lookup_join
+from millrace.operators.joins import as_of_day_join, having_key, lookup_join, nest_join_in_parts
 from millrace.operators.merge import classify_inserts
 from millrace.operators.ordering import SLICE, sorted_slices, top_rows
 from millrace.quality.checks import flag_unique
@@ -71,6 +71,36 @@ def test_salting_spreads_a_hot_key_by_itself_and_changes_no_row(skewed, configur
     assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < ROWS / 8
 
 
+def test_a_hot_key_within_one_input_partition_is_spread_too(spark, skewed, configure):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    df = spark.range(ROWS, numPartitions=3).withColumn("key", F.greatest("id", F.lit(ROWS // 3)))
+    joined = lookup_join(df, df.select("key").distinct(), "key", "inner", hot_in=df)
+    assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < ROWS / 8
+
+
+def test_hot_keys_are_sought_once_and_not_for_a_small_lookup(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    jobs_run = spark.sparkContext.statusTracker().getJobIdsForGroup
+
+    def scans_for(lookup_rows: int) -> bool:
+        before, df = set(jobs_run()), spark.range(ROWS + 1)
+        lookup_join(df, spark.range(lookup_rows), "id", hot_in=df)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return bool(set(jobs_run()) - before)
+
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    assert [scans_for(9), scans_for(ROWS), scans_for(ROWS)] == [False, True, False]
+
+
+def test_a_large_family_is_nested_in_parts(spark, skewed):
+    parents = spark.range(4).toDF("key")
+    nested = nest_join_in_parts(parents, skewed, "key", "children", ["id"], 1000)
+    sizes = rows(nested, "key", "part", F.size("children"))
+    assert sizes[20:] == [(1, 0, 1), (2, 0, 1), (3, 0, 0)]
+    assert sum(size for _, _, size in sizes[:20]) == ROWS / 3
+    assert max(size for _, _, size in sizes) < 1200
+
+
 def test_a_hot_group_is_sorted_in_many_slices(skewed):
     sizes = sorted_slices(skewed, "id", by="key").groupBy(SLICE).count()
     assert max(values(sizes, "count")) < ROWS / 10
