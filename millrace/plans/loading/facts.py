@@ -2,12 +2,16 @@
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import date_key, day_of, day_of_key, month_label, time_key
 from millrace.functions.predicates import in_period, in_range
+from millrace.operators.frames import conform
+from millrace.operators.joins import lookup_join
 from millrace.plans.loading.dimensions import (
     CUSTOMERS,
     PRODUCTS,
@@ -17,30 +21,29 @@ from millrace.plans.loading.dimensions import (
     product_states,
 )
 from millrace.plans.rules import valid_rating
-from millrace.plans.tables import RUN_DATE, dated_orders, lines_of, read_table
+from millrace.plans.tables import ALL_DAYS, RUN_DATE, Days, dated_orders, lines_of, read_table
 from millrace.session import run_together
 from millrace.sinks.exports import export_counts
-from millrace.storage import checkpoint, output_folder
+from millrace.storage import output_folder, written_out
+from millrace.warehouse.dimensions import DailyDimension
 from millrace.warehouse.facts import FactTable, with_version_key
 
 log = logging.getLogger(__name__)
 
+ORDER_FACT_SCHEMA = """item_id bigint, order_id bigint, customer_id bigint, product_id bigint,
+    customer_key bigint, product_key bigint, customer_since date, product_since date, date_key int,
+    time_key int, quantity int, unit_price decimal(10,2), total_amount decimal(12,2),
+    order_status string, payment_method string, order_month string"""
 
-def order_facts(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Tie each line to the customer and product versions valid on its order's day."""
-    tied = with_version_key(lines, customers, CUSTOMERS, "order_day", "customer_since")
-    tied = with_version_key(tied, products, PRODUCTS, "order_day", "product_since", pairs=lines)
-    return tied.select(
-        *["item_id", "order_id", "customer_id", "product_id"],
-        *["customer_key", "product_key", "customer_since", "product_since"],
-        date_key("order_date").alias("date_key"),
-        time_key("order_date").alias("time_key"),
-        *["quantity", "unit_price"],
-        F.col("total_price").cast("decimal(12,2)").alias("total_amount"),
-        F.col("status").alias("order_status"),
-        "payment_method",
-        month_label("order_date").alias("order_month"),
-    )
+
+def order_fact_table(spark: SparkSession, folder: str) -> FactTable:
+    """Open the order facts of the warehouse in a folder."""
+    return FactTable(spark, f"{folder}/fact_orders", "item_id", "order_month")
+
+
+def feedback_fact_table(spark: SparkSession, folder: str) -> FactTable:
+    """Open the feedback facts of the warehouse in a folder."""
+    return FactTable(spark, f"{folder}/fact_feedback", "feedback_id", "feedback_month")
 
 
 def load_order_facts(
@@ -49,49 +52,63 @@ def load_order_facts(
     products: DataFrame,
     data_dir: str,
     folder: str,
-    days: tuple[dt.date | None, dt.date | None] = (None, None),
+    days: Days = ALL_DAYS,
     run_date: dt.date = RUN_DATE,
 ) -> DataFrame:
     """Load both dimensions from their states, then restate and return the facts of some ``days``.
 
-    ``orders`` are the dated orders from the first through the last of those days. Facts without a
-    dimension version are reported.
+    ``orders`` are the dated orders from the first through the last of those days. Stored facts of
+    other days are tied anew if a late state concerns them. Facts without a version are reported.
     """
     spark = orders.sparkSession
+    dimensions = customer_dimension(spark, folder), product_dimension(spark, folder)
     lines, customer_versions, product_versions = run_together(
         spark,
-        lambda: _sold_lines(orders, data_dir, few_orders=any(days)),
-        lambda: customer_dimension(spark, folder).catch_up(customers, since=days[0]),
-        lambda: product_dimension(spark, folder).catch_up(products, since=days[0]),
+        lambda: written_out(_sold_lines(orders, data_dir, few_orders=any(days))),
+        lambda: dimensions[0].catch_up(customers),
+        lambda: dimensions[1].catch_up(products),
     )
-    facts = order_facts(lines, customer_versions, product_versions)
+    table = order_fact_table(spark, folder)
     in_months = in_range("order_month", *[day and f"{day:%Y-%m}" for day in days])
     scope = in_months & in_period(day_of_key("date_key"), *days)
-    table = FactTable(spark, f"{folder}/fact_orders", "item_id", "order_month")
+    if any(days) and table.store.loads():
+        lines = lines.union(_outdated_lines(table, dimensions, ~scope).select(lines.columns))
+    tied = with_version_key(lines, customer_versions, CUSTOMERS, "order_day", "customer_since")
+    tied = with_version_key(
+        tied, product_versions, PRODUCTS, "order_day", "product_since", pairs=lines
+    )
+    # The name tells the next run which dimension loads these facts already reflect.
+    name = "-".join(str(len(dimension.store.loads())) for dimension in dimensions)
     gaps = {f"without_{kind}": F.isnull(f"{kind}_key") for kind in ("customer", "product")}
-    loaded = table.restate(facts, scope, **gaps)
+    facts = conform(tied, ORDER_FACT_SCHEMA)
+    loaded = table.restate(facts, scope if any(days) else None, name, **gaps)
     export_counts(spark, loaded, f"{folder}/fact_orders_report", run_date)
-    return table.read(facts.schema).where(scope)
+    return table.read(ORDER_FACT_SCHEMA).where(scope)
 
 
 def fact_orders_load(
     spark: SparkSession,
     data_dir: str,
     *,
+    first_day: dt.date | None = None,
+    last_day: dt.date | None = None,
     output_dir: str | None = None,
     run_date: dt.date = RUN_DATE,
 ) -> DataFrame:
     """Bring both dimensions up to date, then give each order line one row in the fact table.
 
     A corrected order, or a late customer or product state, restates the facts that it concerns.
+    With a range of days, only the orders of those days are read, and their facts returned.
     """
+    days = first_day, last_day
     return load_order_facts(
-        dated_orders(spark, data_dir, "customer_id", "status", "payment_method"),
+        dated_orders(spark, data_dir, "customer_id", "status", "payment_method", days=days),
         customer_states(spark, data_dir),
         product_states(spark, data_dir),
         data_dir,
         output_folder(spark, output_dir),
-        run_date=run_date,
+        days,
+        run_date,
     ).drop("order_month")
 
 
@@ -128,13 +145,40 @@ def fact_feedback_load(
     if sentiment is not None:
         scores = sentiment.select("feedback_id", "sentiment_score")
         facts = facts.join(scores, "feedback_id", "left")
-    table = FactTable(spark, f"{folder}/fact_feedback", "feedback_id", "feedback_month")
+    table = feedback_fact_table(spark, folder)
     log.info("loaded %d feedback facts", table.restate(facts)["facts"])
     return table.read(facts.schema).drop("feedback_month")
 
 
 def _sold_lines(orders: DataFrame, data_dir: str, *, few_orders: bool) -> DataFrame:
-    """Join the lines to their dated orders once, as both dimension lookups start from them."""
+    """Return the orders' lines as facts with their ``order_day``, but as yet without versions."""
     needed = ["order_id", "customer_id", "order_date", "order_day", "status", "payment_method"]
     measures = ["product_id", "quantity", "unit_price", "total_price"]
-    return checkpoint(lines_of(orders.select(*needed), data_dir, *measures, few_orders=few_orders))
+    return lines_of(orders.select(*needed), data_dir, *measures, few_orders=few_orders).select(
+        *["item_id", "order_id", "customer_id", "product_id", "order_day"],
+        date_key("order_date").alias("date_key"),
+        time_key("order_date").alias("time_key"),
+        *["quantity", "unit_price"],
+        F.col("total_price").cast("decimal(12,2)").alias("total_amount"),
+        F.col("status").alias("order_status"),
+        "payment_method",
+        month_label("order_date").alias("order_month"),
+    )
+
+
+def _outdated_lines(
+    table: FactTable, dimensions: Sequence[DailyDimension], among: Column
+) -> DataFrame:
+    """Find the stored facts from on or after a state that their dimension has got since."""
+    stored = table.read(ORDER_FACT_SCHEMA).withColumn("order_day", day_of_key("date_key"))
+    reflected = table.store.loads()[-1].name.split("-")
+    outdated = stored.limit(0)
+    for dimension, loads in zip_longest(dimensions, reflected):
+        touched = written_out(dimension.touched_after(int(loads or 0)))
+        [first_month] = touched.agg(F.min(month_label("touched_from"))).first()
+        facts = stored.where(among & (F.col("order_month") >= F.lit(first_month)))
+        is_later = F.col("order_day") >= F.col("touched_from")
+        outdated = outdated.union(
+            lookup_join(facts, touched, dimension.spec.key, "left_semi", where=is_later, hot_in=facts)
+        )
+    return written_out(outdated.distinct())

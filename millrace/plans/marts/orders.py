@@ -2,17 +2,20 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import all_of, holds
 from millrace.functions.dates import day_of
 from millrace.functions.numbers import money_total, rounded_ratio
 from millrace.operators.duplicates import latest
-from millrace.operators.joins import having_key
+from millrace.operators.filters import time_slice, within_span_of
+from millrace.operators.joins import having_key, lacking_key
 from millrace.plans.rules import SHOP_STATUSES, valid_rating
 from millrace.plans.tables import AS_OF, dated_orders, read_table
 from millrace.session import run_together
-from millrace.sinks.store import LoadStore
+from millrace.sinks.change_log import REMOVED, ChangeLog
+from millrace.sinks.store import Load, LoadStore
 from millrace.storage import checkpoint, output_folder, written_out
 from millrace.warehouse.mart import DAY, DailyMart
 
@@ -21,6 +24,7 @@ ORDER_MEASURES = (
     *(f"orders_{status}" for status in SHOP_STATUSES),
     *("unique_customers", "new_customers", "avg_customer_rating"),
 )
+_FIRST_ORDER_SCHEMA = f"customer_id bigint, {DAY} date"
 
 
 def daily_mart(spark: SparkSession, folder: str) -> DailyMart:
@@ -39,6 +43,26 @@ def first_order_days(orders: DataFrame) -> DataFrame:
     return orders.groupBy("customer_id").agg(F.min(DAY).alias(DAY))
 
 
+def first_order_days_since(
+    orders: DataFrame, data_dir: str, first_day: dt.date | None, *checks: Column
+) -> DataFrame:
+    """Do :func:`first_order_days` for the orders from a day on, leaving out earlier customers.
+
+    An earlier order counts if it passes the ``checks``. Of the history, only the orders of these
+    customers are shuffled.
+    """
+    first_days = first_order_days(orders)
+    if first_day is None:
+        return first_days
+    states = read_table(orders.sparkSession, data_dir, "shop_orders").select(
+        "order_id", "updated_at", "customer_id", "order_date", "total_amount", "status"
+    )
+    counts = all_of([F.col("order_date") < first_day, *checks])
+    suspects = having_key(states.where(counts), orders, "customer_id", hot_in=states)
+    earlier = latest(having_key(states, suspects, "order_id", hot_in=states), "order_id", "updated_at")
+    return lacking_key(first_days, earlier.where(counts), "customer_id")
+
+
 def order_figures(orders: DataFrame, first_days: DataFrame, ratings: DataFrame) -> DataFrame:
     """Compute the ``ORDER_MEASURES`` of each day on which one of the current ``orders`` falls."""
     days = (
@@ -59,13 +83,16 @@ def order_figures(orders: DataFrame, first_days: DataFrame, ratings: DataFrame)
 class OrderAnalytics:
     """Keeps the mart's order columns right while order states and reviews arrive in batches.
 
-    The few columns that the figures need are stored from every batch. A batch then recomputes only
-    the days that it can change: those its orders are or were dated on, those of its reviews, and
-    those between which it moves a customer's first order.
+    It stores a few columns of each current order, the ratings, and the day of each customer's first
+    order, and a batch writes only what it changes in them. Then only the days that it can affect
+    are computed again: those its changed orders are or were dated on, those of its new reviews, and
+    those between which it moves a first order.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.inputs = LoadStore(spark, f"{folder}/daily_mart_inputs")
+        self.orders = ChangeLog(self.inputs, "orders", "order_id")
+        self.first_orders = ChangeLog(self.inputs, "first_orders", "customer_id")
         self.mart = daily_mart(spark, folder)
 
     def load(self, order_states: DataFrame, reviews: DataFrame) -> None:
@@ -74,23 +101,73 @@ class OrderAnalytics:
             *["order_id", "updated_at", "customer_id", "total_amount", "status"],
             day_of("order_date").alias(DAY),
         )
-        ratings = dated_ratings(reviews)
-        earlier = self.inputs.read_all("states", states.schema)
-        earlier_ratings = self.inputs.read_all("ratings", ratings.schema)
+        batch, ratings = latest(states, "order_id", "updated_at"), dated_ratings(reviews).distinct()
         with self.inputs.new_load() as load:
-            run_together(
-                self.inputs.spark,
-                lambda: load.write("states", latest(states, "order_id", "updated_at")),
-                lambda: load.write("ratings", ratings),
-            )
-            batch = self.inputs.read("states", [load], states.schema)
-            ratings = self.inputs.read("ratings", [load], ratings.schema)
-            if load.number == 0:
-                self.mart.upsert(order_figures(batch, first_order_days(batch), ratings))
-            else:
-                days = written_out(_touched_days(earlier, batch, ratings))
-                figures = _figures_of(days, earlier.union(batch), earlier_ratings.union(ratings))
-                self.mart.upsert(figures, days)
+            (self._update if load.number else self._start)(load, batch, ratings)
+
+    def _start(self, load: Load, batch: DataFrame, ratings: DataFrame) -> None:
+        spark = self.inputs.spark
+        run_together(
+            spark, lambda: self.orders.write(load, batch), lambda: load.write("ratings", ratings)
+        )
+        orders = self.orders.read(batch.schema, including=load)
+        ratings = self.inputs.read("ratings", [load], ratings.schema)
+        run_together(
+            spark,
+            lambda: self.first_orders.write(load, first_order_days(orders).dropna()),
+            lambda: self.mart.upsert(order_figures(orders, first_order_days(orders), ratings)),
+        )
+
+    def _update(self, load: Load, batch: DataFrame, ratings: DataFrame) -> None:
+        spark, known_ratings = self.inputs.spark, self.inputs.read_all("ratings", ratings.schema)
+        changed, _ = run_together(
+            spark,
+            lambda: written_out(self._newer_than_stored(batch)),
+            lambda: load.write("ratings", lacking_key(ratings, known_ratings, "feedback_id")),
+        )
+        new_ratings = self.inputs.read("ratings", [load], ratings.schema)
+        self.orders.write(load, changed.select(batch.columns))
+        orders = self.orders.read(batch.schema, including=load)
+        moved = written_out(self._moved_first_orders(changed, orders))
+        self.first_orders.write(load, moved.drop("before").withColumn(REMOVED, F.isnull(DAY)))
+
+        ends = changed.select(DAY, f"former.{DAY}").union(moved.select(DAY, "before"))
+        days = ends.toDF("now", "before").select(F.explode(F.array("now", "before")).alias(DAY))
+        days = written_out(days.union(new_ratings.select(DAY)).dropna().distinct())
+        span = days.agg(F.min(DAY), F.max(DAY)).first()
+        if any(span):
+            first_days = self.first_orders.read(_FIRST_ORDER_SCHEMA, including=load)
+            inputs = orders, first_days, known_ratings.union(new_ratings)
+            on_days = [having_key(time_slice(rows, DAY, *span), days, DAY) for rows in inputs]
+            self.mart.upsert(order_figures(*on_days), days)
+
+    def _newer_than_stored(self, batch: DataFrame) -> DataFrame:
+        """Keep the new and changed orders, each with its ``former`` state if it has one."""
+        stored = within_span_of(self.orders.read(batch.schema), batch, "order_id")
+        former = stored.select("order_id", F.struct("updated_at", "customer_id", DAY).alias("former"))
+        is_known = holds(F.col("updated_at") <= F.col("former.updated_at"))
+        return batch.join(former, "order_id", "left").where(~is_known)
+
+    def _moved_first_orders(self, changed: DataFrame, orders: DataFrame) -> DataFrame:
+        """Return the customers whose first day has moved, with that day and the one ``before``.
+
+        A customer's other orders are looked up only if an order has left their first day.
+        """
+        pair, stored = ["customer_id", DAY], self.first_orders.read(_FIRST_ORDER_SCHEMA)
+        stays = all_of(F.col(name).eqNullSafe(F.col("former")[name]) for name in pair)
+        left = changed.where(~stays).select("former.*")
+        uprooted = written_out(having_key(stored, left, pair))
+        concerned = changed.select(pair).union(uprooted)
+        before = having_key(stored, concerned, "customer_id")
+        candidates = (
+            changed.select(pair)
+            .union(lacking_key(before, uprooted, "customer_id"))
+            .union(having_key(orders, uprooted, "customer_id", hot_in=orders).select(pair))
+        )
+        paired = first_order_days(candidates).join(
+            before.withColumnRenamed(DAY, "before"), "customer_id", "full"
+        )
+        return paired.where(~F.col(DAY).eqNullSafe(F.col("before")))
 
 
 def daily_analytics_upsert(
@@ -124,31 +201,3 @@ def _with_rating(days: DataFrame, ratings: DataFrame) -> DataFrame:
     rated = per_day.agg(F.sum("rating").alias("stars"), F.count("*").alias("n"))
     mean = rounded_ratio("stars", "n", 3, 2).alias("avg_customer_rating")
     return days.join(rated, DAY, "left").select(*days.columns, mean)
-
-
-def _states_of_orders_with(states: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """Return all states of the orders that have, or once had, a wanted value in a column."""
-    return written_out(having_key(states, having_key(states, wanted, column), "order_id"))
-
-
-def _current_with(states: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    return having_key(latest(states, "order_id", "updated_at"), wanted, column)
-
-
-def _touched_days(earlier: DataFrame, batch: DataFrame, ratings: DataFrame) -> DataFrame:
-    touched = written_out(having_key(earlier, batch, "order_id").union(batch))
-    history = _states_of_orders_with(earlier, touched, "customer_id")
-    before, after = (
-        first_order_days(_current_with(states, touched, "customer_id"))
-        for states in (history, history.union(batch))
-    )
-    moved = before.union(after).groupBy("customer_id", DAY).count().where(F.col("count") == 1)
-    days = touched.select(DAY).union(moved.select(DAY)).union(ratings.select(DAY))
-    return days.dropna().distinct()
-
-
-def _figures_of(days: DataFrame, states: DataFrame, ratings: DataFrame) -> DataFrame:
-    orders = written_out(_current_with(_states_of_orders_with(states, days, DAY), days, DAY))
-    history = _states_of_orders_with(states, orders, "customer_id")
-    first_days = first_order_days(_current_with(history, orders, "customer_id"))
-    return order_figures(orders, first_days, having_key(ratings, days, DAY))

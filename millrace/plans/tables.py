@@ -9,15 +9,20 @@ from millrace.functions.dates import day_of
 from millrace.functions.predicates import in_period
 from millrace.operators.duplicates import deduplicate, latest
 from millrace.operators.filters import within_span_of
-from millrace.operators.frames import nans_to_nulls
+from millrace.operators.frames import conform, nans_to_nulls
 from millrace.operators.joins import having_key, lookup_join
 from millrace.sources.csv_input import CsvInput, read_csv
+from millrace.sources.database import DatabaseTable, read_database
 from millrace.sources.files import FILES_SCHEMA, matching, read_folder
 
 # The day that jobs run for unless they are given another, and the moment at which it ends.
 RUN_DATE = dt.date(2025, 6, 30)
 AS_OF = dt.datetime(2025, 7, 1)
 
+# A first and a last day, either of which may be open.
+Days = tuple[dt.date | None, dt.date | None]
+ALL_DAYS: Days = (None, None)
+
 SCHEMAS = {
     "customers_raw": """line_no bigint, customer_id bigint, email string, full_name string,
         age double, city string, gender string, phone string, registration_date date""",
@@ -66,9 +71,14 @@ ROW_IDENTITIES = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, source: DatabaseTable | None = None
+) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, or else its live ``source``, with the declared schema."""
+    if source is None:
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    live = read_database(spark, source)
+    return conform(live.toDF(*map(str.lower, live.columns)), SCHEMAS[name])
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -111,9 +121,11 @@ def current_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
     return _current(read_table(spark, data_dir, "shop_orders"), "order_id", "updated_at", columns)
 
 
-def current_customers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def current_customers(
+    spark: SparkSession, data_dir: str, *columns: str, source: DatabaseTable | None = None
+) -> DataFrame:
     """Return each customer's newest state: their id and the columns named, or all."""
-    states = read_table(spark, data_dir, "shop_customers")
+    states = read_table(spark, data_dir, "shop_customers", source)
     return _current(states, "customer_id", "last_updated", columns)
 
 
@@ -130,27 +142,35 @@ def orders_between(
     data_dir: str,
     first_day: dt.date | None,
     last_day: dt.date | None,
-    *,
+    *columns: str,
     with_undated: bool = False,
+    source: DatabaseTable | None = None,
 ) -> DataFrame:
     """Return the current orders dated within a range of days, either end of which may be open.
 
     A later state may move an order out of the range, so the range cannot simply filter the states.
-    It picks the candidate orders, and only their states are shuffled.
+    It picks the candidate orders, and only their states are shuffled. The result has the id, the
+    date and the columns named, or all.
     """
-    states = read_table(spark, data_dir, "shop_orders")
+    states = read_table(spark, data_dir, "shop_orders", source)
     in_range = in_period("order_date", first_day, last_day)
     undated = F.isnull("order_date")
     wanted = undated | in_range if with_undated else ~undated & in_range
-    if first_day or last_day:
+    if source:
+        # A live table holds only each order's current state.
+        states = states.where(wanted)
+    elif first_day or last_day:
         states = having_key(states, states.where(wanted), "order_id", hot_in=states)
-    return latest(states, "order_id", "updated_at").where(wanted)
+    needed = ("order_date", *columns) if columns else ()
+    return _current(states, "order_id", "updated_at", needed).where(wanted)
 
 
-def dated_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Return the current orders that have an ``order_date``, with its ``order_day``."""
-    orders = current_orders(spark, data_dir, "order_date", *columns)
-    return orders.where(F.isnotnull("order_date")).withColumn("order_day", day_of("order_date"))
+def dated_orders(
+    spark: SparkSession, data_dir: str, *columns: str, days: Days = ALL_DAYS
+) -> DataFrame:
+    """Return the current orders with an ``order_date`` on some days, and its ``order_day``."""
+    orders = orders_between(spark, data_dir, *days, "order_date", *columns)
+    return orders.withColumn("order_day", day_of("order_date"))
 
 
 def lines_of(
@@ -176,5 +196,5 @@ def with_product(lines: DataFrame, data_dir: str, *columns: str) -> DataFrame:
 
 
 def _current(states: DataFrame, key: str, version: str, columns: tuple[str, ...]) -> DataFrame:
-    wanted = [key, *columns] if columns else states.columns
+    wanted = list(dict.fromkeys([key, *columns])) if columns else states.columns
     return latest(states.select(*dict.fromkeys([*wanted, version])), key, version).select(*wanted)

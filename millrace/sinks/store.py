@@ -58,15 +58,18 @@ class Load:
         partition_by: Names = (),
         *,
         helpers: Names = (),
+        gather: bool = True,
         **figures: Column,
     ) -> dict[str, Any]:
         """Write this load's rows of a table; return ``rows`` and any other aggregates asked for.
 
-        The ``helpers`` are columns that the aggregates may use but that are not stored.
+        The ``helpers`` are columns that the aggregates may use but that are not stored. Turn
+        ``gather`` off to save a shuffle if there are so few partitions that every task may write all.
         """
         written = Observation()
         counts = aliased({"rows": F.count("*"), **figures})
-        rows = clustered(df, partition_by).observe(written, *counts).drop(*as_list(helpers))
+        gathered = clustered(df, partition_by) if gather else df
+        rows = gathered.observe(written, *counts).drop(*as_list(helpers))
         rows.write.parquet(self.folder(table), partitionBy=as_list(partition_by))
         return written.get
 

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from millrace.functions.dates import day_of, month_label
 from millrace.functions.numbers import money_total
 from millrace.operators.filters import within_span_of
+from millrace.operators.joins import having_key
 from millrace.operators.merge import fold_states
 from millrace.plans.rules import order_checks
 from millrace.plans.tables import ROW_IDENTITIES, SCHEMAS
 from millrace.session import run_together
+from millrace.sinks.change_log import ChangeLog
 from millrace.sinks.store import Load, LoadStore
 from millrace.storage import checkpoint
 from millrace.streaming.batches import FILES_PER_BATCH, drain, not_yet_stored, stream_table
@@ -24,35 +26,21 @@ def stream_orders_upsert(
 ) -> DataFrame:
     """Upsert a stream of order states into a table with one row per order, and return the table.
 
-    A late, older state never overwrites a newer one. Each order stays in the partition of the
-    month in which it was first seen, and a batch rewrites only the partitions of its own orders.
+    A late, older state never overwrites a newer one. A batch merges and writes only its own orders.
     """
-    store = LoadStore(spark, f"{output_dir}/current_orders")
-    states = stream_table(spark, inbox, SCHEMAS["shop_orders"], files_per_batch)
-    columns = [name for name in states.columns if name != "visible_at"]
-    rows = states.select(
-        *columns,
-        F.col("updated_at").alias("first_updated_at"),
-        month_label("updated_at").alias("month_seen"),
-    )
-
-    def folded(orders: DataFrame) -> DataFrame:
-        originals = [*ORIGINAL_COLUMNS, "month_seen"]
-        return fold_states(orders, "order_id", "updated_at", originals, "first_updated_at")
+    table = ChangeLog(LoadStore(spark, f"{output_dir}/current_orders"), "orders", "order_id")
+    states = stream_table(spark, inbox, SCHEMAS["shop_orders"], files_per_batch).drop("visible_at")
+    rows = states.withColumn("first_updated_at", F.col("updated_at"))
 
     def merge(batch: DataFrame, load: Load) -> None:
-        stored = store.read_partitions("orders", rows.schema)
-        nearby = within_span_of(stored, batch, "order_id") if load.number else stored
-        homes = nearby.select("order_id", F.col("month_seen").alias("home"))
-        placed = folded(batch).join(homes, "order_id", "left")
-        placed = checkpoint(placed.withColumn("month_seen", F.coalesce("home", "month_seen")))
-        months = [month for (month,) in placed.select("month_seen").distinct().collect()]
-        neighbours = stored.where(F.col("month_seen").isin(months))
-        load.write("orders", folded(neighbours.unionByName(placed.drop("home"))), "month_seen")
-        load.replaces(spark, "orders", months)
-
-    drain(rows, store, merge)
-    return store.read_partitions("orders", rows.schema).select(*columns)
+        if load.number:
+            nearby = within_span_of(table.read(rows.schema), batch, "order_id")
+            batch = batch.union(having_key(nearby, batch, "order_id"))
+        orders = fold_states(batch, "order_id", "updated_at", ORIGINAL_COLUMNS, "first_updated_at")
+        table.write(load, orders)
+
+    drain(rows, table.store, merge)
+    return table.read(rows.schema).select(states.columns)
 
 
 def stream_order_quarantine(

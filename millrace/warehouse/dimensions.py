@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import all_of, col, cols, literal
+from millrace.functions.dates import day_of
+from millrace.functions.predicates import all_present
+from millrace.operators.duplicates import latest
 from millrace.operators.filters import time_slice
 from millrace.operators.frames import other_columns, small_table
-from millrace.operators.joins import having_key, lacking_key
-from millrace.operators.unions import union_by_name
+from millrace.operators.joins import having_key, lookup_join
+from millrace.sinks.change_log import REMOVED, ChangeLog
 from millrace.sinks.store import Load, LoadStore
-from millrace.storage import checkpoint
+from millrace.storage import written_out
 from millrace.warehouse.keys import with_new_keys
-from millrace.warehouse.versions import ACTIONS, Versioning, daily_states, snapshot_at, versions_of
+from millrace.warehouse.versions import Versioning, daily_states, snapshot_at, versions_of
 
 log = logging.getLogger(__name__)
 
@@ -37,40 +40,37 @@ class DailyDimension:
     Beside the versions it keeps every key's last state of each day. A batch therefore may hold
     any days, late and repeated ones too: the history of its keys is derived anew from their states,
     and the result is the same however the states are split into batches. A version keeps its
-    surrogate key for as long as its key has a version that opens on that day.
+    surrogate key for as long as its key has a version that opens on that day. A load stores only
+    the states that are new and the versions that they change.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: Versioning) -> None:
         self.store = LoadStore(spark, folder)
         self.spec = spec
+        self.versions = ChangeLog(self.store, "versions", [spec.key, "effective_date"])
 
     def read(self) -> DataFrame:
         """Return all versions."""
-        return self.store.read_latest("versions")
+        return self.versions.read()
 
     def changes(self) -> DataFrame:
         """Return the number of inserted, updated and unchanged keys of each load."""
         return self.store.read_all("changes", _CHANGES_SCHEMA)
 
-    def catch_up(self, history: DataFrame, since: dt.date | None = None) -> DataFrame:
-        """Load what is new in a source's whole history of states, and return all versions.
+    def touched_after(self, loads: int) -> DataFrame:
+        """List the keys that got a state after the first ``loads``, with its earliest day."""
+        schema = self.store.read_latest("states").schema
+        states = self.store.read("states", self.store.loads()[loads:], schema)
+        return states.groupBy(col(self.spec.key)).agg(F.min("effective_date").alias("touched_from"))
 
-        With ``since``, days before it are not searched again for late states. Days after the last
-        one loaded always are, so a skipped run leaves no gap.
-        """
+    def catch_up(self, history: DataFrame) -> DataFrame:
+        """Load what is new in a source's whole history, however late, and return all versions."""
         if not self.store.loads():
             self.load(history)
-            return self.read()
-        seen = self.store.read_all("states")
-        if since:
-            [last_loaded] = seen.agg(F.max("effective_date")).first()
-            since = last_loaded and min(since, last_loaded)
-        seen = time_slice(seen, "effective_date", since)
-        daily = daily_states(time_slice(history, self.spec.time, since), self.spec)
-        identity = [self.spec.key, "effective_date", self.spec.order_by]
-        unseen = checkpoint(daily.join(seen, identity, "left_anti").select(*cols(history.columns)))
-        if not unseen.isEmpty():
-            self.load(unseen)
+        else:
+            unseen = written_out(self._unseen(daily_states(history, self.spec)))
+            if not unseen.isEmpty():
+                self.load(unseen.select(*cols(history.columns)))
         return self.read()
 
     def load(self, states: DataFrame) -> KeyChanges:
@@ -80,67 +80,76 @@ class DailyDimension:
 
     def merge(self, states: DataFrame, load: Load) -> KeyChanges:
         """Merge a batch of states within a load that the caller has started."""
-        spec = self.spec
+        spec, keys = self.spec, 0
         daily = daily_states(states, spec)
+        if load.number:
+            day, dated = day_of(spec.time), states.where(all_present([spec.key, spec.time]))
+            keys, *days = dated.agg(F.count_distinct(col(spec.key)), F.min(day), F.max(day)).first()
+            daily = self._unseen(daily, *days)
         load.write("states", daily)
-        batch = self.store.read("states", [load], daily.schema)
-        if load.number == 0:
-            versions = versions_of(batch, spec).withColumn("_action", F.lit("inserted"))
+        fresh = self.store.read("states", [load], daily.schema)
+        if load.number:
+            changed = self._revised(fresh)
         else:
-            untouched = lacking_key(self.read(), batch, spec.key)
-            versions = union_by_name([untouched, self._revised(batch)])
-        action = F.when(F.col("is_current"), F.col("_action"))
-        counts = {name: F.count_if(action == name) for name in ACTIONS}
-        keyed = with_new_keys(versions, spec.surrogate_key, load)
-        written = load.write("versions", keyed, helpers="_action", **counts)
-        changes = KeyChanges(*[written[name] for name in ACTIONS])
+            action = F.when(F.col("is_current"), "inserted")
+            changed = versions_of(fresh, spec).withColumn("_action", action)
+        counts = {name: F.count_if(F.col("_action") == name) for name in ("inserted", "updated")}
+        keyed = with_new_keys(changed, spec.surrogate_key, load)
+        written = self.versions.write(load, keyed, helpers="_action", **counts)
+        inserted, updated = written["inserted"], written["updated"]
+        changes = KeyChanges(inserted, updated, max(keys - inserted - updated, 0))
         report = small_table(self.store.spark, [(load.number, *astuple(changes))], _CHANGES_SCHEMA)
         load.write("changes", report)
         log.info("%s: %s", self.store.root, changes)
         return changes
 
-    def _revised(self, batch: DataFrame) -> DataFrame:
-        """Derive the versions of the batch's keys anew, and tell each key's ``_action``.
-
-        A key's states and former versions meet in one shuffle. There is at most one state per day
-        and load, so even the busiest key stays small.
+    def _unseen(
+        self, daily: DataFrame, first_day: dt.date | None = None, last_day: dt.date | None = None
+    ) -> DataFrame:
+        """Keep the daily states, all between the given days, that are later than the stored ones."""
+        spec, day = self.spec, self.versions.keys
+        stored = self.store.read_all("states", daily.schema)
+        seen = time_slice(stored, "effective_date", first_day, last_day)
+        seen = seen.select(*cols(day), col(spec.order_by).alias("_seen"))
+        return lookup_join(daily, seen, day, "left_anti", where=col(spec.order_by) <= F.col("_seen"))
+
+    def _revised(self, fresh: DataFrame) -> DataFrame:
+        """Derive the versions of the fresh states' keys anew, and return those that differ.
+
+        One row of each key tells its ``_action``. There is at most one state per day and load, so
+        even the busiest key stays small.
         """
-        spec, stored = self.spec, self.read()
-        day = [spec.key, "effective_date"]
-        content = F.struct(*cols(other_columns(stored, *day)))
-        former = stored.select(*cols(day), content.alias("_former"))
-        known = union_by_name([self.store.read_all("states", batch.schema), former])
-        state = F.struct(*cols(other_columns(batch, *day)))
-        history = Window.partitionBy(col(spec.key))
-        days = (
-            union_by_name([batch, having_key(known, batch, spec.key)])
-            .repartition(col(spec.key))
-            .groupBy(*cols(day))
-            .agg(
-                F.max_by(state, col(spec.order_by)).alias("_state"),
-                F.first("_former", ignorenulls=True).alias("_former"),
-            )
-            .select(
-                *cols(day),
-                *["_state.*", "_former"],
-                F.col("_former")[spec.surrogate_key].alias(spec.surrogate_key),
-                F.count("_former").over(history).alias("_had"),
-            )
+        spec, day = self.spec, self.versions.keys
+        earlier = having_key(self.store.read_all("states", fresh.schema), fresh, spec.key)
+        derived = versions_of(latest(earlier.union(fresh), day, spec.order_by), spec)
+        content = F.struct(*cols(other_columns(derived, *day)))
+        former = having_key(self.read(), fresh, spec.key)
+        paired = derived.select(*cols(day), content.alias("_new")).join(
+            former.select(*cols([*day, spec.surrogate_key]), content.alias("_old")), day, "full"
         )
-        same = F.count_if(content == F.col("_former")).over(history)
-        action = (
-            F.when(F.col("_had") == 0, "inserted")
-            .when(same == F.greatest("_had", F.count("*").over(history)), "unchanged")
-            .otherwise("updated")
+        old, new, history = F.col("_old"), F.col("_new"), Window.partitionBy(col(spec.key))
+        action = F.when(F.count(old).over(history) == 0, "inserted").otherwise("updated")
+        is_first = F.row_number().over(history.orderBy("effective_date")) == 1
+        outcome = {
+            "_content": F.coalesce(new, old),
+            "_action": F.when(is_first, F.col("_action")),
+            REMOVED: new.isNull(),
+        }
+        return (
+            paired.withColumn("_action", action)
+            .where(~new.eqNullSafe(old))
+            .withColumns(outcome)
+            .select("*", "_content.*")
+            .select(*cols([spec.surrogate_key, *derived.columns]), REMOVED, "_action")
         )
-        return versions_of(days, spec).select(*cols(stored.columns), action.alias("_action"))
 
 
 class SnapshotDimension:
     """A dimension whose versions run from the load that saw them, ``valid_from``, to ``valid_to``.
 
     Only what each load sees counts, so a change undone between loads leaves no trace. Values
-    compare exactly, and null equals only null.
+    compare exactly, and null equals only null. A version is written for the last time when it
+    closes; each load replaces only the current ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: Versioning) -> None:
@@ -149,7 +158,7 @@ class SnapshotDimension:
 
     def read(self) -> DataFrame:
         """Return all versions."""
-        return self.store.read_latest("versions")
+        return self._stored(self._opened(self.staging(), F.lit(None))).drop("part")
 
     def staging(self) -> DataFrame:
         """Return the snapshot that the last load staged."""
@@ -171,28 +180,24 @@ class SnapshotDimension:
             merged = self._merged(self.store.read("staging", [load], snapshot.schema), now)
             written = load.write(
                 "versions",
-                with_new_keys(merged, spec.surrogate_key, load),
+                with_new_keys(merged, spec.surrogate_key, load).withColumn("part", _part()),
+                "part",
+                gather=False,
                 opened=F.count_if(F.col("valid_from") == now),
                 closed=F.count_if(F.col("valid_to") == now),
             )
+            load.replaces(self.store.spark, "versions", ["current"])
         opened, closed = written["opened"], written["closed"]
         changes = KeyChanges(opened - closed, closed, staged - opened)
         log.info("%s at %s: %s", self.store.root, load_time, changes)
         return changes
 
     def _merged(self, staging: DataFrame, now: Column) -> DataFrame:
-        """Close and open versions in one join; closed history passes by without a shuffle."""
-        spec = self.spec
-        opening = {
-            "valid_from": now,
-            "valid_to": F.lit(None).cast("timestamp_ntz"),
-            "is_current": F.lit(True),
-        }
-        no_key = F.lit(None).cast("bigint").alias(spec.surrogate_key)
-        offered = staging.select(no_key, "*").withColumns(opening)
-        stored = self.store.read_latest("versions", offered.schema)
+        """Pair the current versions with the staged rows, and close and open versions."""
+        spec, offered = self.spec, self._opened(staging, now)
         key, version = col(spec.key), F.struct(*cols(offered.columns))
-        current = stored.where("is_current").select(key, version.alias("_old"))
+        stored = self._stored(offered).where(F.col("part") == "current")
+        current = stored.select(key, version.alias("_old"))
         paired = current.join(offered.select(key, version.alias("_new")), spec.key, "full")
 
         old, new = F.col("_old"), F.col("_new")
@@ -203,4 +208,20 @@ class SnapshotDimension:
             .when(old.isNull(), F.array(new))
             .otherwise(F.array(closed, new))
         )
-        return paired.select(F.inline(outcome)).unionByName(stored.where(~F.col("is_current")))
+        return paired.select(F.inline(outcome))
+
+    def _opened(self, staging: DataFrame, now: Column) -> DataFrame:
+        opening = {
+            "valid_from": now.cast("timestamp_ntz"),
+            "valid_to": F.lit(None).cast("timestamp_ntz"),
+            "is_current": F.lit(True),
+        }
+        no_key = F.lit(None).cast("bigint").alias(self.spec.surrogate_key)
+        return staging.select(no_key, "*").withColumns(opening)
+
+    def _stored(self, like: DataFrame) -> DataFrame:
+        return self.store.read_partitions("versions", like.withColumn("part", _part()).schema)
+
+
+def _part() -> Column:
+    return F.when(F.col("is_current"), "current").otherwise("closed")

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import col, cols, holds
 from millrace.operators.filters import within_span_of
 from millrace.operators.frames import Schema
-from millrace.operators.joins import as_of_day_join, having_key, lacking_key, lookup_join
+from millrace.operators.joins import as_of_day_join, having_key, lacking_key
 from millrace.sinks.store import LoadStore
-from millrace.storage import checkpoint
+from millrace.storage import written_out
 from millrace.warehouse.versions import Versioning
 
 
@@ -48,41 +48,52 @@ class FactTable:
         self.key = key
         self.partition = partition
 
-    def restate(self, facts: DataFrame, scope: Column | None = None, **figures: Column) -> dict:
+    def restate(
+        self, facts: DataFrame, scope: Column | None = None, name: str = "", **figures: Column
+    ) -> dict:
         """Make the stored facts within ``scope``, by default all, equal to the given ones.
 
         New facts are appended and unchanged ones left alone. Only a partition in which a fact has
-        changed, or from which one has gone, is rewritten. Returns the number of ``facts`` that are
-        new or changed, and of those among them that meet each condition in ``figures``.
+        changed, or from which one has gone, is rewritten. A given fact outside the scope replaces
+        the stored one with its key. Returns the number of ``facts`` that are new or changed, and of
+        those among them that meet each condition in ``figures``. The load gets the ``name``.
         """
-        counts = {name: F.count_if(F.col("_fresh") & met) for name, met in figures.items()}
-        with self.store.new_load() as load:
+        counts = {label: F.count_if(F.col("_fresh") & met) for label, met in figures.items()}
+        with self.store.new_load(name) as load:
             rows, rewritten = facts.withColumn("_fresh", F.lit(True)), []
             if load.number:
-                rows, rewritten = self._revision(checkpoint(facts), scope)
+                rows, rewritten = self._revision(facts, scope)
             counts["facts"] = F.count_if("_fresh")
             written = load.write("rows", rows, self.partition, helpers="_fresh", **counts)
             load.replaces(self.store.spark, "rows", rewritten)
-        return {name: written[name] for name in counts}
+        return {label: written[label] for label in counts}
 
     def read(self, schema: Schema | None = None) -> DataFrame:
         """Return all facts."""
         return self.store.read_partitions("rows", schema)
 
     def _revision(self, facts: DataFrame, scope: Column | None) -> tuple[DataFrame, list[str]]:
-        """Return the rows to write and the partitions that they replace."""
+        """Return the rows to write and the partitions that they replace.
+
+        One join compares the facts with the stored keys and a hash of each stored row.
+        """
         stored = concerned = self.read(facts.schema)
         if scope is not None:
+            facts = written_out(facts)
             outside = within_span_of(stored.where(~holds(scope)), facts, self.key)
             concerned = stored.where(scope).union(having_key(outside, facts, self.key))
-
-        def lacking(rows: DataFrame, others: DataFrame) -> DataFrame:
-            return lookup_join(rows, others, facts.columns, "left_anti", match_nulls=True)
-
-        stale = checkpoint(lacking(concerned, facts).select(*cols([self.key, self.partition])))
-        rewritten = [value for (value,) in stale.select(col(self.partition)).distinct().collect()]
+        # A hash passes over nulls, so their places are hashed too.
+        digest = F.xxhash64(*cols(facts.columns), *map(F.isnull, cols(facts.columns)))
+        known = concerned.select(*cols([self.key, self.partition]), digest)
+        paired = facts.withColumn("_is", digest).join(
+            known.toDF(self.key, "_home", "_was"), self.key, "full"
+        )
+        differences = written_out(paired.where(~F.col("_is").eqNullSafe(F.col("_was"))))
+        stale = differences.where(F.isnotnull("_was"))
+        rewritten = [value for (value,) in stale.select("_home").distinct().collect()]
         kept = lacking_key(stored.where(col(self.partition).isin(rewritten)), stale, self.key)
-        fresh = lacking(facts, concerned).withColumn("_fresh", F.lit(True))
+        fresh = differences.where(F.isnotnull("_is")).select(*cols(facts.columns))
+        fresh = fresh.withColumn("_fresh", F.lit(True))
         return fresh.unionByName(kept, allowMissingColumns=True), rewritten
 
 

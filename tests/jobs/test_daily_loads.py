@@ -11,7 +11,7 @@ from millrace.plans.tables import read_table
 from millrace.sinks.store import LoadStore
 from tests.support.faults import stopped_before_commit
 from tests.support.odd_tables import odd_rows, write_tables
-from tests.support.tables import assert_matches_sql, rows
+from tests.support.tables import assert_matches_sql, rows, rows_written
 
 
 def test_the_mart_ends_the_same_however_orders_arrive(spark, odd_tables, tmp_path):
@@ -28,6 +28,8 @@ def test_the_mart_ends_the_same_however_orders_arrive(spark, odd_tables, tmp_pat
         analytics.load(*batch(*shares))
     mart = analytics.mart.read(ORDER_MEASURES)
     assert_matches_sql(mart, sql_of("daily_analytics_upsert"), odd_tables)
+    for name in ("orders", "first_orders", "ratings"):
+        assert rows_written(analytics.inputs, name)[-1] == 0
 
 
 def test_ranges_reruns_and_restarts_add_up_to_one_whole_run(spark, odd_tables, tmp_path):
@@ -64,6 +66,39 @@ def test_late_states_restate_the_facts_that_were_loaded_without_them(spark, odd_
     assert_matches_sql(without_keys, sql_of("fact_orders_load"), odd_tables)
 
 
+def test_states_that_come_after_their_day_reach_old_and_new_facts(spark, tmp_path):
+    ninth, tenth, eleventh = (dt.datetime(2025, 6, day) for day in (9, 10, 11))
+    order = {"customer_id": 2, "total_amount": 5, "status": "shipped"}
+    on_time = {
+        "shop_orders": [
+            order | {"order_id": n, "order_date": time, "updated_at": time, "visible_at": time}
+            for n, time in enumerate([tenth, eleventh])
+        ],
+        "order_items": [{"item_id": n, "order_id": n, "product_id": 2} for n in (0, 1)],
+        "shop_customers": [{"customer_id": 1, "last_updated": tenth}],
+        "products_raw": [{"line_no": 1, "product_id": 1, "catalog_date": tenth.date()}],
+    }
+    late = {
+        "shop_customers": [{"customer_id": 2, "last_updated": ninth}],
+        "products_raw": [{"line_no": 2, "product_id": 2, "catalog_date": ninth.date()}],
+    }
+    complete = {name: stored + late.get(name, []) for name, stored in on_time.items()}
+    shops = write_tables(tmp_path / "early", **on_time), write_tables(tmp_path / "all", **complete)
+
+    def run(shop, time):
+        day = time.date()
+        return plans.daily_shop_run(spark, shop, first_day=day, last_day=day, output_dir=tmp_path)
+
+    assert rows(run(shops[0], tenth), "facts_without_customer") == [(1,)]
+    with stopped_before_commit("fact_orders"):
+        run(shops[1], eleventh)
+    assert rows(run(shops[1], eleventh), "facts_without_customer") == [(0,)]
+    facts = LoadStore(spark, f"{tmp_path}/daily_run/fact_orders").read_partitions("rows")
+    assert rows(facts, "item_id", "customer_since", "product_since") == [
+        (item, ninth.date(), ninth.date()) for item in (0, 1)
+    ]
+
+
 def test_a_corrected_order_leaves_the_quarantine(spark, tmp_path):
     placed, fixed = dt.datetime(2025, 6, 2), dt.datetime(2025, 6, 3)
     order = {"order_id": 1, "customer_id": 1, "order_date": placed, "total_amount": 5}

@@ -14,7 +14,13 @@ from millrace.plans.rules import SHOP_STATUSES
 from millrace.sinks.store import LoadStore
 from tests.support import models
 from tests.support.faults import stopped_after_commit, stopped_before_commit
-from tests.support.tables import assert_matches_sql, assert_same_rows, stored_rows, values
+from tests.support.tables import (
+    assert_matches_sql,
+    assert_same_rows,
+    rows_written,
+    stored_rows,
+    values,
+)
 
 
 @pytest.fixture
@@ -63,6 +69,15 @@ def test_orders_keep_their_first_owner_and_their_last_values(in_three_waves, shu
     assert_same_rows(orders, [[row[name] for name in orders.columns] for row in expected.values()])
 
 
+def test_a_batch_of_one_order_writes_one_row(spark, inbox, odd_tables, tmp_path):
+    states = pq.read_table(f"{odd_tables}/shop_orders.parquet")
+    for name, batch in {"all": states, "one": states[:1]}.items():
+        pq.write_table(batch, inbox / f"{name}.parquet")
+        orders = streaming.stream_orders_upsert(spark, str(inbox), str(tmp_path))
+    store = LoadStore(spark, f"{tmp_path}/current_orders")
+    assert rows_written(store, "orders") == [orders.count(), 1]
+
+
 def test_each_order_state_is_delivered_once(in_three_waves, shuffled, odd_tables):
     arrived = stored_rows(odd_tables, "shop_orders")
     states = {(row["order_id"], row["updated_at"]): row for row in arrived}

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from millrace.operators.frames import small_table
 from millrace.plans.tables import SCHEMAS
 from millrace.session import run_together
+from millrace.sinks.store import LoadStore
 
 
 def table(schema: str, *rows) -> DataFrame:
@@ -48,6 +49,12 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def rows_written(store: LoadStore, name: str) -> list[int]:
+    """Count, without Spark, the rows that each load has written to a table."""
+    folders = [Path(load.folder(name)) for load in store.loads()]
+    return [sum(pq.read_metadata(f).num_rows for f in folder.rglob("*.parquet")) for folder in folders]
+
+
 def run_in_duckdb(statement: str, data_dir: str) -> pa.Table:
     """Run SQL over the source tables in a folder."""
     with duckdb.connect() as connection:

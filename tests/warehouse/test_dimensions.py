@@ -18,7 +18,7 @@ from millrace.warehouse.versions import (
     versions_of,
 )
 from tests.support.faults import stopped_before_commit
-from tests.support.tables import rows, scattered, table, values
+from tests.support.tables import rows, rows_written, scattered, table, values
 
 SPEC = Versioning(key="id", surrogate_key="key", tracked=["city"], time="t", order_by="t")
 
@@ -99,12 +99,24 @@ def test_a_repeated_or_stopped_batch_changes_nothing(daily):
     assert rows(daily.changes()) == [(0, 1, 0, 0), (1, 0, 0, 1)]
 
 
-def test_catching_up_since_a_day_leaves_no_gap_but_skips_older_late_states(daily):
+def test_catching_up_finds_states_however_late_they_come(daily):
     history = states(*[(1, june(day), f"city {day}", "") for day in (1, 3, 5, 7)])
-    daily.load(history.where("city = 'city 3'"))
-    caught_up = daily.catch_up(history, since=june(7).date())
-    assert values(caught_up, "city") == ["city 3", "city 5", "city 7"]
-    assert daily.catch_up(history).count() == 4
+    daily.load(history.where("city = 'city 5'"))
+    assert values(daily.catch_up(history), "city") == ["city 1", "city 3", "city 5", "city 7"]
+    assert rows(daily.touched_after(1)) == [(1, june(1).date())]
+
+
+def test_a_later_load_writes_only_new_states_and_changed_versions(daily, snapshots):
+    history = [(n, june(day), f"city {day}", "") for n in range(10) for day in (1, 2, 3)]
+    longer = states(*history, (0, june(4), "elsewhere", ""))
+    for batch in (states(*history), states(*history), longer):
+        daily.load(batch)
+    assert rows_written(daily.store, "states") == [30, 0, 1]
+    assert rows_written(daily.store, "versions") == [30, 0, 2]
+    for day in (2, 3, 4, 5):
+        snapshots.load(longer, june(day))
+    assert rows_written(snapshots.store, "versions") == [10, 20, 20, 11]
+    assert daily.read().count() == snapshots.read().count() == 31
 
 
 def test_snapshots_see_only_what_holds_at_each_load(snapshots):
