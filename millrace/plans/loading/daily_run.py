@@ -10,30 +10,34 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import aliased, all_of
 from millrace.functions.dates import day_of, day_of_key
+from millrace.functions.json_values import parse_json
 from millrace.functions.numbers import money_total, total
 from millrace.operators.conversion import strip_text_columns
 from millrace.operators.filters import time_slice
 from millrace.operators.unions import union_by_name
 from millrace.plans.loading.dimensions import customer_states, product_states
 from millrace.plans.loading.facts import load_order_facts
-from millrace.plans.marts.orders import daily_mart, dated_ratings, first_order_days, order_figures
-from millrace.plans.rules import normal_contact, order_checks
-from millrace.plans.tables import (
-    RUN_DATE,
-    dated_orders,
-    landed_files,
-    orders_between,
-    payloads,
-    read_table,
+from millrace.plans.marts.kpis import delivery_figures, product_figures, web_figures
+from millrace.plans.marts.orders import (
+    daily_mart,
+    dated_ratings,
+    first_order_days_since,
+    order_figures,
 )
-from millrace.plans.validation.monitoring import quality_history
+from millrace.plans.rules import catalog_checks, normal_contact, order_checks
+from millrace.plans.tables import RUN_DATE, landed_files, orders_between, payloads, read_table
+from millrace.plans.validation.monitoring import daily_quality
 from millrace.quality.checks import split_valid
+from millrace.quality.metrics import quality_by_group
 from millrace.session import run_together
 from millrace.sinks.partitions import many_writers
 from millrace.sinks.store import NULL_PARTITION, Load, LoadStore
+from millrace.sources.archives import decompress
+from millrace.sources.contents import is_record
+from millrace.sources.delimited import read_delimited
 from millrace.sources.files import date_in_name
 from millrace.sources.responses import OK
-from millrace.storage import checkpoint, output_folder
+from millrace.storage import exists, output_folder, written_out
 from millrace.warehouse.mart import DAY
 
 
@@ -69,7 +73,7 @@ class DailyRun:
         """Run all steps, the independent ones side by side, and return the ledger."""
         days = self.first_day, self.last_day
         extracted = orders_between(self.spark, self.data_dir, *days, with_undated=True)
-        orders = checkpoint(extracted.withColumn("run_day", day_of("order_date")))
+        orders = written_out(extracted.withColumn("run_day", day_of("order_date")))
         sources = {"orders": self._in_range(orders), **self._other_sources()}
         valid, invalid = split_valid(orders, _checks())
         facts, *_ = run_together(
@@ -77,7 +81,7 @@ class DailyRun:
             partial(self._load_star_schema, valid),
             partial(self._update_mart, valid, sources["feedback"]),
             partial(self._land, {**sources, "quarantine": invalid}),
-            self._record_quality,
+            partial(self._record_quality, sources),
         )
         return _ledger(sources, facts)
 
@@ -114,9 +118,28 @@ class DailyRun:
         with store.new_load() as load:
             run_together(self.spark, *[partial(write, load, table) for table in tables])
 
-    def _record_quality(self) -> None:
-        days = {"first_day": self.first_day, "last_day": self.last_day}
-        quality_history(self.spark, self.data_dir, output_dir=self.folder, **days)
+    def _record_quality(self, sources: Mapping[str, DataFrame]) -> None:
+        """Measure the three other sources beside the orders, customers and reviews."""
+        logs = read_delimited(decompress(sources["delivery_logs"])).rows.where(~is_record())
+        is_readable = F.isnull("problem").alias("readable")
+        checked = {
+            "catalog": (sources["catalog"], catalog_checks()),
+            "service_answers": (
+                sources["service_answers"].select("run_day", "request_id", "body"),
+                {"valid_json": parse_json("body").isNotNull()},
+            ),
+            "delivery_logs": (
+                logs.select("run_day", "file_path", "header", is_readable),
+                {"readable": F.col("readable")},
+            ),
+        }
+        measured = [
+            quality_by_group(rows, {"source_name": F.lit(name), "run_date": F.col("run_day")}, checks)
+            for name, (rows, checks) in checked.items()
+        ]
+        tables = daily_quality(self.spark, self.data_dir, self.first_day, self.last_day)
+        history = union_by_name([tables, *measured])
+        write_partitions(history, f"{self.folder}/quality_history", "run_date")
 
     def _load_star_schema(self, orders: DataFrame) -> DataFrame:
         """Load both dimensions up to the last day, then the facts; return those of the range."""
@@ -134,15 +157,18 @@ class DailyRun:
         )
 
     def _update_mart(self, orders: DataFrame, reviews: DataFrame) -> None:
-        history = orders = orders.withColumnRenamed("run_day", DAY)
-        if self.first_day:
-            # Whether a customer is new depends on the days before the range too.
-            columns = ["customer_id", "total_amount", "status"]
-            ever, _ = split_valid(dated_orders(self.spark, self.data_dir, *columns), _checks())
-            history = ever.withColumnRenamed("order_day", DAY)
-        figures = order_figures(orders, first_order_days(history), dated_ratings(reviews))
-        mart = daily_mart(self.spark, self.folder)
-        mart.upsert(figures, self._in_range(mart.read(), DAY) if mart.store.loads() else None)
+        """Restate the range's mart rows; the web columns too, if the shop has site events."""
+        spark, data_dir, days = self.spark, self.data_dir, (self.first_day, self.last_day)
+        orders = orders.withColumns(dict.fromkeys([DAY, "order_day"], F.col("run_day")))
+        first_days = first_order_days_since(orders, data_dir, self.first_day, *_checks().values())
+        parts = [
+            order_figures(orders, first_days, dated_ratings(reviews)),
+            product_figures(orders, data_dir, few_orders=any(days)),
+            delivery_figures(spark, data_dir, days=days),
+        ]
+        if exists(spark, f"{data_dir}/web_events.parquet"):
+            parts.append(web_figures(spark, data_dir, days))
+        daily_mart(spark, self.folder).restate(parts, *days)
 
 
 def _checks() -> dict[str, Column]:

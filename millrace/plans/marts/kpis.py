@@ -1,17 +1,25 @@
 """The product, web and delivery columns of the daily mart."""
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import day_of, minutes_between
 from millrace.functions.numbers import rounded_ratio, total
+from millrace.functions.predicates import in_period
+from millrace.operators.filters import time_slice
 from millrace.operators.joins import as_of_day_merge
 from millrace.plans.files.deliveries import delivery_logs, typed_deliveries
 from millrace.plans.loading.dimensions import PRODUCTS, product_states
-from millrace.plans.marts.orders import daily_analytics_upsert, daily_mart
-from millrace.plans.tables import dated_orders, lines_of, read_table
-from millrace.session import run_together
-from millrace.storage import checkpoint, output_folder
+from millrace.plans.marts.orders import (
+    daily_mart,
+    dated_ratings,
+    first_order_days_since,
+    order_figures,
+)
+from millrace.plans.tables import ALL_DAYS, Days, dated_orders, lines_of, read_table
+from millrace.storage import output_folder, written_out
 from millrace.warehouse.mart import AUDIT_COLUMNS, DAY
 from millrace.warehouse.versions import daily_states
 
@@ -23,14 +31,14 @@ def daily_product_kpis(
 
     Products are named as the catalog named them on that day.
     """
-    return _upserted(_product_figures(spark, data_dir), output_dir)
+    return _upserted(product_figures(dated_orders(spark, data_dir), data_dir), output_dir)
 
 
 def daily_web_kpis(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Upsert each day's page views, distinct visitors and the share of them who bought."""
-    return _upserted(_web_figures(spark, data_dir), output_dir)
+    return _upserted(web_figures(spark, data_dir), output_dir)
 
 
 def daily_delivery_kpis(
@@ -41,36 +49,43 @@ def daily_delivery_kpis(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Upsert each day's deliveries, their mean minutes from pickup and their success rate."""
-    return _upserted(_delivery_figures(spark, data_dir, landing_dir), output_dir)
+    return _upserted(delivery_figures(spark, data_dir, landing_dir), output_dir)
 
 
 def daily_mart_refresh(
     spark: SparkSession,
     data_dir: str,
     *,
+    first_day: dt.date | None = None,
+    last_day: dt.date | None = None,
     landing_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Refresh the order, product, web and delivery columns together; return the whole mart.
 
-    A source's columns are null on the days for which it has nothing.
+    Days outside the range stay as they are. A source's columns are null on the days for which it
+    has nothing.
     """
-    folder = output_folder(spark, output_dir)
-    _, products, web, deliveries = run_together(
-        spark,
-        lambda: daily_analytics_upsert(spark, data_dir, output_dir=folder),
-        lambda: checkpoint(_product_figures(spark, data_dir)),
-        lambda: checkpoint(_web_figures(spark, data_dir)),
-        lambda: checkpoint(_delivery_figures(spark, data_dir, landing_dir)),
-    )
-    mart = daily_mart(spark, folder)
-    mart.upsert(products.join(web, DAY, "full").join(deliveries, DAY, "full"))
+    days = first_day, last_day
+    orders = dated_orders(spark, data_dir, "customer_id", "total_amount", "status", days=days)
+    orders = written_out(orders.withColumn(DAY, F.col("order_day")))
+    reviews = time_slice(read_table(spark, data_dir, "feedback_docs"), "feedback_date", *days)
+    first_days = first_order_days_since(orders, data_dir, first_day)
+    parts = [
+        order_figures(orders, first_days, dated_ratings(reviews)),
+        product_figures(orders, data_dir, few_orders=any(days)),
+        web_figures(spark, data_dir, days),
+        delivery_figures(spark, data_dir, landing_dir, days),
+    ]
+    mart = daily_mart(spark, output_folder(spark, output_dir))
+    mart.restate(parts, *days)
     return mart.read().drop(*AUDIT_COLUMNS)
 
 
-def _product_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = dated_orders(spark, data_dir)
-    lines = lines_of(orders, data_dir, "product_id", "quantity", "total_price")
+def product_figures(orders: DataFrame, data_dir: str, *, few_orders: bool = False) -> DataFrame:
+    """Compute the mart's product columns for each ``order_day`` of some orders."""
+    spark, dated = orders.sparkSession, orders.select("order_id", "order_day")
+    lines = lines_of(dated, data_dir, "product_id", "quantity", "total_price", few_orders=few_orders)
     sold = lines.groupBy("product_id", F.col("order_day").alias(DAY)).agg(
         F.sum("quantity").alias("units"), F.sum("total_price").alias("revenue")
     )
@@ -94,11 +109,12 @@ def _product_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _web_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+def web_figures(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
+    """Compute the mart's web columns for a range of days."""
     kind, user = F.col("event_type"), F.col("user_id")
     events = read_table(spark, data_dir, "web_events").where(F.isnotnull("event_timestamp"))
     # Repeats matter only to the count of views, so other events collapse per user and day.
-    visits = events.select(
+    visits = time_slice(events, "event_timestamp", *days).select(
         day_of("event_timestamp").alias(DAY),
         user,
         F.when(kind == "page_view", F.col("event_id")).alias("view"),
@@ -115,13 +131,16 @@ def _web_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _delivery_figures(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
+def delivery_figures(
+    spark: SparkSession, data_dir: str, landing_dir: str | None = None, days: Days = ALL_DAYS
+) -> DataFrame:
+    """Compute the mart's delivery columns for a range of pickup days, which any log may hold."""
     picked_up, delivered = F.col("pickup_time"), F.col("delivery_time")
     deliveries = (
         typed_deliveries(delivery_logs(spark, data_dir, landing_dir))
         .select("delivery_id", picked_up, delivered, "status")
         .distinct()
-        .where(picked_up.isNotNull())
+        .where(picked_up.isNotNull() & in_period(picked_up, *days))
     )
     minutes = F.when(delivered >= picked_up, minutes_between(picked_up, delivered))
     mean_minutes = rounded_ratio(total(minutes), F.count(minutes), 10, 0).cast("int")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import Bins
+from millrace.functions.numbers import Bins, is_finite
 from millrace.functions.predicates import in_range, is_allowed
 from millrace.functions.text import clean_phone, digits_only, standardize
 
@@ -31,6 +31,14 @@ def order_checks() -> dict[str, Column]:
     }
 
 
+def catalog_checks() -> dict[str, Column]:
+    """Return the checks that a sound catalog entry passes."""
+    return {
+        "has_id": F.isnotnull("product_id"),
+        "valid_price": is_finite("price") & in_range("price", LEAST_PRICE),
+    }
+
+
 def valid_rating() -> Column:
     """Return a review's rating with two decimal places, or null if it is off the scale."""
     return F.when(in_range("rating", *RATING_RANGE), F.col("rating").cast("decimal(3,2)"))

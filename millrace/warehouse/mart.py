@@ -2,10 +2,12 @@
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.columns import any_of, cols, literal
+from millrace.operators.filters import time_slice
 from millrace.operators.frames import empty_table, other_columns
 from millrace.operators.merge import upsert
 from millrace.sinks.store import Load, LoadStore
@@ -38,6 +40,17 @@ class DailyMart:
             load.write("days", _with_figures(merged, other_columns(merged, DAY, *AUDIT_COLUMNS)))
         return load
 
+    def restate(
+        self,
+        parts: Sequence[DataFrame],
+        first_day: dt.date | None = None,
+        last_day: dt.date | None = None,
+    ) -> Load:
+        """Upsert several tables of figures in one load, as all that a range of days has of them."""
+        figures = reduce(lambda left, right: left.join(right, DAY, "full"), parts)
+        stored = time_slice(self.read(), DAY, first_day, last_day) if self.store.loads() else None
+        return self.upsert(figures, stored)
+
     def read(self, measures: Sequence[str] | None = None) -> DataFrame:
         """Return the whole mart, or the given columns on the days that have them."""
         mart = self.store.read_latest("days")

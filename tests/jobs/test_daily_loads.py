@@ -113,3 +113,37 @@ def test_a_corrected_order_leaves_the_quarantine(spark, tmp_path):
         plans.daily_shop_run(spark, shop, **options)
         assert list(landing.partitions("quarantine")) == quarantined
     assert rows(landing.read_partitions("orders"), "status") == [("shipped",)]
+
+
+def test_a_run_measures_all_its_sources_and_fills_the_whole_mart_row(spark, tmp_path):
+    noon = dt.datetime(2025, 6, 2, 12)
+    order = {"order_id": 1, "customer_id": 1, "total_amount": 5, "status": "shipped"}
+    answer = {"source_name": "daily_stats", "http_status": 200, "received_at": noon}
+    log = b"pickup_time,status\n2025-06-02 13:00:00,delivered"
+    shop = write_tables(
+        tmp_path,
+        shop_orders=[order | dict.fromkeys(["order_date", "updated_at", "visible_at"], noon)],
+        order_items=[{"item_id": 1, "order_id": 1, "product_id": 1, "quantity": 3}],
+        web_events=[{"event_id": "a", "event_type": "page_view", "event_timestamp": noon}],
+        feedback_docs=[{"feedback_id": "a", "rating": 9, "feedback_date": noon}],
+        products_raw=[
+            {"line_no": price, "product_id": 1, "price": price, "catalog_date": noon.date()}
+            for price in (0, 2, 3)
+        ],
+        raw_payloads=[answer | {"request_id": n, "body": b} for n, b in enumerate(["{}", "<html>"])],
+        landed_files=[
+            {"file_path": f"deliveries/{n}/delivery_logs_20250602.csv", "file_bytes": content}
+            for n, content in enumerate([log, b""])
+        ],
+    )
+    plans.daily_shop_run(spark, shop, output_dir=shop)
+    quality = spark.read.parquet(f"{shop}/daily_run/quality_history")
+    assert rows(quality, "source_name", "total_records", "valid_records") == [
+        ("catalog", 3, 2),
+        ("delivery_logs", 2, 1),
+        ("feedback_docs", 1, 0),
+        ("service_answers", 2, 1),
+        ("shop_orders", 1, 1),
+    ]
+    measures = ["total_orders", "total_products_sold", "total_page_views", "total_deliveries"]
+    assert rows(daily_mart(spark, f"{shop}/daily_run").read(measures)) == [(noon.date(), 1, 3, 1, 1)]
