@@ -100,6 +100,7 @@ from millrace.plans.marts.kpis import (
     daily_web_kpis,
 )
 from millrace.plans.marts.orders import daily_analytics_upsert, trailing_kpis
+from millrace.plans.marts.panels import warehouse_dashboard
 from millrace.plans.reshaping.features import encode_categories, transform_orders
 from millrace.plans.reshaping.layouts import (
     order_measures_unpivot,
@@ -256,6 +257,7 @@ __all__ = [
     "user_catalog_statistics",
     "value_distribution",
     "warehouse_customer_load",
+    "warehouse_dashboard",
     "warehouse_order_load",
     "weather_summary",
     "workbook_scan",

@@ -2,21 +2,27 @@
 
 Lines are summed per order before they meet customers: an order has one customer and one day, so
 its count stays additive and no report has to count distinct orders per city or country.
+A report that is given a ``warehouse_dir`` reads only what the loads have stored there.
 """
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.dates import month_label
+from millrace.functions.dates import day_of_key, month_label
 from millrace.functions.numbers import money_total, share
 from millrace.functions.text import null_if_in
-from millrace.operators.joins import as_of_day_merge, valid_at_join
+from millrace.operators.filters import time_slice
+from millrace.operators.joins import as_of_day_merge, having_key, valid_at_join
 from millrace.operators.ordering import top_rows, with_running_total
 from millrace.operators.unions import union_by_name
 from millrace.plans.loading.bulk import warehouse_customer_load
-from millrace.plans.loading.dimensions import customer_versions
+from millrace.plans.loading.dimensions import CUSTOMERS, customer_dimension, customer_versions
+from millrace.plans.loading.facts import ORDER_FACT_SCHEMA, order_fact_table
 from millrace.plans.rules import full_name
 from millrace.plans.tables import (
+    ALL_DAYS,
     current_customers,
     current_orders,
     current_products,
@@ -29,34 +35,25 @@ from millrace.plans.tables import (
 from millrace.storage import checkpoint
 
 
-def revenue_by_city(spark: SparkSession, data_dir: str, *, year: int = 2025) -> DataFrame:
+def revenue_by_city(
+    spark: SparkSession, data_dir: str, *, year: int = 2025, warehouse_dir: str | None = None
+) -> DataFrame:
     """Sum a year's orders and revenue by the city where the customer lived when ordering."""
-    orders = dated_orders(spark, data_dir, "customer_id").where(F.year("order_day") == year)
-    cities = customer_versions(spark, data_dir).select("customer_id", "effective_date", _city())
-    return (
-        _at_order_time(_order_revenue(orders, data_dir), cities)
-        .groupBy("city")
-        .agg(
-            F.sum("orders").alias("total_orders"),
-            money_total("revenue").alias("total_revenue"),
-            share(F.sum("revenue"), F.sum("lines")).alias("avg_order_value"),
-        )
+    sales = sales_by_version(spark, data_dir, warehouse_dir, "city", year)
+    return sales.groupBy(_city()).agg(
+        F.sum("orders").alias("total_orders"),
+        money_total("revenue").alias("total_revenue"),
+        share(F.sum("revenue"), F.sum("lines")).alias("avg_order_value"),
     )
 
 
-def segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_revenue(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Count customers and sum revenue per segment, as the dimension held it at order time."""
-    orders = _order_revenue(dated_orders(spark, data_dir, "customer_id"), data_dir)
-    segments = customer_versions(spark, data_dir, "customer_segment").select(
-        "customer_id", "effective_date", "customer_segment"
-    )
-    return (
-        _at_order_time(orders, segments)
-        .groupBy("customer_segment")
-        .agg(
-            F.count_distinct("customer_id").alias("customers"),
-            money_total("revenue").alias("revenue"),
-        )
+    sales = sales_by_version(spark, data_dir, warehouse_dir, "customer_segment")
+    return sales.groupBy("customer_segment").agg(
+        F.count_distinct("customer_id").alias("customers"), money_total("revenue").alias("revenue")
     )
 
 
@@ -80,15 +77,13 @@ def revenue_as_loaded(
     )
 
 
-def top_cities(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
+def top_cities(
+    spark: SparkSession, data_dir: str, *, limit: int = 10, warehouse_dir: str | None = None
+) -> DataFrame:
     """Rank cities by the revenue of orders placed under their customers' current versions."""
-    orders = _order_revenue(dated_orders(spark, data_dir, "customer_id"), data_dir)
-    current = customer_versions(spark, data_dir).where("is_current")
-    homes = current.select("customer_id", "effective_date", _city())
-    cities = (
-        _at_order_time(orders, homes)
-        .groupBy("city")
-        .agg(F.sum("orders").alias("order_count"), money_total("revenue").alias("revenue"))
+    sales = sales_by_version(spark, data_dir, warehouse_dir, "city").where("is_current")
+    cities = sales.groupBy(_city()).agg(
+        F.sum("orders").alias("order_count"), money_total("revenue").alias("revenue")
     )
     best = top_rows(cities, [F.desc("revenue"), F.asc_nulls_last("city")], limit)
     return best.select("place", *cities.columns)
@@ -154,24 +149,55 @@ def low_stock_alert(spark: SparkSession, data_dir: str, *, threshold: int = 10)
     return current_products(spark, data_dir, *columns).where(F.col("stock") < threshold)
 
 
+def sales_by_version(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None,
+    attribute: str,
+    year: int | None = None,
+) -> DataFrame:
+    """Sum ``orders``, ``lines`` and ``revenue`` per customer and ``order_day``, for a year or all.
+
+    Each sum has an ``attribute`` of the customer's version of that day, and whether that version
+    ``is_current``; sales without a version are left out. They come from the stored star schema in
+    ``warehouse_dir``, or without one from the source tables.
+    """
+    if warehouse_dir:
+        facts = order_fact_table(spark, warehouse_dir).read(ORDER_FACT_SCHEMA)
+        if year:
+            facts = facts.where(F.col("order_month").between(f"{year:04}-01", f"{year:04}-12"))
+        lines = facts.withColumn("order_day", day_of_key("date_key"))
+        orders = _per_order(lines, "total_amount", "customer_key", "order_day")
+        versions = customer_dimension(spark, warehouse_dir).read()
+        versions = versions.select("customer_key", "customer_id", attribute, "is_current")
+        return _per_day(orders, "customer_key").join(versions, "customer_key")
+
+    days = (dt.date(year, 1, 1), dt.date(year, 12, 31)) if year else ALL_DAYS
+    lines = read_table(spark, data_dir, "order_items").select("item_id", "order_id", "total_price")
+    if year:
+        placed = time_slice(read_table(spark, data_dir, "shop_orders"), "order_date", *days)
+        lines = having_key(lines, placed, "order_id", hot_in=lines)
+    orders = dated_orders(spark, data_dir, "customer_id", days=days)
+    orders = orders.join(_per_order(lines.distinct(), "total_price"), "order_id")
+    untracked = [] if attribute in CUSTOMERS.tracked else [attribute]
+    versions = customer_versions(spark, data_dir, *untracked)
+    versions = versions.select("customer_id", "effective_date", attribute, "is_current")
+    sales = _per_day(orders, "customer_id")
+    return as_of_day_merge(sales, versions, "customer_id", "order_day", "effective_date", "inner")
+
+
 def _city() -> Column:
     return null_if_in("city").alias("city")
 
 
-def _order_revenue(orders: DataFrame, data_dir: str) -> DataFrame:
-    """Add the number of ``lines`` and their ``revenue`` to the orders that have any."""
-    lines = order_lines(orders.sparkSession, data_dir, "order_id", "total_price")
-    sums = lines.groupBy("order_id").agg(
-        F.count("*").alias("lines"), F.sum("total_price").alias("revenue")
-    )
-    return orders.join(sums, "order_id")
+def _per_order(lines: DataFrame, amount: str, *order_columns: str) -> DataFrame:
+    orders = lines.groupBy("order_id", *order_columns)
+    return orders.agg(F.count("*").alias("lines"), F.sum(amount).alias("revenue"))
 
 
-def _at_order_time(orders: DataFrame, versions: DataFrame) -> DataFrame:
-    """Sum orders per customer and day, and keep those that had a customer version that day."""
-    days = orders.groupBy("customer_id", "order_day").agg(
+def _per_day(orders: DataFrame, customer: str) -> DataFrame:
+    return orders.groupBy(customer, "order_day").agg(
         F.count("*").alias("orders"),
         F.sum("lines").alias("lines"),
         F.sum("revenue").alias("revenue"),
     )
-    return as_of_day_merge(days, versions, "customer_id", "order_day", "effective_date", "inner")

@@ -182,15 +182,27 @@ def daily_analytics_upsert(
 
 
 def trailing_kpis(
-    spark: SparkSession, data_dir: str, *, as_of: dt.datetime = AS_OF, days: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: dt.datetime = AS_OF,
+    days: int = 30,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Show the latest days' orders, revenue and rating, and the revenue of the trailing period."""
-    orders = dated_orders(spark, data_dir, "total_amount")
-    sales = orders.groupBy(F.col("order_day").alias(DAY)).agg(
-        F.count("*").alias("total_orders"), money_total("total_amount").alias("total_revenue")
-    )
-    ratings = dated_ratings(read_table(spark, data_dir, "feedback_docs"))
-    mart = checkpoint(_with_rating(sales, ratings))
+    """Show the latest days' orders, revenue and rating, and the revenue of the trailing period.
+
+    They come from the stored mart in ``warehouse_dir``, or without one from the source tables.
+    """
+    if warehouse_dir:
+        measures = ["total_orders", "total_revenue", "avg_customer_rating"]
+        mart = daily_mart(spark, warehouse_dir).read(measures)
+    else:
+        orders = dated_orders(spark, data_dir, "total_amount")
+        sales = orders.groupBy(F.col("order_day").alias(DAY)).agg(
+            F.count("*").alias("total_orders"), money_total("total_amount").alias("total_revenue")
+        )
+        ratings = dated_ratings(read_table(spark, data_dir, "feedback_docs"))
+        mart = checkpoint(_with_rating(sales, ratings))
     period = mart.where(F.col(DAY) >= as_of.date() - dt.timedelta(days=days))
     revenue = period.agg(F.sum("total_revenue").cast("decimal(20,2)")).scalar()
     return mart.orderBy(F.desc(DAY)).limit(days).withColumn("trailing_revenue", revenue)

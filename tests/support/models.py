@@ -464,3 +464,40 @@ def daily_mart_refresh(data_dir):
         parts.insert(0, (days, stated.num_columns - 1))
     for day in set().union(*[days for days, _ in parts]):
         yield day, *[figure for days, width in parts for figure in days.get(day, [None] * width)]
+
+
+def stated(job: str, data_dir: str) -> list[dict]:
+    return run_in_duckdb(sql_of(job), data_dir).to_pylist()
+
+
+def warehouse_dashboard(data_dir):
+    def month(date_key: int) -> str:
+        return f"{date_key // 10000:04}-{date_key // 100 % 100:02}"
+
+    facts, sales = stated("fact_orders_load", data_dir), defaultdict(list)
+    for kind, panel in {"customer": "country", "product": "category"}.items():
+        versions = stated(f"dim_{kind}s_load", data_dir)
+        labels = {(v[f"{kind}_id"], v["effective_date"]): v[panel] or None for v in versions}
+        for fact in facts:
+            if since := fact[f"{kind}_since"]:
+                sales[month(fact["date_key"]), panel, labels[fact[f"{kind}_id"], since]].append(fact)
+    for key, found in sales.items():
+        yield *key, len({f["order_id"] for f in found}), sum(f["total_amount"] for f in found)
+
+    reviews = [review for review in stated("fact_feedback_load", data_dir) if review["rating"]]
+    stars = Counter((month(r["date_key"]), "rating", str(int(r["rating"]))) for r in reviews)
+    yield from ((*key, tally, None) for key, tally in stars.items())
+
+    months = defaultdict(Counter)
+    for job in ("daily_analytics_upsert", "daily_product_kpis", "daily_web_kpis"):
+        for day in stated(job, data_dir):
+            numbers = {name: n for name, n in day.items() if isinstance(n, (int, Decimal))}
+            months[str(day["analytics_date"])[:7]].update(numbers)
+    for day, deliveries, *_ in daily_delivery_kpis(data_dir):
+        months[str(day)[:7]]["total_deliveries"] += deliveries
+    for name, sums in months.items():
+        yield name, "overview", "total_orders", sums["total_orders"], sums["total_revenue"]
+        returning = sums["unique_customers"] - sums["new_customers"]
+        yield name, "overview", "returning_customers", returning, None
+        for label in ("total_products_sold", "total_page_views", "total_deliveries", "new_customers"):
+            yield name, "overview", label, sums[label], None
