@@ -84,6 +84,7 @@ from millrace.plans.loading.dimensions import (
     dimension_change_stats,
 )
 from millrace.plans.loading.facts import fact_feedback_load, fact_orders_load
+from millrace.plans.loading.fulfilment import order_fulfilment_load
 from millrace.plans.marts.dashboards import (
     customer_order_totals,
     low_stock_alert,
@@ -215,6 +216,7 @@ __all__ = [
     "monthly_orders",
     "multi_source_extract",
     "near_duplicate_customers",
+    "order_fulfilment_load",
     "order_measures_unpivot",
     "order_quality_assessment",
     "order_reconciliation",

@@ -38,6 +38,7 @@ def stored(spark, tmp_path):
         plans.dim_time_load,
         plans.fact_feedback_load,
         plans.fact_orders_load,
+        plans.order_fulfilment_load,
         plans.orders_watermark_extract,
         plans.payments_watermark_extract,
         plans.raw_response_landing,

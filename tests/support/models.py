@@ -501,3 +501,30 @@ def warehouse_dashboard(data_dir):
         yield name, "overview", "returning_customers", returning, None
         for label in ("total_products_sold", "total_page_views", "total_deliveries", "new_customers"):
             yield name, "overview", label, sums[label], None
+
+
+def order_fulfilment_load(data_dir):
+    versions = sorted(stated("payment_versions", data_dir), key=lambda row: row["payload_id"])
+    paid, attempts, ratings = defaultdict(list), defaultdict(set), defaultdict(dict)
+    for payment in {version["doc_id"]: version for version in versions}.values():
+        if payment["status"] in ("completed", "refunded"):
+            paid[payment["order_id"]].append(payment["payment_date"])
+    for _, delivery, order, _, *times_and_status, _, _ in delivery_files_union(data_dir):
+        attempts[order].add((delivery, *times_and_status))
+    for review in stored_rows(data_dir, "feedback_docs"):
+        ratings[review["order_id"]][review["feedback_id"]] = review["rating"]
+
+    def earliest(times):
+        return min(filter(None, times), default=None)
+
+    for order in stated("current_orders", data_dir):
+        key, placed = order["order_id"], order["order_date"]
+        handed = earliest(time for _, _, time, status in attempts[key] if status == "delivered")
+        in_order = placed and handed and placed <= handed
+        stars = [rating for rating in ratings[key].values() if 1 <= (rating or 0) <= 5]
+        yield (
+            *[key, order["customer_id"], placed, order["status"], earliest(paid[key])],
+            *[len(attempts[key]), earliest(attempt[1] for attempt in attempts[key]), handed],
+            (handed - placed) // dt.timedelta(minutes=1) if in_order else None,
+            *[len(ratings[key]), sum(stars) / len(stars) if stars else None],
+        )
