@@ -29,6 +29,7 @@ from millrace.plans.cleaning.orders import (
     outliers_zscore,
 )
 from millrace.plans.cleaning.products import clean_products, fill_catalog_gaps
+from millrace.plans.cleaning.quarantine import quarantine_release
 from millrace.plans.cleaning.sales import clean_sales
 from millrace.plans.documents.events import (
     approx_trailing_visitors,
@@ -234,6 +235,7 @@ __all__ = [
     "quality_alerts",
     "quality_history",
     "quality_scorecard",
+    "quarantine_release",
     "raw_response_landing",
     "rest_cursor_extract",
     "rest_paged_extract",

@@ -88,14 +88,18 @@ def cleaning_step_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return step_impact(customers, CLEANING_STEPS, other_columns(customers, "line_no"))
 
 
-def triaged_customers(customers: DataFrame) -> Triage:
-    """Find the errors that a customer row can have, and make the fixes worth trying."""
+def triaged_customers(customers: DataFrame, whole_file: DataFrame | None = None) -> Triage:
+    """Find the errors that a customer row can have, and make the fixes worth trying.
+
+    A missing age becomes the median of the ``whole_file``, if these rows are only a part of it.
+    """
+    usual_age = median_value(customers if whole_file is None else whole_file, "age")
     has_at_sign = holds(F.col("email").contains("@"))
     rules = [
         Rule("email_format", "email", has_at_sign & ~is_email("email"), normal_email()),
         Rule("email_invalid", "email", ~has_at_sign),
         Rule("age_outlier", "age", ~in_range("age", *AGE_RANGE, allow_null=True)),
-        Rule("age_missing", "age", F.isnull("age"), median_value(customers, "age")),
+        Rule("age_missing", "age", F.isnull("age"), usual_age),
     ]
     return triage(customers, rules, tidy={"phone": international_phone()})
 

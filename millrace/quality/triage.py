@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import Names, any_of, as_list, col, cols, holds, record
+from millrace.functions.columns import Names, as_list, col, cols, record
 from millrace.operators.frames import as_rows
 from millrace.storage import checkpoint
 
@@ -25,7 +25,7 @@ class Rule:
 
 @dataclass(frozen=True)
 class Triage:
-    """All input ``rows``, each with its ``errors``, the ``fixes`` made and its ``status``."""
+    """All input ``rows`` with their ``errors``, ``fixes``, ``remaining`` errors and ``status``."""
 
     rows: DataFrame
     input_columns: Sequence[str]
@@ -86,7 +86,7 @@ def triage(
         rows = rows.withColumn(rule.column, fixed.otherwise(col(rule.column)))
     status = (
         F.when(F.size("errors") == 0, CLEAN)
-        .when(any_of(holds(rule.when) for rule in rules), QUARANTINED)
+        .when(F.size("remaining") > 0, QUARANTINED)
         .otherwise(FIXED)
     )
     is_held = F.col("status") == QUARANTINED
@@ -96,5 +96,5 @@ def triage(
     }
     tags = [rule.tag for rule in fixable]
     fixes = F.filter("errors", lambda tag: tag.isin(tags) & ~is_held)
-    decided = rows.withColumn("status", status).withColumns({**final, "fixes": fixes})
-    return Triage(decided, df.columns)
+    judged = rows.withColumn("remaining", errors).withColumn("status", status)
+    return Triage(judged.withColumns({**final, "fixes": fixes}), df.columns)

@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from millrace import storage
 from millrace.functions.columns import Names, as_list, cols
-from millrace.operators.frames import small_table
+from millrace.operators.frames import Schema, small_table
 
 _TIME_FORMATS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -49,10 +49,7 @@ class Export:
 
     def read(self) -> DataFrame:
         """Read the export back with its schema; a malformed record fails the read."""
-        options = READ_OPTIONS.get(self.file_format, {})
-        return self.spark.read.load(
-            self.path, self.file_format, self.schema, mode="FAILFAST", **options
-        )
+        return read_export(self.spark, self.path, self.file_format, self.schema)
 
     def verify(self, required: Names = (), unique: Names = ()) -> DataFrame:
         """Return the export as read back, or raise :class:`ExportError`.
@@ -88,6 +85,17 @@ class Export:
         return set(names) <= set(found.names)
 
 
+def read_export(spark: SparkSession, path: str, file_format: str, schema: Schema) -> DataFrame:
+    """Read a folder that an export has written, in this run or an earlier one."""
+    options = READ_OPTIONS.get(file_format, {})
+    return spark.read.load(path, file_format, schema, mode="FAILFAST", **options)
+
+
+def dated_folder(folder: str, run_date: dt.date | None) -> str:
+    """Return the folder of the export for a run date."""
+    return f"{folder}/run_date={run_date:%Y-%m-%d}" if run_date else folder
+
+
 def export_csv(df: DataFrame, folder: str, run_date: dt.date | None = None) -> Export:
     """Write UTF-8 CSV with a header; see :func:`export` for where it goes."""
     return export(df, folder, "csv", run_date)
@@ -122,7 +130,7 @@ def export(df: DataFrame, folder: str, file_format: str, run_date: dt.date | Non
     With a run date it goes to ``folder/run_date=...``, and a rerun replaces that date alone.
     Without one it goes to ``folder`` itself, which must not exist yet.
     """
-    path = f"{folder}/run_date={run_date:%Y-%m-%d}" if run_date else folder
+    path = dated_folder(folder, run_date)
     written = Observation()
     writer = df.observe(written, F.count("*").alias("rows")).write
     writer.options(**WRITE_OPTIONS.get(file_format, {})).save(

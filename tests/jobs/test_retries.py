@@ -54,3 +54,30 @@ def test_the_extract_goes_on_after_a_mark_is_lost(spark, tmp_path, damage):
         (2, 0, second),
         (2, 1, second),
     ]
+
+
+def test_a_held_row_is_released_once_when_the_database_can_mend_it(spark, tmp_path):
+    # These customers are made up for the test.
+    lines = [("a@shop.test", 30), ("nonsense", None), (None, 200)]
+    file = [{"line_no": n, "customer_id": n, "email": e, "age": a} for n, (e, a) in enumerate(lines)]
+    known = [
+        {"customer_id": n, "email": " B@Shop.test", "last_updated": dt.datetime(2025, 1, 1)}
+        for n in (1, 2)
+    ]
+    unknown = write_tables(tmp_path / "before", customers_raw=file)
+    informed = write_tables(tmp_path / "after", customers_raw=file, shop_customers=known)
+
+    def run(shop: str) -> list[tuple]:
+        outcomes = plans.quarantine_release(spark, shop, output_dir=str(tmp_path))
+        return rows(outcomes, "line_no", "outcome", "errors", "email", "age")
+
+    assert run(unknown) == [
+        (1, "held", "email_invalid", "nonsense", None),
+        (2, "held", "email_invalid,age_outlier", None, 200),
+    ]
+    mended = [(1, "released", "", "b@shop.test", 115), (2, "held", "age_outlier", None, 200)]
+    assert run(informed) == run(informed) == mended
+    ledger = LoadStore(spark, f"{tmp_path}/customer_ledger/run_date=2025-06-30")
+    assert values(ledger.read_all("clean"), "line_no") == [0, 1]
+    audited = rows(ledger.read_all("audit"), "old_values.email", "new_values.age")
+    assert audited == [("nonsense", 115)]
