@@ -14,6 +14,7 @@ from millrace import plans, streaming
 from millrace.session import build_session
 from millrace.sinks.exports import export_parquet
 from millrace.sources.csv_input import CsvInput
+from millrace.sources.rest import Service
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name) for package in (plans, streaming) for name in package.__all__
@@ -23,6 +24,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 _OPTION_TYPES: dict[Any, dict[str, Any]] = {
     str: {},
     CsvInput: {"metavar": "PATH"},
+    Service: {"type": Service, "metavar": "URL"},
     int: {"type": int},
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},

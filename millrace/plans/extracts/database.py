@@ -1,4 +1,7 @@
-"""Extract users, orders and products from the shop database."""
+"""Extract users, orders and products from the shop database.
+
+Given a ``source``, a job reads that live table over JDBC instead of its stored extract.
+"""
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
@@ -54,34 +57,39 @@ WHERE is_active
 REGULARS_PARAMETERS = MappingProxyType({"min_orders": 5})
 
 
-def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_customers(
+    spark: SparkSession, data_dir: str, source: DatabaseTable | None = None
+) -> DataFrame:
     """Return the customers whose newest state is active."""
-    return current_customers(spark, data_dir).where("is_active")
+    return current_customers(spark, data_dir, source=source).where("is_active")
 
 
 def active_users_export(
     spark: SparkSession,
     data_dir: str,
     *,
+    source: DatabaseTable | None = None,
     output_dir: str | None = None,
     run_date: dt.date = RUN_DATE,
 ) -> DataFrame:
     """Export the active users as CSV under the run date, and verify the export."""
     folder = f"{output_folder(spark, output_dir)}/active_users"
-    return export_csv(active_customers(spark, data_dir), folder, run_date).verify()
+    return export_csv(active_customers(spark, data_dir, source), folder, run_date).verify()
 
 
 def daily_extract_summary(
     spark: SparkSession,
     data_dir: str,
     *,
+    source: DatabaseTable | None = None,
+    catalog_source: DatabaseTable | None = None,
     output_dir: str | None = None,
     run_date: dt.date = RUN_DATE,
 ) -> DataFrame:
     """Export one day's orders and the past week's products as CSV, with a JSON summary."""
     folder = f"{output_folder(spark, output_dir)}/daily_extract"
-    days_orders = orders_between(spark, data_dir, run_date, run_date)
-    catalog = read_table(spark, data_dir, "products_raw")
+    days_orders = orders_between(spark, data_dir, run_date, run_date, source=source)
+    catalog = read_table(spark, data_dir, "products_raw", catalog_source)
     weeks_products = time_slice(catalog, "catalog_date", run_date - dt.timedelta(days=7), run_date)
     orders, products = run_together(
         spark,

@@ -17,6 +17,7 @@ from millrace.operators.filters import time_slice
 from millrace.operators.joins import lacking_key
 from millrace.plans.tables import payloads, read_table
 from millrace.sinks.exports import export_json, export_parquet
+from millrace.sources.database import DatabaseTable
 from millrace.sources.documents import collection_size, json_objects
 from millrace.sources.incremental import IncrementalExtract
 from millrace.storage import checkpoint, output_folder
@@ -33,11 +34,15 @@ def orders_watermark_extract(
     spark: SparkSession,
     data_dir: str,
     *,
+    source: DatabaseTable | None = None,
     run_times: Sequence[dt.datetime] = RUN_TIMES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Append, run by run, the orders created since the mark that are not cancelled."""
-    extract = _extract_orders(spark, data_dir, run_times, _folder(spark, output_dir))
+    """Append, run by run, the orders created since the mark that are not cancelled.
+
+    A live ``source`` is asked only for the rows past the mark.
+    """
+    extract = _extract_orders(spark, data_dir, run_times, _folder(spark, output_dir), source)
     # There is one mark per finished load, however many orders there are.
     return extract.rows().join(F.broadcast(extract.runs().select("run_no", "new_mark")), "run_no")
 
@@ -52,7 +57,7 @@ def missed_orders_backfill(
     """Save the orders that showed up behind the mark, which no incremental run will extract."""
     folder = _folder(spark, output_dir)
     extracted = _extract_orders(spark, data_dir, run_times, folder).rows()
-    all_orders = _orders_at(spark, data_dir, max(run_times), F.lit(True))
+    all_orders = _orders_at(spark, data_dir, None, max(run_times), F.lit(True))
     missed = lacking_key(all_orders, extracted, "order_id")
     return export_parquet(missed, f"{folder}/missed_orders", max(run_times).date()).read()
 
@@ -96,21 +101,34 @@ def typed_payments(staged: DataFrame) -> DataFrame:
     return typed.where(F.isnotnull("doc_id"))
 
 
-def _orders_at(spark: SparkSession, data_dir: str, time: dt.datetime, wanted: Column) -> DataFrame:
+def _orders_at(
+    spark: SparkSession,
+    data_dir: str,
+    source: DatabaseTable | None,
+    time: dt.datetime,
+    wanted: Column,
+) -> DataFrame:
     """Return the wanted orders, other than cancelled ones, as a reader saw them at a time."""
     columns = ["order_id", "customer_id", "order_date", "total_amount", "created_at"]
-    visible = time_slice(read_table(spark, data_dir, "shop_orders"), "visible_at", end=time)
-    stands = (F.col("status") != "cancelled").alias("stands")
-    states = visible.select(*columns, "updated_at", stands)
+    orders = read_table(spark, data_dir, "shop_orders", source)
+    stands = F.col("status") != "cancelled"
+    if source:
+        return time_slice(orders, "updated_at", end=time).where(wanted & stands).select(*columns)
+    visible = time_slice(orders, "visible_at", end=time)
+    states = visible.select(*columns, "updated_at", stands.alias("stands"))
     return latest_where(states, "order_id", "updated_at", wanted).where("stands").select(*columns)
 
 
 def _extract_orders(
-    spark: SparkSession, data_dir: str, run_times: Sequence[dt.datetime], folder: str
+    spark: SparkSession,
+    data_dir: str,
+    run_times: Sequence[dt.datetime],
+    folder: str,
+    source: DatabaseTable | None = None,
 ) -> IncrementalExtract:
     extract = IncrementalExtract(spark, folder, "orders", "created_at")
     for run_time in run_times:
-        extract.run(partial(_orders_at, spark, data_dir, run_time), run_time.isoformat())
+        extract.run(partial(_orders_at, spark, data_dir, source, run_time), run_time.isoformat())
     return extract
 
 

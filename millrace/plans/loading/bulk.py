@@ -16,8 +16,10 @@ from millrace.operators.merge import classify_inserts, new_or_changed
 from millrace.plans.rules import full_name
 from millrace.plans.tables import RUN_DATE, current_customers, flat_file, read_table
 from millrace.session import run_together
+from millrace.sinks.database import replace_staging
 from millrace.sinks.store import Load, LoadStore
 from millrace.sources.csv_input import CsvInput
+from millrace.sources.database import DatabaseTable
 from millrace.sources.files import file_versions
 from millrace.storage import checkpoint, output_folder
 from millrace.warehouse.dimensions import SnapshotDimension
@@ -57,13 +59,19 @@ def warehouse_customer_load(
     data_dir: str,
     *,
     load_times: Sequence[dt.datetime] = LOAD_TIMES,
+    staging: DatabaseTable | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Stage a customer snapshot at each load time and merge it into a history by load time."""
+    """Stage a customer snapshot at each load time and merge it into a history by load time.
+
+    The last snapshot also replaces the contents of a ``staging`` table in a database, if given.
+    """
     folder = f"{output_folder(spark, output_dir)}/customer_snapshots"
     dimension, states = SnapshotDimension(spark, folder, SNAPSHOTS), _states(spark, data_dir)
     for load_time in load_times:
         dimension.load(states, load_time)
+    if staging:
+        replace_staging(dimension.staging(), staging)
     return dimension.read()
 
 

@@ -1 +1,5 @@
-"""Jobs that land the logged answers of web services and turn them into records."""
+"""Jobs that land the answers of web services and turn them into records.
+
+Given a ``service``, a job calls it and saves the log of its tries. Without one, it reads the log
+that is staged in ``raw_payloads``.
+"""

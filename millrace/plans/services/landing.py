@@ -1,11 +1,14 @@
 """Land raw responses, and settle requests under the retry policy."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import day_of
+from millrace.operators.frames import small_table
+from millrace.plans.services.pulls import saved_log
 from millrace.plans.tables import RUN_DATE, read_table
 from millrace.session import run_together
 from millrace.sinks.exports import export_parquet
@@ -17,18 +20,29 @@ from millrace.sources.responses import (
     landing_rows,
     retry_outcomes,
 )
+from millrace.sources.rest import Service, fetch
 from millrace.storage import checkpoint, output_folder
 
 
 def raw_response_landing(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, overwrite: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    service: Service | None = None,
+    endpoints: Sequence[str] = (),
+    output_dir: str | None = None,
+    overwrite: bool = True,
+    run_date: dt.date = RUN_DATE,
 ) -> DataFrame:
     """Land each request's first good answer per source and day, and count what each landing holds.
 
-    A landing that exists is replaced, or left as it is if ``overwrite`` is false.
+    A landing that exists is replaced, or left as it is if ``overwrite`` is false. A live
+    ``service`` is asked for the ``endpoints``.
     """
     landing = ["source_name", "run_date"]
-    responses = read_table(spark, data_dir, "raw_payloads").drop("pull_id", "attempt", "request")
+    responses = _responses(spark, data_dir, service, endpoints, output_dir, run_date).select(
+        "payload_id", "source_name", "request_id", "received_at", "http_status", "body"
+    )
     answers = first_answers(responses).withColumn("run_date", day_of("received_at"))
     rows = landing_rows(answers.drop("http_status"))
     folder = f"{output_folder(spark, output_dir)}/raw_responses"
@@ -50,14 +64,22 @@ def rest_retry_outcomes(
     spark: SparkSession,
     data_dir: str,
     *,
+    service: Service | None = None,
+    endpoints: Sequence[str] = (),
     policy: RetryPolicy = USUAL_RETRIES,
     output_dir: str | None = None,
     run_date: dt.date = RUN_DATE,
 ) -> DataFrame:
-    """Settle each web request under the retry policy; save good answers and failures apart."""
-    responses = read_table(spark, data_dir, "raw_payloads").where(F.isnotnull("request"))
-    outcomes = checkpoint(retry_outcomes(responses, policy))
-    last_tries = outcomes.join(responses.drop("request_id", "attempt", "http_status"), "payload_id")
+    """Settle each web request under the retry policy; save good answers and failures apart.
+
+    A live ``service`` is asked for the ``endpoints``, under its own policy.
+    """
+    responses = _responses(spark, data_dir, service, endpoints, output_dir, run_date)
+    if service is None:
+        responses = responses.where(F.isnotnull("request"))
+    outcomes = checkpoint(retry_outcomes(responses, service.policy if service else policy))
+    details = responses.drop("request_id", "attempt", "http_status", "wait_seconds")
+    last_tries = outcomes.join(details, "payload_id")
     succeeded = F.col("succeeded")
     folder = f"{output_folder(spark, output_dir)}/requests"
     run_together(
@@ -66,3 +88,17 @@ def rest_retry_outcomes(
         lambda: export_parquet(last_tries.where(~succeeded), f"{folder}/failures", run_date),
     )
     return outcomes
+
+
+def _responses(
+    spark: SparkSession,
+    data_dir: str,
+    service: Service | None,
+    endpoints: Sequence[str],
+    output_dir: str | None,
+    run_date: dt.date,
+) -> DataFrame:
+    if service is None:
+        return read_table(spark, data_dir, "raw_payloads")
+    requests = small_table(spark, zip(endpoints, endpoints), "endpoint string, source_name string")
+    return saved_log(fetch(requests, service), "endpoints", output_dir, run_date)

@@ -1,12 +1,14 @@
 """Collect the records of the posts and users listings."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.json_values import json_integer, json_text
-from millrace.plans.tables import RUN_DATE, payloads
+from millrace.plans.services.pulls import responses_of
+from millrace.plans.tables import RUN_DATE
 from millrace.sinks.exports import export_json
 from millrace.sources.responses import (
     answer_records,
@@ -14,6 +16,7 @@ from millrace.sources.responses import (
     read_cursor_pages,
     read_numbered_pages,
 )
+from millrace.sources.rest import Service, fetch_cursor_pages, fetch_numbered_pages
 from millrace.storage import output_folder
 
 
@@ -43,11 +46,12 @@ def api_posts_export(
     spark: SparkSession,
     data_dir: str,
     *,
+    service: Service | None = None,
     output_dir: str | None = None,
     run_date: dt.date = RUN_DATE,
 ) -> DataFrame:
     """Save the records of every answered posts request as JSON, and verify what was saved."""
-    posts = post_records(payloads(spark, data_dir, "posts"))
+    posts = post_records(responses_of(spark, data_dir, "posts", service, output_dir, run_date))
     return export_json(posts, f"{output_folder(spark, output_dir)}/posts", run_date).verify()
 
 
@@ -55,12 +59,16 @@ def rest_paged_extract(
     spark: SparkSession,
     data_dir: str,
     *,
+    service: Service | None = None,
+    page_limit: int = 100,
     max_pages: int | None = None,
     output_dir: str | None = None,
     run_date: dt.date = RUN_DATE,
 ) -> DataFrame:
     """Collect the posts of listings paged by offset or number, and report incomplete pulls."""
-    listings = read_numbered_pages(payloads(spark, data_dir, "posts"), max_pages)
+    call = partial(fetch_numbered_pages, page_limit=page_limit, max_pages=max_pages)
+    responses = responses_of(spark, data_dir, "posts", service, output_dir, run_date, call)
+    listings = read_numbered_pages(responses, max_pages)
     incomplete = listings.pulls.where(~F.col("is_complete")).select("pull_id", "pages")
     export_json(incomplete, f"{output_folder(spark, output_dir)}/incomplete_pulls", run_date)
     return listings.records.select(
@@ -73,8 +81,17 @@ def rest_paged_extract(
 
 
 def rest_cursor_extract(
-    spark: SparkSession, data_dir: str, *, max_pages: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    service: Service | None = None,
+    page_limit: int = 100,
+    max_pages: int | None = None,
+    output_dir: str | None = None,
+    run_date: dt.date = RUN_DATE,
 ) -> DataFrame:
     """Follow each users listing from cursor to cursor and collect its records."""
-    records = read_cursor_pages(payloads(spark, data_dir, "users"), max_pages)
+    call = partial(fetch_cursor_pages, page_limit=page_limit, max_pages=max_pages)
+    responses = responses_of(spark, data_dir, "users", service, output_dir, run_date, call)
+    records = read_cursor_pages(responses, max_pages)
     return records.select("pull_id", "page_no", "record_no", *user_columns())

@@ -1,6 +1,8 @@
 """Summarise the weather service's nested answers per city."""
 
 import datetime as dt
+from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,30 +10,41 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import holds
 from millrace.functions.json_values import elements, json_number, json_text
 from millrace.operators.duplicates import deduplicate
+from millrace.operators.frames import small_table
+from millrace.plans.services.pulls import saved_log
 from millrace.plans.tables import RUN_DATE, payloads
 from millrace.session import run_together
 from millrace.sinks.exports import export_json
 from millrace.sources.documents import json_objects
 from millrace.sources.responses import OK
+from millrace.sources.rest import Service, fetch
 from millrace.storage import checkpoint, output_folder
 
 # Alerts are raised below this many degrees, and above this humidity and wind speed.
 FROST_BELOW, HUMIDITY_ABOVE, WIND_ABOVE = 0, 80, 10
+ENDPOINTS = ("weather", "forecast")
 
 
 def weather_summary(
     spark: SparkSession,
     data_dir: str,
     *,
+    service: Service | None = None,
+    cities: Sequence[str] = (),
     output_dir: str | None = None,
     run_date: dt.date = RUN_DATE,
 ) -> DataFrame:
-    """Land each city's latest weather and forecast, and save a summary of both with alerts."""
-    answers = (
-        payloads(spark, data_dir, "weather", "forecast")
-        .where((F.col("http_status") == OK) & F.isnotnull("request.city"))
-        .select("source_name", "request.city", "received_at", "payload_id", "body")
-    )
+    """Land each city's latest weather and forecast, and save a summary of both with alerts.
+
+    A live ``service`` is asked about the ``cities``.
+    """
+    if service is None:
+        responses = payloads(spark, data_dir, *ENDPOINTS)
+    else:
+        log = fetch(_requests(spark, cities), service)
+        responses = saved_log(log, "weather", output_dir, run_date)
+    answered = responses.where((F.col("http_status") == OK) & F.isnotnull("request.city"))
+    answers = answered.select("source_name", "request.city", "received_at", "payload_id", "body")
     readable = json_objects(answers).drop("body")
     newest = checkpoint(
         deduplicate(readable, ["source_name", "city"], ["received_at", "payload_id"], keep="last")
@@ -48,6 +61,16 @@ def weather_summary(
     return summary.read()
 
 
+def _requests(spark: SparkSession, cities: Sequence[str]) -> DataFrame:
+    pairs = small_table(spark, product(ENDPOINTS, cities), "endpoint string, city string")
+    return pairs.select(
+        "endpoint",
+        F.col("endpoint").alias("source_name"),
+        F.struct("city").alias("request"),
+        F.create_map(F.lit("q"), "city").alias("params"),
+    )
+
+
 def _summary(current: DataFrame, forecasts: DataFrame) -> DataFrame:
     outlook = (
         forecasts.select("city", F.explode(elements("document", "$.list")).alias("entry"))

@@ -92,6 +92,13 @@ class PagedListings:
     pulls: DataFrame
 
 
+def page_number() -> Column:
+    """Return the page that a request asks for by number or offset; null without a whole one."""
+    limit, offset = F.col("request.page_limit"), F.col("request.page_offset")
+    from_offset = F.when(F.try_mod(offset, limit) == 0, F.try_divide(offset, limit) + 1)
+    return F.when(limit > 0, F.coalesce("request.page_no", from_offset.try_cast("int")))
+
+
 def read_numbered_pages(
     responses: DataFrame, max_pages: int | None = None, envelope: str | None = "data"
 ) -> PagedListings:
@@ -100,13 +107,11 @@ def read_numbered_pages(
     A pull is complete after its first page with fewer records than its limit. It is incomplete if
     it meets a page without an answer, or ``max_pages``, first. Later pages never count.
     """
-    limit, offset = F.col("request.page_limit"), F.col("request.page_offset")
-    from_offset = F.when(F.try_mod(offset, limit) == 0, F.try_divide(offset, limit) + 1)
     page_no = F.col("page_no")
-    asked = responses.where(limit > 0).select(
+    asked = responses.select(
         "pull_id",
-        F.coalesce("request.page_no", from_offset.try_cast("int")).alias("page_no"),
-        *["payload_id", "http_status", "body", limit],
+        page_number().alias("page_no"),
+        *["payload_id", "http_status", "body", "request.page_limit"],
     )
     asked = asked.where(page_no.between(1, max_pages) if max_pages else page_no >= 1)
     answers = with_document(first_answers(asked, ["pull_id", "page_no"]))

@@ -8,7 +8,6 @@ JSON text as ``data``. All its columns are carried into the log.
 """
 
 import datetime as dt
-import http.client
 import itertools
 import json
 import time
@@ -18,6 +17,7 @@ import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial, reduce
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,31 +25,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millrace.functions.columns import holds
+from millrace.functions.columns import Names, as_list, holds
 from millrace.functions.json_values import elements, parse_json, unwrap
 from millrace.operators.frames import as_schema, require_columns
 from millrace.sources.responses import CURSOR_FIELDS, OK, RetryPolicy
 from millrace.storage import checkpoint
 
-Transport = Callable[[urllib.request.Request, float], tuple[int, str]]
-
 # A listing's pages are asked for in waves, each twice as long as the last up to this many pages.
 FIRST_WAVE, LONGEST_WAVE = 4, 1024
 
 _ROWS_PER_BATCH = 64
-_TRIES = """tries array<struct<attempt:int, received_at:timestamp_ntz, http_status:int,
-    body:string, error:string>>"""
+_TRIES = """tries array<struct<attempt:int, received_at:timestamp_ntz, parameters:string,
+    http_status:int, body:string, page_size:int, error:string, wait_seconds:double>>"""
+_NOT_JSON = object()
+
+
+class Answer(NamedTuple):
+    """A status and a text, and the size of a full page if the service has chosen its own."""
+
+    status: int | None
+    body: str | None
+    page_size: int | None = None
+
+
+# Takes a request and a timeout, and returns an Answer or just its status and text.
+Transport = Callable[[urllib.request.Request, float], tuple]
 
 
-def over_http(request: urllib.request.Request, timeout: float) -> tuple[int, str]:
-    """Send one request and return the status and text of its answer, good or bad."""
+def over_http(request: urllib.request.Request, timeout: float) -> Answer:
+    """Send one request and return its answer, good or bad."""
     try:
         answer = urllib.request.urlopen(request, timeout=timeout)
     except urllib.error.HTTPError as refusal:
         answer = refusal
     with answer:
-        encoding = answer.headers.get_content_charset("utf-8")
-        return answer.status, answer.read().decode(encoding, "replace")
+        text = answer.read().decode(answer.headers.get_content_charset("utf-8"), "replace")
+        page_size = answer.headers.get("X-Per-Page", "")
+        return Answer(answer.status, text, int(page_size) if page_size.isdecimal() else None)
 
 
 @dataclass(frozen=True)
@@ -62,31 +74,51 @@ class Service:
     timeout_seconds: float = 30
     policy: RetryPolicy = field(default_factory=RetryPolicy)
     transport: Transport = over_http
+    pause: Callable[[float], object] = time.sleep
 
     def __post_init__(self) -> None:
         if urllib.parse.urlsplit(self.base_url).scheme not in ("http", "https"):
             raise ValueError("a service's address starts with http:// or https://")
 
+    def for_pull(self, pull: dict) -> "Service":
+        """Return the service that answers one pull. Override it to give each pull its own account."""
+        return self
+
     def ask(self, row: dict) -> dict:
-        """Try a row's request under the retry policy, and add the ``tries`` to the row."""
-        tries = []
-        for attempt in range(1, self.policy.max_tries + 1):
-            status = body = error = None
+        """Try a row's request under the retry policy, and add the ``tries`` to the row.
+
+        Whatever the transport raises is logged as that try's ``error`` and fails no other request.
+        """
+        params = dict(row.get("params") or ()) | _paging_params(row.get("request") or {})
+        parameters, tries = urllib.parse.urlencode(params), []
+        for attempt in itertools.count(1):
+            answer, error = Answer(None, None), None
             try:
-                status, body = self.transport(self._request(row), self.timeout_seconds)
-            except (OSError, http.client.HTTPException) as failure:
+                answer = Answer(*self.transport(self._request(row, parameters), self.timeout_seconds))
+            except Exception as failure:
                 error = repr(failure)
-            now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
-            tries.append((attempt, now, status, body, error))
-            if attempt == self.policy.max_tries or (status and self.policy.settles(status)):
-                break
-            time.sleep(self.policy.wait_after(attempt, status))
-        return {**row, "tries": tries}
-
-    def _request(self, row: dict) -> urllib.request.Request:
+            is_last = attempt >= self.policy.max_tries or self.policy.settles(answer.status or 0)
+            wait = 0 if is_last else self.policy.wait_after(attempt, answer.status)
+            tries.append(
+                {
+                    "attempt": attempt,
+                    "received_at": dt.datetime.now(dt.UTC).replace(tzinfo=None),
+                    "parameters": parameters,
+                    "http_status": answer.status,
+                    "body": answer.body,
+                    "page_size": answer.page_size,
+                    "error": error,
+                    "wait_seconds": wait,
+                }
+            )
+            if is_last:
+                return {**row, "tries": tries}
+            self.pause(wait)
+
+    def _request(self, row: dict, parameters: str) -> urllib.request.Request:
         url = f"{self.base_url.rstrip('/')}/{urllib.parse.quote(row['endpoint'].lstrip('/'))}"
-        if params := dict(row.get("params") or ()) | _paging_params(row.get("request") or {}):
-            url += f"?{urllib.parse.urlencode(params)}"
+        if parameters:
+            url += f"?{parameters}"
         data = row["data"].encode() if row.get("data") else None
         request = urllib.request.Request(url, data, method=row.get("method"))
         content = {"Content-Type": "application/json"} if data else {}
@@ -142,14 +174,35 @@ def fetch_cursor_pages(
     max_pages: int | None = None,
     envelope: str = "data",
 ) -> DataFrame:
-    """Fetch one listing per ``pull_id`` by following its cursors until they end or loop.
+    """Fetch one listing per ``pull_id`` by following its cursors; see :func:`walk_pulls`."""
+    by_cursor = pulls.withColumn("paging", F.lit("cursor"))
+    return walk_pulls(by_cursor, service, page_limit, max_pages=max_pages, envelope=envelope)
+
+
+def walk_pulls(
+    pulls: DataFrame,
+    service: Service,
+    page_limit: int = 100,
+    *,
+    max_pages: int | None = None,
+    envelope: str = "data",
+    unlogged: Names = (),
+) -> DataFrame:
+    """Fetch each ``pull_id`` page by page, asking for a page only if the last answer calls for it.
+
+    A pull's ``paging`` is ``offset``, ``page``, ``cursor``, or null for a single request. A listing
+    ends at a failed page, at a numbered page that is not full, or where a cursor's page is empty or
+    leads nowhere new. The log also has each request's ``page_no`` and, if it succeeded, its number
+    of ``records``. The ``unlogged`` columns reach :meth:`Service.for_pull` but not the log.
 
-    Only a page knows the next one, so a listing is walked by one task, which holds a few pages at a
-    time. Split a large listing into several pulls, by day for instance, to fetch it in parallel.
+    A pull is walked by one task, which holds a few pages at a time. Split a large listing into
+    several pulls, by day for instance, or use :func:`fetch_numbered_pages` to fetch it in parallel.
     """
-    require_columns(pulls, "pull_id")
-    walk = partial(_walk_cursors, service=service, max_pages=max_pages, envelope=envelope)
-    return _as_log(_send(pulls.withColumn("request", _paging(page_limit)), service, walk))
+    require_columns(pulls, ["pull_id", "paging"])
+    unknown = F.lit(None).cast("int")
+    asked = pulls.withColumns({"request": _paging(page_limit), "page_no": unknown, "records": unknown})
+    walk = partial(_walk, service=service, max_pages=max_pages, envelope=envelope)
+    return _as_log(_send(asked, service, walk, unlogged))
 
 
 def _waves(max_pages: int | None) -> Iterator[tuple[int, int]]:
@@ -176,32 +229,64 @@ def _paging_params(request: dict) -> dict:
     return {name: request[key] for name, key in names.items() if request.get(key) is not None}
 
 
-def _walk_cursors(
-    row: dict, service: Service, max_pages: int | None, envelope: str
-) -> Iterator[dict]:
-    used, cursor = set(), None
-    while cursor not in used and (not max_pages or len(used) < max_pages):
+def _walk(pull: dict, service: Service, max_pages: int | None, envelope: str) -> Iterator[dict]:
+    service, paging, limit = service.for_pull(pull), pull["paging"], pull["request"]["page_limit"]
+    offset, cursor, used = 0, None, set()
+    for page_no in itertools.islice(itertools.count(1), max_pages or None):
+        places = {
+            "offset": {"page_offset": offset},
+            "page": {"page_no": page_no},
+            "cursor": {"page_cursor": cursor},
+        }
+        request = {"page_limit": limit, **places[paging]} if paging else {}
+        page = service.ask({**pull, "request": request, "page_no": page_no})
+        last_try = page["tries"][-1]
+        if last_try["http_status"] not in range(200, 300):
+            yield page
+            return
+        document = _parsed(last_try["body"])
+        records = _count_records(document, paging, envelope)
+        yield {**page, "records": records}
+
+        full_page = last_try["page_size"] or limit
         used.add(cursor)
-        answered = service.ask({**row, "request": {**row["request"], "page_cursor": cursor}})
-        yield answered
-        _, _, status, body, _ = answered["tries"][-1]
-        cursor = _next_cursor(body, envelope) if status == OK else None
+        offset, cursor = offset + full_page, _next_cursor(document)
+        goes_on = records and cursor not in used if paging == "cursor" else records >= full_page
+        if not (paging and goes_on):
+            return
 
 
-def _next_cursor(body: str, envelope: str) -> str | None:
+def _parsed(body: str | None) -> Any:
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
     try:
-        page = json.loads(body)
-    except ValueError:
-        return None
-    if not (isinstance(page, dict) and isinstance(page.get(envelope), list) and page[envelope]):
-        return None
-    named = (page.get(name) for name in CURSOR_FIELDS)
-    return next((cursor for cursor in named if cursor and isinstance(cursor, str)), None)
+        return json.loads(body or "", parse_int=float, parse_constant=refuse)
+    except (ValueError, RecursionError):
+        return _NOT_JSON
+
+
+def _count_records(document: Any, paging: str | None, envelope: str) -> int:
+    """Count a page's records. A single answer that is no list counts 1, unless it is a scalar."""
+    if isinstance(document, dict) and isinstance(document.get(envelope), list):
+        return len(document[envelope])
+    if isinstance(document, list):
+        return 0 if paging == "cursor" else len(document)
+    return int(not paging and (isinstance(document, dict) or document is _NOT_JSON))
 
 
-def _send(rows: DataFrame, service: Service, ask: Callable[[dict], Iterable[dict]]) -> DataFrame:
+def _next_cursor(document: Any) -> str | None:
+    named = map(document.get, CURSOR_FIELDS) if isinstance(document, dict) else ()
+    cursor = next((cursor for cursor in named if cursor and isinstance(cursor, str)), None)
+    # JSON allows half a surrogate pair, which neither an address nor the log can hold.
+    return cursor and cursor.encode(errors="replace").decode()
+
+
+def _send(
+    rows: DataFrame, service: Service, ask: Callable[[dict], Iterable[dict]], unlogged: Names = ()
+) -> DataFrame:
     require_columns(rows, "endpoint")
-    schema = StructType([*rows.schema.toNullable(), *as_schema(_TRIES)])
+    schema = StructType([*rows.drop(*as_list(unlogged)).schema.toNullable(), *as_schema(_TRIES)])
     arrow_schema = to_arrow_schema(schema)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

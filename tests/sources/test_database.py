@@ -60,3 +60,28 @@ def test_the_extract_job_reads_from_a_database(spark, target, tmp_path):
     assert rows(found) == [(2,), (3,)]
     report = spark.read.json(str(tmp_path / "extract_report"))
     assert rows(report, "column_name", "row_count", "null_count") == [("ID", 2, 0)]
+
+
+def test_the_daily_and_incremental_extracts_read_live_orders(spark, target, empty_tables):
+    days = [dt.datetime(2025, 6, day) for day in (28, 29, 30)]
+    orders = [(n, Decimal(n), "shipped", day, day, day) for n, day in enumerate(days, start=1)]
+    schema = """ORDER_ID int, TOTAL_AMOUNT decimal(10,2), STATUS string, ORDER_DATE timestamp_ntz,
+        CREATED_AT timestamp_ntz, UPDATED_AT timestamp_ntz"""
+    typed = replace(target, options={"createTableColumnTypes": "STATUS VARCHAR(20)"})
+    replace_staging(table(schema, *orders), typed)
+    runs = plans.orders_watermark_extract(spark, empty_tables, source=target, run_times=days[1:])
+    assert rows(runs, "run_no", "order_id") == [(1, 1), (1, 2), (2, 3)]
+    summary = plans.daily_extract_summary(spark, empty_tables, source=target)
+    assert rows(summary.where("section = 'orders'"), "records", "total_amount") == [(1, 3)]
+
+
+def test_active_users_come_from_a_database(spark, target, empty_tables):
+    users = [(n, n == 2, dt.datetime(2025, 6, 1)) for n in (1, 2)]
+    replace_staging(table("CUSTOMER_ID int, IS_ACTIVE boolean, LAST_UPDATED timestamp_ntz", *users), target)
+    assert values(plans.active_users_export(spark, empty_tables, source=target), "customer_id") == [2]
+
+
+def test_the_customer_snapshot_is_staged_in_a_database(spark, target, odd_tables):
+    load_times = [dt.datetime(2025, 7, 1)]
+    loaded = plans.warehouse_customer_load(spark, odd_tables, load_times=load_times, staging=target)
+    assert values(read_database(spark, target), "customer_id") == values(loaded, "customer_id")

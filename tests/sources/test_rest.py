@@ -49,7 +49,7 @@ def test_tries_follow_the_policy_and_are_logged():
         return status, "{}"
 
     log = rest.fetch(table("endpoint string", *scripts), service(scripted))
-    outcomes = responses.retry_outcomes(log).join(log.drop("request_id"), "payload_id")
+    outcomes = responses.retry_outcomes(log).join(log.drop("request_id", "wait_seconds"), "payload_id")
     assert rows(outcomes, "endpoint", "attempts", "succeeded", "wait_seconds", "error") == [
         ("down", 3, False, 10, "TimeoutError('no answer')"),
         ("gone", 1, False, 0, None),
@@ -111,7 +111,7 @@ def test_only_web_addresses_are_services():
 
 @pytest.mark.parametrize("status", [200, 503])
 def test_an_answer_is_decoded_whatever_its_status(monkeypatch, status):
-    headers = email.message_from_string("Content-Type: text/plain; charset=windows-1251")
+    headers = email.message_from_string("Content-Type: text/plain; charset=windows-1251\nX-Per-Page: 5")
     body, url = io.BytesIO("ответ".encode("cp1251")), "https://shop.test"
 
     def answer(request, timeout):
@@ -120,4 +120,4 @@ def test_an_answer_is_decoded_whatever_its_status(monkeypatch, status):
         return addinfourl(body, headers, url, status)
 
     monkeypatch.setattr("urllib.request.urlopen", answer)
-    assert rest.over_http(Request(url), 1) == (status, "ответ")
+    assert rest.over_http(Request(url), 1) == (status, "ответ", 5)
