@@ -54,6 +54,12 @@ def quantiles(
     )
 
 
+def quantile_of_counts(counts: DataFrame, probability: float, by: Names, name: str) -> DataFrame:
+    """Return each group's exact quantile, given its ``value`` rows with their ``copies``."""
+    ranks = with_running_total(counts, "copies", "value", by)
+    return ranks.groupBy(*cols(by)).agg(_quantile_of_ranks(probability).alias(name))
+
+
 def quantile_values(
     df: DataFrame,
     wanted: Mapping[str, tuple[ColumnOrName, float]],

@@ -75,8 +75,11 @@ def clean_customers(
     else:
         customers, rejected = read_csv(spark, csv, SCHEMAS["customers_raw"], position="line_no")
         skipped = export_json(rejected, f"{folder}/skipped_lines", run_date).rows
-    export = export_csv(cleaned_customers(customers), f"{folder}/customers", run_date)
-    read = customers.count()
+    export, read = run_together(
+        spark,
+        lambda: export_csv(cleaned_customers(customers), f"{folder}/customers", run_date),
+        customers.count,
+    )
     counts = {"rows_read": read, "rows_kept": export.rows, "rows_removed": read - export.rows}
     export_counts(spark, {**counts, "lines_skipped": skipped}, f"{folder}/report", run_date)
     return export.read()

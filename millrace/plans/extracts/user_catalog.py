@@ -19,7 +19,7 @@ from millrace.sources.contents import cell
 from millrace.sources.delimited import read_delimited
 from millrace.sources.documents import with_document
 from millrace.sources.responses import OK
-from millrace.sources.tolerant import Extraction, extract_all
+from millrace.sources.tolerant import Extraction, extract_all, outcomes
 from millrace.storage import checkpoint, output_folder
 
 USER_SCHEMA = "user_id bigint, email string, full_name string"
@@ -98,8 +98,12 @@ def user_catalog_statistics(
     output_dir: str | None = None,
     run_date: dt.date = RUN_DATE,
 ) -> DataFrame:
-    """Save the catalog's users in total, per source and for its most common email domains."""
-    catalog = merged_catalog(spark, extract_users(spark, data_dir, landing_dir))
+    """Save the catalog's users in total, per source and for its most common email domains.
+
+    How each source fared is saved beside them, so that figures which lack one can be told.
+    """
+    extractions = extract_users(spark, data_dir, landing_dir)
+    catalog = merged_catalog(spark, extractions)
     domain = F.get(F.split("email", "@"), 1).alias("domain")
     counts = checkpoint(catalog.groupBy("source", domain).count())
     users = F.zeroifnull(F.sum("count")).alias("users")
@@ -115,5 +119,6 @@ def user_catalog_statistics(
             per("domain").orderBy(F.desc("users"), "label").limit(TOP_DOMAINS),
         ]
     )
-    folder = f"{output_folder(spark, output_dir)}/user_catalog/statistics"
-    return export_json(statistics, folder, run_date).read()
+    folder = f"{output_folder(spark, output_dir)}/user_catalog"
+    export_json(outcomes(spark, extractions), f"{folder}/statistics_sources", run_date)
+    return export_json(statistics, f"{folder}/statistics", run_date).read()

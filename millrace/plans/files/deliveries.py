@@ -13,7 +13,7 @@ from millrace.sources.archives import decompress
 from millrace.sources.contents import FileContents, is_kept, typed_cells
 from millrace.sources.delimited import read_delimited
 from millrace.sources.files import newest
-from millrace.storage import output_folder
+from millrace.storage import output_folder, written_out
 
 PLAIN_LOGS = "deliveries/**.csv"
 ALL_LOGS = "deliveries/**.{csv,csv.gz,csv.bz2}"
@@ -57,9 +57,12 @@ def delivery_files_union(
     run_date: dt.date = RUN_DATE,
 ) -> DataFrame:
     """Stack the delivery logs, whose headers drift, into one typed table; report skipped files."""
-    contents = delivery_logs(spark, data_dir, landing_dir, pattern)
-    report_skipped(contents, "deliveries", output_dir, run_date)
-    return typed_deliveries(contents)
+    rows = delivery_logs(spark, data_dir, landing_dir, pattern).rows
+    wanted = rows.where(is_kept() | F.isnotnull("problem"))
+    typed = written_out(typed_cells(wanted, DELIVERY_SCHEMA, NULL_TOKENS, keep=["problem"]))
+    outcomes = FileContents(typed.withColumnRenamed("source_file", "file_path"))
+    report_skipped(outcomes, "deliveries", output_dir, run_date)
+    return typed.where(F.isnull("problem")).drop("problem")
 
 
 def csv_header_audit(

@@ -18,10 +18,10 @@ from millrace.operators.frames import (
     summary_rows,
 )
 from millrace.operators.ordering import top_rows
-from millrace.operators.quantiles import quantile_values
+from millrace.operators.quantiles import quantile_of_counts
 from millrace.operators.sketches import distinct_sketch
 from millrace.operators.unions import union_by_name
-from millrace.storage import checkpoint
+from millrace.storage import written_out
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -29,12 +29,12 @@ Step = Callable[[DataFrame], DataFrame]
 def profile_columns(df: DataFrame, top: int = 5) -> DataFrame:
     """Profile every column exactly: gaps, distinct values, numeric statistics and frequent texts.
 
-    All columns' values are counted together, in one shuffle. The distinct counts and the most
-    frequent texts are read from those counts.
+    All columns' values are counted together, in one shuffle. The distinct counts, the medians and
+    the most frequent texts are read from those counts. One more scan sums up the rest.
     """
     df = nans_to_nulls(df)
     texts = [f.name for f in df.schema if isinstance(f.dataType, StringType)]
-    counts = checkpoint(_value_counts(df))
+    counts = written_out(_value_counts(df))
     distinct = counts.groupBy("column_name").agg(F.count("*").alias("distinct_values"))
     is_text = F.col("column_name").isin(texts)
     frequent = (
@@ -42,8 +42,13 @@ def profile_columns(df: DataFrame, top: int = 5) -> DataFrame:
         .groupBy("column_name")
         .agg(F.sort_array(F.collect_list(F.struct("place", "text", "copies"))).alias("top"))
     )
-    profile = _statistics(df)
-    for part in (distinct, frequent):
+    numeric = [f.name for f in df.schema if isinstance(f.dataType, NumericType)]
+    value = F.coalesce(*[F.col(kind).cast("double") for kind in ("whole", "fraction", "text")])
+    numbers = counts.where(F.col("column_name").isin(numeric))
+    numbers = numbers.select("column_name", value.alias("value"), "copies")
+    medians = quantile_of_counts(numbers, 0.5, "column_name", "median")
+    profile = _statistics(df, numeric)
+    for part in (distinct, frequent, medians):
         profile = profile.join(part, "column_name", "left")
     return profile.select(
         *["column_name", "data_type", "filled", "missing", "missing_share"],
@@ -122,10 +127,7 @@ def _value_counts(df: DataFrame) -> DataFrame:
     return cells.groupBy(cells.columns).agg(F.count("*").alias("copies"))
 
 
-def _statistics(df: DataFrame) -> DataFrame:
-    numeric = [f.name for f in df.schema if isinstance(f.dataType, NumericType)]
-    medians = quantile_values(df, {name: (name, 0.5) for name in numeric})
-
+def _statistics(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
     def summary(name: str, data_type: str) -> Column:
         number = (col(name) if name in numeric else F.lit(None)).cast("double")
         missing = F.count("*") - F.count(col(name))
@@ -139,7 +141,6 @@ def _statistics(df: DataFrame) -> DataFrame:
             std_dev=F.stddev_samp(number),
             minimum=F.min(number),
             maximum=F.max(number),
-            median=F.lit(medians.get(name)).cast("double"),
         )
 
     return summary_rows(df, [summary(name, data_type) for name, data_type in df.dtypes])

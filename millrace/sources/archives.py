@@ -29,15 +29,16 @@ _CODECS = {"gz": gzip.decompress, "bz2": bz2.decompress}
 
 
 def decompress(files: DataFrame) -> DataFrame:
-    """Replace the bytes of ``.gz`` and ``.bz2`` files by their contents; other files pass."""
-    content = F.col("file_bytes")
-    packed = file_type().isin(*_CODECS) & content.isNotNull()
-    request = F.when(packed, F.struct(file_type().alias("codec"), content.alias("content")))
-    unpacked = compute_once(files, "_plain", in_python(_decompress, "binary", request))
+    """Replace the bytes of ``.gz`` and ``.bz2`` files by their contents; others bypass Python."""
+    content, is_packed = F.col("file_bytes"), file_type().isin(*_CODECS)
+    request = F.struct(file_type().alias("codec"), content.alias("content"))
+    plain = in_python(_decompress, "binary", F.when(content.isNotNull(), request))
+    unpacked = compute_once(files.where(is_packed), "_plain", plain)
     return (
-        note_problem(unpacked, F.when(packed & F.isnull("_plain"), "damaged"))
-        .withColumn("file_bytes", F.when(packed, F.col("_plain")).otherwise(content))
+        note_problem(unpacked, F.when(content.isNotNull() & F.isnull("_plain"), "damaged"))
+        .withColumn("file_bytes", F.col("_plain"))
         .drop("_plain")
+        .unionByName(files.where(~is_packed), allowMissingColumns=True)
     )
 
 

@@ -117,6 +117,9 @@ def test_a_missing_source_is_recorded_and_the_others_go_on(spark, odd_tables, tm
     assert rows(report, "total_records", "failed_sources") == [(merged.total(), 1)]
     catalog = plans.user_catalog_merge(spark, str(tmp_path))
     assert set(values(catalog, "source")) == {"postgres", "csv"}
+    plans.user_catalog_statistics(spark, str(tmp_path), output_dir=str(tmp_path))
+    sources = saved("user_catalog/statistics_sources")
+    assert values(sources.where("status = 'error'"), "source") == ["api"]
 
 
 def test_a_second_customer_file_load_inserts_nothing(run, stored):
