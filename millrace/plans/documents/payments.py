@@ -5,11 +5,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.json_values import is_object
 from millrace.plans.tables import RUN_DATE, payloads
 from millrace.quality.documents import FieldRule, violations
 from millrace.session import run_together
 from millrace.sinks.exports import export_json, export_lines, export_parquet
-from millrace.sources.documents import with_document, with_plain_json
+from millrace.sources.documents import with_document
+from millrace.sources.wrappers import list_wrappers, plain_json
 from millrace.storage import checkpoint, output_folder
 
 # The fields of a payment, in the order in which their faults are listed.
@@ -57,15 +59,14 @@ def document_type_conversion(
 
     Bodies that are not JSON objects are set aside.
     """
-    is_document = F.isnotnull("plain_json")
-    payments = with_plain_json(payloads(spark, data_dir, "payments").select("payload_id", "body"))
-    converted = checkpoint(payments.withColumn("body", F.when(~is_document, F.col("body"))))
-    documents = converted.where(is_document).select("plain_json")
-    others = converted.where(~is_document).select("payload_id", "body")
+    payments = payloads(spark, data_dir, "payments").select("payload_id", "body")
+    parsed, is_document = checkpoint(with_document(payments)), is_object("document")
+    documents, others = parsed.where(is_document), parsed.where(~is_document).drop("document")
     folder = f"{output_folder(spark, output_dir)}/plain_payments"
-    run_together(
+    wrappers, *_ = run_together(
         spark,
-        lambda: export_lines(documents, f"{folder}/documents", run_date),
+        lambda: list_wrappers(documents, "payload_id"),
+        lambda: export_lines(documents.select(plain_json("body")), f"{folder}/documents", run_date),
         lambda: export_json(others, f"{folder}/set_aside", run_date),
     )
-    return converted.select("payload_id", F.inline("wrappers"))
+    return wrappers

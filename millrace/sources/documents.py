@@ -1,9 +1,6 @@
-"""Read exported document collections, whose typed values are wrapped as Extended JSON."""
+"""Read exported document collections."""
 
-import datetime as dt
-import json
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +10,6 @@ from millrace.functions.json_values import is_object, let_last_key_win, parse_js
 from millrace.functions.numbers import total
 from millrace.operators.frames import Schema, compute_once
 from millrace.operators.ordering import Order, sort_limit
-from millrace.sources.files import in_python
-
-# The wrappers that hold their value as text; $binary holds it under "base64".
-_TEXT_WRAPPERS = ("$oid", "$date", "$numberDecimal")
-_PLAIN_TYPE = (
-    "struct<plain_json:string,"
-    "wrappers:array<struct<field_path:string,kind:string,plain_value:string>>>"
-)
 
 
 def read_collection(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -65,74 +54,3 @@ def collection_size(documents: DataFrame, size: Column | None = None, key: Names
     sizes = documents.select(*cols(key), size.alias("_bytes"))
     counted = sizes.distinct() if cols(key) else sizes
     return counted.agg(F.count("*").alias("documents"), total("_bytes").alias("total_bytes"))
-
-
-def with_plain_json(df: DataFrame, text: ColumnOrName = "body") -> DataFrame:
-    """Replace the typed wrappers of each document, at any depth, by plain JSON strings.
-
-    Adds ``plain_json`` and the list of ``wrappers`` replaced; both are null unless the text is a
-    JSON object. Spark's expressions cannot recurse, so each document is walked in Python.
-    """
-    converted = compute_once(df, "_plain", in_python(_to_plain, _PLAIN_TYPE, text))
-    return converted.select("*", "_plain.*").drop("_plain")
-
-
-def _to_plain(text: str) -> dict | None:
-    wrappers: list[tuple] = []
-    try:
-        # Numbers are held as their own bytes, so that they are written back digit for digit.
-        document = json.loads(
-            text, parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse
-        )
-        if isinstance(document, dict):
-            return {"plain_json": _written(document, (), wrappers), "wrappers": wrappers}
-    except (ValueError, RecursionError):
-        pass
-    return None
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _written(value: Any, path: tuple[str, ...], wrappers: list[tuple]) -> str:
-    if isinstance(value, bytes):
-        return value.decode()
-    if isinstance(value, list):
-        items = (_written(item, (*path, str(n)), wrappers) for n, item in enumerate(value))
-        return f"[{','.join(items)}]"
-    if not isinstance(value, dict):
-        return _quoted(value)
-    if path and (wrapper := _unwrapped(value)):
-        wrappers.append(tuple(part and _encodable(part) for part in (".".join(path), *wrapper)))
-        return _quoted(wrapper[1])
-    members = (f"{_quoted(k)}:{_written(v, (*path, k), wrappers)}" for k, v in value.items())
-    return f"{{{','.join(members)}}}"
-
-
-def _unwrapped(value: dict) -> tuple[str, str | None] | None:
-    if len(value) != 1:
-        return None
-    [(key, inner)] = value.items()
-    if key == "$binary" and isinstance(inner, dict) and isinstance(inner.get("base64"), str):
-        return "binary", inner["base64"]
-    if key in _TEXT_WRAPPERS and isinstance(inner, str):
-        return key[1:], _utc_text(inner) if key == "$date" else inner
-    return None
-
-
-def _utc_text(text: str) -> str | None:
-    try:
-        time = dt.datetime.fromisoformat(text)
-        return (time.replace(tzinfo=None) - (time.utcoffset() or dt.timedelta())).isoformat()
-    except (ValueError, OverflowError):
-        return None
-
-
-def _quoted(value: Any) -> str:
-    return _encodable(json.dumps(value, ensure_ascii=False))
-
-
-def _encodable(text: str) -> str:
-    """Keep half a surrogate pair, which JSON allows but UTF-8 does not, as its escape."""
-    return text if text.isascii() else text.encode(errors="backslashreplace").decode()

@@ -6,10 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.sources.documents import find, with_plain_json
+from millrace.sources.documents import find, json_objects
 from millrace.sources.incremental import ExtractRun, IncrementalExtract
 from millrace.sources.tolerant import extract_all
+from millrace.sources.wrappers import list_wrappers, plain_json
 from tests.support.faults import stopped_before_commit
+from tests.support.plans import plan_of
 from tests.support.tables import rows, table, values
 
 
@@ -35,9 +37,27 @@ def test_find_keeps_or_drops_nested_fields():
 
 def test_plain_json_replaces_wrappers_and_keeps_all_else():
     wrapped = '{"a":[{"$oid":"1"}],"n":1.10,"t":{"$date":"2025-01-01T03:00:00+03:00"},"я":null}'
-    plain = '{"a":["1"],"n":1.10,"t":"2025-01-01T00:00:00","я":null}'
-    converted = with_plain_json(table("body string", wrapped, "[]", '{"a": NaN}', None))
-    assert values(converted, "plain_json") == [None, None, None, plain]
+    untouched = ['{"$oid":"top"}', r'{"a":"{\"$oid\":\"1\"}"}', '{"a":{"$oid":"1","b":{"$date":2}}}']
+    expected = {
+        wrapped: '{"a":["1"],"n":1.10,"t":"2025-01-01T00:00:00","я":null}',
+        ' {"a": {\n "$date" : "never" }}': '{"a": null}',
+        r'{"a":{"$oid":"1", "$oid":"q\"}"}}': r'{"a":"q\"}"}',
+        '{"a":{"$binary":{"x":[{"y":"}"}],"base64":"AA=="}}}': '{"a":"AA=="}',
+        '{"a":{"$binary":{"$oid":"1"}}}': '{"a":{"$binary":"1"}}',
+        **dict(zip(untouched, untouched)),
+    }
+    documents = json_objects(table("body string", *expected, "[]", '{"a": NaN}', None))
+    assert dict(rows(documents, "body", plain_json("body"))) == expected
+
+
+def test_wrappers_are_listed_at_any_depth_without_python():
+    body = '{"": {"$oid": "near"}, "a": ' + "[" * 7 + '{"$numberDecimal": "1.0"}' + "]" * 7 + "}"
+    documents = json_objects(table("n int, body string", (1, body)))
+    assert rows(list_wrappers(documents, "n")) == [
+        (1, "", "oid", "near"),
+        (1, "a" + ".0" * 7, "numberDecimal", "1.0"),
+    ]
+    assert "Python" not in plan_of(documents.select(plain_json("body")))
 
 
 def test_a_source_that_fails_while_it_is_read_does_not_stop_the_others(spark):
