@@ -43,7 +43,9 @@ def fit_line_model(
 ) -> Field:
     """Train the field on ``max_lines`` lines in a row from each of ``max_documents`` documents.
 
-    If ``label`` marks no line, as in an empty table, the model calls every line content.
+    The lines are laid end to end and cut into new chains, so that the field sees prose turn into
+    junk even if no single document has both. If ``label`` marks no line, as in an empty table, the
+    model calls every line content.
     """
 
     def labelled_lines(texts: pa.Array) -> pa.Array:
@@ -57,7 +59,7 @@ def fit_line_model(
     chain = map_texts(labelled_lines, "array<struct<features: array<double>, label: bigint>>", text)
     chains = training_sample(docs, F.xxhash64(col(text)), max_documents, chain=chain)["chain"]
     features, labels = pc.list_flatten(chains).flatten()
-    sizes = np.asarray(pc.list_value_length(chains))
+    sizes = np.bincount(np.arange(len(labels)) // max_lines)
     return fit_field(_chains(as_matrix(features, _FEATURES), sizes), np.asarray(labels))
 
 
