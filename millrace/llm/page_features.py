@@ -29,20 +29,20 @@ class PageTrees:
     def forest(self) -> Forest:
         """Return the trees with their features, all of which lie between 0 and 1."""
         plain, linked = self._within(self.plain), self._within(self.linked)
-        page_share = share(plain, plain[self.roots][self.page])
+        page_share = share(plain, self._on_page(plain))
         is_named = self._has(Hint.CONTENT)
-        is_article = self._is(Kind.ARTICLE)
-        is_marked = self._marked(page_share, is_named | is_article | self._is(Kind.MAIN))
+        is_area = is_named | self._is(Kind.ARTICLE, Kind.MAIN)
+        is_marked = self._marked(page_share, is_area)
         in_marked = self._below(is_marked)
         is_free = ~is_marked & ~in_marked
-        is_article &= is_free
-
-        title = self._best(is_free * self._is(Kind.TITLE) * (1.0 + self._below(is_article)))
-        holds_title = self._within(title) > 0
-        densest = self._best(self._density(is_free) * (1 + holds_title + is_article + is_named))
-        holds_densest = self._within(densest) > 0
-        is_untitled = ~holds_title[self.roots][self.page]
-        holds_both = holds_densest & (holds_title | is_untitled)
+        is_article = self._is(Kind.ARTICLE) & is_free
+
+        rank = 2.0 * self._is(Kind.TITLE) + (self._is(Kind.HEADING) & is_area[self.parent])
+        title = self._best(is_free * rank * (1 + self._below(is_article)))
+        holds_title = self._holds(title)
+        densest = self._best(self._density(is_free) * (1 + 2 * holds_title + is_article + is_named))
+        holds_densest = self._holds(densest)
+        holds_both = holds_densest & (holds_title | ~self._on_page(holds_title))
         core = self._best(holds_both * (1.0 + self.depth))
         is_loose_box = self._is(Kind.BOX) & ~holds_densest & ~holds_title
         link_share = share(linked, plain + linked)
@@ -54,12 +54,13 @@ class PageTrees:
             is_named & is_free,
             self._below(is_article),
             self._within(is_article) > is_article,
-            self._within(self._is(Kind.CONTROL)) * is_loose_box > 0,
+            self._holds(self._is(Kind.CONTROL)) & is_loose_box,
             link_share,
             link_share * (is_loose_box | self._is(Kind.LIST)),
             page_share,
             np.minimum(np.log1p(plain) / 8, 1),
             title,
+            self._best(holds_title * ~title * (1.0 + self.depth)),
             holds_title,
             densest,
             holds_densest,
@@ -78,32 +79,42 @@ class PageTrees:
         article's own plain headings and paragraphs are content. Other nodes stay unknown.
         """
         given = self.given_label.copy()
-        is_labelled = self._within(given != UNKNOWN)[self.roots] > 0
+        is_labelled = self._on_page(self._holds(given != UNKNOWN))
         given[self.roots] = np.maximum(given[self.roots], BOILERPLATE)
         for nodes in self.levels[1:]:
             given[nodes] = np.where(given[nodes] == UNKNOWN, given[self.parent[nodes]], given[nodes])
 
         is_article = self._is(Kind.ARTICLE)
-        is_titled = is_article & (self._within(self._is(Kind.TITLE)) > 0)
+        is_titled = is_article & self._holds(self._is(Kind.TITLE))
         is_plain = (self._within(is_article) == 1) & (self._within(is_titled) == 1)
         is_text = self._is(Kind.TITLE, Kind.HEADING, Kind.PARAGRAPH) & (self.hints == 0)
         cases = [
-            (is_labelled[self.page], given),
-            (~is_plain[self.roots][self.page], UNKNOWN),
+            (is_labelled, given),
+            (~self._on_page(is_plain), UNKNOWN),
             (~is_article & ~self._below(is_article), BOILERPLATE),
             (is_article | (is_text & is_article[self.parent]), CONTENT),
         ]
         return np.select(*zip(*cases), UNKNOWN)
 
-    def _marked(self, page_share: np.ndarray, is_text_area: np.ndarray) -> np.ndarray:
-        """Flag the nodes whose tag or name means boilerplate, unless they wrap the whole page."""
-        holds_title = self._within(self._is(Kind.TITLE)) > 0
-        holds_text = self._within(self._is(Kind.PARAGRAPH) | is_text_area) > is_text_area
-        is_header = self._is(Kind.HEADER) | self._has(Hint.HEADER)
-        heads_text = holds_title & (is_text_area | self._below(is_text_area))
-        is_wrapper = holds_title & holds_text & (page_share > 0.5)
+    def _marked(self, page_share: np.ndarray, is_area: np.ndarray) -> np.ndarray:
+        """Flag the nodes whose tag or name means boilerplate.
+
+        The exceptions are a header that holds the article's title, and a form or a box with a name
+        like ``with-sidebar`` that wraps the article.
+        """
+        is_article, is_title = self._is(Kind.ARTICLE), self._is(Kind.TITLE)
+        holds_title = self._holds(is_title)
+        holds_story = self._holds(is_article & holds_title)
+        heads_area = (is_area | self._below(is_area)) & ~self._on_page(holds_story)
+        last_title = self._best(is_title * np.arange(len(is_title)))
+        heads_text = (holds_title & self._below(is_article)) | (self._holds(last_title) & heads_area)
+        is_header = (self._is(Kind.HEADER) | self._has(Hint.HEADER)) & ~heads_text
+
+        opening = self._best(1.0 * (is_area | (is_title & ~self._below(is_header))))
+        holds_most = (self._within(opening) > opening) & (page_share > 0.5)
+        is_wrapper = holds_most | holds_story | self._holds(self._is(Kind.MAIN))
         is_other = (self._is(Kind.CONTROL) | self._has(Hint.SURROUND)) & ~is_wrapper
-        return self._is(Kind.SURROUND) | (is_header & ~heads_text) | is_other
+        return self._is(Kind.SURROUND) | is_header | is_other
 
     def _density(self, counted: np.ndarray) -> np.ndarray:
         """Measure the running text in a node: its paragraphs, its own, and some of its children's."""
@@ -125,6 +136,13 @@ class PageTrees:
             np.add.at(sums, self.parent[nodes], sums[nodes])
         return sums
 
+    def _holds(self, flags: np.ndarray) -> np.ndarray:
+        return self._within(flags) > 0
+
+    def _on_page(self, values: np.ndarray) -> np.ndarray:
+        """Give each node the value of its page's root."""
+        return values[self.roots][self.page]
+
     def _below(self, flags: np.ndarray) -> np.ndarray:
         """Flag the nodes that have a flagged ancestor."""
         below = np.zeros(len(flags), bool)

@@ -40,9 +40,20 @@ class _Layout(random.Random):
             return f"<body>{above}{beside}{below}"
         if shape < 0.2 and self.habit != "none":
             return f"<body{_CONTENT}>{above}{self.story()}{beside}{below}"
+        if shape < 0.3:
+            return f"<body>{self.grid()}"
         middle = self.some(self.sidebar, odds=0.25) + self.article() + beside
         return f"<body>{self.wrapped(above + self.wrapped(middle, 'main') + below, 'form')}"
 
+    def grid(self) -> str:
+        """Lay a page out as a table, in which one cell is the article."""
+
+        def cell() -> str:
+            return f"<td>{self.choice([self.links(), self.filler(15), self.advert()])}</td>"
+
+        middle = f"{self.some(cell)}<td{_CONTENT}>{self.story()}</td>{self.some(cell)}"
+        return f"<table><tr>{self.some(cell)}<tr>{middle}<tr>{self.some(cell)}</table>"
+
     def article(self) -> str:
         return self.part(self.choice(["article", "article", "main"]), "post", self.story(), _CONTENT)
 
