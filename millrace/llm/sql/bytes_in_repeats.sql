@@ -1,12 +1,15 @@
-WITH texts AS (
-    SELECT doc_id, hex(coalesce(text, '')) AS digits, strlen(digits) // 2 AS n_bytes FROM documents
+WITH texts AS MATERIALIZED (
+    SELECT doc_id, encode(coalesce(text, '')) AS raw, hex(raw) AS digits, octet_length(raw) AS n_bytes
+    FROM documents
 ),
 repeated AS (
     SELECT doc_id, start
     FROM (
-        SELECT doc_id, unnest(range(n_bytes - 399)) AS start, unhex(digits) AS content FROM texts
+        SELECT doc_id, unnest(range(n_bytes - 399)) AS start,
+            unnest([md5_number(raw[n + 1 : n + 400]) FOR n IN range(n_bytes - 399)]) AS digest
+        FROM texts
     )
-    QUALIFY count(*) OVER (PARTITION BY md5_number(content[start + 1 : start + 400])) > 1
+    QUALIFY count(*) OVER (PARTITION BY digest) > 1
 ),
 gaps AS (
     SELECT doc_id, start AS gap_end,

@@ -5,8 +5,13 @@ WITH split AS (
     FROM documents
 ),
 windows AS (
-    SELECT doc_id, place, array_to_string(words[place : place + 4], ' ') AS phrase
-    FROM (SELECT doc_id, words, unnest(range(1, len(words) - 3)) AS place FROM split)
+    SELECT doc_id, place
+    FROM (
+        SELECT doc_id, place,
+            list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING)
+                AS phrase
+        FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split)
+    )
     QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
 ),
 repeated AS (
