@@ -187,7 +187,7 @@ def _empty_among(listed: DataFrame, root: str) -> DataFrame:
     """Spark lists empty files, in parallel like all others, but leaves them out of every scan."""
     spark = listed.sparkSession
     # As one text, the paths leave the JVM in one call instead of one each.
-    uris = spark._jvm.java.lang.String.join(" ", listed._jdf.inputFiles()).split()
+    uris = spark._jvm.scala.Predef.genericWrapArray(listed._jdf.inputFiles()).mkString(" ").split()
     scanned = listed.select("_metadata.file_path").toArrow()[0].to_pylist()
     paths = map(unquote, set(uris) - set(scanned))
     found = [(path[len(root) :].lstrip("/"), storage.modified_at(spark, path), b"") for path in paths]

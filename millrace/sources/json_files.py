@@ -32,7 +32,7 @@ def read_json_files(files: DataFrame) -> FileContents:
     problem = F.when(
         values.isNull(), F.when(is_too_large, "record_too_large").otherwise("invalid_json")
     ).when(~starts_array("text") & ~is_object(F.get(values, 0)), "json_scalar")
-    objects = F.filter(values, lambda value: is_object(value))
+    objects = F.filter(F.coalesce(values, F.array()), lambda value: is_object(value))
     with_file_row = F.concat(F.array(F.lit(None).cast("variant")), objects)
     as_text = F.col("record").try_cast("map<string,string>")
     return FileContents(

@@ -38,7 +38,7 @@ def daily(spark, tmp_path):
 
 @pytest.fixture
 def snapshots(spark, tmp_path):
-    return SnapshotDimension(spark, str(tmp_path), SPEC)
+    return SnapshotDimension(spark, f"{tmp_path}/snapshots", SPEC)
 
 
 def test_a_move_closes_the_old_version_and_facts_keep_theirs(daily):
