@@ -51,6 +51,16 @@ def written_out(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Do :func:`written_out` in buckets of a key, so that a join on it never shuffles these rows."""
+    spark, name = df.sparkSession, f"millrace_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=output_folder(spark, None))
+    table = spark.table(name)
+    # Only the catalog can declare buckets. The files and this DataFrame outlive the entry.
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
     system, location = _resolve(spark, path)

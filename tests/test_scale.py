@@ -12,6 +12,7 @@ from millrace.operators.merge import classify_inserts
 from millrace.operators.ordering import SLICE, sorted_slices, top_rows
 from millrace.quality.checks import flag_unique
 from millrace.sinks.partitions import clustered
+from millrace.storage import bucketed
 from tests.support.plans import plan_of
 from tests.support.tables import rows, values
 
@@ -106,6 +107,13 @@ def test_a_hot_group_is_sorted_in_many_slices(skewed):
     assert max(values(sizes, "count")) < ROWS / 10
 
 
+def test_a_bucketed_table_is_joined_where_it_lies(spark, skewed):
+    joined = bucketed(skewed, "id", 32).join(skewed.groupBy("id").count(), "id")
+    assert "Bucketed: true" in plan_of(joined)
+    assert joined.count() == ROWS
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
 def test_duplicates_and_losers_are_dropped_before_the_shuffle(skewed):
     assert "partial_min_by" in plan_of(deduplicate(skewed, "key", "id"))
     assert re.search(r"row_number\(\), 3, Partial", plan_of(top_rows(skewed, "id", 3, by="key")))
