@@ -22,7 +22,7 @@ _TOKEN = rf"[{_UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+"
 
 @dataclass(frozen=True)
 class SentimentModel:
-    """Log odds of a positive text: a ``prior``, and a table with each ``token`` and its ``weight``."""
+    """Log odds of a positive text: a ``prior``, and a table of ``token`` and ``weight``."""
 
     prior: float
     weights: DataFrame

@@ -137,11 +137,12 @@ def store_sales_summary(
     sales = convert_types(texts, {"quantity": "int", "price": "float", "sale_date": "datetime"})
     day = F.coalesce(day_of("sale_date"), "file_date").alias("sale_day")
     amount = to_money("price", 12) * F.col("quantity").try_cast("int")
-    # Some formats store a numeric id with a zero fraction, which must not make it another id.
-    transaction = F.regexp_replace("transaction_id", r"\A([0-9]+)\.0+\z", "$1")
+    # Some formats store a numeric code with a zero fraction, which must not make it another code.
+    names = ["transaction_id", "product_name"]
+    codes = [F.regexp_replace(name, r"\A(-?[0-9]+)\.0+\z", "$1") for name in names]
     own_place = F.when(F.isnull("transaction_id"), F.col("origin"))
     return (
-        sales.select("store", day, transaction, own_place, "product_name", "quantity", "price")
+        sales.select("store", day, *codes, own_place, "quantity", "price")
         .distinct()
         .groupBy("store", "sale_day")
         .agg(

@@ -51,7 +51,7 @@ CUSTOMER_TABLE_SCHEMA = """customer_id bigint, email string, full_name string, p
 
 
 class ChangedInputError(RuntimeError):
-    """An input overlaps an earlier load, so loading it would repeat rows and skipping it lose some."""
+    """An input overlaps an earlier load: loading it would repeat rows, skipping it lose some."""
 
 
 def warehouse_customer_load(
@@ -159,7 +159,8 @@ def _is_loaded(files: DataFrame, store: LoadStore) -> bool:
         F.bool_or(same["length"] & same["modified"]).alias("loaded"),
         F.bool_or(same["run_date"]).alias("known"),
     )
-    total, loaded, known = matches.agg(F.count("*"), F.count_if("loaded"), F.count_if("known")).first()
+    counts = matches.agg(F.count("*"), F.count_if("loaded"), F.count_if("known"))
+    total, loaded, known = counts.first()
     if loaded < total and (loaded or known):
         raise ChangedInputError(
             f"{total - loaded} of the input's {total} files are new or have changed since it was "

@@ -134,7 +134,7 @@ class DailyRun:
             ),
         }
         measured = [
-            quality_by_group(rows, {"source_name": F.lit(name), "run_date": F.col("run_day")}, checks)
+            quality_by_group(rows, {"source_name": F.lit(name), "run_date": rows.run_day}, checks)
             for name, (rows, checks) in checked.items()
         ]
         tables = daily_quality(self.spark, self.data_dir, self.first_day, self.last_day)

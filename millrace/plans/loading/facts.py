@@ -178,7 +178,7 @@ def _outdated_lines(
         [first_month] = touched.agg(F.min(month_label("touched_from"))).first()
         facts = stored.where(among & (F.col("order_month") >= F.lit(first_month)))
         is_later = F.col("order_day") >= F.col("touched_from")
-        outdated = outdated.union(
-            lookup_join(facts, touched, dimension.spec.key, "left_semi", where=is_later, hot_in=facts)
-        )
+        key = dimension.spec.key
+        concerned = lookup_join(facts, touched, key, "left_semi", where=is_later, hot_in=facts)
+        outdated = outdated.union(concerned)
     return written_out(outdated.distinct())

@@ -28,8 +28,8 @@ def order_fulfilment_load(
 ) -> DataFrame:
     """Store one row per order with when it was paid, picked up and delivered, and its reviews.
 
-    Each source is reduced to one row per order before it is joined. A rerun rewrites only the months
-    in which an order's row has changed.
+    Each source is reduced to one row per order before it is joined. A rerun rewrites only the
+    months in which an order's row has changed.
     """
     orders = current_orders(spark, data_dir, "customer_id", "order_date", "status")
     milestones = [
@@ -39,10 +39,11 @@ def order_fulfilment_load(
     ]
     merged = reduce(lambda rows, more: rows.join(more, "order_id", "left"), milestones, orders)
     placed, delivered = F.col("order_date"), F.col("delivered_at")
+    minutes = F.when(delivered >= placed, minutes_between(placed, delivered))
     rows = merged.fillna(0, ["delivery_attempts", "reviews"]).select(
         *orders.columns,
         *["paid_at", "delivery_attempts", "picked_up_at", "delivered_at"],
-        F.when(delivered >= placed, minutes_between(placed, delivered)).alias("minutes_to_delivery"),
+        minutes.alias("minutes_to_delivery"),
         *["reviews", "avg_rating"],
         F.coalesce(month_label(placed), F.lit("undated")).alias("order_month"),
     )

@@ -85,7 +85,8 @@ def daily_mart_refresh(
 def product_figures(orders: DataFrame, data_dir: str, *, few_orders: bool = False) -> DataFrame:
     """Compute the mart's product columns for each ``order_day`` of some orders."""
     spark, dated = orders.sparkSession, orders.select("order_id", "order_day")
-    lines = lines_of(dated, data_dir, "product_id", "quantity", "total_price", few_orders=few_orders)
+    measures = ["product_id", "quantity", "total_price"]
+    lines = lines_of(dated, data_dir, *measures, few_orders=few_orders)
     sold = lines.groupBy("product_id", F.col("order_day").alias(DAY)).agg(
         F.sum("quantity").alias("units"), F.sum("total_price").alias("revenue")
     )

@@ -59,7 +59,8 @@ def first_order_days_since(
     )
     counts = all_of([F.col("order_date") < first_day, *checks])
     suspects = having_key(states.where(counts), orders, "customer_id", hot_in=states)
-    earlier = latest(having_key(states, suspects, "order_id", hot_in=states), "order_id", "updated_at")
+    their_states = having_key(states, suspects, "order_id", hot_in=states)
+    earlier = latest(their_states, "order_id", "updated_at")
     return lacking_key(first_days, earlier.where(counts), "customer_id")
 
 
@@ -144,7 +145,8 @@ class OrderAnalytics:
     def _newer_than_stored(self, batch: DataFrame) -> DataFrame:
         """Keep the new and changed orders, each with its ``former`` state if it has one."""
         stored = within_span_of(self.orders.read(batch.schema), batch, "order_id")
-        former = stored.select("order_id", F.struct("updated_at", "customer_id", DAY).alias("former"))
+        state = F.struct("updated_at", "customer_id", DAY)
+        former = stored.select("order_id", state.alias("former"))
         is_known = holds(F.col("updated_at") <= F.col("former.updated_at"))
         return batch.join(former, "order_id", "left").where(~is_known)
 

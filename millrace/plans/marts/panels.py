@@ -104,11 +104,12 @@ def monthly_panels(spark: SparkSession, folder: str) -> DataFrame:
     stars = F.floor("rating").cast("string")
     ratings = _panel(reviews.dropna(), "rating", F.col("feedback_month"), stars)
     ratings = ratings.agg(F.count("*").alias("tally"))
-    return union_by_name([countries, categories, ratings, _overview(daily_mart(spark, folder).read())])
+    overview = _overview(daily_mart(spark, folder).read())
+    return union_by_name([countries, categories, ratings, overview])
 
 
 def _panel(rows: DataFrame, name: str, month: Column, label: Column):
-    return rows.groupBy(month.alias("report_month"), F.lit(name).alias("panel"), label.alias("label"))
+    return rows.groupBy(*aliased({"report_month": month, "panel": F.lit(name), "label": label}))
 
 
 def _overview(mart: DataFrame) -> DataFrame:
@@ -120,4 +121,5 @@ def _overview(mart: DataFrame) -> DataFrame:
         for name, tally in tallies.items()
     ]
     months = mart.groupBy(month_label(DAY).alias("report_month"))
-    return months.agg(F.array(*figures).alias("figures")).select("report_month", F.inline("figures"))
+    summed = months.agg(F.array(*figures).alias("figures"))
+    return summed.select("report_month", F.inline("figures"))

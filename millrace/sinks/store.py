@@ -64,7 +64,7 @@ class Load:
         """Write this load's rows of a table; return ``rows`` and any other aggregates asked for.
 
         The ``helpers`` are columns that the aggregates may use but that are not stored. Turn
-        ``gather`` off to save a shuffle if there are so few partitions that every task may write all.
+        ``gather`` off to save a shuffle if partitions are so few that each task may write them all.
         """
         written = Observation()
         counts = aliased({"rows": F.count("*"), **figures})

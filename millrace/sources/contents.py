@@ -81,11 +81,11 @@ class FileContents:
     def stacked(self) -> DataFrame:
         """Return the records with their ``source_file`` and a text column for every header name.
 
-        The cells are picked into one array first, so that even thousands of names make a small plan.
+        The cells are picked into one array first, so that thousands of names make a small plan.
         """
         headers = self.rows.where(F.isnull("problem")).select("header").distinct()
         names = sorted(name for (name,) in headers.select(F.explode("header")).distinct().collect())
         wanted = F.from_json(F.lit(json.dumps(names)), "array<string>")
-        records = compute_once(self.records(), "cells", F.transform(wanted, lambda name: cell(name)))
+        records = compute_once(self.records(), "cells", F.transform(wanted, lambda n: cell(n)))
         stacked = records.selectExpr("file_path", *[f"cells[{n}]" for n in range(len(names))])
         return stacked.toDF(*distinct_names(["source_file", *names]))

@@ -190,7 +190,7 @@ def _empty_among(listed: DataFrame, root: str) -> DataFrame:
     uris = spark._jvm.scala.Predef.genericWrapArray(listed._jdf.inputFiles()).mkString(" ").split()
     scanned = listed.select("_metadata.file_path").toArrow()[0].to_pylist()
     paths = {unquote(uri.replace(":///", ":/")) for uri in uris} - set(map(unquote, scanned))
-    found = [(path[len(root) :].lstrip("/"), storage.modified_at(spark, path), b"") for path in paths]
+    found = [(p[len(root) :].lstrip("/"), storage.modified_at(spark, p), b"") for p in paths]
     return small_table(spark, found, FILES_SCHEMA)
 
 

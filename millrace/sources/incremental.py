@@ -79,7 +79,7 @@ class IncrementalExtract:
         return self.store.read_all("rows", schema)
 
     def runs(self) -> DataFrame:
-        """Return each run's row count, old mark and new mark; a lost one is rebuilt from its rows."""
+        """Return each run's row count, old mark and new mark, rebuilt from its rows if lost."""
         loads, runs = self.store.loads(), []
         stored = {run.run_no: run for run in self._reports(loads)}
         for load in loads:
@@ -97,7 +97,7 @@ class IncrementalExtract:
         reader = spark.read.schema(_RUNS_SCHEMA).option("ignoreCorruptFiles", True)
         found = reader.parquet(*folders).collect() if folders else []
         if len(found) < len(loads):
-            log.warning("cannot read %d of the marks in %s", len(loads) - len(found), self.store.root)
+            log.warning("cannot read %d marks in %s", len(loads) - len(found), self.store.root)
         return [ExtractRun(*row) for row in found]
 
     def _rebuilt(self, load: Load, old_mark: dt.datetime | None) -> ExtractRun:

@@ -81,7 +81,7 @@ class Service:
             raise ValueError("a service's address starts with http:// or https://")
 
     def for_pull(self, pull: dict) -> "Service":
-        """Return the service that answers one pull. Override it to give each pull its own account."""
+        """Return the service that answers one pull; override it to give each its own account."""
         return self
 
     def ask(self, row: dict) -> dict:
@@ -94,7 +94,8 @@ class Service:
         for attempt in itertools.count(1):
             answer, error = Answer(None, None), None
             try:
-                answer = Answer(*self.transport(self._request(row, parameters), self.timeout_seconds))
+                request = self._request(row, parameters)
+                answer = Answer(*self.transport(request, self.timeout_seconds))
             except Exception as failure:
                 error = repr(failure)
             is_last = attempt >= self.policy.max_tries or self.policy.settles(answer.status or 0)
@@ -200,7 +201,8 @@ def walk_pulls(
     """
     require_columns(pulls, ["pull_id", "paging"])
     unknown = F.lit(None).cast("int")
-    asked = pulls.withColumns({"request": _paging(page_limit), "page_no": unknown, "records": unknown})
+    added = {"request": _paging(page_limit), "page_no": unknown, "records": unknown}
+    asked = pulls.withColumns(added)
     walk = partial(_walk, service=service, max_pages=max_pages, envelope=envelope)
     return _as_log(_send(asked, service, walk, unlogged))
 

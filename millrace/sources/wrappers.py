@@ -57,7 +57,8 @@ def plain_json(text: ColumnOrName) -> Column:
     """
     line = F.btrim(F.translate(col(text), "\r\n", ""), F.lit(" \t"))
     pattern = _wrapper_pattern()
-    parsed = F.transform(F.regexp_extract_all(line, F.lit(pattern), 0), lambda t: F.try_parse_json(t))
+    matches = F.regexp_extract_all(line, F.lit(pattern), 0)
+    parsed = F.transform(matches, lambda match: F.try_parse_json(match))
     wrappers = F.transform(parsed, lambda value: _unwrapped(value))
     plain = F.transform(
         wrappers, lambda w: F.coalesce(F.to_json(_plain_value(w).cast("variant")), F.lit("null"))
@@ -84,7 +85,7 @@ def _members(value: Column) -> Column:
 def _unwrapped(value: Column) -> Column:
     """Return a wrapper's ``kind`` and ``text``; null for any other value."""
     texts = {kind: json_text(value, path) for kind, path in _TEXT_PATHS.items()}
-    readings = [F.when(text.isNotNull(), record(kind=kind, text=text)) for kind, text in texts.items()]
+    readings = [F.when(t.isNotNull(), record(kind=kind, text=t)) for kind, t in texts.items()]
     return F.when(F.size(_members(value)) == 1, F.coalesce(*readings))
 
 

@@ -52,7 +52,7 @@ def written_out(df: DataFrame) -> DataFrame:
 
 
 def bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Do :func:`written_out` in buckets of a key, so that a join on it never shuffles these rows."""
+    """Do :func:`written_out` in buckets of a key, so that no join on it shuffles these rows."""
     spark, name = df.sparkSession, f"millrace_{uuid.uuid4().hex}"
     df.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=output_folder(spark, None))
     table = spark.table(name)

@@ -106,12 +106,13 @@ class DailyDimension:
     def _unseen(
         self, daily: DataFrame, first_day: dt.date | None = None, last_day: dt.date | None = None
     ) -> DataFrame:
-        """Keep the daily states, all between the given days, that are later than the stored ones."""
+        """Keep the daily states, all between the given days, that are later than those stored."""
         spec, day = self.spec, self.versions.keys
         stored = self.store.read_all("states", daily.schema)
         seen = time_slice(stored, "effective_date", first_day, last_day)
         seen = seen.select(*cols(day), col(spec.order_by).alias("_seen"))
-        return lookup_join(daily, seen, day, "left_anti", where=col(spec.order_by) <= F.col("_seen"))
+        is_seen = col(spec.order_by) <= F.col("_seen")
+        return lookup_join(daily, seen, day, "left_anti", where=is_seen)
 
     def _revised(self, fresh: DataFrame) -> DataFrame:
         """Derive the versions of the fresh states' keys anew, and return those that differ.

@@ -130,7 +130,7 @@ def test_a_run_measures_all_its_sources_and_fills_the_whole_mart_row(spark, tmp_
             {"line_no": price, "product_id": 1, "price": price, "catalog_date": noon.date()}
             for price in (0, 2, 3)
         ],
-        raw_payloads=[answer | {"request_id": n, "body": b} for n, b in enumerate(["{}", "<html>"])],
+        raw_payloads=[answer | {"request_id": len(body), "body": body} for body in ("{}", "<p>")],
         landed_files=[
             {"file_path": f"deliveries/{n}/delivery_logs_20250602.csv", "file_bytes": content}
             for n, content in enumerate([log, b""])
@@ -146,4 +146,5 @@ def test_a_run_measures_all_its_sources_and_fills_the_whole_mart_row(spark, tmp_
         ("shop_orders", 1, 1),
     ]
     measures = ["total_orders", "total_products_sold", "total_page_views", "total_deliveries"]
-    assert rows(daily_mart(spark, f"{shop}/daily_run").read(measures)) == [(noon.date(), 1, 3, 1, 1)]
+    mart = daily_mart(spark, f"{shop}/daily_run")
+    assert rows(mart.read(measures)) == [(noon.date(), 1, 3, 1, 1)]

@@ -39,7 +39,8 @@ def test_an_answer_with_a_repeated_key_lands_unchanged(plain_session, tmp_path):
 )
 def test_a_file_of_140_megabytes_is_never_called_invalid(spark, records, expected):
     note = F.repeat(F.col("id").cast("string"), 140_000_000 // records)
-    listed = F.array_join(F.array_repeat(F.concat(F.lit('{"a":"'), note, F.lit('"}')), records), ",")
+    record = F.concat(F.lit('{"a":"'), note, F.lit('"}'))
+    listed = F.array_join(F.array_repeat(record, records), ",")
     content = F.concat(F.lit("["), listed, F.lit("]")).cast("binary")
-    files = spark.range(1).select(F.lit("large.json").alias("file_path"), content.alias("file_bytes"))
+    files = spark.range(1).select(F.lit("large.json"), content).toDF("file_path", "file_bytes")
     assert rows(read_json_files(files).rows.groupBy("problem").agg(F.count("record"))) == expected

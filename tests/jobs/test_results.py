@@ -65,7 +65,7 @@ def test_only_sales_with_an_id_can_be_repeats(spark, tmp_path):
     header = "transaction_id,product_name,quantity,price"
     sold = {"a": [",pen,1,5", ",cup,1,5", ",cup,1,5"], "b": ["7,pen,1,5", "7,cup,1,5", "7,cup,1,5"]}
     files = [
-        {"file_path": f"sales/{store}/20250601.csv", "file_bytes": "\n".join([header, *lines]).encode()}
+        {"file_path": f"sales/{store}/x.csv", "file_bytes": "\n".join([header, *lines]).encode()}
         for store, lines in sold.items()
     ]
     summary = plans.store_sales_summary(spark, write_tables(tmp_path, landed_files=files))

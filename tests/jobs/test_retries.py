@@ -60,7 +60,10 @@ def test_the_extract_goes_on_after_a_mark_is_lost(spark, tmp_path, damage):
 def test_a_held_row_is_released_once_when_the_database_can_mend_it(spark, tmp_path):
     # These customers are made up for the test.
     lines = [("a@shop.test", 30), ("nonsense", None), (None, 200)]
-    file = [{"line_no": n, "customer_id": n, "email": e, "age": a} for n, (e, a) in enumerate(lines)]
+    file = [
+        {"line_no": n, "customer_id": n, "email": email, "age": age}
+        for n, (email, age) in enumerate(lines)
+    ]
     known = [
         {"customer_id": n, "email": " B@Shop.test", "last_updated": dt.datetime(2025, 1, 1)}
         for n in (1, 2)

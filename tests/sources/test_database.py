@@ -77,8 +77,10 @@ def test_the_daily_and_incremental_extracts_read_live_orders(spark, target, empt
 
 def test_active_users_come_from_a_database(spark, target, empty_tables):
     users = [(n, n == 2, dt.datetime(2025, 6, 1)) for n in (1, 2)]
-    replace_staging(table("CUSTOMER_ID int, IS_ACTIVE boolean, LAST_UPDATED timestamp_ntz", *users), target)
-    assert values(plans.active_users_export(spark, empty_tables, source=target), "customer_id") == [2]
+    schema = "CUSTOMER_ID int, IS_ACTIVE boolean, LAST_UPDATED timestamp_ntz"
+    replace_staging(table(schema, *users), target)
+    exported = plans.active_users_export(spark, empty_tables, source=target)
+    assert values(exported, "customer_id") == [2]
 
 
 def test_the_customer_snapshot_is_staged_in_a_database(spark, target, odd_tables):

@@ -37,7 +37,7 @@ def test_find_keeps_or_drops_nested_fields():
 
 def test_plain_json_replaces_wrappers_and_keeps_all_else():
     wrapped = '{"a":[{"$oid":"1"}],"n":1.10,"t":{"$date":"2025-01-01T03:00:00+03:00"},"я":null}'
-    untouched = ['{"$oid":"top"}', r'{"a":"{\"$oid\":\"1\"}"}', '{"a":{"$oid":"1","b":{"$date":2}}}']
+    untouched = ['{"$oid":"top"}', r'{"a":"{\"$oid\":\"1\"}"}', '{"a":{"$oid":"","b":{"$date":2}}}']
     expected = {
         wrapped: '{"a":["1"],"n":1.10,"t":"2025-01-01T00:00:00","я":null}',
         ' {"a": {\n "$date" : "never" }}': '{"a": null}',

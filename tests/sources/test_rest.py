@@ -49,7 +49,8 @@ def test_tries_follow_the_policy_and_are_logged():
         return status, "{}"
 
     log = rest.fetch(table("endpoint string", *scripts), service(scripted))
-    outcomes = responses.retry_outcomes(log).join(log.drop("request_id", "wait_seconds"), "payload_id")
+    tries = log.drop("request_id", "wait_seconds")
+    outcomes = responses.retry_outcomes(log).join(tries, "payload_id")
     assert rows(outcomes, "endpoint", "attempts", "succeeded", "wait_seconds", "error") == [
         ("down", 3, False, 10, "TimeoutError('no answer')"),
         ("gone", 1, False, 0, None),
@@ -111,7 +112,8 @@ def test_only_web_addresses_are_services():
 
 @pytest.mark.parametrize("status", [200, 503])
 def test_an_answer_is_decoded_whatever_its_status(monkeypatch, status):
-    headers = email.message_from_string("Content-Type: text/plain; charset=windows-1251\nX-Per-Page: 5")
+    headers = email.message_from_string("Content-Type: text/plain; charset=windows-1251")
+    headers["X-Per-Page"] = "5"
     body, url = io.BytesIO("ответ".encode("cp1251")), "https://shop.test"
 
     def answer(request, timeout):

@@ -267,8 +267,11 @@ def store_sales_summary(data_dir):
             time = attempt(dt.datetime.fromisoformat, text("sale_date"))
             day = time.date() if time else day_in(path.split("/")[-1], "([0-9]{8})")
             quantity = integer(re.sub(r"\.0+$", "", (text("quantity") or "").strip()))
-            key = re.sub(r"^([0-9]+)\.0+$", r"\1", text("transaction_id") or "") or object()
-            sold = (key, text("product_name") or None), quantity, number(text("price"))
+            key, product = (
+                re.sub(r"^(-?[0-9]+)\.0+$", r"\1", text(name) or "")
+                for name in ("transaction_id", "product_name")
+            )
+            sold = (key or object(), product), quantity, number(text("price"))
             days[path.split("/")[1], day].add(sold)
     for key, sales in days.items():
         amounts = [
@@ -480,7 +483,8 @@ def warehouse_dashboard(data_dir):
         labels = {(v[f"{kind}_id"], v["effective_date"]): v[panel] or None for v in versions}
         for fact in facts:
             if since := fact[f"{kind}_since"]:
-                sales[month(fact["date_key"]), panel, labels[fact[f"{kind}_id"], since]].append(fact)
+                label = labels[fact[f"{kind}_id"], since]
+                sales[month(fact["date_key"]), panel, label].append(fact)
     for key, found in sales.items():
         yield *key, len({f["order_id"] for f in found}), sum(f["total_amount"] for f in found)
 
@@ -499,7 +503,7 @@ def warehouse_dashboard(data_dir):
         yield name, "overview", "total_orders", sums["total_orders"], sums["total_revenue"]
         returning = sums["unique_customers"] - sums["new_customers"]
         yield name, "overview", "returning_customers", returning, None
-        for label in ("total_products_sold", "total_page_views", "total_deliveries", "new_customers"):
+        for label in "total_products_sold total_page_views total_deliveries new_customers".split():
             yield name, "overview", label, sums[label], None
 
 

@@ -52,7 +52,8 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
 def rows_written(store: LoadStore, name: str) -> list[int]:
     """Count, without Spark, the rows that each load has written to a table."""
     folders = [Path(load.folder(name)) for load in store.loads()]
-    return [sum(pq.read_metadata(f).num_rows for f in folder.rglob("*.parquet")) for folder in folders]
+    files = [folder.rglob("*.parquet") for folder in folders]
+    return [sum(pq.read_metadata(file).num_rows for file in of_load) for of_load in files]
 
 
 def run_in_duckdb(statement: str, data_dir: str) -> pa.Table:
