@@ -60,7 +60,8 @@ def fit_trees(
         slopes = likely - labels, likely * (1 - likely)
         node = np.zeros(len(rows), np.int64)
         for width in 2 ** np.arange(depth):
-            feature, last_bin = _best_splits(_histograms(binned, node, slopes, width, bins), penalty)
+            histograms = _histograms(binned, node, slopes, width, bins)
+            feature, last_bin = _best_splits(histograms, penalty)
             level = slice(width - 1, 2 * width - 1)
             model.feature[tree, level] = feature
             model.threshold[tree, level] = edges[feature, last_bin]

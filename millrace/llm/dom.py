@@ -61,10 +61,10 @@ _HINT_WORDS = {
     Hint.SURROUND: """
         nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar
         masthead banner logo footer foot contentinfo copyright legal colophon disclaimer
-        sidebar side aside rail complementary widget related recommended trending popular teaser tags
+        sidebar side aside rail complementary widget related recommended trending popular teaser
         cookie cookies consent gdpr notice alert popup modal overlay dialog paywall
-        ad ads adv advert adverts advertisement advertising adsbygoogle adslot sponsor sponsored promo
-        form search login signup subscribe subscription newsletter share sharing social
+        ad ads adv advert adverts advertisement advertising adslot sponsor sponsored promo
+        form search login signup subscribe subscription newsletter share sharing social tags
         comment comments commentlist reply replies respond responses discussion disqus
     """,
 }

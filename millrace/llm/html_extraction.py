@@ -42,7 +42,7 @@ def fit_page_model(
 def extract_main_text(
     pages: DataFrame, model: Field, *, threshold: float = 0.5, html: str = "html"
 ) -> DataFrame:
-    """Add, or replace, ``text``: the blocks that are content with at least ``threshold`` probability.
+    """Add, or replace, ``text``: the blocks whose probability of content reaches ``threshold``.
 
     The blocks stand in page order, with character references decoded and one space for any run of
     white space or between two blocks. The article's title counts as content. A page that is null,

@@ -61,7 +61,8 @@ class KdTree:
             if at_leaf.any():
                 asking = active[at_leaf]
                 scores, ids = self._scan(queries[asking], node[at_leaf] - self.first_leaf)
-                scores[(scores < floors[asking, None]) | (ids == query_ids[asking, None])] = NO_SCORE
+                is_ruled_out = (scores < floors[asking, None]) | (ids == query_ids[asking, None])
+                scores[is_ruled_out] = NO_SCORE
                 _keep_best(best, asking, scores, ids)
                 np.maximum(floors, best[0, :, -1], out=floors)
         return best[0], best[1]

@@ -82,7 +82,8 @@ class PageTrees:
         is_labelled = self._on_page(self._holds(given != UNKNOWN))
         given[self.roots] = np.maximum(given[self.roots], BOILERPLATE)
         for nodes in self.levels[1:]:
-            given[nodes] = np.where(given[nodes] == UNKNOWN, given[self.parent[nodes]], given[nodes])
+            unlabelled = nodes[given[nodes] == UNKNOWN]
+            given[unlabelled] = given[self.parent[unlabelled]]
 
         is_article = self._is(Kind.ARTICLE)
         is_titled = is_article & self._holds(self._is(Kind.TITLE))
@@ -107,7 +108,8 @@ class PageTrees:
         holds_story = self._holds(is_article & holds_title)
         heads_area = (is_area | self._below(is_area)) & ~self._on_page(holds_story)
         last_title = self._best(is_title * np.arange(len(is_title)))
-        heads_text = (holds_title & self._below(is_article)) | (self._holds(last_title) & heads_area)
+        heads_text = holds_title & self._below(is_article)
+        heads_text |= self._holds(last_title) & heads_area
         is_header = (self._is(Kind.HEADER) | self._has(Hint.HEADER)) & ~heads_text
 
         opening = self._best(1.0 * (is_area | (is_title & ~self._below(is_header))))
@@ -117,7 +119,7 @@ class PageTrees:
         return self._is(Kind.SURROUND) | is_header | is_other
 
     def _density(self, counted: np.ndarray) -> np.ndarray:
-        """Measure the running text in a node: its paragraphs, its own, and some of its children's."""
+        """Measure a node's running text: its own, its paragraphs', and some of other children's."""
         is_text = self._is(Kind.TITLE, Kind.HEADING, Kind.PARAGRAPH, Kind.ITEM)
         chars = self.plain * counted
         passed = np.bincount(self.parent + 1, chars * np.where(is_text, 1, 0.6), len(chars) + 1)

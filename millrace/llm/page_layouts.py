@@ -55,7 +55,8 @@ class _Layout(random.Random):
         return f"<table><tr>{self.some(cell)}<tr>{middle}<tr>{self.some(cell)}</table>"
 
     def article(self) -> str:
-        return self.part(self.choice(["article", "article", "main"]), "post", self.story(), _CONTENT)
+        tag = self.choice(["article", "article", "main"])
+        return self.part(tag, "post", self.story(), _CONTENT)
 
     def story(self) -> str:
         tag = self.choice(["h1", "h1", "h1", "h2", None])
@@ -101,7 +102,8 @@ class _Layout(random.Random):
 
     def site_header(self) -> str:
         tag = self.choice(["div", "p"] if self.habit == "none" else ["div", "p", "h1"])
-        return self.part("header", "header", f"<{tag}>{self.filler(5)}</{tag}>{self.some(self.menu)}")
+        site_name = f"<{tag}>{self.filler(5)}</{tag}>"
+        return self.part("header", "header", site_name + self.some(self.menu))
 
     def notice(self) -> str:
         return self.part("div", "cookie-notice", f"<p>{self.filler(30)}</p><button>OK</button>")

@@ -58,7 +58,8 @@ def fit_quality_model(
     """
     rows = labelled.select(col(statistics).alias("row"), col(label).cast("double").alias("label"))
     usable = rows.where(F.col("label").isin(0, 1) & F.isnotnull("row"))
-    sample = training_sample(usable, F.xxhash64("row"), max_rows, row=col("row"), label=col("label"))
+    columns = {name: col(name) for name in usable.columns}
+    sample = training_sample(usable, F.xxhash64("row"), max_rows, **columns)
     matrix = as_matrix(sample["row"], len(STATISTICS))
     return fit_trees(matrix, np.asarray(sample["label"]), **options)
 

@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import col
-from millrace.llm.arrays import as_lists, as_matrix, as_struct, map_texts, matrix_rows, ranges, share
+from millrace.llm.arrays import (
+    as_lists,
+    as_matrix,
+    as_struct,
+    map_texts,
+    matrix_rows,
+    ranges,
+    share,
+)
 from millrace.llm.crf import BOILERPLATE, CONTENT, UNKNOWN, Field, Forest, fit_field
 from millrace.llm.line_counts import Lines, count_lines
 from millrace.llm.rows import training_sample, with_fields
@@ -30,7 +38,8 @@ def seed_labels(lines: Lines) -> np.ndarray:
     loudness = share(lines["upper"] + lines["digits"], lines["chars"])
     is_junk = (lines["words"] >= 3) & ((noise >= 0.4) | (loudness >= 0.6))
     is_prose = (lines["words"] >= 5) & (noise <= 0.15) & (loudness <= 0.25)
-    return np.select([is_junk | (lines["duplicates"] > 0), is_prose], [BOILERPLATE, CONTENT], UNKNOWN)
+    is_copy = lines["duplicates"] > 0
+    return np.select([is_junk | is_copy, is_prose], [BOILERPLATE, CONTENT], UNKNOWN)
 
 
 def fit_line_model(
@@ -106,8 +115,9 @@ def apply_quality_rules(
         )
 
     fields = [f"{name} bigint" for name in counts]
-    verdicts = "base_failed boolean, kept boolean, content_share double, content_lines array<boolean>"
-    return with_fields(docs, map_texts(judge, ", ".join([*fields, verdicts]), text))
+    fields += ["base_failed boolean", "kept boolean"]
+    fields += ["content_share double", "content_lines array<boolean>"]
+    return with_fields(docs, map_texts(judge, ", ".join(fields), text))
 
 
 def _features(lines: Lines) -> np.ndarray:

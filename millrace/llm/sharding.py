@@ -126,7 +126,8 @@ def _told_apart(hashed: DataFrame, crowded: DataFrame) -> DataFrame:
     order = [F.xxhash64(F.col("row").cast("string")), "tie"]
     numbered = with_running_total(marked.where(F.isnotnull("one")), "one", order, "hash")
     rehashed = numbered.withColumn("hash", _hash(F.col("hash"), F.col("below")))
-    return marked.where(F.isnull("one")).select(hashed.columns).union(rehashed.select(hashed.columns))
+    others = marked.where(F.isnull("one"))
+    return others.select(hashed.columns).union(rehashed.select(hashed.columns))
 
 
 def _sizes(hashed: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH texts AS MATERIALIZED (
-    SELECT doc_id, encode(coalesce(text, '')) AS raw, hex(raw) AS digits, octet_length(raw) AS n_bytes
+    SELECT doc_id, encode(coalesce(text, '')) AS raw, hex(raw) AS digits,
+        octet_length(raw) AS n_bytes
     FROM documents
 ),
 repeated AS (
@@ -19,7 +20,8 @@ gaps AS (
 ),
 before_last_run AS (
     SELECT doc_id, count(*) AS spans,
-        string_agg(digits[2 * coalesce(gap_start, 0) + 1 : 2 * gap_end], '' ORDER BY gap_end) AS head
+        string_agg(digits[2 * coalesce(gap_start, 0) + 1 : 2 * gap_end], '' ORDER BY gap_end)
+            AS head
     FROM gaps JOIN texts USING (doc_id)
     GROUP BY doc_id
 ),
@@ -28,7 +30,8 @@ kept AS (
         unhex(concat(head, digits[2 * coalesce(last_end, 0) + 1 :])) AS content
     FROM texts
     LEFT JOIN before_last_run USING (doc_id)
-    LEFT JOIN (SELECT doc_id, max(start) + 400 AS last_end FROM repeated GROUP BY doc_id) USING (doc_id)
+    LEFT JOIN (SELECT doc_id, max(start) + 400 AS last_end FROM repeated GROUP BY doc_id)
+        USING (doc_id)
 )
 SELECT doc_id, n_bytes, n_bytes - octet_length(content) AS n_removed, n_spans,
     sha256(content) AS kept_sha256

@@ -1,15 +1,17 @@
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS content,
         regexp_extract_all(content, '[^\x20\x09-\x0D]+') AS words,
-        [l FOR l IN string_split(content, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
+        [line FOR line IN string_split(content, chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ),
 windows AS (
     SELECT doc_id, place
     FROM (
         SELECT doc_id, place,
-            list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING)
-                AS phrase
+            list(word) OVER (
+                PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+            ) AS phrase
         FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split)
     )
     QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1

@@ -1,4 +1,4 @@
-"""The article is found in pages that the model has not seen. All pages are made up for the tests."""
+"""The article is found in pages that the model has not seen. All are made up for the tests."""
 
 import numpy as np
 import pytest
@@ -25,7 +25,8 @@ LAYOUTS = {
         cookies.</p></div><div class="page has-sidebar"><div class="entry-content">{STORY}</div>
         <div class="sidebar"><p>{OPINION}</p></div></div><div class="footer">Imprint</div>""",
     "no telling markup": f"""<div class="x1">{LINKS}</div><div class="x2">Buy two, pay one.</div>
-        <div class="x3">{STORY}</div><div class="x4"><h3>More</h3>{LINKS}</div><div>Imprint</div>""",
+        <div class="x3">{STORY}</div><div class="x4"><h3>More</h3>{LINKS}</div>
+        <div>Imprint</div>""",
     "layout table": f"""<table><tr><td>{LINKS}<td>{STORY}<td>Buy two, pay one.
         <tr><td colspan=3>Imprint</table>""",
     "long comments": f"""<article>{STORY}</article><section id="comments"><h2>Replies</h2>
@@ -36,7 +37,7 @@ LAYOUTS = {
         <p>{FIRST}</p><div class="ad-slot">Buy two, pay one.</div><p>At last.</p><form><p>Get our
         letter</p><button>Send</button></form><p>{SECOND}</p><p hidden>Secret</p>
         <footer>Filed under mills</footer><div class="comments"><p>{OPINION}</p></div></article>""",
-    "a form around the page": f"<form><div>{LINKS}</div><div>{STORY}</div><div>Imprint</div></form>",
+    "a form around it all": f"<form><div>{LINKS}</div><div>{STORY}</div><div>Imprint</div></form>",
     "no container": f"<body><nav>{LINKS}</nav>{STORY}<footer>Imprint</footer>",
     "scripts": f"""<!DOCTYPE html><TITLE>Tab</TITLE><style>p>b{{}}</style><!-- <p>note</p> -->
         <ARTICLE data-x="a>b"><script>var end = "</p></article>";</script>{STORY}""",

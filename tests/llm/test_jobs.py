@@ -109,6 +109,7 @@ def test_held_out_rows_are_predicted_well_and_teach_nothing(
 
     hidden = set(values(held_out, "doc_id"))
     tables = {name: stored_rows(sample_tables, name) for name in ("documents", "labels")}
-    tables[table] = [row | {truth: wrong} if row["doc_id"] in hidden else row for row in tables[table]]
+    for row in tables[table]:
+        row[truth] = wrong if row["doc_id"] in hidden else row[truth]
     spoiled = {name: [[row[c] for c in SCHEMAS[name]] for row in tables[name]] for name in tables}
     assert_same_rows(job(spark, write_corpus(tmp_path, **spoiled)), rows(predicted))

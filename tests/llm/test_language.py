@@ -45,7 +45,7 @@ def test_padding_changes_no_probability():
 
 
 def test_unseen_texts_are_named_by_the_order_of_their_letters(model):
-    unseen = [(prose(n, 12, parts), name) for name, parts in LANGUAGES.items() for n in range(50, 60)]
+    unseen = [(prose(n, 12, LANGUAGES[name]), name) for name in LANGUAGES for n in range(50, 60)]
     named = identify_language(scattered("text string, lang string", unseen), model)
     assert model.languages == tuple(LANGUAGES)
     assert all(lang == found and score > 0.6 for lang, found, score in rows(named.drop("text")))
@@ -69,4 +69,5 @@ def test_texts_without_letters_are_undetermined(model):
 
 def test_without_examples_everything_is_undetermined():
     unlabelled = scattered("text string, lang string", [("words", None)])
-    assert rows(identify_language(unlabelled, fit_language_model(unlabelled))) == [("words", None, "und", 0)]
+    named = identify_language(unlabelled, fit_language_model(unlabelled))
+    assert rows(named) == [("words", None, "und", 0)]

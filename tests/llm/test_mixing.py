@@ -14,7 +14,7 @@ TAKEN = "sum(size * copies)"
 
 def test_the_excess_of_full_sources_is_shared_again():
     sizes = {"B": 10, "a": 30, "é": 100, None: 60}
-    docs = scattered(SCHEMA, [(n, "word", name) for name, size in sizes.items() for n in range(size)])
+    docs = scattered(SCHEMA, [(n, "word", name) for name in sizes for n in range(sizes[name])])
     mixed = mix_sources(docs, [5, 2, 1], budget=1.5)
     # Of 300 words, B and a fill up first, and then null, which weighs 5 again.
     assert_same_rows(
@@ -46,9 +46,10 @@ def test_better_documents_are_drawn_more_often_and_no_task_sorts_a_source(spark,
 
 
 def test_odd_rows_are_all_returned():
-    given = [(doc_id, text, None if n % 2 else "listed") for n, (doc_id, text) in enumerate(ODD_DOCUMENTS)]
-    docs = with_clashes(scattered(SCHEMA, [*given, (99, "word", "unlisted")]), "size", "_band", "_key")
-    quality = F.element_at(F.lit([0.0, -1.0, float("nan"), float("inf")]), (F.col("doc_id") % 4 + 1).cast("int"))
+    given = [(*row, None if n % 2 else "listed") for n, row in enumerate(ODD_DOCUMENTS)]
+    docs = scattered(SCHEMA, [*given, (99, "word", "unlisted")])
+    docs = with_clashes(docs, "size", "_band", "_key")
+    quality = F.lit([0.0, -1.0, float("nan"), float("inf")])[F.col("doc_id") % 4]
     mixed = mix_sources(docs, {"listed": 1, None: 1}, budget=9, quality=quality)
     sizes = [(doc_id, len((text or "").encode().split())) for doc_id, text, _ in given]
     assert_same_rows(

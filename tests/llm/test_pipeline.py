@@ -52,7 +52,8 @@ def test_the_mix_repeats_documents_and_the_ids_spell_it(stages):
     assert len(mixed) == pytest.approx(1.5 * 32, abs=3)
     assert all(mixed.count(doc_id) == 2 for doc_id in range(0, 30, 3))
     decoded = decode_documents(stages[5], jobs.corpus_ranks())
-    assert rows(decoded.selectExpr("doc_id", "string(decoded)")) == rows(stages[4], "doc_id", "text")
+    spelled = decoded.selectExpr("doc_id", "string(decoded)")
+    assert rows(spelled) == rows(stages[4], "doc_id", "text")
 
 
 def test_odd_and_empty_tables_run_through(spark, odd_corpus, empty_corpus):

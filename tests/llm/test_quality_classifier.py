@@ -18,7 +18,8 @@ def test_trees_learn_a_ring_and_agree_with_a_plain_walk():
     def walk(point: np.ndarray, tree: int) -> float:
         node, inner = 0, model.feature.shape[1]
         while node < inner:
-            node = 2 * node + (2 if point[model.feature[tree, node]] > model.threshold[tree, node] else 1)
+            is_above = point[model.feature[tree, node]] > model.threshold[tree, node]
+            node = 2 * node + (2 if is_above else 1)
         return model.leaf_value[tree, node - inner]
 
     margins = [model.base + sum(walk(p, tree) for tree in range(60)) for p in points[:20]]
@@ -35,8 +36,10 @@ def test_unseen_and_odd_texts_get_scores():
         return prose(n) if n % 2 else prose(n).replace(" ", " $$ ")
 
     odd_labels = [(None, 0), ("", 0), (prose(1), None), (prose(2), 7)]
-    labelled = scattered("text string, label int", [(example(n), n % 2) for n in range(80)] + odd_labels)
-    score = quality_score(fit_quality_model(labelled, text_statistics(), "label"), text_statistics())
+    examples = [(example(n), n % 2) for n in range(80)]
+    labelled = scattered("text string, label int", examples + odd_labels)
+    model = fit_quality_model(labelled, text_statistics(), "label")
+    score = quality_score(model, text_statistics())
     unseen = rows(documents([(n, example(n)) for n in range(100, 140)]), "doc_id", score)
     assert all(round(value) == n % 2 for n, value in unseen)
     odd = rows(documents(ODD_DOCUMENTS), "text", score)

@@ -30,7 +30,8 @@ def plain_counts(text: str) -> tuple[int, ...]:
 def junk(seed: int, words: int = 60) -> str:
     """Deliberately spoil made-up prose in one of three ways."""
     text = prose(seed, words)
-    return [text.replace(" ", " | "), text.replace(" ", "### "), text.upper().replace(" ", "!! ")][seed % 3]
+    spoilt = [text.replace(" ", " | "), text.replace(" ", "### "), text.upper().replace(" ", "!! ")]
+    return spoilt[seed % 3]
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +71,8 @@ def test_base_rules_hold_at_their_limits(model):
 def test_unseen_junk_goes_and_unseen_prose_stays(model):
     unseen = [(n, junk(n) if n % 2 else prose(n)) for n in range(1000, 1060)]
     judged = apply_quality_rules(documents(unseen), model)
-    assert rows(judged, "doc_id", "base_failed", "kept") == [(n, False, n % 2 == 0) for n, _ in unseen]
+    expected = [(n, False, n % 2 == 0) for n, _ in unseen]
+    assert rows(judged, "doc_id", "base_failed", "kept") == expected
 
 
 def test_the_share_of_content_decides(model):
@@ -87,5 +89,6 @@ def test_the_share_of_content_decides(model):
 
 
 def test_a_model_without_examples_leaves_it_to_the_base_rules():
-    judged = apply_quality_rules(documents([(1, junk(1)), (2, "short")]), fit_line_model(documents([])))
+    untrained = fit_line_model(documents([]))
+    judged = apply_quality_rules(documents([(1, junk(1)), (2, "short")]), untrained)
     assert rows(judged, "doc_id", "kept") == [(1, True), (2, False)]

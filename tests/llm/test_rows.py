@@ -18,5 +18,6 @@ def test_a_sample_is_bounded_per_class_and_ignores_partitioning(spark):
 
 
 def test_too_many_classes_are_refused(spark):
+    df = spark.range(MAX_CLASSES + 1)
     with pytest.raises(ValueError, match="classes"):
-        training_sample(spark.range(MAX_CLASSES + 1), F.xxhash64("id"), 1, F.col("id"), n=F.col("id"))
+        training_sample(df, F.xxhash64(df.id), 1, df.id, n=df.id)

@@ -23,7 +23,8 @@ def plain_best(queries: list[tuple], vectors: list[tuple], k: int) -> list[tuple
 
 
 @pytest.mark.parametrize(
-    ("count", "width", "spread"), [(1, 2, 9), (9, 1, 9), (500, 3, 2), (500, 20, 50), (300, 4, 2**30)]
+    ("count", "width", "spread"),
+    [(1, 2, 9), (9, 1, 9), (500, 3, 2), (500, 20, 50), (300, 4, 2**30)],
 )
 def test_one_tree_is_exact_with_ties_and_huge_scores(count, width, spread):
     random = np.random.default_rng(count)
@@ -53,9 +54,8 @@ def test_shards_and_blocks_change_no_result(like_a_cluster, rows_per_task):
     vectors = list(enumerate(np.random.default_rng(1).integers(-3, 3, (130, 4)).tolist()))
     vectors += [(n, [2, 2, 2, 2]) for n in range(130, 200)]
     table = scattered(SCHEMA, vectors)
-    found = top_inner_products(
-        table.where("vec_id % 10 = 0"), table, 8, shard_rows=rows_per_task, block_rows=rows_per_task, leaf_size=4
-    )
+    sizes = {"shard_rows": rows_per_task, "block_rows": rows_per_task, "leaf_size": 4}
+    found = top_inner_products(table.where("vec_id % 10 = 0"), table, 8, **sizes)
     assert_same_rows(scalable(found), plain_best(vectors[::10], vectors, 8))
 
 

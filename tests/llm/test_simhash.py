@@ -19,7 +19,8 @@ def plain_fingerprint(text: str | None) -> int:
     words = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[n : n + 3]) for n in range(max(len(words) - 2, bool(words)))]
     hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
-    return signed(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)))
+    bits = [bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes)]
+    return signed(sum(1 << bit for bit in bits))
 
 
 def signed(value: int) -> int:
@@ -27,7 +28,8 @@ def signed(value: int) -> int:
 
 
 def close_pairs(prints, budget: int) -> list[tuple[int, int]]:
-    return [(a, b) for a, b in combinations(sorted(prints), 2) if ((a ^ b) % 2**64).bit_count() <= budget]
+    pairs = combinations(sorted(prints), 2)
+    return [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= budget]
 
 
 def groups_of(nodes, links) -> dict[int, frozenset]:
@@ -77,10 +79,11 @@ def test_groups_are_led_by_their_least_id(like_a_cluster):
     assert max(map(len, group.values())) > 2
 
     def leader(value: int) -> int | None:
-        return min((n for n, other in prints if other in group[value] and n is not None), default=None)
+        ids = {doc_id for doc_id, other in prints if other in group[value]}
+        return min(ids - {None}, default=None)
 
     grouped = near_duplicate_groups(with_clashes(documents(given), "id", "fingerprint"))
-    assert_same_rows(scalable(grouped), [(doc_id, value, leader(value)) for doc_id, value in prints])
+    assert_same_rows(scalable(grouped), [(n, value, leader(value)) for n, value in prints])
 
 
 def test_exactly_one_row_of_each_group_stays():
