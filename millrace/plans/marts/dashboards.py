@@ -28,7 +28,6 @@ from millrace.plans.tables import (
     current_products,
     dated_orders,
     lines_of,
-    order_lines,
     read_table,
     with_product,
 )

@@ -3,10 +3,10 @@
 import datetime as dt
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import record
+from millrace.functions.columns import aliased, record
 from millrace.functions.dates import month_label
 from millrace.functions.numbers import money_total, total
 from millrace.functions.text import null_if_in
@@ -108,7 +108,7 @@ def monthly_panels(spark: SparkSession, folder: str) -> DataFrame:
     return union_by_name([countries, categories, ratings, overview])
 
 
-def _panel(rows: DataFrame, name: str, month: Column, label: Column):
+def _panel(rows: DataFrame, name: str, month: Column, label: Column) -> GroupedData:
     return rows.groupBy(*aliased({"report_month": month, "panel": F.lit(name), "label": label}))
 
 
