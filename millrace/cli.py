@@ -1,4 +1,4 @@
-"""Run one of the shop's jobs and show the first rows of its result."""
+"""Run one job and show the first rows of its result."""
 
 import argparse
 import datetime as dt
@@ -16,7 +16,9 @@ from millrace.sinks.exports import export_parquet
 from millrace.sources.csv_input import CsvInput
 from millrace.sources.rest import Service
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Jobs = dict[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {
     name: getattr(package, name) for package in (plans, streaming) for name in package.__all__
 }
 
@@ -35,11 +37,11 @@ _OPTION_TYPES: dict[Any, dict[str, Any]] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """Make one command per job, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="millrace", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter, kind in _parameters(job):
@@ -59,12 +61,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run the job that the arguments name."""
-    given = build_parser().parse_args(argv)
+    given = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
-    job, options = JOBS[given.job], {}
+    job, options = jobs[given.job], {}
     for parameter, kind in _parameters(job):
         value = getattr(given, parameter.name)
         if kind is CsvInput and value is not None:
