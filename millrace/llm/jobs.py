@@ -144,6 +144,23 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        bpe_round_trip,
+        page_main_text,
+        document_shards,
+        line_quality_rules,
+        language_id,
+        simhash_groups,
+        source_mix,
+        repeated_passages,
+        nearest_embeddings,
+        quality_scores,
+    )
+}
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 

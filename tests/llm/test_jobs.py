@@ -3,12 +3,15 @@
 import hashlib
 import html
 import re
+import runpy
+from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from millrace import cli
 from millrace.llm import jobs
 from millrace.llm.statements import statement
 from tests.llm.corpus import ODD_DOCUMENTS, SCHEMAS, write_corpus
@@ -16,26 +19,15 @@ from tests.llm.test_bpe import library_encoder
 from tests.support.plans import scalable
 from tests.support.tables import assert_same_rows, check_each, rows, stored_rows, values
 
-PER_ROW_JOBS = [
-    jobs.bpe_round_trip,
-    jobs.page_main_text,
-    jobs.document_shards,
-    jobs.line_quality_rules,
-    jobs.language_id,
-    jobs.simhash_groups,
-    jobs.source_mix,
-    jobs.repeated_passages,
-    jobs.quality_scores,
-]
-
 
 def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-@pytest.mark.parametrize("job", [*PER_ROW_JOBS, jobs.nearest_embeddings])
+@pytest.mark.parametrize("job", jobs.JOBS.values())
 def test_odd_and_empty_tables_lose_no_row(spark, odd_corpus, empty_corpus, job):
-    expected = {odd_corpus: len(ODD_DOCUMENTS) if job in PER_ROW_JOBS else 1, empty_corpus: 0}
+    odd_rows = 1 if job is jobs.nearest_embeddings else len(ODD_DOCUMENTS)
+    expected = {odd_corpus: odd_rows, empty_corpus: 0}
 
     def check(folder: str) -> None:
         assert len(rows(scalable(job(spark, folder)))) == expected[folder]
@@ -113,3 +105,20 @@ def test_held_out_rows_are_predicted_well_and_teach_nothing(
         row[truth] = wrong if row["doc_id"] in hidden else row[truth]
     spoiled = {name: [[row[c] for c in SCHEMAS[name]] for row in tables[name]] for name in tables}
     assert_same_rows(job(spark, write_corpus(tmp_path, **spoiled)), rows(predicted))
+
+
+def test_jobs_run_from_the_command_line(spark, odd_corpus, tmp_path):
+    saved = str(tmp_path / "matches")
+    arguments = ["--data-dir", odd_corpus, "--query-every", "1", "--save", saved]
+    cli.main(["nearest_embeddings", *arguments], jobs.JOBS)
+    assert rows(spark.read.parquet(saved)) == [(0, 1, 1, 2048), (1, 1, 0, 2048)]
+
+
+def test_the_guide_lists_every_job_and_its_example_runs(spark, sample_tables, tmp_path):
+    guide = Path(jobs.__file__).with_name("README.md").read_text()
+    assert all(f"| `{name}` |" in guide for name in jobs.JOBS)
+    [example] = re.findall(r"```python\n(.*?)```", guide, re.DOTALL)
+    code = example.replace("/data/corpus", sample_tables).replace("/data/out", str(tmp_path))
+    (tmp_path / "example.py").write_text(code)
+    shards = runpy.run_path(str(tmp_path / "example.py"), {"spark": spark})["shards"]
+    assert set(values(shards.rows, "source")) == {"src0", "src1"}
