@@ -3,7 +3,7 @@
 1. Texts are exploded into their words, a block of documents at a time. A block lists each of its
    distinct words once, and notes for every position which of them stands there.
 2. The words are shuffled by their hash, so that equal words of all blocks meet, and are encoded.
-3. The ids are joined back to their blocks, where the positions put them in order.
+3. The ids are joined back to their blocks, whose positions never move and now put them in order.
 
 A frequent word thus travels once per block, not once per use, and no word is a hot key. The words
 that one block sends to one bucket share a row, and words, positions and ids are all compressed: a
@@ -24,13 +24,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import StructType
 
-from millrace.functions.columns import col, cols
+from millrace.functions.columns import col
 from millrace.llm.arrays import as_lists, byte_sizes, offsets_of, raw_bytes, slices, text_or_empty
 from millrace.llm.vocabulary import SPLIT_PATTERN, Ranks, check_ranks, encode_word
-from millrace.operators.frames import other_columns, small_table
-from millrace.storage import written_out
+from millrace.storage import bucketed
 
 UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
 # A task remembers this many words. Beyond that, too few buckets cost time but not memory.
@@ -61,7 +60,8 @@ def encode_documents(
     texts = docs.select(col(doc_id), F.make_valid_utf8(text_or_empty(text))).toDF("id", "text")
     exploded = _explode(texts, pattern, block_bytes, buckets)
     # Once written, a block keeps its number and its positions even if a task is run again.
-    blocks = written_out(exploded.withColumn("block", F.monotonically_increasing_id()))
+    numbered = exploded.withColumn("block", F.monotonically_increasing_id())
+    blocks = bucketed(numbered, "block", buckets)
     parcels = blocks.select("block", F.inline("parcels")).repartitionById(buckets, "bucket")
     replies = _encode(parcels, ranks).groupBy("block")
     replies = replies.agg(F.collect_list(F.struct("bucket", "sizes", "tokens")).alias("replies"))
@@ -72,23 +72,25 @@ def encode_documents(
 def decode_documents(encoded: DataFrame, ranks: Ranks, token_ids: str = "token_ids") -> DataFrame:
     """Replace each row's ids by ``decoded``, the bytes of their tokens, without a shuffle.
 
-    The ids are exploded and joined to the broadcast table of token bytes. Such a join keeps the
-    order of its rows, so a document's tokens arrive one after the other and are simply appended.
+    The ids are joined to the table of token bytes. That table is bounded, so it is sent to every
+    task, which probes it with the ids of a whole batch at once and cuts the matches into documents.
     Null or no ids give no bytes, and an id that is null or not in ``ranks`` gives U+FFFD.
     """
     check_ranks(ranks)
-    table = small_table(encoded.sparkSession, ranks.items(), "token binary, token_id int")
-    others = F.struct(*cols(other_columns(encoded, token_ids, "decoded")), F.lit(0).alias("decoded"))
-    tokens = encoded.select(others, F.posexplode_outer(col(token_ids)))
-    joined = tokens.toDF("row", "place", "token_id").join(F.broadcast(table), "token_id", "left")
-    unknown = F.when(F.isnull("place"), F.lit(b"")).otherwise(F.lit(UNKNOWN_TOKEN))
-    spelled = joined.select(
-        F.when(F.zeroifnull("place") == 0, F.col("row")).alias("row"),
-        F.coalesce("token", unknown).alias("token"),
-    )
-    schema = StructType([spelled.schema["row"]]).add("bytes", BinaryType())
-    rows = spelled.mapInArrow(_append_tokens, schema)
-    return rows.select(F.col("row").withField("decoded", F.col("bytes")).alias("row")).select("row.*")
+    table = pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
+
+    def spell(documents: pa.ListArray) -> pa.Array:
+        matches = pc.index_in(documents.flatten(), table["id"])
+        data, offsets = raw_bytes(table["bytes"].take(matches).fill_null(UNKNOWN_TOKEN))
+        ends = offsets[np.cumsum(documents.value_lengths())]
+        return pa.array([part.tobytes() for part in np.split(data, ends[:-1])], pa.binary())
+
+    def decode(documents: pa.Array) -> pa.Array:
+        sizes = np.asarray(documents.value_lengths())
+        return pa.concat_arrays([spell(documents[part]) for part in slices(sizes)])
+
+    decoded = F.arrow_udf(decode, "binary")(F.coalesce(col(token_ids), F.array()))
+    return encoded.withColumn("decoded", decoded).drop(token_ids)
 
 
 def _explode(texts: DataFrame, pattern: str, block_bytes: int, buckets: int) -> DataFrame:
@@ -187,23 +189,6 @@ def _reassemble_block(block: pa.StructScalar) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"id": block["ids"].values[part], "token_ids": token_ids})
 
 
-def _append_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the tokens from each row that is not null up to the next; they may span batches."""
-    open_rows, open_bytes = [], bytearray()
-    for batch in batches:
-        data, offsets = raw_bytes(batch["token"])
-        starts = offsets[:-1][np.asarray(batch["row"].is_valid())]
-        rest, *begun = (part.tobytes() for part in np.split(data, starts))
-        open_bytes += rest
-        if begun:
-            rows = pa.concat_arrays([*open_rows, batch["row"].drop_null()])
-            ended = [open_bytes] * len(open_rows) + begun[:-1]
-            yield pa.record_batch({"row": rows[:-1], "bytes": pa.array(ended, pa.binary())})
-            open_rows, open_bytes = [rows[-1:]], bytearray(begun[-1])
-    for row in open_rows:
-        yield pa.record_batch({"row": row, "bytes": pa.array([open_bytes], pa.binary())})
-
-
 def _pack(numbers: list[int] | np.ndarray) -> bytes:
     """Compress small numbers, all their lowest bytes first, then the next higher ones, and so on."""
     planes = np.asarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T

@@ -49,8 +49,8 @@ def test_ids_do_not_depend_on_how_texts_fall_into_blocks(ranks, like_a_cluster,
     )
 
 
-def test_decoding_restores_texts_that_span_batches(ranks, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+def test_decoding_restores_every_byte(ranks, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     decoded = decode_documents(encode_documents(documents(ODD_DOCUMENTS), ranks), ranks)
     assert_same_rows(decoded, [(doc_id, (text or "").encode()) for doc_id, text in ODD_DOCUMENTS])
 
@@ -66,8 +66,7 @@ def test_odd_ids_decode_without_a_shuffle_and_other_columns_stay():
         (4, "h���".encode()),
     ]
     assert set(rows(decoded, "row", "token")) == {("own", "own")}
-    assert "BroadcastHashJoin" in plan_of(decoded)
-    assert "hashpartitioning" not in plan_of(decoded)
+    assert "Exchange" not in plan_of(decoded)
 
 
 def test_bytes_that_are_not_utf8_are_replaced(spark):
