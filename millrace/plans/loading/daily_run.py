@@ -30,7 +30,7 @@ from millrace.plans.validation.monitoring import daily_quality
 from millrace.quality.checks import split_valid
 from millrace.quality.metrics import quality_by_group
 from millrace.session import run_together
-from millrace.sinks.partitions import many_writers, write_partitions
+from millrace.sinks.partitions import write_partitions
 from millrace.sinks.store import NULL_PARTITION, Load, LoadStore
 from millrace.sources.archives import decompress
 from millrace.sources.contents import is_record
@@ -55,8 +55,7 @@ def daily_shop_run(
     own days, so a rerun or a restart loads nothing twice and takes in late corrections.
     """
     folder = f"{output_folder(spark, output_dir)}/daily_run"
-    with many_writers(spark):
-        return DailyRun(spark, data_dir, folder, first_day, last_day).run()
+    return DailyRun(spark, data_dir, folder, first_day, last_day).run()
 
 
 @dataclass(frozen=True)
@@ -138,7 +137,7 @@ class DailyRun:
             for name, (rows, checks) in checked.items()
         ]
         tables = daily_quality(self.spark, self.data_dir, self.first_day, self.last_day)
-        history = union_by_name([tables, *measured])
+        history = written_out(union_by_name([tables, *measured]))
         write_partitions(history, f"{self.folder}/quality_history", "run_date")
 
     def _load_star_schema(self, orders: DataFrame) -> DataFrame:

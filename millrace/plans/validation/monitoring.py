@@ -17,7 +17,7 @@ from millrace.quality.metrics import column_gaps, quality_by_group
 from millrace.quality.profile import freshness
 from millrace.sinks.partitions import write_partitions
 from millrace.sources.documents import collection_size
-from millrace.storage import checkpoint, output_folder
+from millrace.storage import output_folder, written_out
 
 DATABASE_TABLES = ("shop_customers", "shop_orders", "order_items")
 COLLECTIONS = ("web_events", "feedback_docs")
@@ -78,7 +78,7 @@ def quality_history(
 
     The history has one folder per run date, and a run replaces only the dates in its range.
     """
-    history = checkpoint(daily_quality(spark, data_dir, first_day, last_day))
+    history = written_out(daily_quality(spark, data_dir, first_day, last_day))
     write_partitions(history, f"{output_folder(spark, output_dir)}/quality_history", "run_date")
     return history.drop("error_details")
 

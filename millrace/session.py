@@ -1,8 +1,7 @@
 """Start a Spark session and overlap independent actions on it."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,6 +18,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def build_session(
@@ -26,19 +26,11 @@ def build_session(
 ) -> SparkSession:
     """Return a session with the recommended settings; ``spark-submit`` may supply the master."""
     builder = SparkSession.builder.appName("millrace").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
-
-
-@contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Tune the session until the ``with`` block ends; a block that finds it tuned leaves it so."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before != value:
-            spark.conf.set(key, before)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # Left alone, Spark lists many files or folders with one task for each.
+    tasks = spark.conf.get(_LISTING_TASKS, str(4 * spark.sparkContext.defaultParallelism))
+    spark.conf.set(_LISTING_TASKS, tasks)
+    return spark
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,30 +1,24 @@
 """Parquet folders with one sub-folder per source, day or other partition."""
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import storage
 from millrace.functions.columns import Names, as_list, cols
 from millrace.operators.joins import lacking_key
-from millrace.session import setting
+from millrace.operators.skew import is_small
 
 
 def clustered(df: DataFrame, by: Names) -> DataFrame:
     """Gather rows by partition before a write, so that files are few and of even size.
 
-    Unlike ``repartition``, rebalancing splits a large partition over several writers.
-    """
-    return df.hint("rebalance", *cols(by)) if as_list(by) else df
-
-
-def many_writers(spark: SparkSession) -> AbstractContextManager[None]:
-    """Share even small tables among all cores while the ``with`` block runs.
-
-    Writing a year of small daily partitions takes its time per file, not per byte, but by their
-    size Spark would leave them all to one task.
+    Rebalancing splits a large partition over several writers. It would leave a small table to one
+    task, though its time goes by files and not by bytes, so that is dealt out over all cores.
     """
-    return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    if not as_list(by):
+        return df
+    if is_small(df):
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *cols(by))
+    return df.hint("rebalance", *cols(by))
 
 
 def write_partitions(df: DataFrame, folder: str, by: Names, overwrite: bool = True) -> None:
@@ -38,5 +32,4 @@ def write_partitions(df: DataFrame, folder: str, by: Names, overwrite: bool = Tr
     if not overwrite and storage.exists(spark, folder):
         df = lacking_key(df, spark.read.schema(df.schema).parquet(folder), by, match_nulls=True)
     writer = clustered(df, by).write.option("partitionOverwriteMode", "dynamic")
-    with many_writers(spark):
-        writer.parquet(folder, mode="overwrite", partitionBy=as_list(by))
+    writer.parquet(folder, mode="overwrite", partitionBy=as_list(by))
