@@ -31,10 +31,13 @@ class Pieces(NamedTuple):
     recurs: np.ndarray
 
 
-def cut_pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> Pieces:
-    """Cut the texts that lie between ``offsets`` in ``data``, for windows of ``length`` bytes."""
+def cut_pieces(data: np.ndarray, offsets: np.ndarray, length: int, width: int) -> Pieces:
+    """Cut the texts that lie between ``offsets`` in ``data``, for windows of ``length`` bytes.
+
+    An anchor stands for ``width`` bytes. Wider ones are shared less often, but make more pieces.
+    """
     found = [
-        _anchor_runs(data[start : start + _HASHES_AT_ONCE + length - 1], start, length)
+        _anchor_runs(data[start : start + _HASHES_AT_ONCE + length - 1], start, length, width)
         for start in range(0, len(data) - length + 1, _HASHES_AT_ONCE)
     ]
     run_start, anchor, last_arrival = np.hstack([np.empty((3, 0), np.int64), *found])
@@ -54,9 +57,8 @@ def cut_pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> Pieces:
     return Pieces(text[inside], start, size[inside], anchor[run], last_arrival[run] > start)
 
 
-def _anchor_runs(data: np.ndarray, offset: int, length: int) -> np.ndarray:
+def _anchor_runs(data: np.ndarray, offset: int, length: int, width: int) -> np.ndarray:
     """Return each run's first window, its anchor, and its last window that ends in the anchor."""
-    width = max(length // 3, 1)
     hashes = data.astype(np.uint64)
     for step in _doubling_steps(width):
         mixed = hashes[:-step] * np.uint64(_MULTIPLIER)

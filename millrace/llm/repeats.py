@@ -9,12 +9,13 @@ over the whole corpus would need one machine, so the corpus is sharded by conten
 3. Identical pieces are counted, and one stands for all. Copies therefore never crowd a shard.
 4. The distinct pieces of an anchor form a shard, whose suffix array shows the repeated windows. It
    is not built if every piece has a copy, since all windows are then repeated already.
-5. An anchor with too many pieces is dealt over several shards. These then compare notes: each
-   reports its distinct windows, once each.
+5. An anchor with too many pieces is dealt over several shards, which then compare notes. A much
+   wider anchor clears most of their distinct windows in runs, and the rest meet one by one.
 
 Steps 3 and 5 compare 128-bit digests; the suffix arrays compare the bytes themselves.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import col, record
-from millrace.llm.arrays import byte_sizes, owners, raw_bytes, runs, slices, text_or_empty
+from millrace.llm.arrays import as_lists, as_struct, byte_sizes, owners, raw_bytes, runs, slices
 from millrace.llm.pieces import cut_pieces
 from millrace.llm.rows import row_key, spare_name
 from millrace.llm.suffix_array import suffix_arrays
@@ -33,7 +34,10 @@ from millrace.operators.frames import compute_once
 from millrace.operators.joins import having_key, lookup_join
 from millrace.storage import written_out
 
+# The shares of a window that the anchors of steps 1 and 5 stand for.
+ANCHOR_SHARE, WIDE_ANCHOR_SHARE = 1 / 3, 7 / 8
 _COMPARED_BYTES_AT_ONCE = 1 << 20
+_SPAN = "start int, size int, digest binary"
 
 
 def remove_repeats(
@@ -63,7 +67,7 @@ def remove_repeats(
     joined = keyed.join(_maximal(spans).toDF(key, "removed"), key, "left").withColumns(
         {doc_id: col(key)["id"], "removed": F.coalesce("removed", F.array())}
     )
-    joined = compute_once(joined, content, text_or_empty(text).cast("binary"))
+    joined = compute_once(joined, content, F.coalesce(col(text).cast("binary"), F.lit(b"")))
     removed = F.col("removed")
     widened = F.transform(removed, lambda span: _to_whole_characters(span, col(content)))
     kept = {
@@ -98,7 +102,7 @@ def _pieces(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for part in slices(byte_sizes(batch["text"])):
                 data, offsets = raw_bytes(batch["text"][part])
-                pieces = cut_pieces(data, offsets, length)
+                pieces = cut_pieces(data, offsets, length, math.ceil(ANCHOR_SHARE * length))
                 yield pa.record_batch(
                     {
                         "doc": batch["doc"][part].take(pieces.text),
@@ -111,7 +115,7 @@ def _pieces(texts: DataFrame, length: int) -> DataFrame:
                 )
 
     long_enough = texts.where(F.octet_length("text") >= length)
-    return long_enough.mapInArrow(cut, f"{_span_schema(texts)}, anchor bigint, recurs boolean")
+    return long_enough.mapInArrow(cut, f"{_doc_field(texts)}, {_SPAN}, anchor bigint, recurs boolean")
 
 
 def _shards(wanted: DataFrame, texts: DataFrame) -> DataFrame:
@@ -138,41 +142,74 @@ def _search(shards: DataFrame, length: int) -> DataFrame:
             # Shards that are sorted side by side wait for the largest, so like goes with like.
             by_size = np.argsort(sizes)
             for part in slices(sizes[by_size]):
-                yield from _repeats_in(batch.take(by_size[part]), sizes[by_size[part]], length)
+                found = _SortedShards(batch.take(by_size[part]), sizes[by_size[part]], length)
+                yield found.repeats()
+                if found.in_split.any():
+                    yield found.notes()
 
-    return shards.mapInArrow(search, _span_schema(shards.select(F.inline("pieces"))))
+    fields = f"wide_anchor bigint, needed boolean, spans array<struct<{_SPAN}>>"
+    return shards.mapInArrow(search, f"{_doc_field(shards.select(F.inline('pieces')))}, {fields}")
 
 
-def _repeats_in(shards: pa.RecordBatch, sizes: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
-    """Yield the runs of repeated windows, and then the distinct windows of split anchors.
+class _SortedShards:
+    """The ``windows`` of some shards, in the order of their suffix arrays, and what they show.
 
-    Only the latter have a digest. Their size is 0 if they are known to be repeated already.
+    Findings are reported in rows of ``spans`` of one ``doc``. A row that is not ``needed`` in any
+    case matters only if another row has its ``wide_anchor``.
     """
-    pieces = shards["pieces"].flatten()
-    data, offsets = raw_bytes(pieces.field("content"))
-    piece_at = owners(np.diff(offsets))
-    has_copy = np.asarray(pieces.field("has_copy"))
-    is_split = np.asarray(shards["is_split"].take(pc.list_parent_indices(shards["pieces"])))
 
-    def spans(starts: np.ndarray, sizes: np.ndarray, digests: pa.Array) -> pa.RecordBatch:
-        piece = piece_at[starts]
-        in_doc = starts - offsets[piece] + np.asarray(pieces.field("start"))[piece]
-        columns = pieces.field("doc").take(piece), np.int32(in_doc), np.int32(sizes), digests
-        return pa.record_batch(dict(zip(("doc", "start", "size", "digest"), columns)))
-
-    suffixes = suffix_arrays(data, sizes)
-    windows = suffixes[suffixes + length <= offsets[piece_at[suffixes] + 1]]
-    like_previous = _like_previous(data, windows, length)
-    repeated = like_previous | np.append(like_previous[1:], False)
-    copied = has_copy[piece_at[windows]]
-
-    hits = np.sort(windows[repeated & ~copied])
-    first, count = runs(hits - np.arange(len(hits)) + piece_at[hits])
-    yield spans(hits[first], count + length - 1, pa.nulls(len(first), pa.binary()))
-
-    reported = is_split[piece_at[windows]] & ~like_previous
-    open_size = np.where(repeated | copied, 0, length)[reported]
-    yield spans(windows[reported], open_size, _digests(data, windows[reported], length))
+    def __init__(self, shards: pa.RecordBatch, sizes: np.ndarray, length: int):
+        self.length, self.pieces = length, shards["pieces"].flatten()
+        self.data, self.offsets = raw_bytes(self.pieces.field("content"))
+        self.piece_at = owners(np.diff(self.offsets))
+        suffixes = suffix_arrays(self.data, sizes)
+        self.windows = suffixes[suffixes + length <= self.offsets[self.piece_at[suffixes] + 1]]
+        self.like_previous = _like_previous(self.data, self.windows, length)
+        self.repeated = self.like_previous | np.append(self.like_previous[1:], False)
+        piece = self.piece_at[self.windows]
+        self.copied = np.asarray(self.pieces.field("has_copy"))[piece]
+        self.in_split = np.asarray(shards["is_split"]).repeat(sizes)[self.windows]
+
+    def repeats(self) -> pa.RecordBatch:
+        """Report each run of repeated windows, except in pieces that are known to have a copy."""
+        hits = np.sort(self.windows[self.repeated & ~self.copied])
+        first, count = runs(hits - np.arange(len(hits)) + self.piece_at[hits])
+        spans = hits[first], count + self.length - 1, pa.nulls(len(first), pa.binary())
+        every = np.ones(len(first), int)
+        return self._report(*spans, every, pa.nulls(len(first), pa.int64()), every > 0)
+
+    def notes(self) -> pa.RecordBatch:
+        """Report the distinct windows of split anchors, with size 0 if known to be repeated.
+
+        Of the rows with one wide anchor, only the first bears it, so that none becomes a hot key.
+        """
+        width = math.ceil(WIDE_ANCHOR_SHARE * self.length)
+        wide = cut_pieces(self.data, self.offsets, self.length, width)
+        distinct = np.flatnonzero(self.in_split & ~self.like_previous)
+        distinct = distinct[self.windows[distinct].argsort()]
+        starts = self.windows[distinct]
+        sizes = np.where(self.repeated | self.copied, 0, self.length)[distinct]
+        run, counts = np.unique(np.searchsorted(wide.start, starts, "right") - 1, return_counts=True)
+        anchors = np.unique_all(wide.anchor[run])
+        is_later = anchors.indices[anchors.inverse_indices] < np.arange(len(run))
+        return self._report(
+            *(starts, sizes, _digests(self.data, starts, self.length), counts),
+            wide_anchors=pa.array(wide.anchor[run], mask=is_later),
+            needed=anchors.counts[anchors.inverse_indices] > 1,
+        )
+
+    def _report(self, starts, sizes, digests, per_row, wide_anchors, needed) -> pa.RecordBatch:
+        piece = self.piece_at[starts]
+        in_doc = starts - self.offsets[piece] + np.asarray(self.pieces.field("start"))[piece]
+        spans = as_struct(start=np.int32(in_doc), size=np.int32(sizes), digest=digests)
+        return pa.record_batch(
+            {
+                "doc": self.pieces.field("doc").take(piece[per_row.cumsum() - 1]),
+                "wide_anchor": wide_anchors,
+                "needed": needed,
+                "spans": as_lists(spans, per_row),
+            }
+        )
 
 
 def _like_previous(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -186,13 +223,17 @@ def _like_previous(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndar
     return alike
 
 
-def _across_shards(found: DataFrame) -> DataFrame:
-    """Keep the runs, and the windows that more than one shard has reported."""
-    is_run = F.isnull("digest")
-    reports = F.count("*").over(Window.partitionBy("digest", F.when(is_run, F.col("doc"))))
-    counted = found.withColumn("reports", reports)
-    is_news = (F.col("reports") > 1) & (F.col("size") > 0)
-    return counted.where(is_run | is_news).select("doc", "start", "size")
+def _across_shards(reports: DataFrame) -> DataFrame:
+    """Return the runs of repeats, and the windows that more than one shard has reported."""
+
+    def shared_unless(needed: Column, key: str, rows: DataFrame) -> DataFrame:
+        # Rows without a key are spread by their document.
+        alike = Window.partitionBy(key, F.when(F.isnull(key), F.col("doc")))
+        return rows.withColumn("shared", F.count(key).over(alike) > 1).where(needed | col("shared"))
+
+    spans = shared_unless(col("needed"), "wide_anchor", reports).select("doc", F.inline("spans"))
+    repeated = shared_unless(F.isnull("digest"), "digest", spans)
+    return repeated.where(F.col("size") > 0).select("doc", "start", "size")
 
 
 def _maximal(spans: DataFrame) -> DataFrame:
@@ -235,5 +276,5 @@ def _digests(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> p
     return pa.array([xxhash.xxh3_128_digest(view[start:end]) for start, end in bounds], pa.binary())
 
 
-def _span_schema(df: DataFrame) -> str:
-    return f"doc {df.schema['doc'].dataType.simpleString()}, start int, size int, digest binary"
+def _doc_field(df: DataFrame) -> str:
+    return f"doc {df.schema['doc'].dataType.simpleString()}"

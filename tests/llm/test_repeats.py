@@ -64,12 +64,12 @@ def test_suffixes_are_sorted_within_each_text(texts):
 
 
 @settings(deadline=None)
-@given(texts_with_periods, st.integers(1, 12))
-@example([b"ab" * 20_000, prose(1, 9000).encode() * 2], 12)
-def test_every_window_is_in_one_piece_and_equal_ones_can_meet(texts, length):
+@given(texts_with_periods, st.integers(1, 12), st.integers(1, 12))
+@example([b"ab" * 20_000, prose(1, 9000).encode() * 2], 12, 4)
+def test_every_window_is_in_one_piece_and_equal_ones_can_meet(texts, length, width):
     data, sizes = end_to_end(texts)
     offsets, content = offsets_of(sizes), data.tobytes()
-    pieces = cut_pieces(data, offsets, length)
+    pieces = cut_pieces(data, offsets, length, min(width, length))
     starts, pieces_of = [], defaultdict(list)
     for piece, (first, size) in enumerate(zip(pieces.start, pieces.size)):
         for start in range(first, first + size - length + 1):
