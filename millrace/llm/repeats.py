@@ -4,7 +4,7 @@ As in Lee et al., "Deduplicating Training Data Makes Language Models Better" (20
 fixed length is repeated if its neighbour in the suffix array begins with the same bytes. One array
 over the whole corpus would need one machine, so the corpus is sharded by content:
 
-1. Texts are cut into :mod:`pieces <millrace.llm.pieces>`; equal windows lie in pieces of one anchor.
+1. Texts are cut into overlapping pieces, such that equal windows lie in pieces of one anchor.
 2. An anchor that occurs only once cannot lie in a repeat, which clears most of the corpus.
 3. Identical pieces are counted, and one stands for all. Copies therefore never crowd a shard.
 4. The distinct pieces of an anchor form a shard, whose suffix array shows the repeated windows. It
@@ -115,7 +115,8 @@ def _pieces(texts: DataFrame, length: int) -> DataFrame:
                 )
 
     long_enough = texts.where(F.octet_length("text") >= length)
-    return long_enough.mapInArrow(cut, f"{_doc_field(texts)}, {_SPAN}, anchor bigint, recurs boolean")
+    schema = f"{_doc_field(texts)}, {_SPAN}, anchor bigint, recurs boolean"
+    return long_enough.mapInArrow(cut, schema)
 
 
 def _shards(wanted: DataFrame, texts: DataFrame) -> DataFrame:
@@ -189,13 +190,15 @@ class _SortedShards:
         distinct = distinct[self.windows[distinct].argsort()]
         starts = self.windows[distinct]
         sizes = np.where(self.repeated | self.copied, 0, self.length)[distinct]
-        run, counts = np.unique(np.searchsorted(wide.start, starts, "right") - 1, return_counts=True)
-        anchors = np.unique_all(wide.anchor[run])
-        is_later = anchors.indices[anchors.inverse_indices] < np.arange(len(run))
+        run = np.searchsorted(wide.start, starts, side="right") - 1
+        first, counts = runs(run)
+        anchors = wide.anchor[run[first]]
+        alike = np.unique_all(anchors)
+        is_later = alike.indices[alike.inverse_indices] < np.arange(len(anchors))
         return self._report(
             *(starts, sizes, _digests(self.data, starts, self.length), counts),
-            wide_anchors=pa.array(wide.anchor[run], mask=is_later),
-            needed=anchors.counts[anchors.inverse_indices] > 1,
+            wide_anchors=pa.array(anchors, mask=is_later),
+            needed=alike.counts[alike.inverse_indices] > 1,
         )
 
     def _report(self, starts, sizes, digests, per_row, wide_anchors, needed) -> pa.RecordBatch:
@@ -253,7 +256,7 @@ def _maximal(spans: DataFrame) -> DataFrame:
 def _without(content: Column, spans: Column) -> Column:
     starts = F.array_prepend(spans["end"], 0)
     ends = F.array_append(spans["start"], F.length(content))
-    parts = F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start))
+    parts = F.zip_with(starts, ends, lambda a, b: F.substring(content, a + 1, b - a))
     return F.array_join(parts.cast("array<string>"), "")
 
 
