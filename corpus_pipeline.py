@@ -16,6 +16,9 @@ from millrace.llm.rows import keeping_columns
 from millrace.llm.simhash import drop_near_duplicates
 from millrace.storage import written_out
 
+# Fifty words of prose are longer than this, so no repeated passage of that length stays.
+PASSAGE_BYTES = 240
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, among them null and empty texts."""
@@ -36,7 +39,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     def cut(df: DataFrame) -> DataFrame:
         kept = F.col("kept_text")
         rewritten = {"text": kept, "n_chars": F.length(kept).cast("bigint")}
-        return remove_repeats(df, jobs.REPEAT_BYTES).withColumns(rewritten)
+        return remove_repeats(df, PASSAGE_BYTES).withColumns(rewritten)
 
     return keeping_columns(docs, ["doc_id", "text", "n_chars"], cut)
 
