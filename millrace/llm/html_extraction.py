@@ -18,7 +18,7 @@ from millrace.llm.rows import training_sample
 
 
 def fit_page_model(
-    *tables: DataFrame, max_pages: int = 300, max_page_bytes: int = 100_000, html: str = "html"
+    *tables: DataFrame, max_pages: int = 600, max_page_bytes: int = 100_000, html: str = "html"
 ) -> Field:
     """Train on at most ``max_pages`` pages of each table, none above ``max_page_bytes``.
 

@@ -40,7 +40,10 @@ class PageTrees:
         rank = 2.0 * self._is(Kind.TITLE) + (self._is(Kind.HEADING) & is_area[self.parent])
         title = self._best(is_free * rank * (1 + self._below(is_article)))
         holds_title = self._holds(title)
-        densest = self._best(self._density(is_free) * (1 + 2 * holds_title + is_article + is_named))
+        title_parent = self._best(holds_title * ~title * (1.0 + self.depth))
+        is_likely = is_article | (title_parent & (self.depth > 0))
+        boost = 1 + holds_title + is_named + 3 * (is_likely | self._below(is_likely))
+        densest = self._best(self._density(is_free) * boost)
         holds_densest = self._holds(densest)
         holds_both = holds_densest & (holds_title | ~self._on_page(holds_title))
         core = self._best(holds_both * (1.0 + self.depth))
@@ -60,7 +63,7 @@ class PageTrees:
             page_share,
             np.minimum(np.log1p(plain) / 8, 1),
             title,
-            self._best(holds_title * ~title * (1.0 + self.depth)),
+            title_parent,
             holds_title,
             densest,
             holds_densest,
@@ -68,6 +71,7 @@ class PageTrees:
             holds_both & ~core,
             self._below(core),
             is_loose_box & (self.depth == 1),
+            self._below(is_loose_box & ~self._below(core)),
         ]
         matrix = np.column_stack(features)
         return Forest(self.parent, self.depth, matrix, matrix)

@@ -15,7 +15,7 @@ from millrace.operators.frames import small_table
 _CONTENT, _BOILERPLATE = (f' {LABEL_ATTRIBUTE}="{label}"' for label in ("yes", "no"))
 
 
-def labelled_layouts(spark: SparkSession, pages: int = 300) -> DataFrame:
+def labelled_layouts(spark: SparkSession, pages: int = 600) -> DataFrame:
     """Return a table of labelled pages in the column ``html``; it is the same at every call."""
     return small_table(spark, [(labelled_page(seed),) for seed in range(pages)], "html string")
 
@@ -29,7 +29,7 @@ class _Layout(random.Random):
     """One site's habits: it marks its parts by tag, by class name, or not at all."""
 
     def page(self) -> str:
-        self.habit = self.choice(["tags", "tags", "names", "names", "none"])
+        self.habit = self.choice(["tags", "names", "none"])
         above = self.some(self.notice, self.site_header, self.menu, self.advert)
         beside = self.some(self.advert, self.comments, self.form, self.sidebar)
         below = self.some(self.footer, self.notice)
@@ -70,10 +70,17 @@ class _Layout(random.Random):
         blocks += [extra() for extra in extras if self.random() < 0.15]
         self.shuffle(blocks)
         body = "".join(blocks)
-        if self.random() < 0.15:
-            body = self.repeated(self.choice(["<div>{}</div>", "{}<br>"]), 150)
+        if self.random() < 0.25:
+            body = self.without_paragraphs()
         return title + (self.part("div", "content", body, "") if self.random() < 0.3 else body)
 
+    def without_paragraphs(self) -> str:
+        """Write running text as boxes, as lines or as a list."""
+        forms = [("{}", "<div>{}</div>"), ("{}", "{}<br>"), ("<ul>{}</ul>", "<li>{}")]
+        whole, each = self.choice(forms)
+        lengths = self.choices([3, 40, 150, 150], k=self.randint(2, 8))
+        return whole.format("".join(each.format(self.filler(words)) for words in lengths))
+
     def paragraph(self) -> str:
         link = f"<a>{self.filler(4)}</a>" if self.random() < 0.3 else ""
         return f"<p>{self.filler(self.choice([3, 40, 150]))}{link}</p>"
@@ -124,8 +131,9 @@ class _Layout(random.Random):
 
     def comments(self) -> str:
         tag = self.choice(["div", "li", "article" if self.habit == "tags" else "div"])
-        words = 30 if self.habit == "none" else 150
-        posts = self.repeated(f"<{tag}><a>{self.filler(2)}</a><p>{{}}</p></{tag}>", words)
+        author = self.choice(["<a>{}</a>", "<b>{}</b>"]).format(self.filler(2))
+        words = 60 if self.habit == "none" else 150
+        posts = self.repeated(f"<{tag}>{author}<p>{{}}</p></{tag}>", words)
         return self.part("section", "comments", self.some(self.subheading) + posts)
 
     def footer(self) -> str:
