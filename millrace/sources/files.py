@@ -34,14 +34,17 @@ _GLOB_PARTS = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read all files below a folder, empty ones too, with paths relative to it."""
+    """Read all files below a folder, empty ones too, with paths relative to it.
+
+    A file that is too large for one value has null bytes, like one whose transfer failed.
+    """
     listed, root = _listed(spark, folder), storage.qualified(spark, folder)
-    return _as_files(listed, root).union(_empty_among(listed, root))
+    return _as_files(listed, root).union(_passed_over(listed, root))
 
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Return only the files of zero bytes that :func:`read_folder` returns."""
-    return _empty_among(_listed(spark, folder), storage.qualified(spark, folder))
+def unopened_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Return only the empty and the too large files, as :func:`read_folder` returns them."""
+    return _passed_over(_listed(spark, folder), storage.qualified(spark, folder))
 
 
 def file_versions(spark: SparkSession, path: str) -> DataFrame:
@@ -52,7 +55,7 @@ def file_versions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Stream the files below a folder, each once and however old, except :func:`empty_files`."""
+    """Stream a folder's files, each once and however old, but no :func:`unopened_files`."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     files = reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
     return _as_files(files, storage.qualified(spark, folder))
@@ -173,14 +176,21 @@ def _listed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
 
 
-def _empty_among(listed: DataFrame, root: str) -> DataFrame:
-    """Spark lists empty files, in parallel like all others, but leaves them out of every scan."""
+def _openable(binary_files: DataFrame) -> DataFrame:
+    limit = binary_files.sparkSession.conf.get("spark.sql.sources.binaryFile.maxLength")
+    return binary_files.where(F.col("length") <= int(limit))
+
+
+def _passed_over(listed: DataFrame, root: str) -> DataFrame:
+    """Return the files that Spark has listed, in parallel like all others, but no scan shows."""
     spark = listed.sparkSession
     # As one text, the paths leave the JVM in one call instead of one each.
     uris = spark._jvm.scala.Predef.genericWrapArray(listed._jdf.inputFiles()).mkString(" ").split()
-    scanned = listed.select("_metadata.file_path").toArrow()[0].to_pylist()
-    paths = {unquote(uri.replace(":///", ":/")) for uri in uris} - set(map(unquote, scanned))
-    found = [(p[len(root) :].lstrip("/"), storage.modified_at(spark, p), b"") for p in paths]
+    scanned = _openable(listed).select("_metadata.file_path").toArrow()[0].to_pylist()
+    found = []
+    for path in {unquote(uri.replace(":///", ":/")) for uri in uris} - set(map(unquote, scanned)):
+        size, modified_at = storage.size_and_time(spark, path)
+        found.append((path[len(root) :].lstrip("/"), modified_at, None if size else b""))
     return small_table(spark, found, FILES_SCHEMA)
 
 
@@ -188,7 +198,7 @@ def _as_files(binary_files: DataFrame, folder: str) -> DataFrame:
     # Path and time come from the listing, so a filter on them spares opening the other files.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return binary_files.select(
+    return _openable(binary_files).select(
         F.substr(path, F.lit(len(folder.rstrip("/")) + 2)).alias("file_path"),
         F.convert_timezone(None, F.lit("UTC"), modified).alias("modified_at"),
         F.col("content").alias("file_bytes"),

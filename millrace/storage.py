@@ -81,11 +81,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def modified_at(spark: SparkSession, path: str) -> dt.datetime:
-    """Return the time, in UTC, at which a file was last changed."""
+def size_and_time(spark: SparkSession, path: str) -> tuple[int, dt.datetime]:
+    """Return a file's number of bytes and the time, in UTC, at which it was last changed."""
     system, location = _resolve(spark, path)
-    milliseconds = system.getFileStatus(location).getModificationTime()
-    return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=milliseconds)
+    status = system.getFileStatus(location)
+    since_epoch = dt.timedelta(milliseconds=status.getModificationTime())
+    return status.getLen(), dt.datetime(1970, 1, 1) + since_epoch
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -7,7 +7,7 @@ from millrace.plans.files.deliveries import DELIVERY_SCHEMA, PLAIN_LOGS, typed_d
 from millrace.session import run_together
 from millrace.sinks.store import Load, LoadStore
 from millrace.sources.delimited import read_delimited
-from millrace.sources.files import date_in_name, empty_files, matching, stream_folder
+from millrace.sources.files import date_in_name, matching, stream_folder, unopened_files
 from millrace.storage import checkpoint
 from millrace.streaming.batches import FILES_PER_BATCH, drain
 
@@ -32,10 +32,11 @@ def stream_delivery_files(
 
     drain(matching(stream_folder(spark, inbox, files_per_batch), PLAIN_LOGS), store, append)
     reported = store.read_all("skipped_files", "file_path string")
-    empty = matching(empty_files(spark, inbox), PLAIN_LOGS).join(reported, "file_path", "left_anti")
-    if not empty.isEmpty():
+    unopened = matching(unopened_files(spark, inbox), PLAIN_LOGS)
+    unreported = unopened.join(reported, "file_path", "left_anti")
+    if not unreported.isEmpty():
         with store.new_load() as load:
-            append(empty, load)
+            append(unreported, load)
     deliveries = store.read_all("deliveries", f"source_file string, {DELIVERY_SCHEMA}")
     file_date = date_in_name(r"([0-9]{8})\.csv\z", "source_file").alias("file_date")
     return deliveries.groupBy(file_date, "status").agg(

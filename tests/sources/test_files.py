@@ -128,6 +128,15 @@ def test_files_that_do_not_match_are_never_opened(spark, tmp_path, configure):
     assert values(matched, "file_bytes") == [b"x"]
 
 
+def test_a_file_too_large_to_open_does_not_stop_the_others(spark, tmp_path, configure):
+    (tmp_path / "small.csv").write_bytes(b"x\n1")
+    (tmp_path / "large.csv").write_bytes(b"x\n" * 100)
+    configure({"spark.sql.sources.binaryFile.maxLength": "10"})
+    contents = read_delimited(files.read_folder(spark, str(tmp_path)))
+    assert values(contents.records(), "file_path") == ["small.csv"]
+    assert values(contents.skipped_files(), "file_path") == ["large.csv"]
+
+
 @pytest.mark.parametrize("width", [5, 501, 2000])
 def test_every_header_name_is_a_column_however_many_there_are(width):
     names = [f"n{n:04}" for n in range(width)]

@@ -11,6 +11,7 @@ from millrace.operators.joins import as_of_day_join, having_key, lookup_join, ne
 from millrace.operators.merge import classify_inserts
 from millrace.operators.ordering import SLICE, sorted_slices, top_rows
 from millrace.quality.checks import flag_unique
+from millrace.quality.profile import profile_columns
 from millrace.sinks.partitions import clustered
 from millrace.storage import bucketed
 from tests.support.plans import plan_of
@@ -114,6 +115,22 @@ def test_a_bucketed_table_is_joined_where_it_lies(spark, skewed):
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
+def test_a_profile_reads_its_table_twice(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    profile = profile_columns(spark.range(100).mapInArrow(counted, "id bigint")).toArrow()
+    assert (profile["median"].to_pylist(), seen.value) == ([49.5], 200)
+
+
+def test_delivery_logs_are_not_decoded_again_for_the_result(spark, sample_tables):
+    assert "landed_files" not in plan_of(plans.delivery_files_union(spark, sample_tables))
+
+
 def test_duplicates_and_losers_are_dropped_before_the_shuffle(skewed):
     assert "partial_min_by" in plan_of(deduplicate(skewed, "key", "id"))
     assert re.search(r"row_number\(\), 3, Partial", plan_of(top_rows(skewed, "id", 3, by="key")))
