@@ -47,7 +47,8 @@ def extract_main_text(
     The blocks stand in page order, with character references decoded and one space for any run of
     white space or between two blocks. The article's title counts as content. A page that is null,
     empty or without content gives the empty text; unclosed and stray tags are tolerated. Each page
-    is read alone, whole and without a shuffle, so repeated rows agree.
+    is read alone and without a shuffle, whole however long it is, so repeated rows agree and an
+    empty table stays empty. Other columns pass through, null or not.
     """
 
     def extract(markups: pa.Array) -> pa.Array:

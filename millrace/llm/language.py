@@ -85,7 +85,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
     A tie goes to the language that sorts first. A text that is null or has no letter gets ``und``
     and 0, and so does every text if the model has learned no language. Each row is read alone and
-    without a shuffle. Columns with the names of the new ones are replaced.
+    without a shuffle, whole however long it is, so repeated rows agree and an empty table stays
+    empty. Columns with the names of the new ones are replaced; others pass through, null or not.
     """
     undetermined = record(lang_pred=UNDETERMINED, score=0.0)
     if not model.languages:

@@ -59,9 +59,10 @@ def mix_sources(
     its target by half a document at most. ``quality`` defaults to :func:`plainness`. Whatever the
     qualities, a band is expected to hold under 1 / (2.7 * ``bands``) of its source.
 
-    Every row is returned, repeated ones too, and counts on its own. Null is a source, sorted last.
-    A text that is null or has no word gets no copy. A quality that is null, NaN or not positive
-    counts as ``LEAST_QUALITY``. Columns with the names of the new ones are replaced.
+    Every row is returned and counts on its own, so an empty table stays empty. Rows equal in id and
+    text draw one key and are taken one after the other; ids may be null. Null is a source, sorted
+    last. A text that is null or has no word gets no copy. A quality that is null, NaN or not
+    positive counts as ``LEAST_QUALITY``. Columns with the names of the new ones are replaced.
     """
     size, key, band, plan = (spare_name(docs, name) for name in ("size", "key", "band", "plan"))
     quality = plainness(text) if quality is None else col(quality)

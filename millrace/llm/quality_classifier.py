@@ -65,7 +65,11 @@ def fit_quality_model(
 
 
 def quality_score(model: BoostedTrees, statistics: ColumnOrName) -> Column:
-    """Return the probability of label 1; null statistics count as those of the empty text."""
+    """Return the probability of label 1; null statistics count as those of the empty text.
+
+    Each row is scored alone and no other column is read, so repeated rows agree, names cannot
+    clash, and an empty table stays empty. A statistic exactly at a split goes to the lower side.
+    """
 
     def score(rows: pa.Array) -> pa.Array:
         return pa.array(model.predict(as_matrix(rows.fill_null([]), len(STATISTICS))))

@@ -88,8 +88,9 @@ def apply_quality_rules(
     many repeated ones. ``content_lines`` has a flag for each line with a word, and
     ``content_share`` is the share of the word characters that lie in content lines.
 
-    Each row is judged alone, whole and without a shuffle, so repeated rows agree. A null or empty
-    text counts 0 everywhere and fails. Columns with the names of the new ones are replaced.
+    Each row is judged alone and without a shuffle, whole however long it is, so repeated rows agree
+    and an empty table stays empty. A null or empty text counts 0 everywhere and fails. A value
+    exactly at a limit passes. Columns with the names of the new ones are replaced.
     """
     counts = {
         "n_words": "words",

@@ -57,8 +57,9 @@ def remove_repeats(
     - ``kept_bytes``: exactly the other bytes;
     - ``kept_text``: the same without the remains of characters that a run cuts in two.
 
-    Every row is returned. A null text counts as empty, and a text shorter than ``length`` stays as
-    it is. Ids may be null or repeated; a repeated row is a copy like any other.
+    Every row is returned, so an empty table stays empty. A null text counts as empty, a text
+    shorter than ``length`` stays as it is, and a long one is searched whole. Ids may be null or
+    repeated; a repeated row is a copy like any other.
     """
     key, content = spare_name(docs, "key"), spare_name(docs, "content")
     keyed = docs.drop("removed").withColumn(key, row_key(doc_id, text))

@@ -52,6 +52,7 @@ def top_inner_products(
     ignored. Ties go to the smaller id, and a query never matches a row with its own id. Rows with a
     null id or vector take no part, and a short vector counts as padded with zeros. A repeated row
     is matched as often as it occurs but asks once; different queries with one id rank separately.
+    If either table is empty, so is the result.
     """
     # More than k copies of one row cannot be among any query's best k.
     copies = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k))))

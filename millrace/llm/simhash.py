@@ -54,6 +54,7 @@ def near_duplicate_groups(
     Fingerprints are linked if they differ in at most ``max_distance`` bits, and a group is all that
     links reach. Texts without words form a group like any other. Repeated rows and ids each get a
     row, grouped by their own text. A null id leads a group only if all its ids are null.
+    Long texts count whole, other columns are ignored, and an empty table gives no rows.
     """
     prints = _fingerprinted(docs, shingle_words, doc_id, text)
     leaders = _leaders(prints, max_distance)
