@@ -37,6 +37,7 @@ REMEMBERED_WORDS = 1 << 19
 # This byte never occurs in UTF-8.
 _WORD_SEPARATOR = b"\xff"
 _WORDS_PER_BATCH = 1 << 18
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def encode_documents(
@@ -53,7 +54,8 @@ def encode_documents(
     Each match of ``pattern``, which must not capture groups, is encoded on its own. There are as
     many buckets of words as shuffle partitions. A null or empty text has no ids, and bytes that are
     not UTF-8 are read as U+FFFD. Rows are not matched by id, so null ids and repeated rows each
-    keep their own result. Other columns are ignored.
+    keep their own result. A text above ``block_bytes`` stays whole, in a larger block. Other
+    columns are ignored, and an empty table gives no rows.
     """
     check_ranks(ranks)
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -75,8 +77,12 @@ def decode_documents(encoded: DataFrame, ranks: Ranks, token_ids: str = "token_i
     The ids are joined to the table of token bytes. That table is bounded, so it is sent to every
     task, which probes it with the ids of a whole batch at once and cuts the matches into documents.
     Null or no ids give no bytes, and an id that is null or not in ``ranks`` gives U+FFFD.
+
+    Ids are bulkier than text, so this lowers the session's Arrow batch size unless it has set one.
     """
     check_ranks(ranks)
+    settings = encoded.sparkSession.conf
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, "4m"))
     table = pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
 
     def spell(documents: pa.ListArray) -> pa.Array:
@@ -102,7 +108,8 @@ def _explode(texts: DataFrame, pattern: str, block_bytes: int, buckets: int) ->
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, block_bytes):
-            yield pa.RecordBatch.from_pylist([_explode_block(block, pattern, buckets)], arrow_schema)
+            row = _explode_block(block, pattern, buckets)
+            yield pa.RecordBatch.from_pylist([row], arrow_schema)
 
     return texts.mapInArrow(explode, schema)
 
@@ -122,7 +129,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
 def _explode_block(block: pa.Table, pattern: str, buckets: int) -> dict:
     split = regex.compile(pattern).findall
     numbers = defaultdict(count().__next__)
-    texts = [np.fromiter(map(numbers.__getitem__, split(t.as_py())), np.int32) for t in block["text"]]
+    numbered = (map(numbers.__getitem__, split(text.as_py())) for text in block["text"])
+    texts = [np.fromiter(words, np.int32) for words in numbered]
     positions = np.concatenate(texts)
 
     # With the frequent words first and the others sorted, positions and words both compress well.
@@ -190,7 +198,7 @@ def _reassemble_block(block: pa.StructScalar) -> Iterator[pa.RecordBatch]:
 
 
 def _pack(numbers: list[int] | np.ndarray) -> bytes:
-    """Compress small numbers, all their lowest bytes first, then the next higher ones, and so on."""
+    """Compress small numbers, all their lowest bytes first and their highest bytes last."""
     planes = np.asarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T
     return zstandard.compress(planes.tobytes(), 1)
 

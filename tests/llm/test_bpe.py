@@ -19,8 +19,8 @@ TINY = BYTES | {token: 256 + rank for rank, token in enumerate(MERGES)}
 
 
 def library_encoder(ranks):
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    settings = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    return tiktoken.Encoding("test", **settings).encode_ordinary
 
 
 @pytest.fixture(scope="module")
