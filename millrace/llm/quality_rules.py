@@ -123,9 +123,11 @@ def apply_quality_rules(
 
 def _features(lines: Lines) -> np.ndarray:
     columns = [np.ones(len(lines.owner)), np.minimum(lines["words"] / 20, 1), lines["duplicates"]]
-    columns += [np.minimum(3 * share(lines[name], lines["words"]), 2) for name in _PER_WORD]
-    columns += [2 * share(lines[name], lines["chars"]) for name in _PER_CHARACTER]
-    return np.column_stack(columns)
+    shares = [np.minimum(2 * share(lines[name], lines["words"]), 1) for name in _PER_WORD]
+    shares += [share(lines[name], lines["chars"]) for name in _PER_CHARACTER]
+    # A share says little about a line of two words, and much about one of twenty.
+    certainty = np.sqrt(np.minimum(lines["words"], 20))
+    return np.column_stack([*columns, *(certainty * values for values in shares)])
 
 
 def _chains(features: np.ndarray, sizes: np.ndarray) -> Forest:
