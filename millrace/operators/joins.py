@@ -43,7 +43,7 @@ def lookup_join(
     require_columns(lookup, keys)
     if not match_nulls:
         lookup = lookup.where(all_present(keys))
-    alike = all(rows.schema[key].dataType == lookup.schema[key].dataType for key in keys)
+    alike = rows.select(*cols(keys)).dtypes == lookup.select(*cols(keys)).dtypes
     may_pile_up = hot_in is not None and not is_small(hot_in) and not is_small(lookup)
     if may_pile_up and alike and (hot := hot_key_hashes(hot_in, keys)):
         rows, lookup = salted(rows, lookup, keys, hot)
