@@ -63,11 +63,13 @@ def remove_repeats(
     """
     key, content = spare_name(docs, "key"), spare_name(docs, "content")
     keyed = docs.drop("removed").withColumn(key, row_key(doc_id, text))
-    spans = _repeated_spans(keyed.select(key, col(text)).toDF("doc", "text"), length, shard_bytes)
+    texts = keyed.select(col(text), key).toDF("text", "doc")
+    pieces = written_out(_pieces(texts, length))
+    spans = _maximal(_repeated_spans(pieces, texts, length, shard_bytes)).toDF(key, "removed")
+    joined = lookup_join(keyed, spans, key, hot_in=pieces.select(F.col("doc").alias(key)))
     # With the id taken from the key, a table of just ids and texts is shuffled once for both joins.
-    joined = keyed.join(_maximal(spans).toDF(key, "removed"), key, "left").withColumns(
-        {doc_id: col(key)["id"], "removed": F.coalesce("removed", F.array())}
-    )
+    joined = joined.withColumn(doc_id, col(key)["id"])
+    joined = joined.withColumn("removed", F.coalesce("removed", F.array()))
     joined = compute_once(joined, content, F.coalesce(col(text).cast("binary"), F.lit(b"")))
     removed = F.col("removed")
     widened = F.transform(removed, lambda span: _to_whole_characters(span, col(content)))
@@ -78,9 +80,10 @@ def remove_repeats(
     return joined.withColumns(kept).drop(key, content)
 
 
-def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+def _repeated_spans(
+    pieces: DataFrame, texts: DataFrame, length: int, shard_bytes: int
+) -> DataFrame:
     """Return the ``doc``, ``start`` and ``size`` of runs of repeated windows."""
-    pieces = written_out(_pieces(texts, length))
     is_shared = ((F.count("*") > 1) | F.bool_or("recurs")).alias("is_shared")
     shared = pieces.groupBy("anchor").agg(is_shared).where("is_shared")
     suspects = written_out(having_key(pieces, shared, "anchor", hot_in=pieces))
@@ -94,7 +97,9 @@ def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFram
     anchors = distinct.groupBy("anchor").agg(is_shared, F.every("has_copy").alias("done"), needed)
     undecided = anchors.where(F.col("is_shared") & ~F.col("done")).select("anchor", "shards")
     wanted = lookup_join(distinct, undecided, "anchor", "inner", hot_in=distinct)
-    found = _across_shards(_search(_shards(wanted, texts), length))
+    places = F.collect_list(F.struct(*wanted.drop("doc").columns)).alias("places")
+    fetched = lookup_join(texts, wanted.groupBy("doc").agg(places), "doc", "inner", hot_in=pieces)
+    found = _across_shards(_search(_shards(fetched), length))
     return copies.select(found.columns).union(found)
 
 
@@ -120,10 +125,8 @@ def _pieces(texts: DataFrame, length: int) -> DataFrame:
     return long_enough.mapInArrow(cut, schema)
 
 
-def _shards(wanted: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch the bytes of the wanted pieces, and gather each shard's pieces in one row."""
-    places = F.collect_list(F.struct(*wanted.drop("doc").columns)).alias("places")
-    fetched = wanted.groupBy("doc").agg(places).join(texts, "doc")
+def _shards(fetched: DataFrame) -> DataFrame:
+    """Cut the pieces at the ``places`` out of each text, and gather each shard in one row."""
     fetched = compute_once(fetched, "text", F.col("text").cast("binary"))
     content = F.substring("text", F.col("start") + 1, F.col("size")).alias("content")
     shard = F.pmod(F.xxhash64("digest"), F.col("shards")).alias("shard")

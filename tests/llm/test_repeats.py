@@ -8,13 +8,15 @@ import numpy as np
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from millrace.llm.arrays import offsets_of
 from millrace.llm.pieces import cut_pieces
 from millrace.llm.repeats import remove_repeats
 from millrace.llm.suffix_array import suffix_arrays
+from millrace.storage import written_out
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, with_clashes
-from tests.support.plans import scalable
+from tests.support.plans import plan_of, scalable
 from tests.support.tables import assert_same_rows, rows
 
 few_letters = st.lists(st.sampled_from(b"\x00aab\xff"), max_size=25).map(bytes)
@@ -99,3 +101,20 @@ def test_a_repeat_needs_the_full_length_within_one_document():
     texts = ["<abcde>", "[abcde]", "(fghi)", "{fghi}", "klm", "no", "klmno"]
     cleaned = remove_repeats(documents(list(enumerate(texts))).orderBy("doc_id").coalesce(1), 5)
     assert rows(cleaned, "doc_id", "kept_text") == list(enumerate(["<>", "[]", *texts[2:]]))
+
+
+def test_texts_are_shuffled_once(sample_tables, spark, like_a_cluster):
+    docs = spark.read.parquet(f"{sample_tables}/documents.parquet").select("doc_id", "text")
+    cleaned = remove_repeats(docs)
+    cleaned.collect()
+    reused = re.findall(r"ReusedExchange \[Reuses.*\nOutput.*", plan_of(cleaned))
+    assert any("text#" in exchange for exchange in reused)
+
+
+def test_one_row_repeated_very_often_is_shared_between_tasks(spark, like_a_cluster):
+    docs = spark.range(30_000, numPartitions=24).select(F.lit(7), F.lit("one and the same text"))
+    cleaned = remove_repeats(written_out(docs.toDF("doc_id", "text")), 20)
+    tasks = rows(cleaned.groupBy("kept_text", F.spark_partition_id()).count())
+    assert {text for text, _, _ in tasks} == {""}
+    assert sum(count for _, _, count in tasks) == 30_000
+    assert len(tasks) > 3
