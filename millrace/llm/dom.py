@@ -96,6 +96,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A name like "has-sidebar" tells what stands near an element, not what it is.
+_CIRCUMSTANCE = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits are already beyond any character, and Python refuses to read thousands.
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -208,6 +210,7 @@ def _read_attributes(attributes: str, kind: Kind | None) -> tuple[int, int, bool
         # A heading's id mostly repeats its text, which says nothing about its purpose.
         values.pop("id", None)
     names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
-    hints = sum({_HINT_OF.get(word.lower(), 0) for word in _NAME_PART.findall(names)})
+    words = _NAME_PART.findall(_CIRCUMSTANCE.sub("", names))
+    hints = sum({_HINT_OF.get(word.lower(), 0) for word in words})
     is_hidden = "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", ""))
     return hints, _LABELS.get(values.get(LABEL_ATTRIBUTE), UNKNOWN), not is_hidden

@@ -48,6 +48,7 @@ class PageTrees:
         holds_both = holds_densest & (holds_title | ~self._on_page(holds_title))
         core = self._best(holds_both * (1.0 + self.depth))
         is_loose_box = self._is(Kind.BOX) & ~holds_densest & ~holds_title
+        is_beside_core = is_loose_box & is_free & ~self._below(core)
         link_share = share(linked, plain + linked)
         features = [
             np.ones(len(self.page)),
@@ -71,7 +72,9 @@ class PageTrees:
             holds_both & ~core,
             self._below(core),
             is_loose_box & (self.depth == 1),
-            self._below(is_loose_box & ~self._below(core)),
+            is_beside_core,
+            self._below(is_beside_core),
+            holds_both & self._holds(is_beside_core),
         ]
         matrix = np.column_stack(features)
         return Forest(self.parent, self.depth, matrix, matrix)
@@ -105,7 +108,7 @@ class PageTrees:
         """Flag the nodes whose tag or name means boilerplate.
 
         The exceptions are a header that holds the article's title, and a form or a box with a name
-        like ``with-sidebar`` that wraps the article.
+        like ``sidebar-left`` that wraps the article.
         """
         is_article, is_title = self._is(Kind.ARTICLE), self._is(Kind.TITLE)
         holds_title = self._holds(is_title)
@@ -116,7 +119,9 @@ class PageTrees:
         heads_text |= self._holds(last_title) & heads_area
         is_header = (self._is(Kind.HEADER) | self._has(Hint.HEADER)) & ~heads_text
 
-        opening = self._best(1.0 * (is_area | (is_title & ~self._below(is_header))))
+        articles_side_by_side = np.bincount(self.parent + 1, is_article)[self.parent + 1]
+        is_one_of_many = is_article & (articles_side_by_side > 1)
+        opening = self._best(1.0 * (is_area & ~is_one_of_many | is_title & ~self._below(is_header)))
         holds_most = (self._within(opening) > opening) & (page_share > 0.5)
         is_wrapper = holds_most | holds_story | self._holds(self._is(Kind.MAIN))
         is_other = (self._is(Kind.CONTROL) | self._has(Hint.SURROUND)) & ~is_wrapper
