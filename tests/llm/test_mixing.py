@@ -49,7 +49,8 @@ def test_odd_rows_are_all_returned():
     given = [(*row, None if n % 2 else "listed") for n, row in enumerate(ODD_DOCUMENTS)]
     docs = scattered(SCHEMA, [*given, (99, "word", "unlisted")])
     docs = with_clashes(docs, "size", "_band", "_key")
-    quality = F.lit([0.0, -1.0, float("nan"), float("inf")])[F.col("doc_id") % 4]
+    odd_weights = F.lit([0.0, -1.0, float("nan"), float("inf")])
+    quality = F.element_at(odd_weights, (F.col("doc_id") % 4 + 1).cast("int"))
     mixed = mix_sources(docs, {"listed": 1, None: 1}, budget=9, quality=quality)
     sizes = [(doc_id, len((text or "").encode().split())) for doc_id, text, _ in given]
     assert_same_rows(
