@@ -60,7 +60,7 @@ def with_slice_summaries(slices: DataFrame, summaries: DataFrame) -> DataFrame:
 
     Hashing would put several slices into some tasks and none into others.
     """
-    tasks = max(slices.rdd.getNumPartitions(), 1)
+    tasks = int(slices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows, extras = (df.repartitionById(tasks, SLICE) for df in (slices, summaries))
     return rows.join(extras.hint("merge"), [GROUP, SLICE])
 
