@@ -5,8 +5,9 @@ without replacement, after Efraimidis and Spirakis, "Weighted random sampling wi
 (2006): each document draws an exponential key, divided by its quality weight, and documents are
 taken in the order of their keys until their summed sizes reach the budget.
 
-No source is sorted by one task. The keys are cut into narrow bands; a band's total is passed on to
-the bands after it, and each band is sorted and summed on its own.
+No source is sorted by one task. The keys are cut into narrow bands, whose totals are summed in
+order. That decides all bands of a source but the one in which its budget ends. Only that band's
+documents are sorted and summed one by one, in as many range slices as they need.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,10 +15,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import ColumnOrName, col, record
-from millrace.llm.rows import spare_name, uniform
+from millrace.functions.columns import ColumnOrName, col, cols
+from millrace.llm.rows import uniform
 from millrace.operators.joins import lookup_join
-from millrace.operators.ordering import with_position
+from millrace.operators.ordering import with_position, with_running_total
 from millrace.storage import written_out
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -25,6 +26,8 @@ Weights = Mapping[str | None, float] | Sequence[float]
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = "[#*$%&|<>]"
 LEAST_QUALITY = 1e-9
+_ADDED = ("size", "source_size", "target", "copies")
+_BAND = ("source", "band")
 
 
 def word_count(text: ColumnOrName) -> Column:
@@ -59,31 +62,33 @@ def mix_sources(
     its target by half a document at most. ``quality`` defaults to :func:`plainness`. Whatever the
     qualities, a band is expected to hold under 1 / (2.7 * ``bands``) of its source.
 
-    Every row is returned and counts on its own, so an empty table stays empty. Rows equal in id and
-    text draw one key and are taken one after the other; ids may be null. Null is a source, sorted
-    last. A text that is null or has no word gets no copy. A quality that is null, NaN or not
-    positive counts as ``LEAST_QUALITY``. Columns with the names of the new ones are replaced.
+    Every row is returned and counts on its own, whole however long it is, so an empty table stays
+    empty. Rows equal in id and text draw one key and are taken one after the other; ids may be
+    null. Null is a source, sorted last. A text that is null or has no word gets no copy. A quality
+    that is null, NaN or not positive counts as ``LEAST_QUALITY``. Columns with the names of the new
+    ones are replaced.
     """
-    size, key, band, plan = (spare_name(docs, name) for name in ("size", "key", "band", "plan"))
     quality = plainness(text) if quality is None else col(quality)
     draw = uniform(F.xxhash64(F.lit(seed), col(doc_id), col(text)))
-    keyed = docs.withColumns({size: word_count(text), key: -F.log(draw) / _usable(quality)})
-    banded = keyed.withColumn(band, record(source=col(source), step=F.floor(F.log(key) * bands)))
-
-    totals = written_out(banded.groupBy(col(band).alias("band")).agg(F.sum(size).alias("size")))
-    sources = totals.groupBy("band.source").agg(F.sum("size").alias("source_size"))
+    banded = docs.select(
+        F.struct(*cols(docs.drop(*_ADDED).columns)).alias("row"),
+        col(source).alias("source"),
+        word_count(text).alias("size"),
+        (-F.log(draw) / _usable(quality)).alias("key"),
+    ).withColumn("band", F.floor(F.log("key") * bands))
+
+    totals = written_out(banded.groupBy(*_BAND).agg(F.sum("size").alias("size")))
+    sources = totals.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = with_targets(_weighted(sources, weights), budget, max_epochs)
-    plans = _band_plans(totals, targets).toDF(band, plan)
-
-    midpoint = _sum_before(size, Window.partitionBy(band).orderBy(key, size)) + col(size) / 2
-    copies = col(plan)["epochs"] + (midpoint < col(plan)["words_left"]).cast("int")
-    added = {
-        "size": col(size),
-        "source_size": col(plan)["source_size"],
-        "target": col(plan)["target"],
-        "copies": F.when(col(size) > 0, copies).otherwise(0),
-    }
-    return banded.join(plans, band).withColumns(added).drop(size, key, band, plan)
+    # Once written, the plans have a known size. If that is small, the texts need no shuffle.
+    plans = written_out(_band_plans(totals, targets))
+    decided, undecided = (
+        lookup_join(banded, part, _BAND, "inner", match_nulls=True, hot_in=banded)
+        for part in (plans.where("words_left = 0"), written_out(plans.where("words_left > 0")))
+    )
+    mixed = decided.unionByName(_drawn_in_order(undecided))
+    copies = F.when(F.col("size") > 0, F.col("copies")).otherwise(0)
+    return mixed.withColumn("copies", copies).select("row.*", *_ADDED)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
@@ -121,18 +126,32 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
 
 
 def _band_plans(totals: DataFrame, targets: DataFrame) -> DataFrame:
-    """Tell each band its source's complete epochs, and the words that earlier bands leave open."""
-    before = _sum_before("size", Window.partitionBy("source").orderBy("band.step"))
-    placed = totals.withColumn("source", F.col("band.source")).withColumn("before", before)
-    size, target = F.col("source_size"), F.col("target")
-    epochs = F.zeroifnull(F.floor(F.try_divide(target, size))).cast("int")
-    words_left = target - epochs * size - F.col("before")
-    plan = record(source_size=size, target=target, epochs=epochs, words_left=words_left)
-    return lookup_join(placed, targets, "source", "inner", match_nulls=True).select("band", plan)
-
-
-def _sum_before(size: str, window: Window) -> Column:
-    return F.zeroifnull(F.sum(size).over(window.rowsBetween(Window.unboundedPreceding, -1)))
+    """Tell each band the ``copies`` that all its documents get, and the ``words_left`` to draw."""
+    in_order = Window.partitionBy("source").orderBy("band")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    placed = totals.withColumn("before", F.zeroifnull(F.sum("size").over(earlier)))
+    source_size, target = F.col("source_size"), F.col("target")
+    epochs = F.zeroifnull(F.floor(F.try_divide(target, source_size))).cast("int")
+    words_left = target - epochs * source_size - F.col("before")
+    fits = words_left >= F.col("size")
+    return lookup_join(placed, targets, "source", "inner", match_nulls=True).select(
+        *_BAND,
+        source_size,
+        target,
+        (epochs + fits.cast("int")).alias("copies"),
+        F.when(~fits & (words_left > 0), words_left).otherwise(0.0).alias("words_left"),
+    )
+
+
+def _drawn_in_order(undecided: DataFrame) -> DataFrame:
+    """Give one more copy to documents in the order of their keys, until no words are left."""
+    # Numbered, equal rows can fall into different slices; written, they keep their numbers.
+    numbered = written_out(undecided.withColumn("tie", F.monotonically_increasing_id()))
+    order = ["key", "size", F.xxhash64(F.col("row").cast("string")), "tie"]
+    summed = with_running_total(numbered, "size", order, "source")
+    is_drawn = F.col("below") + F.col("size") / 2 < F.col("words_left")
+    drawn = summed.withColumn("copies", F.col("copies") + is_drawn.cast("int"))
+    return drawn.select(undecided.columns)
 
 
 def _usable(quality: Column) -> Column:

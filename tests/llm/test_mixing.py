@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm.mixing import mix_sources, repeat_copies
+from millrace.storage import written_out
 from tests.llm.corpus import ODD_DOCUMENTS, prose, with_clashes
 from tests.support.plans import plan_of, scalable
 from tests.support.tables import assert_same_rows, rows, scattered, values
@@ -45,6 +46,23 @@ def test_better_documents_are_drawn_more_often_and_no_task_sorts_a_source(spark,
     assert max(values(mixed.groupBy(F.spark_partition_id()).count(), "count")) < 8000 / 5
 
 
+@pytest.mark.parametrize("budget", [1, 1.5])
+def test_one_row_repeated_very_often_is_shared_between_tasks(spark, like_a_cluster, budget):
+    same = spark.range(30_000, numPartitions=24).select(F.lit(7), F.lit("two words"), F.lit("a"))
+    mixed = mix_sources(written_out(same.toDF("doc_id", "text", "source")), [1], budget=budget)
+    tasks = rows(mixed.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("copies")))
+    assert sum(count for _, count, _ in tasks) == 30_000
+    assert sum(copies for _, _, copies in tasks) == budget * 30_000
+    assert max(count for _, count, _ in tasks) <= 30_000 / 2
+
+
+def test_with_few_sources_most_texts_stay_in_their_task(spark):
+    docs = spark.range(8000, numPartitions=4)
+    docs = docs.selectExpr("id AS doc_id", "'word' AS text", "string(id % 3) AS source")
+    mixed = mix_sources(docs, [5, 2, 1]).withColumn("task", F.spark_partition_id())
+    assert sum(task != doc_id // 2000 for doc_id, task in rows(mixed, "doc_id", "task")) < 40
+
+
 def test_odd_rows_are_all_returned():
     given = [(*row, None if n % 2 else "listed") for n, row in enumerate(ODD_DOCUMENTS)]
     docs = scattered(SCHEMA, [*given, (99, "word", "unlisted")])
