@@ -17,6 +17,7 @@ from millrace.functions.columns import ColumnOrName, Names, aliased, col, cols,
 from millrace.functions.numbers import nan_to_null
 from millrace.operators.frames import as_rows
 from millrace.operators.ordering import with_running_total
+from millrace.operators.skew import is_small
 
 # The sketch is off by at most 1 / SKETCH_ACCURACY in rank. A bracket reaches three times as far to
 # each side of its quantile, and is searched in one task only if that is at most MAX_BRACKET rows.
@@ -55,7 +56,14 @@ def quantiles(
 
 
 def quantile_of_counts(counts: DataFrame, probability: float, by: Names, name: str) -> DataFrame:
-    """Return each group's exact quantile, given its ``value`` rows with their ``copies``."""
+    """Return each group's exact quantile, given its ``value`` rows with their ``copies``.
+
+    Counts that are small enough to broadcast fit one task, which saves sorting them into slices.
+    """
+    _check_quantile(probability, "linear")
+    if is_small(counts):
+        exact = F.percentile("value", float(probability), F.col("copies"))
+        return counts.groupBy(*cols(by)).agg(exact.alias(name))
     ranks = with_running_total(counts, "copies", "value", by)
     return ranks.groupBy(*cols(by)).agg(_quantile_of_ranks(probability).alias(name))
 
