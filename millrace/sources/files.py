@@ -23,11 +23,10 @@ from millrace.functions.parsing import parse_mixed_date
 from millrace.operators.filters import time_slice
 from millrace.operators.frames import compute_once, small_table
 from millrace.operators.ordering import top_rows
+from millrace.sources.listing import ANY_FILE_AGE, Ledger, list_files, with_bytes
 
 FILES_SCHEMA = "file_path string, modified_at timestamp_ntz, file_bytes binary"
 BYTE_ORDER_MARK = chr(0xFEFF)
-# A stream passes over files older than this; Spark's own limit of a week would lose late ones.
-ANY_FILE_AGE = "36500d"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _GLOB_PARTS = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
@@ -42,9 +41,18 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _as_files(listed, root).union(_passed_over(listed, root))
 
 
-def unopened_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Return only the empty and the too large files, as :func:`read_folder` returns them."""
-    return _passed_over(_listed(spark, folder), storage.qualified(spark, folder))
+def unopened_files(spark: SparkSession, folder: str, ledger: Ledger | None = None) -> DataFrame:
+    """Return only the empty and the too large files, as :func:`read_folder` returns them.
+
+    Given a stream's ``ledger``, they are taken from it, and the folder is not listed again.
+    """
+    root = storage.qualified(spark, folder)
+    if ledger is None:
+        return _passed_over(_listed(spark, folder), root)
+    is_empty = F.col("length") == 0
+    unopened = ledger.read().where((F.col("folder") == root) & (is_empty | ~_fits(spark)))
+    content = F.when(is_empty, F.lit(b"")).alias("file_bytes")
+    return unopened.select("file_path", "modified_at", content)
 
 
 def file_versions(spark: SparkSession, path: str) -> DataFrame:
@@ -54,11 +62,25 @@ def file_versions(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def stream_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Stream a folder's files, each once and however old, but no :func:`unopened_files`."""
+def stream_folder(
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int,
+    pattern: str = "**",
+    ledger: Ledger | None = None,
+) -> DataFrame:
+    """Stream the files that fit a pattern, each once however old, but no :func:`unopened_files`.
+
+    With a ``ledger``, tasks list the folder once, during this call, and note the new files in it.
+    Without one, Spark watches the folder itself and keeps the name of every file in memory.
+    """
+    if ledger is not None:
+        ledger.note(matching(list_files(spark, folder), pattern), files_per_batch)
+        opened = with_bytes(_openable(ledger.stream()).where(F.col("length") > 0))
+        return opened.select("file_path", "modified_at", "file_bytes")
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     files = reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
-    return _as_files(files, storage.qualified(spark, folder))
+    return matching(_as_files(files, storage.qualified(spark, folder)), pattern)
 
 
 def matching(files: DataFrame, pattern: str) -> DataFrame:
@@ -176,9 +198,12 @@ def _listed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
 
 
-def _openable(binary_files: DataFrame) -> DataFrame:
-    limit = binary_files.sparkSession.conf.get("spark.sql.sources.binaryFile.maxLength")
-    return binary_files.where(F.col("length") <= int(limit))
+def _fits(spark: SparkSession) -> Column:
+    return F.col("length") <= int(spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
+
+
+def _openable(listed: DataFrame) -> DataFrame:
+    return listed.where(_fits(listed.sparkSession))
 
 
 def _passed_over(listed: DataFrame, root: str) -> DataFrame:

@@ -5,13 +5,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace import storage
 from millrace.functions.columns import Names, any_of, as_list, col, cols
 from millrace.operators.frames import Schema
 from millrace.sinks.store import Load, LoadStore
-from millrace.sources.files import ANY_FILE_AGE
+from millrace.sources.listing import ANY_FILE_AGE
 
 FILES_PER_BATCH = 100_000
 
+_PROGRESS = "_progress"
+
 
 def stream_table(
     spark: SparkSession, folder: str, schema: Schema, files_per_batch: int
@@ -36,7 +39,12 @@ def drain(stream: DataFrame, store: LoadStore, apply: Callable[[DataFrame, Load]
                 apply(batch, load)
 
     writer = stream.writeStream.foreachBatch(load_once).trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{store.root}/_progress").awaitTermination()
+    writer.start(checkpointLocation=f"{store.root}/{_PROGRESS}").awaitTermination()
+
+
+def has_started(store: LoadStore) -> bool:
+    """Tell whether a stream has ever been run into a store."""
+    return storage.exists(store.spark, f"{store.root}/{_PROGRESS}")
 
 
 def not_yet_stored(

@@ -8,8 +8,9 @@ from millrace.session import run_together
 from millrace.sinks.store import Load, LoadStore
 from millrace.sources.delimited import read_delimited
 from millrace.sources.files import date_in_name, matching, stream_folder, unopened_files
-from millrace.storage import checkpoint
-from millrace.streaming.batches import FILES_PER_BATCH, drain
+from millrace.sources.listing import Ledger, tasks_can_list
+from millrace.storage import checkpoint, exists
+from millrace.streaming.batches import FILES_PER_BATCH, drain, has_started
 
 
 def stream_delivery_files(
@@ -20,6 +21,7 @@ def stream_delivery_files(
     Returns the table's records, and the files they came from, per file date and status.
     """
     store = LoadStore(spark, f"{output_dir}/delivery_logs")
+    ledger = _ledger(store, inbox)
 
     def append(files: DataFrame, load: Load) -> None:
         # Small files are read once and packed into few tasks, so the table gets few files too.
@@ -30,9 +32,9 @@ def stream_delivery_files(
             lambda: load.write("skipped_files", contents.skipped_files()),
         )
 
-    drain(matching(stream_folder(spark, inbox, files_per_batch), PLAIN_LOGS), store, append)
+    drain(stream_folder(spark, inbox, files_per_batch, PLAIN_LOGS, ledger), store, append)
     reported = store.read_all("skipped_files", "file_path string")
-    unopened = matching(unopened_files(spark, inbox), PLAIN_LOGS)
+    unopened = matching(unopened_files(spark, inbox, ledger), PLAIN_LOGS)
     unreported = unopened.join(reported, "file_path", "left_anti")
     if not unreported.isEmpty():
         with store.new_load() as load:
@@ -42,3 +44,14 @@ def stream_delivery_files(
     return deliveries.groupBy(file_date, "status").agg(
         F.count("*").alias("record_count"), F.count_distinct("source_file").alias("file_count")
     )
+
+
+def _ledger(store: LoadStore, inbox: str) -> Ledger | None:
+    """Return the store's ledger of files; none if only Spark can list the inbox, or already has.
+
+    The first run decides for good, since Spark's log and a ledger do not know each other's files.
+    """
+    spark, root = store.spark, f"{store.root}/seen_files"
+    if exists(spark, root) or (not has_started(store) and tasks_can_list(spark, inbox)):
+        return Ledger(spark, root)
+    return None

@@ -1,9 +1,12 @@
 """Streams take each row once, in any order, over several runs and through failures."""
 
+import datetime as dt
 import os
 import random
+import shutil
 from collections import Counter, defaultdict
 from contextlib import nullcontext
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -116,6 +119,57 @@ def test_each_delivery_log_is_read_once(spark, in_three_waves, inbox, odd_tables
     assert set(Counter(values(skipped, "file_path")).values()) == {1}
 
 
+def deliver_logs(inbox, numbers):
+    for number in numbers:
+        path = inbox / f"deliveries/depot{number % 40}/log{number}_20250601.csv"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(f"delivery_id,status\n{number},delivered\n")
+
+
+def totals_of(logs):
+    return [(dt.date(2025, 6, 1), "delivered", logs, logs)]
+
+
+def test_the_names_of_delivery_logs_are_never_collected(spark, inbox, tmp_path):
+    cores = max(8, spark.sparkContext.defaultParallelism)
+    deliver_logs(inbox, range(200 * cores))
+    settings, limit = spark.sparkContext._jsc.sc().conf(), "spark.driver.maxResultSize"
+    before = settings.get(limit, "1g")
+    # Room for what every task reports about itself, but not for a status per file.
+    settings.set(limit, f"{25 * cores}k")
+    try:
+        totals = streaming.stream_delivery_files(spark, str(inbox), str(tmp_path))
+        assert_same_rows(totals, totals_of(200 * cores))
+    finally:
+        settings.set(limit, before)
+
+
+def test_delivery_logs_load_in_batches_and_are_not_opened_again(spark, inbox, tmp_path):
+    deliver_logs(inbox, range(5))
+    streaming.stream_delivery_files(spark, str(inbox), f"{tmp_path}/out", files_per_batch=3)
+    shutil.copytree(tmp_path / "out", tmp_path / "moved")
+    totals = streaming.stream_delivery_files(spark, str(inbox), f"{tmp_path}/moved")
+    assert_same_rows(totals, totals_of(5))
+    loaded = rows_written(LoadStore(spark, f"{tmp_path}/moved/delivery_logs"), "deliveries")
+    assert set(loaded) <= {1, 2, 3}
+
+
+def test_an_inbox_that_only_spark_reaches_is_loaded_too(spark, inbox, tmp_path):
+    deliver_logs(inbox, range(2))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.depots.link./in", inbox.as_uri())
+    totals = streaming.stream_delivery_files(spark, "viewfs://depots/in", str(tmp_path))
+    assert_same_rows(totals, totals_of(2))
+
+
+def test_a_stream_begun_without_a_ledger_loads_no_log_twice(spark, inbox, tmp_path):
+    deliver_logs(inbox, range(2))
+    with patch("millrace.streaming.deliveries.tasks_can_list", return_value=False):
+        streaming.stream_delivery_files(spark, str(inbox), str(tmp_path))
+    deliver_logs(inbox, [2])
+    totals = streaming.stream_delivery_files(spark, str(inbox), str(tmp_path))
+    assert_same_rows(totals, totals_of(3))
+
+
 @pytest.mark.parametrize("job", streaming.__all__)
 def test_an_empty_inbox_gives_an_empty_table(spark, job, inbox, tmp_path):
     assert getattr(streaming, job)(spark, str(inbox), str(tmp_path)).isEmpty()
