@@ -30,6 +30,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
 REPEAT_BYTES = 400
+PASSAGE_WORDS = 50
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 
@@ -98,15 +99,22 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how much of each document lies in repeated passages, with a digest of the rest."""
-    cleaned = remove_repeats(_texts(spark, data_dir), REPEAT_BYTES)
+    """Tell how much of each document lies in repeated passages, with a digest of the rest.
+
+    Passages are cut from ``REPEAT_BYTES`` on. The last two columns report those of
+    ``PASSAGE_WORDS`` words or more, which include some that have too few bytes to be cut.
+    """
+    cleaned = remove_repeats(_texts(spark, data_dir), REPEAT_BYTES, report_words=PASSAGE_WORDS)
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("bigint")
+    n_words = F.aggregate("repeated_words", F.lit(0), lambda n, run: n + run["end"] - run["start"])
     return cleaned.select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        n_words.cast("bigint").alias("n_passage_words"),
+        (F.size("repeated_words") > 0).alias("has_repeated_passage"),
     )
 
 

@@ -12,7 +12,8 @@ over the whole corpus would need one machine, so the corpus is sharded by conten
 5. An anchor with too many pieces is dealt over several shards, which then compare notes. A much
    wider anchor clears most of their distinct windows in runs, and the rest meet one by one.
 
-Steps 3 and 5 compare 128-bit digests; the suffix arrays compare the bytes themselves.
+Steps 3 and 5 compare 128-bit digests; the suffix arrays compare the bytes themselves. Passages of a
+number of words are found by the same steps, with a 64-bit hash of each word in place of each byte.
 """
 
 import math
@@ -26,10 +27,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import col, record
-from millrace.llm.arrays import as_lists, as_struct, byte_sizes, owners, raw_bytes, runs, slices
+from millrace.llm.arrays import as_lists, as_struct, byte_sizes, offsets_of, owners, runs, slices
 from millrace.llm.pieces import cut_pieces
 from millrace.llm.rows import row_key, spare_name
 from millrace.llm.suffix_array import suffix_arrays
+from millrace.llm.units import BYTES, WORDS, Unit
 from millrace.operators.frames import compute_once
 from millrace.operators.joins import having_key, lookup_join
 from millrace.storage import written_out
@@ -44,6 +46,7 @@ def remove_repeats(
     docs: DataFrame,
     length: int = 400,
     *,
+    report_words: int | None = None,
     shard_bytes: int = 1 << 15,
     doc_id: str = "doc_id",
     text: str = "text",
@@ -57,19 +60,30 @@ def remove_repeats(
     - ``kept_bytes``: exactly the other bytes;
     - ``kept_text``: the same without the remains of characters that a run cuts in two.
 
+    Many short words can fit in fewer than ``length`` bytes. With ``report_words``, a fourth column
+    ``repeated_words`` shows every passage of that many words or more that also starts elsewhere,
+    whether it is removed or not. It holds the maximal runs, as ``start`` and ``end`` offsets into
+    the input's words. Words are parted by ASCII white space, whose kind and amount do not matter.
+
     Every row is returned, so an empty table stays empty. A null text counts as empty, a text
     shorter than ``length`` stays as it is, and a long one is searched whole. Ids may be null or
     repeated; a repeated row is a copy like any other.
     """
     key, content = spare_name(docs, "key"), spare_name(docs, "content")
-    keyed = docs.drop("removed").withColumn(key, row_key(doc_id, text))
+    keyed = docs.withColumn(key, row_key(doc_id, text))
     texts = keyed.select(col(text), key).toDF("text", "doc")
-    pieces = written_out(_pieces(texts, length))
-    spans = _maximal(_repeated_spans(pieces, texts, length, shard_bytes)).toDF(key, "removed")
-    joined = lookup_join(keyed, spans, key, hot_in=pieces.select(F.col("doc").alias(key)))
+    pieces = written_out(_pieces(texts, length, BYTES))
+    spans = _repeated_spans(pieces, texts, length, BYTES, shard_bytes).toDF(key, "removed")
+    if report_words is not None:
+        phrases = written_out(_pieces(texts, report_words, WORDS))
+        reported = _repeated_spans(phrases, texts, report_words, WORDS, shard_bytes)
+        spans = spans.join(reported.toDF(key, "repeated_words"), key, "full")
+    added = spans.drop(key).columns
+    hot_in = pieces.select(F.col("doc").alias(key))
+    joined = lookup_join(keyed.drop(*added), spans, key, hot_in=hot_in)
     # With the id taken from the key, a table of just ids and texts is shuffled once for both joins.
     joined = joined.withColumn(doc_id, col(key)["id"])
-    joined = joined.withColumn("removed", F.coalesce("removed", F.array()))
+    joined = joined.withColumns({name: F.coalesce(name, F.array()) for name in added})
     joined = compute_once(joined, content, F.coalesce(col(text).cast("binary"), F.lit(b"")))
     removed = F.col("removed")
     widened = F.transform(removed, lambda span: _to_whole_characters(span, col(content)))
@@ -81,9 +95,9 @@ def remove_repeats(
 
 
 def _repeated_spans(
-    pieces: DataFrame, texts: DataFrame, length: int, shard_bytes: int
+    pieces: DataFrame, texts: DataFrame, length: int, unit: Unit, shard_size: int
 ) -> DataFrame:
-    """Return the ``doc``, ``start`` and ``size`` of runs of repeated windows."""
+    """Return each ``doc`` that has repeated windows, with the maximal runs that they cover."""
     is_shared = ((F.count("*") > 1) | F.bool_or("recurs")).alias("is_shared")
     shared = pieces.groupBy("anchor").agg(is_shared).where("is_shared")
     suspects = written_out(having_key(pieces, shared, "anchor", hot_in=pieces))
@@ -93,21 +107,21 @@ def _repeated_spans(
     distinct = written_out(counted.select("anchor", "digest", "has_copy", "first.*"))
     copies = having_key(suspects, distinct.where("has_copy"), "digest", hot_in=suspects)
 
-    needed = F.ceil(F.sum("size") / shard_bytes).alias("shards")
+    needed = F.ceil(F.sum("size") / shard_size).alias("shards")
     anchors = distinct.groupBy("anchor").agg(is_shared, F.every("has_copy").alias("done"), needed)
     undecided = anchors.where(F.col("is_shared") & ~F.col("done")).select("anchor", "shards")
     wanted = lookup_join(distinct, undecided, "anchor", "inner", hot_in=distinct)
     places = F.collect_list(F.struct(*wanted.drop("doc").columns)).alias("places")
     fetched = lookup_join(texts, wanted.groupBy("doc").agg(places), "doc", "inner", hot_in=pieces)
-    found = _across_shards(_search(_shards(fetched), length))
-    return copies.select(found.columns).union(found)
+    found = _across_shards(_search(_shards(fetched, unit), length, unit))
+    return _maximal(copies.select(found.columns).union(found))
 
 
-def _pieces(texts: DataFrame, length: int) -> DataFrame:
+def _pieces(texts: DataFrame, length: int, unit: Unit) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(byte_sizes(batch["text"])):
-                data, offsets = raw_bytes(batch["text"][part])
+                data, offsets = unit.symbols(batch["text"][part])
                 pieces = cut_pieces(data, offsets, length, math.ceil(ANCHOR_SHARE * length))
                 yield pa.record_batch(
                     {
@@ -125,10 +139,10 @@ def _pieces(texts: DataFrame, length: int) -> DataFrame:
     return long_enough.mapInArrow(cut, schema)
 
 
-def _shards(fetched: DataFrame) -> DataFrame:
+def _shards(fetched: DataFrame, unit: Unit) -> DataFrame:
     """Cut the pieces at the ``places`` out of each text, and gather each shard in one row."""
-    fetched = compute_once(fetched, "text", F.col("text").cast("binary"))
-    content = F.substring("text", F.col("start") + 1, F.col("size")).alias("content")
+    fetched = compute_once(fetched, "text", unit.split(F.col("text")))
+    content = unit.part(F.col("text"), F.col("start") + 1, F.col("size")).alias("content")
     shard = F.pmod(F.xxhash64("digest"), F.col("shards")).alias("shard")
     return (
         fetched.select("doc", "text", F.inline("places"))
@@ -139,7 +153,7 @@ def _shards(fetched: DataFrame) -> DataFrame:
     )
 
 
-def _search(shards: DataFrame, length: int) -> DataFrame:
+def _search(shards: DataFrame, length: int, unit: Unit) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             piece_sizes = byte_sizes(batch["pieces"].flatten().field("content"))
@@ -147,7 +161,7 @@ def _search(shards: DataFrame, length: int) -> DataFrame:
             # Shards that are sorted side by side wait for the largest, so like goes with like.
             by_size = np.argsort(sizes)
             for part in slices(sizes[by_size]):
-                found = _SortedShards(batch.take(by_size[part]), sizes[by_size[part]], length)
+                found = _SortedShards(batch.take(by_size[part]), length, unit)
                 yield found.repeats()
                 if found.in_split.any():
                     yield found.notes()
@@ -163,9 +177,11 @@ class _SortedShards:
     case matters only if another row has its ``wide_anchor``.
     """
 
-    def __init__(self, shards: pa.RecordBatch, sizes: np.ndarray, length: int):
+    def __init__(self, shards: pa.RecordBatch, length: int, unit: Unit):
         self.length, self.pieces = length, shards["pieces"].flatten()
-        self.data, self.offsets = raw_bytes(self.pieces.field("content"))
+        self.data, self.offsets = unit.symbols(self.pieces.field("content"))
+        first_pieces = offsets_of(np.asarray(pc.list_value_length(shards["pieces"])))
+        sizes = np.diff(self.offsets[first_pieces])
         self.piece_at = owners(np.diff(self.offsets))
         suffixes = suffix_arrays(self.data, sizes)
         self.windows = suffixes[suffixes + length <= self.offsets[self.piece_at[suffixes] + 1]]
@@ -223,7 +239,7 @@ def _like_previous(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndar
     """Flag each window that has the bytes of the window listed before it."""
     windows = np.lib.stride_tricks.sliding_window_view(data, length)
     alike = np.zeros(len(starts), bool)
-    step = _COMPARED_BYTES_AT_ONCE // length + 1
+    step = _COMPARED_BYTES_AT_ONCE // (length * data.itemsize) + 1
     for first in range(1, len(starts), step):
         rows = windows[starts[first - 1 : first + step]]
         alike[first : first + step] = (rows[1:] == rows[:-1]).all(axis=1)

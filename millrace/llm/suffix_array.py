@@ -22,13 +22,14 @@ def suffix_arrays(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Sort the suffixes of each of several texts, whose bytes lie end to end in ``data``.
 
     The result lists positions in ``data``: the first text's suffix array, then the second's, and so
-    on. A suffix ends where its text ends.
+    on. A suffix ends where its text ends. Wider numbers than bytes are sorted by their ranks.
     """
+    ranks = data if data.dtype == np.uint8 else np.unique(data, return_inverse=True)[1]
     # A mark that is smaller than every byte stands before each text and after the last.
     marks = offsets_of(sizes + 1)
-    symbols = np.insert(data.astype(np.int16), offsets_of(sizes), -1)
+    symbols = np.insert(ranks.astype(np.int32), offsets_of(sizes), -1)
     text = owners(np.append(sizes + 1, 1))
-    steps = list(_finish_groups(_Groups(text * 257 + symbols), marks))
+    steps = list(_finish_groups(_Groups(text * (symbols.max() + 2) + symbols), marks))
 
     place = np.full(len(symbols), -1, np.int32)
     for step in reversed(steps):

@@ -53,6 +53,21 @@ def test_results_match_their_statements(spark, sample_tables, job, name):
     assert_same_rows(found, [tuple(row.values()) for row in expected.to_pylist()])
 
 
+def test_a_shared_passage_too_short_to_be_cut_is_reported(spark, tmp_path):
+    words = [f"w{n}" for n in range(51)]
+    passage = " ".join(words)
+    texts = [f"one {passage} two", f"three {passage} four", " ".join(words[:49])]
+    documents = [(*row, None, None, None) for row in enumerate(texts)]
+    assert_same_rows(
+        jobs.repeated_passages(spark, write_corpus(tmp_path, documents=documents)),
+        [
+            (0, 201, 0, 0, sha256(texts[0]), 51, True),
+            (1, 204, 0, 0, sha256(texts[1]), 51, True),
+            (2, 185, 0, 0, sha256(texts[2]), 0, False),
+        ],
+    )
+
+
 def test_token_digests_match_the_library(spark, sample_tables):
     encode = library_encoder(jobs.corpus_ranks())
     encoded = [(row, encode(row["text"])) for row in stored_rows(sample_tables, "documents")]

@@ -52,6 +52,32 @@ def assert_removes_like_plain_counting(given_rows: list[tuple], length: int, **o
     )
 
 
+def plainly_reported(given_rows: list[tuple], length: int) -> list[list[dict]]:
+    texts = [tuple((text or "").encode().split()) for _, text in given_rows]
+    seen = Counter(t[start : start + length] for t in texts for start in range(len(t) - length + 1))
+    results = []
+    for words in texts:
+        found = bytearray(b"." * len(words))
+        for start in range(len(words) - length + 1):
+            if seen[words[start : start + length]] > 1:
+                found[start : start + length] = b"x" * length
+        spans = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"x+", found)]
+        results.append(spans)
+    return results
+
+
+def assert_reports_like_plain_counting(
+    given_rows: list[tuple], length: int, words: int, **options
+) -> None:
+    docs = with_clashes(documents(given_rows), "removed", "repeated_words")
+    cleaned = scalable(remove_repeats(docs, length, report_words=words, **options))
+    expected = zip(plainly_removed(given_rows, length), plainly_reported(given_rows, words))
+    assert_same_rows(
+        cleaned.select("doc_id", "removed", "kept_bytes", "kept_text", "repeated_words"),
+        [(*row, spans) for row, spans in expected],
+    )
+
+
 @settings(deadline=None)
 @given(texts_with_periods)
 @example([b"graindraining", b"", b"mississippi", b"a" * 300, prose(1, 400).encode()])
@@ -97,6 +123,22 @@ def test_dense_repeats_are_found_across_split_shards(like_a_cluster, shard_bytes
     assert_removes_like_plain_counting(given_rows, 14, shard_bytes=shard_bytes)
 
 
+def test_passages_of_words_are_reported_in_odd_rows_whatever_their_spacing():
+    words = prose(70, 50).split()
+    gaps = [" ", "\n", " \t\x0b\x0c\r", "\xa0", "\x1c"]
+    planted = [(100 + n, f" {prose(100 + n)} {gap.join(words)} ") for n, gap in enumerate(gaps)]
+    others = [(110, " ".join(words[1:])), (111, " " * 500), (None, f"x {' '.join(words)}")]
+    assert_reports_like_plain_counting([*ODD_DOCUMENTS, *planted, *others], 400, 50)
+
+
+@pytest.mark.parametrize("shard_bytes", [40, 1 << 15])
+def test_dense_passages_of_words_are_found_across_split_shards(like_a_cluster, shard_bytes):
+    draw = random.Random(2)
+    texts = [" ".join(draw.choices(["a", "bé", "€"], k=draw.randint(0, 90))) for _ in range(120)]
+    given_rows = [(n % 7 or None, text) for n, text in enumerate(texts)]
+    assert_reports_like_plain_counting(given_rows, 30, 9, shard_bytes=shard_bytes)
+
+
 def test_a_repeat_needs_the_full_length_within_one_document():
     texts = ["<abcde>", "[abcde]", "(fghi)", "{fghi}", "klm", "no", "klmno"]
     cleaned = remove_repeats(documents(list(enumerate(texts))).orderBy("doc_id").coalesce(1), 5)
